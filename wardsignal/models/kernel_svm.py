@@ -1,0 +1,77 @@
+"""Support vector classifiers with a radial or cubic kernel, at a cost linear in the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardsignal.functions.values import seeded_uniform
+from wardsignal.models.encoding import TrainingSet
+from wardsignal.models.families import Fitted, LinearSvm
+from wardsignal.operators.model_input import DEFAULT_SEED
+
+Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class KernelSvm:
+    """A linear SVM on the rows' kernel values against a few random training rows.
+
+    An exact solver needs the kernel of all pairs of rows. This is the Nystroem approximation
+    (Williams and Seeger 2001), which is exact while there are no more rows than ``landmarks``.
+    """
+
+    kernel: str = "rbf"
+    c: float = 1.0
+    landmarks: int = 400
+    max_iterations: int = 100
+    seed: int = DEFAULT_SEED
+
+    def fit(self, training: TrainingSet) -> Fitted:
+        draw = seeded_uniform("anchor_id", self.seed, "landmark")
+        chosen = training.vectors.orderBy(draw, "anchor_id").limit(self.landmarks).collect()
+        landmarks = np.array([row.features.toArray() for row in chosen])
+        mapped = kernel_features(named_kernel(self.kernel), landmarks)
+
+        lifted = training.vectors.withColumn("features", mapped).checkpoint()
+        linear = LinearSvm(self.c, self.max_iterations).fit(replace(training, vectors=lifted))
+
+        def score(vectors: DataFrame) -> DataFrame:
+            return linear.score(vectors.withColumn("features", mapped))
+
+        return Fitted(linear.model, score)
+
+
+def named_kernel(name: str) -> Kernel:
+    """The kernel between the rows of two matrices, scaled by their number of features."""
+
+    def rbf(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        distances = (a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1)
+        return np.exp(-np.maximum(distances, 0) / a.shape[1])
+
+    def cubic(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (a @ b.T / a.shape[1]) ** 3
+
+    kernels = {"rbf": rbf, "cubic": cubic}
+    if name not in kernels:
+        raise ValueError(f"kernel must be one of {list(kernels)}")
+    return kernels[name]
+
+
+def kernel_features(kernel: Kernel, landmarks: np.ndarray) -> Column:
+    """Maps the ``features`` column to vectors whose dot products approximate the kernel."""
+    strengths, directions = np.linalg.eigh(kernel(landmarks, landmarks))
+    is_used = strengths > max(strengths[-1], 0) * 1e-10
+    whitening = directions / np.sqrt(np.where(is_used, strengths, np.inf))
+
+    @F.pandas_udf("array<double>")
+    def project(rows: pd.Series) -> pd.Series:
+        return pd.Series(list(kernel(np.stack(rows.to_numpy()), landmarks) @ whitening))
+
+    return array_to_vector(project(vector_to_array(F.col("features"))))
