@@ -6,20 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardsignal.config import HOUR_MS, STILL_OPEN_MS, ChartRule, Study
+from wardsignal.functions.sql_text import is_in
+
+VALIDITY_COLUMNS = ("valid_until_dt_tm", "result_status_cd", "event_class_cd")
 
 
 def is_valid_event(study: Study) -> Column:
     """The chart row is its event's current version and has not been withdrawn."""
     return (
         (F.col("valid_until_dt_tm") > STILL_OPEN_MS)
-        & ~F.col("result_status_cd").isin(*study.withdrawn_statuses)
+        & ~is_in("result_status_cd", study.withdrawn_statuses)
         & (F.col("event_class_cd") != study.withdrawn_class)
     )
 
 
 def matches_rule(rule: ChartRule) -> Column:
-    has_code = F.col("event_cd").isin(*rule.codes)
-    return has_code & F.col("result_val").isin(*rule.values) if rule.values else has_code
+    has_code = is_in("event_cd", rule.codes)
+    return has_code & is_in("result_val", rule.values) if rule.values else has_code
 
 
 def is_main_stay(study: Study) -> Column:

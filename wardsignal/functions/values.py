@@ -8,11 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardsignal.functions import ColumnOrName, as_column
+from wardsignal.functions.sql_text import text_sql
 
 # An optional sign and ASCII digits with at most one point, possibly padded with spaces.
 _PLAIN_DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++) *+\z"
 
-_MILLION = 1e6
+MILLION = 1e6
 
 
 def to_number(text: ColumnOrName) -> Column:
@@ -29,13 +30,13 @@ def millionths(number: ColumnOrName) -> Column:
     where a decimal type would cut them or overflow.
     """
     number = as_column(number)
-    scaled = number * _MILLION
+    scaled = number * MILLION
     whole = F.rint(scaled)
-    return F.when(whole / _MILLION == number, whole).otherwise(scaled)
+    return F.when(whole / MILLION == number, whole).otherwise(scaled)
 
 
 def mean_from_millionths(total: ColumnOrName, count: ColumnOrName) -> Column:
-    return F.try_divide(total, as_column(count) * _MILLION)
+    return F.try_divide(total, as_column(count) * MILLION)
 
 
 def exact_mean(number: ColumnOrName) -> Column:
@@ -62,10 +63,10 @@ def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def name_of(code: ColumnOrName, codes_by_name: Mapping[str, str]) -> Column:
-    """The name under which ``codes_by_name`` lists the code, or null."""
-    pairs = [F.lit(text) for name, known in codes_by_name.items() for text in (known, name)]
-    return F.try_element_at(F.create_map(*pairs), as_column(code))
+def name_of(column: str, codes_by_name: Mapping[str, str]) -> Column:
+    """The name under which ``codes_by_name`` lists the column's code, or null."""
+    cases = (f"WHEN {text_sql(code)} THEN {text_sql(name)}" for name, code in codes_by_name.items())
+    return F.expr(f"CASE {column} {' '.join(cases)} END")
 
 
 def true_names(conditions: Mapping[str, Column]) -> Column:
@@ -89,8 +90,3 @@ def predicted_label(probability: ColumnOrName) -> Column:
 def risk_score(probability: ColumnOrName) -> Column:
     """The 0 to 10 score: ten times the probability, with halves going up."""
     return F.round(as_column(probability) * 10).cast("int")
-
-
-def double_sql(value: float | None) -> str:
-    """A double as SQL text that reads back to exactly the same value."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"

@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardsignal.functions.values import double_sql
+from wardsignal.functions.sql_text import double_sql
 from wardsignal.models.encoding import TrainingSet
 from wardsignal.models.families import Fitted, sigmoid
 
@@ -92,9 +92,11 @@ def _residual_products(
         for i in range(width)
     )
     residual = array_to_vector(F.expr(f"array({deviations})"))
-    size = {"ml_attr": {"attrs": {"numeric": [{"idx": i} for i in range(width)]}, "num_attrs": width}}
-    residuals = vectors.withColumn("_x", _values()).select(residual.alias("r", metadata=size))
-    products = Interaction(inputCols=["r", "r"], outputCol="products").transform(residuals)
+    numeric = [{"idx": i} for i in range(width)]
+    size = {"ml_attr": {"attrs": {"numeric": numeric}, "num_attrs": width}}
+    twice = [residual.alias(side, metadata=size) for side in ("left", "right")]
+    residuals = vectors.withColumn("_x", _values()).select(*twice)
+    products = Interaction(inputCols=["left", "right"], outputCol="products").transform(residuals)
     summary = products.select(
         Summarizer.metrics("mean", "normL2", "count").summary(F.col("products"))
     ).first()[0]

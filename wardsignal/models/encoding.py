@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsignal.functions.values import double_sql
+from wardsignal.functions.sql_text import double_sql
 from wardsignal.operators.impute import Moments, column_moments, standard_score_sql
 from wardsignal.sources.workspace import shared_folder
 

@@ -54,7 +54,7 @@ def audit_timing(stay_calls: DataFrame, min_gap_h: float) -> DataFrame:
         stay_calls,
         ["encntr_id"],
         ["event_end_dt_tm", "clinical_event_id"],
-        {"calls": sum_of(F.lit(1)), "call_ms": max_of("event_end_dt_tm")},
+        {"calls": sum_of("1"), "call_ms": max_of("event_end_dt_tm")},
     )
     measured = ordered.select(
         "clinical_event_id",

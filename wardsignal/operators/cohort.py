@@ -14,6 +14,7 @@ from wardsignal.config import HOUR_MS, Study
 from wardsignal.functions import ColumnOrName, as_column
 from wardsignal.functions.clock import age_years, hours_between, midpoint
 from wardsignal.functions.predicates import is_eligible, is_male, is_valid_event, lasts_over
+from wardsignal.functions.sql_text import is_in
 from wardsignal.functions.values import holds
 from wardsignal.operators.joins import look_up
 from wardsignal.sources.records import Records
@@ -22,7 +23,7 @@ from wardsignal.sources.records import Records
 def valid_events(records: Records, study: Study, *codes: str) -> DataFrame:
     """The valid chart rows, of ``codes`` if any are given. Copies of a row are still in."""
     events = records["clinical_event"].where(is_valid_event(study))
-    return events.where(F.col("event_cd").isin(*codes)) if codes else events
+    return events.where(is_in("event_cd", codes)) if codes else events
 
 
 def calls(records: Records, study: Study, *details: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardsignal.config import Study, vital_columns
+from wardsignal.functions.predicates import VALIDITY_COLUMNS
 from wardsignal.operators import history
 from wardsignal.operators.calls import with_reasons
 from wardsignal.operators.cohort import (
@@ -18,8 +19,8 @@ from wardsignal.operators.cohort import (
     with_patient,
 )
 from wardsignal.operators.joins import decode
-from wardsignal.operators.medications import count_orders
-from wardsignal.operators.vitals import summarize_windows
+from wardsignal.operators.medications import with_order_counts
+from wardsignal.operators.vitals import pivot_vitals, summarize_windows
 from wardsignal.sources.records import Records
 from wardsignal.sources.workspace import stage
 
@@ -58,19 +59,12 @@ def with_features(
         if study.medications == "flag":
             rows = history.with_prior_drug_flags(rows, records, study)
         else:
-            rows = rows.join(count_orders(windows, records, study, window_h), "anchor_id", "left")
+            rows = with_order_counts(rows, windows, records, study, window_h)
 
     vitals = {n: c for n, c in study.vitals.items() if not {*vital_columns(n)}.isdisjoint(columns)}
     if vitals:
         summaries = summarize_windows(windows, valid_events(records, study), vitals, window_h)
-        wide = summaries.groupBy("anchor_id").agg(
-            *(
-                F.expr(f"max({kind}_value) FILTER (WHERE vital = '{vital}') AS {vital}_{kind}")
-                for vital in vitals
-                for kind in ("mean", "recent")
-            )
-        )
-        rows = rows.join(wide, "anchor_id", "left")
+        rows = rows.join(pivot_vitals(summaries, vitals), "anchor_id", "left")
 
     kept = [column for column in windows.columns if column not in columns]
     return rows.selectExpr(*kept, *(f"double({column}) AS {column}" for column in columns))
@@ -79,10 +73,13 @@ def with_features(
 def feature_events(records: Records, study: Study, *more_codes: str) -> DataFrame:
     """The valid chart rows behind the history features or of ``more_codes``, without spare columns."""
     codes = [*history.history_codes(study), *more_codes]
+    columns = ["clinical_event_id", "encntr_id", "event_cd", "event_end_dt_tm", "result_val"]
+    if study.reason_code in codes:
+        columns.append("event_tag")
     if study.obesity == "bmi":
         codes += history.body_codes(study).values()
-    unused = ("event_id", "person_id", "event_title_text", "result_time_units_cd", "catalog_cd")
-    return valid_events(records, study, *codes).drop(*unused)
+        columns += ["performed_dt_tm", "result_units_cd"]
+    return valid_events(records, study, *codes).selectExpr(*columns, *VALIDITY_COLUMNS)
 
 
 def stage_forms(records: Records, study: Study) -> Records:

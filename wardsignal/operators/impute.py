@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsignal.functions.values import double_sql
+from wardsignal.functions.sql_text import double_sql
 from wardsignal.operators.statistics import quantile, rank_values, to_long
 
 # Predictors whose correlation matrix has an eigenvalue below this count as linearly dependent.

@@ -13,94 +13,142 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardsignal.functions.values import exact_mean, mean_from_millionths, millionths
 from wardsignal.operators.joins import look_up
 from wardsignal.operators.ordered import Total, running_totals
+from wardsignal.sources.workspace import stage
 
-
-def inside_any_window(points: DataFrame, windows: DataFrame, bucket_ms: int) -> DataFrame:
-    """Drops points that no window needs, without repeating any; some unneeded ones may stay."""
-    spans = (
-        _per_bucket(windows, bucket_ms)
-        .groupBy(F.col("encntr_id").alias("_stay"), "_bucket")
-        .agg(F.min("timestart").alias("timestart"), F.max("timeend").alias("timeend"))
-    )
-    return look_up(points, spans, _in_window(bucket_ms), "left_semi")
+# A point is joined to at most this many windows. Stays with more in one bucket are swept instead.
+MOST_JOINED_WINDOWS = 32
 
 
 def join_windows(
     windows: DataFrame, points: DataFrame, bucket_ms: int, how: str = "inner"
 ) -> DataFrame:
-    """One row per window and point inside it. With ``how="left"``, empty windows stay.
-
-    Use this to look at the points themselves; ``window_totals`` aggregates without the pairs.
-    """
-    pieces = _per_bucket(windows, bucket_ms)
+    """One row per window and point inside it. With ``how="left"``, empty windows stay."""
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     others = points.withColumnRenamed("encntr_id", "_stay")
-    pairs = pieces.join(others, _in_window(bucket_ms)).drop("_stay", "_bucket")
+    pairs = others.join(_per_bucket(windows, bucket_ms), _in_window(bucket_ms))
+    pairs = pairs.drop("_stay", "_bucket")
     if how == "inner":
         return pairs
-    if how != "left":
-        raise ValueError("how must be 'inner' or 'left'")
     empty = windows.subtract(pairs.select(*windows.columns).distinct())
     return pairs.unionByName(empty, allowMissingColumns=True)
 
 
-def window_totals(
+def summarize_series(
     windows: DataFrame,
     keys: Sequence[str],
     points: DataFrame,
     series: Sequence[str],
-    totals: Mapping[str, Total],
     bucket_ms: int,
+    most_joined: int = MOST_JOINED_WINDOWS,
 ) -> DataFrame:
-    """One row per window and each of ``series``, with ``totals`` over the points inside.
+    """One row per window and series with a point inside, under the window's ``keys``.
 
-    ``points`` names its series in a ``series`` column and should hold one row per series and
-    instant, which bounds the size of a bucket. Totals over no points are null.
+    Points also have a ``point_id``, by which copies count once, one of ``series`` and a ``number``.
+    ``readings`` and ``mean_value`` cover the non-null numbers. ``recent_value`` is the mean of the
+    distinct numbers at ``recent_ms``, the last instant with a point; it is null if there are none,
+    since an older reading must not pass for a fresh one.
 
-    No window may be shorter than ``bucket_ms``. A window then consists of the end of one bucket
-    and the beginnings of the next ones. It leaves a marker in each, which picks up that bucket's
-    running total from the back or from the front. The work is linear in windows plus points,
-    however much the windows overlap, and no point outside a window enters its arithmetic.
+    ``windows`` should be staged, and none may be shorter than ``bucket_ms``. The work is linear in
+    windows plus points, however much the windows overlap.
     """
-    is_first = F.col("_bucket") == _bucket_of("timestart", bucket_ms)
-    long_enough = F.col("timeend") - F.col("timestart") >= bucket_ms
-    marker_ms = (
-        F.when(~long_enough, F.raise_error(f"a window is shorter than {bucket_ms} ms"))
-        .when(is_first, F.col("timestart"))
-        .otherwise(F.col("timeend"))
+    windows = windows.selectExpr(*keys, "encntr_id", "timestart", "timeend")
+    crowded = (
+        _per_bucket(windows, bucket_ms)
+        .groupBy("encntr_id", "_bucket")
+        .count()
+        .where(f"count > {most_joined:d}")
     )
-    markers = _per_bucket(windows, bucket_ms).select(
+    if crowded.isEmpty():
+        parts = _joined_parts(windows, keys, points, bucket_ms)
+    else:
+        stays = stage(crowded.select("encntr_id").distinct())
+        calm, busy = (windows.join(stays, "encntr_id", how) for how in ("left_anti", "left_semi"))
+        parts = _joined_parts(calm, keys, points, bucket_ms).unionByName(
+            _swept_parts(busy, keys, points, series, bucket_ms)
+        )
+    return parts.groupBy(*keys, "series").agg(
+        F.sum("readings").alias("readings"),
+        mean_from_millionths(F.sum("total"), F.sum("readings")).alias("mean_value"),
+        F.max("at_ms").alias("recent_ms"),
+        F.max_by("value", "at_ms").alias("recent_value"),
+    )
+
+
+def _joined_parts(
+    windows: DataFrame, keys: Sequence[str], points: DataFrame, bucket_ms: int
+) -> DataFrame:
+    """Each window beside the summary of every instant inside it."""
+    return _per_instant(join_windows(windows, points, bucket_ms), keys)
+
+
+def _swept_parts(
+    windows: DataFrame,
+    keys: Sequence[str],
+    points: DataFrame,
+    series: Sequence[str],
+    bucket_ms: int,
+) -> DataFrame:
+    """Each window beside one summary per bucket that it covers, without forming any pairs.
+
+    A window consists of the end of one bucket and the beginnings of the next ones. It leaves a
+    marker in each, which picks up that bucket's running totals from the back or from the front.
+    """
+    pieces = _per_bucket(windows, bucket_ms)
+    spans = pieces.groupBy(F.col("encntr_id").alias("_stay"), "_bucket").agg(
+        F.min("timestart").alias("timestart"), F.max("timeend").alias("timeend")
+    )
+    place = ["encntr_id", "_bucket"]
+    instants = _per_instant(look_up(points, spans, _in_window(bucket_ms)), place)
+    is_first = F.expr(f"_bucket = {_bucket_sql('timestart', bucket_ms)}")
+    markers = pieces.select(
         *keys,
-        F.col("encntr_id").alias("_stay"),
+        *place,
         F.explode(F.lit(list(series))).alias("series"),
-        "_bucket",
-        marker_ms.alias("at_ms"),
+        F.when(is_first, F.col("timestart")).otherwise(F.col("timeend")).alias("at_ms"),
         is_first.alias("_looks_ahead"),
     )
-    values = points.where("at_ms IS NOT NULL").select(
-        F.col("encntr_id").alias("_stay"),
-        "series",
-        _bucket_of("at_ms", bucket_ms).alias("_bucket"),
-        "at_ms",
-        *(total.value.alias(name) for name, total in totals.items()),
-    )
 
-    bucket = Window.partitionBy("_stay", "series", "_bucket")
+    bucket = Window.partitionBy(*place, "series")
     earlier = bucket.orderBy(F.asc("at_ms")).rangeBetween(Window.unboundedPreceding, -1)
     later = bucket.orderBy(F.desc("at_ms")).rangeBetween(Window.unboundedPreceding, -1)
-    pieces = [
-        F.when(F.col("_looks_ahead"), total.aggregate(name).over(later))
-        .otherwise(total.aggregate(name).over(earlier))
-        .alias(name)
-        for name, total in totals.items()
-    ]
+
+    def picked_up(total: Column) -> Column:
+        return F.when(F.col("_looks_ahead"), total.over(later)).otherwise(total.over(earlier))
+
     return (
-        markers.unionByName(values, allowMissingColumns=True)
-        .select(*keys, "series", "_looks_ahead", *pieces)
-        .where("_looks_ahead IS NOT NULL")
-        .groupBy(*keys, "series")
-        .agg(*(total.aggregate(name).alias(name) for name, total in totals.items()))
+        instants.withColumn("last", F.struct("at_ms", "value"))
+        .unionByName(markers, allowMissingColumns=True)
+        .select(
+            *(*keys, "series", "_looks_ahead"),
+            picked_up(F.sum("readings")).alias("readings"),
+            picked_up(F.sum("total")).alias("total"),
+            picked_up(F.max("last")).alias("last"),
+        )
+        .where("_looks_ahead IS NOT NULL AND last IS NOT NULL")
+        .select(*keys, "series", "last.at_ms", "readings", "total", "last.value")
+    )
+
+
+def _per_instant(points: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """The count and total of the numbers, and the mean of the distinct ones, at each instant.
+
+    Copies and equal values are folded before an owner's rows are brought together.
+    """
+    instant = [*owner, "series", "at_ms"]
+    return (
+        points.groupBy(*instant, "number")
+        .agg(F.expr("count(DISTINCT point_id) AS points"))
+        .repartition(*owner)
+        .groupBy(*instant)
+        .agg(
+            F.expr("sum(if(number IS NULL, 0, points)) AS readings"),
+            F.sum(F.col("points") * millionths("number")).alias("total"),
+            exact_mean("number").alias("value"),
+        )
     )
 
 
@@ -118,16 +166,13 @@ def totals_as_of(
     sequence instead of being joined, so the work is linear. Rows without a time are dropped.
     """
     # At one instant the rows come before the points; the hash lets a crowd of rows be split.
-    step = -1 if ahead else 1
-    asking = rows.withColumns(
-        {"_at": F.col(time), "_turn": F.lit(0), "_spread": F.xxhash64(*rows.columns)}
-    )
-    telling = points.select(
+    asking = rows.selectExpr("*", f"{time} AS _at", "0 AS _turn", "xxhash64(*) AS _spread")
+    telling = points.where("encntr_id IS NOT NULL").select(
         "encntr_id",
         F.col("at_ms").alias("_at"),
-        F.lit(step).alias("_turn"),
+        F.lit(-1 if ahead else 1).alias("_turn"),
         *(total.value.alias(f"_{name}") for name, total in totals.items()),
-    ).where("encntr_id IS NOT NULL")
+    )
     scanned = running_totals(
         asking.unionByName(telling, allowMissingColumns=True).where("_at IS NOT NULL"),
         ["encntr_id"],
@@ -139,15 +184,15 @@ def totals_as_of(
     return scanned.where("_turn = 0").selectExpr(*rows.columns, *found)
 
 
-def _bucket_of(time: str, bucket_ms: int) -> Column:
-    return F.expr(f"floor({time} / {int(bucket_ms)})")
+def _bucket_sql(time: str, bucket_ms: int) -> str:
+    return f"floor({time} / {bucket_ms:d})"
 
 
 def _per_bucket(windows: DataFrame, bucket_ms: int) -> DataFrame:
-    buckets = F.sequence(_bucket_of("timestart", bucket_ms), _bucket_of("timeend", bucket_ms))
-    return windows.withColumn("_bucket", F.explode(buckets))
+    first, last = (_bucket_sql(bound, bucket_ms) for bound in ("timestart", "timeend"))
+    return windows.selectExpr("*", f"explode(sequence({first}, {last})) AS _bucket")
 
 
 def _in_window(bucket_ms: int) -> Column:
-    in_range = F.expr("encntr_id = _stay AND at_ms > timestart AND at_ms < timeend")
-    return in_range & (F.col("_bucket") == _bucket_of("at_ms", bucket_ms))
+    same_key = f"encntr_id = _stay AND {_bucket_sql('at_ms', bucket_ms)} = _bucket"
+    return F.expr(f"{same_key} AND at_ms > timestart AND at_ms < timeend")

@@ -6,18 +6,20 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(
-    rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    rows: DataFrame, per_stay: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
-    """Joins ``rows`` to a derived table that has at most one row per key.
+    """Joins ``rows`` to a derived table whose first column is the stay's id.
 
-    Adaptive execution splits a hot key only if both sides come straight out of a shuffle. The
-    result of a grouping on the join key does not, so it is rebalanced first. Whether it is
-    broadcast instead is left to Spark, which checks its size.
+    Adaptive execution splits a hot stay only if both sides come straight out of a shuffle, and a
+    table that was just grouped by stay would skip its shuffle. Recomputing the id makes it take
+    one. Whether the table is broadcast instead is left to Spark, which checks its size.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    stay = per_stay.columns[0]
+    return rows.join(per_stay.withColumn(stay, F.expr(f"concat({stay}, '')")), on, how)
 
 
 def join_on_groups(

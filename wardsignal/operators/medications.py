@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardsignal.config import HOUR_MS, Study
 from wardsignal.functions.clock import clock_text, ordinal_hour
+from wardsignal.functions.sql_text import is_in
 from wardsignal.functions.text import ordered_drug
 from wardsignal.functions.values import true_names
 from wardsignal.operators.cohort import (
@@ -17,9 +18,8 @@ from wardsignal.operators.cohort import (
     valid_events,
     with_first_checkin,
 )
-from wardsignal.operators.intervals import inside_any_window, window_totals
+from wardsignal.operators.intervals import summarize_series
 from wardsignal.operators.joins import look_up
-from wardsignal.operators.ordered import sum_of
 from wardsignal.sources.records import Records
 
 # The shown times of a stay, and the columns they come from.
@@ -33,8 +33,7 @@ _STAY_TIMES = {
 
 def grouped_orders(records: Records, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Order rows, once per ``drug_group`` that one of the drug's categories belongs to."""
-    category = F.col("multum_category_id")
-    memberships = true_names({name: category.isin(*ids) for name, ids in groups.items()})
+    memberships = true_names({g: is_in("multum_category_id", ids) for g, ids in groups.items()})
     drugs = (
         records["mltm_category_drug_xref"]
         .select("drug_identifier", F.explode(memberships).alias("drug_group"))
@@ -49,20 +48,20 @@ def grouped_orders(records: Records, groups: Mapping[str, Sequence[str]]) -> Dat
     return orders.join(drugs, "drug_identifier").drop("drug_identifier")
 
 
-def count_orders(windows: DataFrame, records: Records, study: Study, window_h: int) -> DataFrame:
-    """Per ``anchor_id``, the number of distinct orders of each drug group inside the window."""
-    groups, window_ms = list(study.drug_groups), window_h * HOUR_MS
-    instants = (
-        inside_any_window(grouped_orders(records, study.drug_groups), windows, window_ms)
-        .groupBy("encntr_id", F.col("drug_group").alias("series"), "at_ms")
-        .agg(F.count_distinct("order_id").alias("orders"))
+def with_order_counts(
+    rows: DataFrame, windows: DataFrame, records: Records, study: Study, window_h: int
+) -> DataFrame:
+    """Adds, by ``anchor_id``, the distinct orders of each drug group inside the staged windows."""
+    groups = list(study.drug_groups)
+    orders = grouped_orders(records, study.drug_groups).selectExpr(
+        "order_id AS point_id", "encntr_id", "at_ms", "drug_group AS series", "1D AS number"
     )
-    totals = {"orders": sum_of("orders")}
-    return (
-        window_totals(windows, ["anchor_id"], instants, groups, totals, window_ms)
+    counts = (
+        summarize_series(windows, ["anchor_id"], orders, groups, window_h * HOUR_MS)
         .groupBy("anchor_id")
-        .agg(*(F.expr(f"zeroifnull(sum(orders) FILTER (WHERE series = '{g}')) AS {g}") for g in groups))
+        .agg(*(F.expr(f"sum(readings) FILTER (WHERE series = '{g}') AS {g}") for g in groups))
     )
+    return rows.join(counts, "anchor_id", "left").fillna(0, groups)
 
 
 def stay_starts(records: Records, study: Study) -> DataFrame:

@@ -2,35 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardsignal.functions import ColumnOrName, as_column
+from wardsignal.functions import ColumnOrName
 from wardsignal.operators.joins import join_on_groups
 from wardsignal.sources.workspace import stage
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 class Total(NamedTuple):
-    """An aggregate of ``value`` that can be taken over parts of the rows and then combined."""
+    """An aggregate of ``value`` that can be taken over parts of the rows and then over the parts."""
 
+    function: str
     value: Column
-    aggregate: Callable[[ColumnOrName], Column]
-    combine: Callable[[Column, Column], Column]
 
+    def combined_sql(self, a: str, b: str) -> str:
+        """SQL for the total of two parts, either of which may be empty."""
+        if self.function == "sum":
+            return f"coalesce({a}, 0) + coalesce({b}, 0)"
+        return f"{'greatest' if self.function == 'max' else 'least'}({a}, {b})"
+
+
+def sum_of(value: Column | str) -> Total:
+    return Total("sum", _expression(value))
 
-def sum_of(value: ColumnOrName) -> Total:
-    return Total(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
+def max_of(value: Column | str) -> Total:
+    return Total("max", _expression(value))
 
-def max_of(value: ColumnOrName) -> Total:
-    return Total(as_column(value), F.max, F.greatest)
 
+def min_of(value: Column | str) -> Total:
+    return Total("min", _expression(value))
 
-def min_of(value: ColumnOrName) -> Total:
-    return Total(as_column(value), F.min, F.least)
+
+def _expression(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def running_totals(
@@ -52,40 +64,37 @@ def running_totals(
     must see the same ones.
     """
     direction = F.desc if descending else F.asc
-    ordering = [direction(column) for column in order]
     ranged = stage(
-        rows.repartitionByRange(*by, *ordering).withColumns(
-            {"_range": F.spark_partition_id(), "_all": F.lit(0)}
+        rows.repartitionByRange(*by, *map(direction, order)).selectExpr(
+            "*", "spark_partition_id() AS _range", "0 AS _all"
         )
-    )
+    ).withColumns({f"_own_{name}": total.value for name, total in totals.items()})
     group = list(by) or ["_all"]
     part = [*group, "_range"]
 
-    all_parts = Window.partitionBy(*group)
-    earlier_parts = all_parts.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    parts = f"PARTITION BY {', '.join(group)} ORDER BY _range"
+    ordering = ", ".join(f"{column} {'DESC' if descending else 'ASC'}" for column in order)
+    part_rows = f"PARTITION BY {', '.join(part)} ORDER BY {ordering}"
+    per_part, corrections, results = [], [], []
+    for name, total in totals.items():
+        aggregate = f"{total.function}(_own_{name})"
+        per_part.append(F.expr(f"{aggregate} AS _own_{name}"))
+        corrections += [
+            f"{aggregate} OVER ({parts} {_EARLIER}) AS _earlier_{name}",
+            f"{aggregate} OVER ({parts} {_WHOLE}) AS _whole_{name}",
+        ]
+        before = total.combined_sql(f"_earlier_{name}", f"{aggregate} OVER ({part_rows} {_EARLIER})")
+        whole = f"coalesce(_whole_{name}, {aggregate} OVER ({part_rows} {_WHOLE}))"
+        results += [f"{before} AS {name}_before", f"{whole} AS {name}_total"]
+
+    # Only a range's first and last group can reach into another: at most two rows per range.
+    carried = F.broadcast(
         ranged.groupBy(*part)
-        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-        .select(
-            *part,
-            F.count("*").over(all_parts).alias("_parts"),
-            *(t.aggregate(n).over(earlier_parts).alias(f"_earlier_{n}") for n, t in totals.items()),
-            *(t.aggregate(n).over(all_parts).alias(f"_whole_{n}") for n, t in totals.items()),
-        )
+        .agg(*per_part)
+        .selectExpr(*part, *corrections, f"count(*) OVER ({parts} {_WHOLE}) AS _parts")
         .where("_parts > 1")
     )
-
-    this_part = Window.partitionBy(*part).orderBy(*ordering)
-    earlier_rows = this_part.rowsBetween(Window.unboundedPreceding, -1)
-    all_rows = this_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = []
-    for name, total in totals.items():
-        local = total.aggregate(total.value)
-        before = total.combine(F.col(f"_earlier_{name}"), local.over(earlier_rows))
-        whole = F.coalesce(f"_whole_{name}", local.over(all_rows))
-        added += [before.alias(f"{name}_before"), whole.alias(f"{name}_total")]
-    # Only a range's first and last group can reach into another: at most two rows per range.
-    return join_on_groups(ranged, F.broadcast(carried), part, "left").select(*rows.columns, *added)
+    return join_on_groups(ranged, carried, part, "left").selectExpr(*rows.columns, *results)
 
 
 def with_next_values(

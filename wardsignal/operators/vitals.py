@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 
 from wardsignal.config import HOUR_MS, Study
 from wardsignal.functions.clock import clock_text, whole_seconds
+from wardsignal.functions.sql_text import is_in, text_sql
 from wardsignal.functions.text import merged_texts
-from wardsignal.functions.values import (
-    exact_mean,
-    mean_from_millionths,
-    millionths,
-    name_of,
-    to_number,
-)
+from wardsignal.functions.values import exact_mean, name_of, to_number
 from wardsignal.operators.cohort import stays_with_call
-from wardsignal.operators.intervals import inside_any_window, totals_as_of, window_totals
+from wardsignal.operators.intervals import summarize_series, totals_as_of
 from wardsignal.operators.ordered import max_of, min_of, running_totals, sum_of
 from wardsignal.sources.records import Records
 from wardsignal.sources.workspace import stage
@@ -32,7 +27,7 @@ def select_events(
     time: str = "performed_dt_tm",
 ) -> DataFrame:
     """Chart rows of the given codes, with ``time`` strictly inside the bounds that are given."""
-    selected = events.where(F.col("event_cd").isin(*codes))
+    selected = events.where(is_in("event_cd", codes))
     if start_ms is not None:
         selected = selected.where(F.col(time) > start_ms)
     if end_ms is not None:
@@ -58,41 +53,25 @@ def summarize_windows(
     shortest_h: int,
     keys: Sequence[str] = ("anchor_id",),
 ) -> DataFrame:
-    """One row per window and vital: ``readings``, ``mean_value``, ``recent_ms``, ``recent_value``.
+    """The count, mean and latest value of each ``vital`` that was charted in a staged window.
 
-    The latest value is the mean of the distinct numbers at the latest instant. It is null if
-    nothing charted then is a number: an older reading must not pass for a fresh one.
+    ``shortest_h`` is the length of the shortest window.
     """
-    charted = select_events(events, vitals.values()).withColumn("at_ms", F.col("event_end_dt_tm"))
-    needed = inside_any_window(charted, windows, shortest_h * HOUR_MS)
-    instant = ["encntr_id", "series", "at_ms"]
-    instants = (
-        vital_readings(needed, vitals)
-        .withColumnRenamed("vital", "series")
-        .distinct()
-        .groupBy(*instant, "number")
-        .agg(F.count("number").alias("readings"))
-        .groupBy(*instant)
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.sum(F.col("readings") * millionths("number")).alias("total"),
-            exact_mean("number").alias("value"),
-        )
+    points = vital_readings(events, vitals).withColumnsRenamed(
+        {"clinical_event_id": "point_id", "vital": "series"}
     )
-    totals = {
-        "readings": sum_of("readings"),
-        "total": sum_of("total"),
-        "latest": max_of(F.struct("at_ms", "value")),
-    }
-    summed = window_totals(windows, keys, instants, list(vitals), totals, shortest_h * HOUR_MS)
-    return summed.select(
-        *keys,
-        F.col("series").alias("vital"),
-        F.zeroifnull("readings").alias("readings"),
-        mean_from_millionths("total", "readings").alias("mean_value"),
-        F.col("latest.at_ms").alias("recent_ms"),
-        F.col("latest.value").alias("recent_value"),
+    summaries = summarize_series(windows, keys, points, list(vitals), shortest_h * HOUR_MS)
+    return summaries.withColumnRenamed("series", "vital")
+
+
+def pivot_vitals(summaries: DataFrame, vitals: Iterable[str]) -> DataFrame:
+    """Window summaries as one row per anchor. The columns do not depend on what was charted."""
+    columns = (
+        F.expr(f"max({kind}_value) FILTER (WHERE vital = '{vital}') AS {vital}_{kind}")
+        for vital in vitals
+        for kind in ("mean", "recent")
     )
+    return summaries.groupBy("anchor_id").agg(*columns)
 
 
 def stay_means(events: DataFrame) -> DataFrame:
@@ -110,21 +89,19 @@ def stay_means(events: DataFrame) -> DataFrame:
 
 def pair_means(means: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """From ``stay_means``, one row per pair of codes and stay that has both."""
-    codes = sorted({code for pair in pairs for code in pair})
-    per_code = [F.max(F.when(F.col("event_cd") == code, F.col("mean_value"))) for code in codes]
-    side_by_side = [
-        F.struct(
-            F.lit(x).alias("code_x"),
-            F.lit(y).alias("code_y"),
-            F.col("means")[codes.index(x)].alias("mean_x"),
-            F.col("means")[codes.index(y)].alias("mean_y"),
-        )
+
+    def mean_of(code: str) -> str:
+        return f"max(mean_value) FILTER (WHERE event_cd = {text_sql(code)})"
+
+    side_by_side = ", ".join(
+        f"struct({text_sql(x)} AS code_x, {text_sql(y)} AS code_y,"
+        f" {mean_of(x)} AS mean_x, {mean_of(y)} AS mean_y)"
         for x, y in pairs
-    ]
+    )
     return (
         means.groupBy("encntr_id")
-        .agg(F.array(*per_code).alias("means"))
-        .select("encntr_id", F.inline(F.array(*side_by_side)))
+        .agg(F.expr(f"array({side_by_side}) AS pairs"))
+        .selectExpr("encntr_id", "inline(pairs)")
         .where("mean_x IS NOT NULL AND mean_y IS NOT NULL")
     )
 
@@ -158,7 +135,10 @@ def wide_series(chart: DataFrame, study: Study) -> DataFrame:
         .where(F.isnotnull("mean") | code.isin(study.call_code, study.reason_code))
     )
     wide = per_code.groupBy(*second).agg(
-        *(F.max(F.when(code == c, F.col("mean"))).alias(n) for n, c in study.measures.items()),
+        *(
+            F.expr(f"max(mean) FILTER (WHERE event_cd = {text_sql(measure_code)}) AS {measure}")
+            for measure, measure_code in study.measures.items()
+        ),
         F.bool_or(code == study.call_code).alias("is_call"),
         merged_texts(F.collect_set("reason")).alias("rrt_reason"),
     )
@@ -174,7 +154,7 @@ def count_between_calls(chart: DataFrame, study: Study) -> DataFrame:
     is_call = F.col("event_cd") == study.call_code
     bounds = timed.where(is_call).select("encntr_id", "at_ms").distinct()
     intervals = running_totals(bounds, ["encntr_id"], ["at_ms"], {"call": max_of("at_ms")})
-    interval = F.expr("struct(at_ms AS end_ms, coalesce(call_before, 0) AS start_ms)")
+    interval = "struct(at_ms AS end_ms, coalesce(call_before, 0) AS start_ms)"
     instants = timed.where(~is_call).distinct().groupBy("encntr_id", "event_cd", "at_ms").count()
     return (
         totals_as_of(instants, "at_ms", intervals, {"next": min_of(interval)}, ahead=True)
@@ -188,5 +168,5 @@ def number_in_order(chart: DataFrame) -> DataFrame:
     """Adds ``seq``: a stay's rows from 1, by the time they were performed; untimed ones last."""
     rows = chart.withColumn("_untimed", F.isnull("performed_dt_tm"))
     order = ["_untimed", "performed_dt_tm", "clinical_event_id"]
-    counted = running_totals(rows, ["encntr_id"], order, {"rows": sum_of(F.lit(1))})
+    counted = running_totals(rows, ["encntr_id"], order, {"rows": sum_of("1")})
     return counted.selectExpr(*chart.columns, "rows_before + 1 AS seq")

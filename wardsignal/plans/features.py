@@ -12,7 +12,7 @@ from wardsignal.functions.clock import hours_between
 from wardsignal.operators import features, history
 from wardsignal.operators.cohort import training_anchors, valid_events, with_window
 from wardsignal.operators.intervals import join_windows
-from wardsignal.operators.medications import count_orders
+from wardsignal.operators.medications import with_order_counts
 from wardsignal.operators.vitals import summarize_windows, vital_readings
 from wardsignal.sources.records import open_records
 from wardsignal.sources.workspace import stage
@@ -45,7 +45,7 @@ def window_vital_latest(
     spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The time and value of each vital's newest reading in each anchor's window."""
-    summaries = _vital_summaries(spark, source, study).where("recent_ms IS NOT NULL")
+    summaries = _vital_summaries(spark, source, study)
     return summaries.select("anchor_id", "vital", "recent_ms", "recent_value")
 
 
@@ -91,7 +91,8 @@ def window_medication_counts(
     """The orders of each drug group inside each anchor's window."""
     records = open_records(spark, source)
     anchors = stage(training_anchors(records, study))
-    return count_orders(anchors, records, study, study.training_window_h)
+    keys = anchors.select("anchor_id")
+    return with_order_counts(keys, anchors, records, study, study.training_window_h)
 
 
 def prior_medication_flags(
@@ -138,9 +139,15 @@ def window_setting_sweep(
         shortest_h=min(lookback - gap for lookback, gap in settings),
         keys=["anchor_id", *group],
     )
-    return summaries.groupBy(*group, "vital").agg(
-        F.count("*").alias("anchors"),
-        F.count("mean_value").alias("covered_anchors"),
-        F.avg("mean_value").alias("mean_of_means"),
-        F.avg("recent_value").alias("mean_of_recent"),
+    sizes = anchors.groupBy(*group).count()
+    sizes = sizes.withColumn("vital", F.explode(F.lit(list(study.modeled_vitals))))
+    return (
+        summaries.unionByName(sizes, allowMissingColumns=True)
+        .groupBy(*group, "vital")
+        .agg(
+            F.max("count").alias("anchors"),
+            F.count("mean_value").alias("covered_anchors"),
+            F.avg("mean_value").alias("mean_of_means"),
+            F.avg("recent_value").alias("mean_of_recent"),
+        )
     )

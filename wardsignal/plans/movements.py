@@ -33,11 +33,9 @@ def location_changes(
     changes = _store_changes(records, study, strict, output_folder(spark, output, "movements"))
     texts = ("display", "description")
     names = {c: c.removesuffix("cd") + "{}" for c in changes.columns if c.endswith("_cd")}
-    shown = []
-    for column in changes.columns:
-        shown.append(clock_text(column).alias(column) if column.endswith("_dt_tm") else column)
-        shown += [names[column].format(text) for text in texts if column in names]
-    return decode(changes, records["code_value"], names, texts).select(*shown)
+    stored = [clock_text(c).alias(c) if c.endswith("_dt_tm") else c for c in changes.columns]
+    decoded = [name.format(text) for text in texts for name in names.values()]
+    return decode(changes, records["code_value"], names, texts).select(*stored, *decoded)
 
 
 def location_transition_counts(
@@ -66,7 +64,7 @@ def moves_before_anchor(
         "stack(2, 1, timeend, -1, timestart + 1) AS (sign, until_ms)",
     )
     totals = {
-        "moves": sum_of(F.lit(1)),
+        "moves": sum_of("1"),
         "of_place": sum_of("location_cd_chg"),
         "of_level": sum_of("alt_lvl_care_cd_chg"),
         "last_ms": max_of("at_ms"),

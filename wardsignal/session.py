@@ -14,6 +14,17 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that only take effect when a session starts. The jobs build wide plans and generate many
+# classes; these spare them per-expression call tracing, per-session class loaders and recompiling.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Sets each of ``settings`` that the session has not been given a value for."""
@@ -29,7 +40,6 @@ def build_session(
     builder = SparkSession.builder.appName("wardsignal")
     if master is not None:
         builder = builder.master(master)
-    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    spark = builder.config(map={**quiet, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     apply_defaults(spark, SKEW_SETTINGS)
     return spark
