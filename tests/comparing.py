@@ -7,7 +7,8 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 
 from wardsignal.sources.schemas import SCHEMAS
 
@@ -47,3 +48,15 @@ def _is_same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
     return type(got) is type(wanted) and got == wanted
+
+
+def auc_by_pairs(rows: Iterable[Row]) -> float:
+    """ROC AUC by its definition, from every pair of a case and a control."""
+    rows = list(rows)
+    cases, controls = ([row.probability for row in rows if row.label == label] for label in (1, 0))
+    return float((np.sign(np.subtract.outer(cases, controls)) + 1).mean() / 2)
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file below ``folder`` with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -44,6 +44,12 @@ def with_probability(model: Model, vectors: DataFrame) -> DataFrame:
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 
+def only_label(training: TrainingSet) -> Fitted:
+    """What can be learned from rows of a single label: that every row has it."""
+    outputs = {"margin": 1.0 if training.cases else -1.0, "probability": float(training.cases > 0)}
+    return Fitted(None, lambda rows: rows.withColumns({c: F.lit(v) for c, v in outputs.items()}))
+
+
 def _with_margin(model: Model, vectors: DataFrame) -> DataFrame:
     margin = vector_to_array(F.col("rawPrediction"))[1]
     return model.transform(vectors).select(*vectors.columns, margin.alias("margin"))
@@ -58,6 +64,8 @@ class Logistic:
     tolerance: float = 1e-9
 
     def fit(self, training: TrainingSet) -> Fitted:
+        if not training.has_both_labels:
+            return only_label(training)
         model = LogisticRegression(
             regParam=1 / (self.c * training.size),
             standardization=False,
@@ -82,6 +90,8 @@ class LinearSvm:
     max_iterations: int = 300
 
     def fit(self, training: TrainingSet) -> Fitted:
+        if not training.has_both_labels:
+            return only_label(training)
         model = LinearSVC(
             regParam=1 / (self.c * training.size),
             standardization=False,

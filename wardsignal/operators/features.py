@@ -118,10 +118,11 @@ def patient_windows(records: Records, study: Study) -> DataFrame:
 
 
 def scoring_features(
-    records: Records, study: Study, columns: Sequence[str] | None = None
+    records: Records, study: Study, columns: Sequence[str] | None = None, obs_nbr: int | None = None
 ) -> DataFrame:
-    """The given features, by default the model's, for every scoring window, unfilled."""
+    """Unfilled features, by default the model's, for all scoring windows or those of one number."""
     columns = study.model_features if columns is None else columns
-    windows = stage(patient_windows(records, study))
+    windows = patient_windows(records, study)
+    windows = stage(windows if obs_nbr is None else windows.where(F.col("obs_nbr") == obs_nbr))
     rows = with_features(windows, records, study, study.scoring_window_h, columns)
     return rows.selectExpr("encntr_id", "obs_nbr", "timestart", "timeend", *columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, STILL_OPEN_MS, Study
+from wardsignal.functions.clock import instant_ms
 from wardsignal.operators.features import anchor_features, feature_schema
 from wardsignal.operators.impute import fill_means
 from wardsignal.sources.csv_files import read_cohort_csv, write_cohort_csv, write_csv
@@ -103,11 +104,33 @@ def feature_csv_round_trip(
     return read_cohort_csv(spark, folder, feature_schema(study))
 
 
+def update_feature_table(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str,
+    since: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Starts a raw feature table at ``output`` or, given ``since``, brings it up to date.
+
+    ``since`` is the time of the extract that the table was last built from, as ``2016:8:1:6:30``.
+    """
+    records = open_records(spark, source, verify=True)
+    if since is None:
+        return store_features(spark, records, output, study).read()
+    return refresh_features(_feature_table(spark, output), records, instant_ms(since), study)
+
+
+def _feature_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["anchor_id"])
+
+
 def store_features(
     spark: SparkSession, records: Records, path: str, study: Study = DEFAULT_STUDY
 ) -> KeyedTable:
     """Starts a feature table at ``path`` that ``refresh_features`` keeps up to date."""
-    table = KeyedTable(spark, path, ["anchor_id"])
+    table = _feature_table(spark, path)
     table.merge(0, anchor_features(records, study))
     return table
 

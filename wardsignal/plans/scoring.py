@@ -10,7 +10,7 @@ from wardsignal.operators.ward_report import report_rows, with_changes
 from wardsignal.plans.risk_model import ensure_model
 from wardsignal.sources.csv_files import write_csv
 from wardsignal.sources.records import open_records
-from wardsignal.sources.sinks import store_parquet
+from wardsignal.sources.sinks import replace_partition, store_parquet
 from wardsignal.sources.workspace import output_folder, stage
 
 
@@ -32,6 +32,20 @@ def score_stays(
     return store_parquet(scores, path, partition_by="obs_nbr")
 
 
+def rescore_window(
+    spark: SparkSession,
+    source: str,
+    *,
+    obs_nbr: int,
+    model: str,
+    output: str,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Scores one window again and replaces it in the store, leaving the others' files alone."""
+    scores = RiskModel.load(spark, model).score_windows(open_records(spark, source), study, obs_nbr)
+    return replace_partition(scores, scores_path(output), "obs_nbr", obs_nbr)
+
+
 def risk_report(
     spark: SparkSession,
     source: str,
