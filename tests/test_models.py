@@ -1,5 +1,7 @@
 """Model families against NumPy solutions of the same problems, and on held-out rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -10,8 +12,8 @@ from tests.solvers import hinge_lower_bound, hinge_objective, logistic_optimum
 from wardsignal.models.discriminant import Discriminant
 from wardsignal.models.encoding import training_set
 from wardsignal.models.experiments import Search, Trial, cross_validate, run_trials
-from wardsignal.models.families import BoostedTrees, LinearSvm, Logistic, RandomForest
-from wardsignal.models.kernel_svm import KernelSvm, kernel_features, named_kernel
+from wardsignal.models.families import BoostedTrees, Logistic, RandomForest
+from wardsignal.models.svm import KernelSvm, LinearSvm, kernel_features, named_kernel
 from wardsignal.sources.literals import literal_rows
 
 FEATURES = ["a", "b", "c", "flat"]
@@ -51,17 +53,20 @@ def test_filling_and_scaling_come_from_the_training_rows_alone(spark):
 @pytest.mark.parametrize("c", [0.001, 1.0])
 def test_logistic_reaches_the_optimum(spark, linear, c):
     model = Logistic(c).fit(training_set(as_rows(spark, *linear), FEATURES)).model
-    found = [*model.coefficients, model.intercept]
+    found = [*model.weights, model.intercept]
     assert found == pytest.approx(logistic_optimum(*linear, c), rel=1e-3, abs=1e-5)
 
 
-def test_linear_svm_is_near_the_optimum_and_its_probability_rises(spark, linear):
-    fitted = LinearSvm().fit(training := training_set(as_rows(spark, *linear), FEATURES))
-    reached = hinge_objective(*linear, fitted.model.coefficients.toArray(), fitted.model.intercept)
-    assert reached <= 1.02 * hinge_lower_bound(*linear)
+@pytest.mark.parametrize("separable", [False, True])
+def test_linear_svm_is_near_the_optimum_and_its_probability_rises(spark, linear, separable):
+    x, labels = linear
+    labels = (x[:, 0] > x[:, 1]).astype(int) if separable else labels
+    training = training_set(as_rows(spark, x, labels), FEATURES)
+    fitted = LinearSvm().fit(replace(training, vectors=training.vectors.repartition(3).checkpoint()))
+    assert hinge_objective(x, labels, *fitted.model) <= 1.01 * hinge_lower_bound(x, labels)
     scores = fitted.score(training.vectors).orderBy("margin").select("probability").toPandas()
     assert scores.probability.is_monotonic_increasing
-    assert scores.probability.mean() == pytest.approx(linear[1].mean(), abs=0.01)
+    assert scores.probability.mean() == pytest.approx(labels.mean(), abs=0.01)
 
 
 @pytest.mark.parametrize("shrink", [False, True])

@@ -4,29 +4,17 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import Interaction
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardsignal.functions.sql_text import double_sql
 from wardsignal.models.encoding import TrainingSet
-from wardsignal.models.families import Fitted, sigmoid
+from wardsignal.models.families import Fitted, Hyperplane, only_label
 
 # A variance below this share of the greatest one counts as none.
 _NO_VARIANCE = 1e-10
 
 
-class DiscriminantModel(NamedTuple):
-    weights: np.ndarray
-    intercept: float
-    shrinkage: float
-
-
 @dataclass(frozen=True)
 class Discriminant:
     """Two normal distributions with one pooled covariance. Adds ``margin`` and ``shrinkage``.
@@ -38,29 +26,31 @@ class Discriminant:
     shrink: bool = False
 
     def fit(self, training: TrainingSet) -> Fitted:
-        model = self._solve(training)
-        products = " + ".join(f"{double_sql(w)} * _x[{i}]" for i, w in enumerate(model.weights))
-
-        def score(vectors: DataFrame) -> DataFrame:
-            margin = F.expr(f"{products} + {double_sql(model.intercept)}")
-            outputs = {"margin": margin, "probability": sigmoid(margin)}
-            scored = vectors.withColumn("_x", _values()).withColumns(outputs).drop("_x")
-            return scored.withColumn("shrinkage", F.lit(model.shrinkage))
-
-        return Fitted(model, score)
-
-    def _solve(self, training: TrainingSet) -> DiscriminantModel:
-        if not training.has_both_labels:
-            certainty = math.inf if training.cases else -math.inf
-            return DiscriminantModel(np.zeros(len(training.encoder.features)), certainty, 0.0)
-        per_label = training.vectors.groupBy("label").agg(Summarizer.mean(F.col("features")))
-        means = {label: mean.toArray() for label, mean in per_label.collect()}
-        covariance, squares = _residual_products(training.vectors, means)
+        if training.has_both_labels:
+            plane, shrinkage = self._solve(training)
+            model, score = plane.fitted()
+        else:
+            (model, score), shrinkage = only_label(training), 0.0
+        return Fitted(model, lambda rows: score(rows).withColumn("shrinkage", F.lit(shrinkage)))
+
+    def _solve(self, training: TrainingSet) -> tuple[Hyperplane, float]:
+        def class_sums(batch: np.ndarray) -> np.ndarray:
+            return np.concatenate([(batch[:, -1] == label) @ batch[:, :-1] for label in (0, 1)])
+
+        sizes = np.array([training.size - training.cases, training.cases])
+        means = training.sum_of(class_sums).reshape(2, -1) / sizes[:, None]
+
+        def residual_products(batch: np.ndarray) -> np.ndarray:
+            residuals = batch[:, :-1] - means[batch[:, -1].astype(int)]
+            return np.concatenate([(part.T @ part).ravel() for part in (residuals, residuals**2)])
+
+        products = training.sum_of(residual_products).reshape(2, training.width, -1)
+        covariance, squares = products / training.size
         shrinkage = ledoit_wolf_weight(covariance, squares, training.size) if self.shrink else 0.0
         covariance = (1 - shrinkage) * covariance + shrinkage * np.diag(np.diag(covariance))
         weights = np.linalg.pinv(covariance, _NO_VARIANCE, hermitian=True) @ (means[1] - means[0])
-        prior = math.log(training.cases / (training.size - training.cases))
-        return DiscriminantModel(weights, prior - weights @ (means[0] + means[1]) / 2, shrinkage)
+        intercept = math.log(sizes[1] / sizes[0]) - weights @ means.mean(axis=0)
+        return Hyperplane(weights, intercept), shrinkage
 
 
 def ledoit_wolf_weight(covariance: np.ndarray, squares: np.ndarray, size: int) -> float:
@@ -76,29 +66,3 @@ def ledoit_wolf_weight(covariance: np.ndarray, squares: np.ndarray, size: int) -
     distance = ((correlations - np.eye(len(varying))) ** 2).sum()
     error = (squares[cells] / scale - correlations**2).sum() / size
     return float(np.clip(error / distance, 0, 1)) if distance > 0 else 0.0
-
-
-def _values() -> Column:
-    return vector_to_array(F.col("features"))
-
-
-def _residual_products(
-    vectors: DataFrame, means: dict[int, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the mean square of the products of deviations from the own class's mean."""
-    width = len(means[0])
-    deviations = ", ".join(
-        f"_x[{i}] - if(label = 1, {double_sql(means[1][i])}, {double_sql(means[0][i])})"
-        for i in range(width)
-    )
-    residual = array_to_vector(F.expr(f"array({deviations})"))
-    numeric = [{"idx": i} for i in range(width)]
-    size = {"ml_attr": {"attrs": {"numeric": numeric}, "num_attrs": width}}
-    twice = [residual.alias(side, metadata=size) for side in ("left", "right")]
-    residuals = vectors.withColumn("_x", _values()).select(*twice)
-    products = Interaction(inputCols=["left", "right"], outputCol="products").transform(residuals)
-    summary = products.select(
-        Summarizer.metrics("mean", "normL2", "count").summary(F.col("products"))
-    ).first()[0]
-    squares = summary.normL2.toArray() ** 2 / summary["count"]
-    return summary.mean.toArray().reshape(width, width), squares.reshape(width, width)

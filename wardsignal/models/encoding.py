@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.functions.sql_text import double_sql
+from wardsignal.models.sums import sum_over_rows
 from wardsignal.operators.impute import Moments, column_moments, standard_score_sql
 from wardsignal.sources.workspace import shared_folder
 
@@ -33,19 +36,19 @@ class Encoder:
     def features(self) -> list[str]:
         return list(self.moments)
 
-    def values_sql(self) -> list[str]:
-        if self.scaled:
-            return [standard_score_sql(name, moments) for name, moments in self.moments.items()]
-        return [
-            f"coalesce(double(`{name}`), {double_sql(moments.mean or 0.0)})"
-            for name, moments in self.moments.items()
-        ]
+    def values(self) -> Column:
+        """The encoded features as an array."""
+        value_sql = standard_score_sql if self.scaled else _filled_sql
+        return F.expr(f"array({', '.join(starmap(value_sql, self.moments.items()))})")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Adds the vector column ``features``."""
-        values = F.expr(f"array({', '.join(self.values_sql())})")
         size = {"ml_attr": {"num_attrs": len(self.moments)}}
-        return rows.select("*", array_to_vector(values).alias("features", metadata=size))
+        return rows.select("*", array_to_vector(self.values()).alias("features", metadata=size))
+
+
+def _filled_sql(column: str, moments: Moments) -> str:
+    return f"coalesce(double(`{column}`), {double_sql(moments.mean or 0.0)})"
 
 
 @dataclass(frozen=True)
@@ -56,11 +59,17 @@ class TrainingSet:
     vectors: DataFrame
     size: int
     cases: int
+    width: int
 
     @property
     def has_both_labels(self) -> bool:
         return 0 < self.cases < self.size
 
+    def sum_of(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """One pass that adds up ``measure`` of matrices of rows, each with its label last."""
+        values = F.array_append(vector_to_array(F.col("features")), F.col("label").cast("double"))
+        return sum_over_rows(self.vectors, values, measure)
+
 
 def training_set(rows: DataFrame, features: Sequence[str], *, scaled: bool = False) -> TrainingSet:
     """Learns the encoding from staged ``rows`` and lays them out for many passes.
@@ -84,4 +93,4 @@ def training_set(rows: DataFrame, features: Sequence[str], *, scaled: bool = Fal
         .sortWithinPartitions("anchor_id")
         .checkpoint()
     )
-    return TrainingSet(encoder, vectors, size, cases)
+    return TrainingSet(encoder, vectors, size, cases, len(features))

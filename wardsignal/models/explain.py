@@ -7,11 +7,11 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.models.risk_model import RiskModel, trees_path
+from wardsignal.models.sums import sum_over_rows
 from wardsignal.operators.statistics import quantile, rank_values, to_long
 
 # A task tests about this many pairs of a row and a leaf's bound at a time.
@@ -103,8 +103,7 @@ def partial_dependence(
     """
     names = model.encoder.features
     held = [np.isin(leaves.feature, [names.index(name) for name in target]) for target in targets]
-    values = rows.selectExpr(*(f"{sql} AS x{i}" for i, sql in enumerate(model.encoder.values_sql())))
-    shares = _shares_meeting_other_bounds(values, leaves, np.array(held))
+    shares = _shares_meeting_other_bounds(rows, model.encoder.values(), leaves, np.array(held))
     for target, is_held, share in zip(targets, held, shares, strict=True):
         point = np.zeros(len(names))
         for steps in product(*(enumerate(grids[name]) for name in target)):
@@ -115,7 +114,9 @@ def partial_dependence(
             yield Response(target, indexes, settings, float((is_open * share) @ leaves.log_odds))
 
 
-def _shares_meeting_other_bounds(values: DataFrame, leaves: Leaves, held: np.ndarray) -> np.ndarray:
+def _shares_meeting_other_bounds(
+    rows: DataFrame, values: Column, leaves: Leaves, held: np.ndarray
+) -> np.ndarray:
     """Per target and leaf, the share of rows that meet all of the leaf's bounds not ``held``."""
     feature, lower, upper, _ = leaves
     bits = 1 << np.arange(feature.shape[1])
@@ -125,24 +126,14 @@ def _shares_meeting_other_bounds(values: DataFrame, leaves: Leaves, held: np.nda
     leaf, needed = questions.T
     step = max(1, _TESTS_PER_STEP // feature.size)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met, seen = np.zeros(len(leaf), np.int64), 0
-        for batch in batches:
-            matrix = np.stack([column.to_numpy() for column in batch.columns])
-            seen += batch.num_rows
-            for start in range(0, batch.num_rows, step):
-                tested = matrix[:, start : start + step][feature]
-                is_out = (tested <= lower[..., None]) | (tested > upper[..., None])
-                missed = (is_out * bits[:, None]).sum(axis=1)
-                met += ((missed[leaf] & needed[:, None]) == 0).sum(axis=1)
-        counts = [np.arange(len(leaf)), met, np.full(len(leaf), seen)]
-        yield pa.record_batch(counts, names=["question", "met", "seen"])
-
-    answers = (
-        values.mapInArrow(count, "question long, met long, seen long")
-        .groupBy("question")
-        .agg(F.try_divide(F.sum("met"), F.sum("seen")).alias("share"))
-        .toArrow()
-        .sort_by("question")
-    )
-    return answers["share"].to_numpy()[answer_of].reshape(held.shape[:2])
+    def count(batch: np.ndarray) -> np.ndarray:
+        met = np.zeros(len(leaf))
+        for start in range(0, len(batch), step):
+            tested = batch[start : start + step].T[feature]
+            is_out = (tested <= lower[..., None]) | (tested > upper[..., None])
+            missed = (is_out * bits[:, None]).sum(axis=1)
+            met += ((missed[leaf] & needed[:, None]) == 0).sum(axis=1)
+        return np.append(met, len(batch))
+
+    counts = sum_over_rows(rows, values, count)
+    return (counts[answer_of] / counts[-1]).reshape(held.shape[:2])

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
+import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardsignal.functions.sql_text import double_sql
 from wardsignal.models.encoding import TrainingSet
 from wardsignal.operators.model_input import DEFAULT_SEED
 
@@ -34,8 +31,27 @@ class Family(Protocol):
     def fit(self, training: TrainingSet) -> Fitted: ...
 
 
-def sigmoid(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+class Hyperplane(NamedTuple):
+    """A linear function of the features, positive toward label 1."""
+
+    weights: np.ndarray
+    intercept: float
+
+    def terms(self, features: Sequence[str]) -> list[tuple[str, float]]:
+        return [*zip(features, self.weights, strict=True), ("intercept", self.intercept)]
+
+    def with_margin(self, vectors: DataFrame) -> DataFrame:
+        weights = ", ".join(map(double_sql, self.weights))
+        products = f"zip_with(_values, array({weights}), (value, weight) -> value * weight)"
+        margin = f"aggregate({products}, {double_sql(self.intercept)}, (a, b) -> a + b) AS margin"
+        spread = vectors.withColumn("_values", vector_to_array(F.col("features")))
+        return spread.selectExpr("* EXCEPT (_values)", margin)
+
+    def fitted(self, slope: float = 1.0, offset: float = 0.0) -> Fitted:
+        """A model that adds ``margin``, and takes ``slope * margin + offset`` as the log odds."""
+        log_odds = f"{double_sql(slope)} * margin + {double_sql(offset)}"
+        probability = f"1 / (1 + exp(-({log_odds}))) AS probability"
+        return Fitted(self, lambda vectors: self.with_margin(vectors).selectExpr("*", probability))
 
 
 def with_probability(model: Model, vectors: DataFrame) -> DataFrame:
@@ -50,64 +66,27 @@ def only_label(training: TrainingSet) -> Fitted:
     return Fitted(None, lambda rows: rows.withColumns({c: F.lit(v) for c, v in outputs.items()}))
 
 
-def _with_margin(model: Model, vectors: DataFrame) -> DataFrame:
-    margin = vector_to_array(F.col("rawPrediction"))[1]
-    return model.transform(vectors).select(*vectors.columns, margin.alias("margin"))
-
-
 @dataclass(frozen=True)
 class Logistic:
     """Minimizes half the squared weights plus ``c`` times the summed log loss. Adds ``margin``."""
 
     c: float = 1.0
     max_iterations: int = 500
-    tolerance: float = 1e-9
+    tolerance: float = 1e-8
 
     def fit(self, training: TrainingSet) -> Fitted:
-        if not training.has_both_labels:
-            return only_label(training)
+        return self.solve(training)[0].fitted() if training.has_both_labels else only_label(training)
+
+    def solve(self, training: TrainingSet) -> tuple[Hyperplane, int]:
+        """The log odds as a function of the features, and the iterations it took to find it."""
         model = LogisticRegression(
             regParam=1 / (self.c * training.size),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
         ).fit(training.vectors)
-
-        def score(vectors: DataFrame) -> DataFrame:
-            return _with_margin(model, vectors).withColumn("probability", sigmoid(F.col("margin")))
-
-        return Fitted(model, score)
-
-
-@dataclass(frozen=True)
-class LinearSvm:
-    """Minimizes half the squared weights plus ``c`` times the summed hinge loss. Adds ``margin``.
-
-    A rising logistic curve, fitted to the training margins, gives the probability (Platt 1999).
-    """
-
-    c: float = 1.0
-    max_iterations: int = 300
-
-    def fit(self, training: TrainingSet) -> Fitted:
-        if not training.has_both_labels:
-            return only_label(training)
-        model = LinearSVC(
-            regParam=1 / (self.c * training.size),
-            standardization=False,
-            maxIter=self.max_iterations,
-        ).fit(training.vectors)
-        margins = _with_margin(model, training.vectors).select(
-            "label", array_to_vector(F.array("margin")).alias("features")
-        )
-        # The slight penalty keeps the curve finite when the margins separate the labels.
-        curve = LogisticRegression(regParam=0.1 / training.size).fit(margins)
-        log_odds = max(float(curve.coefficients[0]), 0.0) * F.col("margin") + curve.intercept
-
-        def score(vectors: DataFrame) -> DataFrame:
-            return _with_margin(model, vectors).withColumn("probability", sigmoid(log_odds))
-
-        return Fitted(model, score)
+        plane = Hyperplane(model.coefficients.toArray(), model.intercept)
+        return plane, model.summary.totalIterations
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Support vector classifiers with a radial or cubic kernel, at a cost linear in the rows."""
+"""Support vector classifiers, linear, radial and cubic, at a cost linear in the rows."""
 
 from __future__ import annotations
 
@@ -13,11 +13,36 @@ from pyspark.sql import functions as F
 
 from wardsignal.functions.values import seeded_uniform
 from wardsignal.models.encoding import TrainingSet
-from wardsignal.models.families import Fitted, LinearSvm
+from wardsignal.models.families import Fitted, Hyperplane, Logistic, only_label
+from wardsignal.models.hinge import minimize_hinge
 from wardsignal.operators.model_input import DEFAULT_SEED
 
 Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# A slight penalty keeps the probability curve finite when the margins separate the labels.
+_PROBABILITY_CURVE = Logistic(c=10.0, tolerance=1e-6)
+
+
+@dataclass(frozen=True)
+class LinearSvm:
+    """Minimizes half the squared weights plus ``c`` times the summed hinge loss. Adds ``margin``.
+
+    A rising logistic curve, fitted to the training margins, gives the probability (Platt 1999).
+    """
+
+    c: float = 1.0
+    tolerance: float = 0.005
+
+    def fit(self, training: TrainingSet) -> Fitted:
+        if not training.has_both_labels:
+            return only_label(training)
+        plane = Hyperplane(*minimize_hinge(training, self.c, self.tolerance))
+        margins = plane.with_margin(training.vectors).select(
+            "label", array_to_vector(F.array("margin")).alias("features")
+        )
+        curve, _ = _PROBABILITY_CURVE.solve(replace(training, vectors=margins, width=1))
+        return plane.fitted(max(curve.weights[0], 0.0), curve.intercept)
+
 
 @dataclass(frozen=True)
 class KernelSvm:
@@ -30,7 +55,6 @@ class KernelSvm:
     kernel: str = "rbf"
     c: float = 1.0
     landmarks: int = 400
-    max_iterations: int = 100
     seed: int = DEFAULT_SEED
 
     def fit(self, training: TrainingSet) -> Fitted:
@@ -40,7 +64,7 @@ class KernelSvm:
         mapped = kernel_features(named_kernel(self.kernel), landmarks)
 
         lifted = training.vectors.withColumn("features", mapped).checkpoint()
-        linear = LinearSvm(self.c, self.max_iterations).fit(replace(training, vectors=lifted))
+        linear = LinearSvm(self.c).fit(replace(training, vectors=lifted, width=len(landmarks)))
 
         def score(vectors: DataFrame) -> DataFrame:
             return linear.score(vectors.withColumn("features", mapped))

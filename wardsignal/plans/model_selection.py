@@ -18,9 +18,9 @@ from wardsignal.config import DEFAULT_STUDY, MEDICATION_FORMS, OBESITY_FORMS, St
 from wardsignal.models.discriminant import Discriminant
 from wardsignal.models.encoding import training_set
 from wardsignal.models.experiments import Trial, concurrently, run_trials
-from wardsignal.models.families import BoostedTrees, Family, LinearSvm, Logistic, RandomForest
-from wardsignal.models.kernel_svm import KernelSvm
+from wardsignal.models.families import BoostedTrees, Family, Logistic, RandomForest
 from wardsignal.models.risk_model import RiskModel
+from wardsignal.models.svm import KernelSvm, LinearSvm
 from wardsignal.operators import history
 from wardsignal.operators.joins import stack
 from wardsignal.operators.metrics import binary_metrics
@@ -143,15 +143,13 @@ def logistic_coefficients(
     if not training.has_both_labels:
         return literal_rows(spark, [], columns)
     family = Logistic(c, tolerance=1e-12)
-    model, score = family.fit(training)
+    plane, iterations = family.solve(training)
 
     folder = output_folder(spark, output, "logistic")
-    store_parquet(score(training.vectors).drop("features"), f"{folder}/scores")
-    iterations = model.summary.totalIterations
+    store_parquet(plane.fitted().score(training.vectors).drop("features"), f"{folder}/scores")
     outcome = [(iterations, iterations < family.max_iterations)]
     store_report(literal_rows(spark, outcome, "iterations int, converged boolean"), f"{folder}/fit")
-    terms = zip(study.model_features, model.coefficients.toArray(), strict=True)
-    return literal_rows(spark, [*terms, ("intercept", model.intercept)], columns)
+    return literal_rows(spark, plane.terms(study.model_features), columns)
 
 
 def sparse_vital_models(

@@ -61,9 +61,7 @@ def logistic_penalty_search(
 
     training = training_set(rows, study.model_features)
     if training.has_both_labels:
-        model = candidates[search.best].fit(training).model
-        terms = [*zip(study.model_features, model.coefficients.toArray(), strict=True)]
-        terms.append(("intercept", model.intercept))
+        terms = candidates[search.best].fit(training).model.terms(study.model_features)
         store_report(literal_rows(spark, terms, "term string, coefficient double"), f"{folder}/best")
     return _store_search(rows, search, list(enumerate(penalties)), "candidate int, c double", folder)
 
