@@ -60,3 +60,8 @@ def auc_by_pairs(rows: Iterable[Row]) -> float:
 def files_under(folder: str | Path) -> dict[Path, int]:
     """Every file below ``folder`` with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, the one that adaptive execution ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()

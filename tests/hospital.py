@@ -45,7 +45,9 @@ class Hospital:
         own = {"person_id": f"p{stay_id}", "reg_dt_tm": at(0), "encntr_complete_dt_tm": at(999)}
         return self.add("encounter", **_state(stay_id, 0, hours) | own | columns)
 
-    def past_state(self, stay_id: str, arrive: float | None, depart: float, **columns: object) -> dict:
+    def past_state(
+        self, stay_id: str, arrive: float | None, depart: float, **columns: object
+    ) -> dict:
         own = {"encntr_loc_hist_id": self._next_id("encntr_loc_hist")}
         own |= {"location_status_cd": "1", "transfer_reason_cd": "1"}
         return self.add("encntr_loc_hist", **_state(stay_id, arrive, depart) | own | columns)
@@ -77,7 +79,8 @@ class Hospital:
         return self.event(stay_id, STUDY.reason_code, hours, event_tag=text)
 
     def dose(self, stay_id: str, hours: float | None, drug: str | None) -> dict:
-        return self.event(stay_id, "2", hours, event_class_cd=STUDY.dose_class, event_title_text=drug)
+        given = {"event_class_cd": STUDY.dose_class, "event_title_text": drug}
+        return self.event(stay_id, "2", hours, **given)
 
     def drug(self, drug: str, *categories: str) -> None:
         for category in categories:
@@ -194,9 +197,10 @@ def _add_chart(hospital: Hospital, rng: random.Random, stay_id: str, calls: int)
         hours = _some_hour(rng)
         for code in rng.choices([*STUDY.measures.values(), *STUDY.modeled_vitals.values()], k=12):
             value = rng.choice(_RESULTS) if rng.random() < 0.3 else rng.randrange(300, 1900) / 10
-            performed = at(hours + rng.choice([0, 0, 0, 0.0001, -9]))
-            units = rng.choice([STUDY.inches_code, "1", "9"])
-            hospital.event(stay_id, code, hours, value, performed_dt_tm=performed, result_units_cd=units)
+            hospital.event(stay_id, code, hours, value).update(
+                performed_dt_tm=at(hours + rng.choice([0, 0, 0, 0.0001, -9])),
+                result_units_cd=rng.choice([STUDY.inches_code, "1", "9"]),
+            )
     for rule in rng.sample(list(STUDY.history_rules.values()), 4):
         if STUDY.call_code not in rule.codes:
             answer = rng.choice([*rule.values, "yes", "No"])

@@ -134,7 +134,7 @@ def test_moves_skip_or_keep_states_with_unknown_codes(spark, hospital, strict, m
     assert_same_rows(changes.select("location_cd", "next_location_cd").collect(), moves)
 
 
-def test_refresh_inserts_updates_and_deletes_and_leaves_other_stays_alone(spark, hospital, tmp_path):
+def test_refresh_inserts_updates_and_deletes_in_touched_stays_only(spark, hospital, tmp_path):
     for stay_id in ("gets a call", "loses its call", "late reading", "untouched"):
         hospital.stay(stay_id, 40)
     withdrawn = hospital.call("loses its call", 20)

@@ -41,7 +41,8 @@ def test_mean_survives_implausible_numbers(evaluate):
 
 def test_decimal_halves_go_away_from_zero(evaluate):
     inputs = [36.85, 36.849999999999994, -0.25, 36.8499, None]
-    assert evaluate(values.round_decimal("x", 1), "double", inputs) == [36.9, 36.9, -0.3, 36.8, None]
+    expected = [36.9, 36.9, -0.3, 36.8, None]
+    assert evaluate(values.round_decimal("x", 1), "double", inputs) == expected
 
 
 def test_risk_score_takes_halves_up(evaluate):
@@ -79,11 +80,13 @@ def test_clock_text_is_utc_also_before_1970_and_in_a_skipped_local_hour(evaluate
 
 def test_age_is_a_difference_of_calendar_years(evaluate):
     new_year = clock.instant_ms("2016:1:1")
-    ages = evaluate(clock.age_years("x", F.lit(new_year)), "long", [new_year - 1, new_year, -1, None])
-    assert ages == [1, 0, 47, None]
+    births = [new_year - 1, new_year, -1, None]
+    assert evaluate(clock.age_years("x", F.lit(new_year)), "long", births) == [1, 0, 47, None]
 
 
-@pytest.mark.parametrize("bad", ["2016:8", "2016-8-5", "2016:2:30", "2016:8:5:24", "2016:8:5\n", ""])
+@pytest.mark.parametrize(
+    "bad", ["2016:8", "2016-8-5", "2016:2:30", "2016:8:5:24", "2016:8:5\n", ""]
+)
 def test_malformed_instants(evaluate, bad):
     assert evaluate(clock.to_epoch_ms("x"), "string", [bad]) == [None]
     with pytest.raises(ValueError):

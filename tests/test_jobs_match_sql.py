@@ -1,8 +1,10 @@
 """Every exact job returns what its plain SQL statement says."""
 
+import re
+
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from wardsignal.plans import (
     calls,
     cohort,
@@ -56,6 +58,7 @@ EXACT_JOBS = [
     medications.ordered_drug_catalog,
     medications.drug_name_search,
     movements.location_changes,
+    movements.location_states,
     movements.location_transition_counts,
     movements.moves_before_anchor,
     features.anchor_features,
@@ -85,8 +88,11 @@ each_job = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name
 
 
 @each_job
-def test_on_ordinary_records(spark, small_source, job):
-    assert_matches_sql(job(spark, small_source), small_source, statement(job.__name__))
+def test_on_ordinary_records_without_cross_joins_or_python(spark, small_source, written_plans, job):
+    result = job(spark, small_source)
+    for plan in [*written_plans, plan_of(result)]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert_matches_sql(result, small_source, statement(job.__name__))
 
 
 @each_job

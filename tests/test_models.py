@@ -40,7 +40,7 @@ def scores_of(family, training):
 
 def test_filling_and_scaling_come_from_the_training_rows_alone(spark):
     known = as_rows(spark, [[1, None, None, 7], [3, 4, None, 7]], [0, 1])
-    unseen = as_rows(spark, [[None, None, None, None], [5, 6, 7, 8]], [0, 1]).select(*FEATURES[::-1])
+    unseen = as_rows(spark, [[None] * 4, [5, 6, 7, 8]], [0, 1]).select(*FEATURES[::-1])
 
     def encoded(scaled):
         encoder = training_set(known, FEATURES, scaled=scaled).encoder
@@ -62,7 +62,8 @@ def test_linear_svm_is_near_the_optimum_and_its_probability_rises(spark, linear,
     x, labels = linear
     labels = (x[:, 0] > x[:, 1]).astype(int) if separable else labels
     training = training_set(as_rows(spark, x, labels), FEATURES)
-    fitted = LinearSvm().fit(replace(training, vectors=training.vectors.repartition(3).checkpoint()))
+    in_three_tasks = training.vectors.repartition(3).checkpoint()
+    fitted = LinearSvm().fit(replace(training, vectors=in_three_tasks))
     assert hinge_objective(x, labels, *fitted.model) <= 1.01 * hinge_lower_bound(x, labels)
     scores = fitted.score(training.vectors).orderBy("margin").select("probability").toPandas()
     assert scores.probability.is_monotonic_increasing
@@ -123,7 +124,8 @@ def test_nonlinear_families_learn_what_a_line_cannot(spark):
 def test_every_family_copes_with_a_single_label(spark, linear, label):
     rows = as_rows(spark, linear[0][:12], [label] * 12)
     training = training_set(rows, FEATURES, scaled=True)
-    families = [Logistic(), LinearSvm(), KernelSvm(), Discriminant(), RandomForest(), BoostedTrees(2)]
+    families = [Logistic(), LinearSvm(), KernelSvm(), Discriminant()]
+    families += [RandomForest(), BoostedTrees(trees=2)]
     trials = [Trial({}, family, training, rows) for family in families]
     assert {round(row[0]) for row in run_trials(trials, ["probability"]).collect()} == {label}
 

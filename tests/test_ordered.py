@@ -45,7 +45,7 @@ def test_next_values_keep_nulls_and_stop_at_the_group(spark):
 def test_most_frequent_breaks_ties_by_key(spark):
     counts = literal_rows(spark, [("b", 2), ("a", 2), ("c", 5), ("d", 1)], "key string, n int")
     marked = ordered.mark_most_frequent(counts, "key", "n", 2)
-    assert {row.key: row.in_top_2 for row in marked.collect()} == dict(a=True, b=False, c=True, d=False)
+    assert [row.in_top_2 for row in sorted(marked.collect())] == [True, False, True, False]
 
 
 @pytest.fixture
@@ -83,7 +83,8 @@ def test_window_summaries_are_the_same_by_either_method(spark, windows, points,
     timed = [point[1:] for point in set(points) if point[3] is not None]
     for key, stay, start, end in windows:
         for series in "xy":
-            inside = [(t, n) for s, kind, t, n in timed if (s, kind) == (stay, series) and start < t < end]
+            own = [point[2:] for point in timed if point[:2] == (stay, series)]
+            inside = [(t, n) for t, n in own if start < t < end]
             if inside:
                 numbers = [n for _, n in inside if n is not None]
                 last = max(t for t, _ in inside)

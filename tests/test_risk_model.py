@@ -42,11 +42,12 @@ def test_the_model_ranks_held_out_stays_and_reports_so(spark, source, trained):
     _, split = run_sql(source, statement("train_test_split"))
     assert_same_rows([row[:4] for row in trained.predictions], split)
     for row in trained.predictions:
-        assert (row.prediction, row.score) == (row.probability > 0.5, half_up(10 * row.probability, 0))
+        assert row.prediction == (row.probability > 0.5)
+        assert row.score == half_up(10 * row.probability, 0)
 
     tested = [row for row in trained.predictions if row.is_test]
-    assert auc_by_pairs(tested) > 0.75
-    assert pd.read_parquet(f"{trained.output}/metrics").auc[0] == pytest.approx(auc_by_pairs(tested))
+    [reported_auc] = pd.read_parquet(f"{trained.output}/metrics").auc
+    assert 0.75 < reported_auc == pytest.approx(auc_by_pairs(tested))
     bins = pd.read_parquet(f"{trained.output}/probability_histogram").sort_values("bin")
     assert list(bins["count"]) == list(np.histogram([row.probability for row in tested], 20)[0])
     assert spark.read.csv(f"{trained.output}/test_rows", header=True).count() == len(tested)
@@ -54,7 +55,8 @@ def test_the_model_ranks_held_out_stays_and_reports_so(spark, source, trained):
 
 def test_the_saved_model_equals_one_that_never_saw_the_test_rows(trained):
     training_ids = [row.anchor_id for row in trained.predictions if not row.is_test]
-    fresh = RiskModel.train(trained.rows.where(trained.rows.anchor_id.isin(training_ids)), STUDY, SHORT)
+    training_rows = trained.rows.where(trained.rows.anchor_id.isin(training_ids))
+    fresh = RiskModel.train(training_rows, STUDY, SHORT)
     shuffled = trained.rows.select(*reversed(trained.rows.columns))
     expected = [(row.anchor_id, row.probability) for row in trained.predictions]
     assert_same_rows(fresh.score(shuffled).select("anchor_id", "probability").collect(), expected)
@@ -83,7 +85,8 @@ def test_reports_follow_from_the_stored_scores(spark, source, trained, tmp_path)
     kept = [row for row in trained.scores if row.obs_nbr != 2 or row.score > 2]
     store = spark.createDataFrame(kept * 2, RiskModel.window_scores_schema(STUDY))
     store.write.partitionBy("obs_nbr").parquet(str(tmp_path / "stored"))
-    names = dict(run_sql(source, "SELECT encntr_id, name_first FROM encounter NATURAL JOIN person")[1])
+    _, named = run_sql(source, "SELECT encntr_id, name_first FROM encounter NATURAL JOIN person")
+    names = dict(named)
 
     plain, with_changes, previous = [], [], {}
     for row in sorted(kept, key=lambda row: row.obs_nbr):
@@ -137,7 +140,8 @@ def test_partial_dependence_equals_rescoring_at_every_grid_point(spark, source,
 
 
 def test_pair_dependence_equals_rescoring_at_every_grid_point(spark, source, trained):
-    surface = risk_model.partial_dependence_pair(spark, source, model=trained.model, points=7).collect()
+    options = {"model": trained.model, "points": 7}
+    surface = risk_model.partial_dependence_pair(spark, source, **options).collect()
     settings = [{"rr_mean": point.rr_mean, "pulse_mean": point.pulse_mean} for point in surface]
     expected = mean_log_odds_by_rescoring(spark, trained, settings)
     assert len(surface) == 49 and len(set(expected)) > 1
@@ -159,7 +163,8 @@ def test_the_chain_resumes_after_a_failed_stage(spark, small_source, tmp_path, m
     summary = end_to_end.records_to_report(spark, small_source, **arguments).collect()
     assert files_under(tmp_path / "features") | files_under(tmp_path / "model") == finished
     assert not Path(tmp_path, "scores", "obs_nbr=9").exists()
-    unbroken = scoring.risk_report_changes(spark, small_source, model=str(tmp_path / "model")).collect()
+    model = str(tmp_path / "model")
+    unbroken = scoring.risk_report_changes(spark, small_source, model=model).collect()
     assert_same_rows(spark.read.parquet(scoring.changes_path(str(tmp_path))).collect(), unbroken)
     sizes = [len(run_sql(small_source, statement(n))[1]) for n in ("anchor_features", "model_rows")]
     assert sorted(summary) == [

@@ -77,7 +77,7 @@ def test_csv_keeps_every_text(spark, tmp_path):
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path), frame.schema).collect(), rows)
 
 
-@pytest.mark.parametrize("content", ["number,key\n1,2\n", "key,number\na,many\n", "key,number\na\n"])
+@pytest.mark.parametrize("content", ["number,key\n1,2\n", "key,number\na,b\n", "key,number\na\n"])
 def test_csv_that_does_not_fit_is_refused(spark, tmp_path, content):
     labeled = pairs(spark, ("a", 1)).selectExpr("*", "1 AS label")
     csv_files.write_cohort_csv(labeled, str(tmp_path))

@@ -73,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--shared-folder", help="sets spark.checkpoint.dir")
     common.add_argument("--to-parquet", metavar="PATH", help="store the result as Parquet")
     common.add_argument("--to-csv", metavar="PATH", help="store the result as CSV")
+    common.add_argument("--to-table", metavar="NAME", help="store the result as a catalog table")
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
 
     parser = argparse.ArgumentParser(prog="wardsignal", description="Early-warning analytics.")
@@ -107,6 +108,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = store_parquet(result, given.to_parquet)
     if given.to_csv:
         write_csv(result, given.to_csv)
+    if given.to_table:
+        result.write.saveAsTable(given.to_table, format="parquet", mode="overwrite")
     if given.show > 0:
         result.show(given.show)
 

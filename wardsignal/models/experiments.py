@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched, product
+from itertools import batched
 from statistics import fmean
 from typing import Any, NamedTuple
 
@@ -64,7 +64,8 @@ def run_trials(trials: Sequence[Trial], columns: Sequence[str]) -> DataFrame:
         if trial.training.size == 0:
             raise ValueError("there are no rows to train on")
         scored = trial.family.fit(trial.training).score(trial.training.encoder.encode(trial.rows))
-        return scored.select(*(F.lit(tag).alias(name) for name, tag in trial.tags.items()), *columns)
+        tags = [F.lit(tag).alias(name) for name, tag in trial.tags.items()]
+        return scored.select(*tags, *columns)
 
     return stack(concurrently(trials[0].rows.sparkSession, run, trials))
 
@@ -83,7 +84,8 @@ def cross_validate(
     )
     trials = (
         Trial({"candidate": index, "fold": fold}, family, training, rows.where(f"fold = {fold}"))
-        for (index, family), (fold, training) in product(enumerate(candidates), enumerate(trainings))
+        for index, family in enumerate(candidates)
+        for fold, training in enumerate(trainings)
         if training.has_both_labels
     )
     fold_aucs: list[list[float | None]] = [[None] * folds for _ in candidates]

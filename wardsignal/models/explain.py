@@ -46,7 +46,7 @@ def ranked_importances(model: RiskModel) -> list[tuple[str, float]]:
 
 
 def feature_grids(rows: DataFrame, features: Sequence[str], points: int) -> dict[str, list[float]]:
-    """Per feature: its values if it has fewer than ``points``, else even steps over its middle 90%."""
+    """Per feature: its values if fewer than ``points``, else even steps over its middle 90%."""
     values = to_long(rows, features).dropna().withColumn("value", F.round("value", 9))
     ranked = rank_values(values, "value", ["feature"], {"n": F.lit(True)})
     spans = ranked.groupBy("feature").agg(F.count("*"), quantile("n", 0.05), quantile("n", 0.95))

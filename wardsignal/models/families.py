@@ -75,7 +75,10 @@ class Logistic:
     tolerance: float = 1e-8
 
     def fit(self, training: TrainingSet) -> Fitted:
-        return self.solve(training)[0].fitted() if training.has_both_labels else only_label(training)
+        if not training.has_both_labels:
+            return only_label(training)
+        plane, _ = self.solve(training)
+        return plane.fitted()
 
     def solve(self, training: TrainingSet) -> tuple[Hyperplane, int]:
         """The log odds as a function of the features, and the iterations it took to find it."""

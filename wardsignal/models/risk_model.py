@@ -41,7 +41,9 @@ class RiskModel:
         scored = with_probability(self.trees, self.encoder.encode(rows)).drop("features")
         return scored.withColumn("score", risk_score("probability"))
 
-    def score_windows(self, records: Records, study: Study, obs_nbr: int | None = None) -> DataFrame:
+    def score_windows(
+        self, records: Records, study: Study, obs_nbr: int | None = None
+    ) -> DataFrame:
         """The features and score of each scoring window that has vitals, or of one per stay."""
         features = scoring_features(records, self.adapt(study), obs_nbr=obs_nbr)
         windows = drop_empty_vitals(features, study)

@@ -71,7 +71,7 @@ def with_features(
 
 
 def feature_events(records: Records, study: Study, *more_codes: str) -> DataFrame:
-    """The valid chart rows behind the history features or of ``more_codes``, without spare columns."""
+    """The needed columns of the valid rows behind the history features or of ``more_codes``."""
     codes = [*history.history_codes(study), *more_codes]
     columns = ["clinical_event_id", "encntr_id", "event_cd", "event_end_dt_tm", "result_val"]
     if study.reason_code in codes:

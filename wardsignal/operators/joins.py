@@ -32,30 +32,25 @@ def join_on_groups(
 
 
 def decode(
-    rows: DataFrame,
-    code_value: DataFrame,
-    names: Mapping[str, str],
-    texts: Sequence[str] = ("description",),
+    rows: DataFrame, code_value: DataFrame, names: Mapping[str, str], text: str = "description"
 ) -> DataFrame:
-    """Adds the dictionary's texts for coded columns; an unknown code gets nulls and keeps its row.
+    """Adds the dictionary's ``text`` for coded columns; an unknown code gets null.
 
-    ``names`` maps each coded column to the name of its text. When several ``texts`` are asked
-    for, ``{}`` in a name stands for the kind of text.
+    ``names`` maps each coded column to the name of its text.
     """
+    dictionary = code_value.selectExpr("code_value AS _code", f"{text} AS _text")
     for column, name in names.items():
-        dictionary = code_value.selectExpr(
-            f"code_value AS {column}", *(f"{text} AS {name.format(text)}" for text in texts)
-        )
-        rows = rows.join(dictionary, column, "left")
-    return rows
+        entries = dictionary.toDF(f"_code_{name}", name)
+        rows = rows.join(entries, F.expr(f"{column} = _code_{name}"), "left")
+    return rows.drop(*(f"_code_{name}" for name in names.values()))
 
 
 def keep_known_codes(rows: DataFrame, code_value: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drops each row in which any of ``columns`` is null or absent from the dictionary."""
-    order = rows.columns
+    known = code_value.selectExpr("code_value AS _code")
     for column in columns:
-        rows = rows.join(code_value.selectExpr(f"code_value AS {column}"), column, "left_semi")
-    return rows.selectExpr(*order)
+        rows = rows.join(known, F.expr(f"{column} = _code"), "left_semi")
+    return rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

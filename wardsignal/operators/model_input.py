@@ -41,7 +41,7 @@ def model_rows(records: Records, study: Study, *more_columns: str) -> DataFrame:
 def with_split(
     rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Adds ``is_test``. Whole stays are drawn, since the anchors of one stay resemble each other."""
+    """Adds ``is_test``. Whole stays are drawn, since a stay's anchors resemble each other."""
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
     return rows.withColumn("is_test", seeded_uniform("encntr_id", seed, "split") < test_share)

@@ -63,7 +63,9 @@ def location_changes(states: DataFrame) -> DataFrame:
     Past states follow each other by arrival, then by id; the current state comes last. A null on
     either side is no change.
     """
-    sortable = states.selectExpr("*", "origin = 'E' AS _current", "isnull(arrive_dt_tm) AS _untimed")
+    sortable = states.selectExpr(
+        "*", "origin = 'E' AS _current", "arrive_dt_tm IS NULL AS _untimed"
+    )
     followed = with_next_values(
         sortable,
         ["encntr_id"],
@@ -87,7 +89,7 @@ def transition_counts(changes: DataFrame, code_value: DataFrame) -> DataFrame:
         .count()
     )
     return (
-        decode(by_code, code_value, {"from_cd": "from_name", "to_cd": "to_name"}, ["display"])
+        decode(by_code, code_value, {"from_cd": "from_name", "to_cd": "to_name"}, "display")
         .where("from_name <> to_name")
         .groupBy("attribute", transition_label("from_name", "to_name").alias("display_pair"))
         .agg(F.sum("count").alias("moves"))

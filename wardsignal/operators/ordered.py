@@ -17,11 +17,14 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 class Total(NamedTuple):
-    """An aggregate of ``value`` that can be taken over parts of the rows and then over the parts."""
+    """An aggregate of ``value`` that can be taken in parts and then over the parts."""
 
     function: str
     value: Column
 
+    def over_sql(self, column: str, window: str, frame: str) -> str:
+        return f"{self.function}({column}) OVER ({window} {frame})"
+
     def combined_sql(self, a: str, b: str) -> str:
         """SQL for the total of two parts, either of which may be empty."""
         if self.function == "sum":
@@ -68,33 +71,42 @@ def running_totals(
         rows.repartitionByRange(*by, *map(direction, order)).selectExpr(
             "*", "spark_partition_id() AS _range", "0 AS _all"
         )
-    ).withColumns({f"_own_{name}": total.value for name, total in totals.items()})
+    )
+    ranges = max(len(ranged.inputFiles()), 1)
     group = list(by) or ["_all"]
     part = [*group, "_range"]
+    own_values = {f"_own_{name}": total.value for name, total in totals.items()}
+    scanned = ranged.repartitionById(ranges, "_range").withColumns(own_values)
+    if ranges > 1:
+        # Only a range's first and last group can reach into another: two rows per range at most.
+        carried = F.broadcast(_other_parts(ranged.withColumns(own_values), group, totals))
+        scanned = join_on_groups(scanned, carried, part, "left")
 
-    parts = f"PARTITION BY {', '.join(group)} ORDER BY _range"
     ordering = ", ".join(f"{column} {'DESC' if descending else 'ASC'}" for column in order)
-    part_rows = f"PARTITION BY {', '.join(part)} ORDER BY {ordering}"
-    per_part, corrections, results = [], [], []
+    window = f"PARTITION BY {', '.join(part)} ORDER BY {ordering}"
+    results = []
     for name, total in totals.items():
-        aggregate = f"{total.function}(_own_{name})"
-        per_part.append(F.expr(f"{aggregate} AS _own_{name}"))
-        corrections += [
-            f"{aggregate} OVER ({parts} {_EARLIER}) AS _earlier_{name}",
-            f"{aggregate} OVER ({parts} {_WHOLE}) AS _whole_{name}",
-        ]
-        before = total.combined_sql(f"_earlier_{name}", f"{aggregate} OVER ({part_rows} {_EARLIER})")
-        whole = f"coalesce(_whole_{name}, {aggregate} OVER ({part_rows} {_WHOLE}))"
-        results += [f"{before} AS {name}_before", f"{whole} AS {name}_total"]
-
-    # Only a range's first and last group can reach into another: at most two rows per range.
-    carried = F.broadcast(
-        ranged.groupBy(*part)
-        .agg(*per_part)
-        .selectExpr(*part, *corrections, f"count(*) OVER ({parts} {_WHOLE}) AS _parts")
+        before, whole = (total.over_sql(f"_own_{name}", window, f) for f in (_EARLIER, _WHOLE))
+        earlier, spanning = (f"_earlier_{name}", f"_whole_{name}") if ranges > 1 else ("NULL",) * 2
+        results.append(f"{total.combined_sql(earlier, before)} AS {name}_before")
+        results.append(f"coalesce({spanning}, {whole}) AS {name}_total")
+    return scanned.selectExpr(*rows.columns, *results)
+
+
+def _other_parts(ranged: DataFrame, group: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    """For each part of a group that spans ranges: the totals of its earlier parts, and of all."""
+    window = f"PARTITION BY {', '.join(group)} ORDER BY _range"
+    corrections = [
+        f"{total.over_sql(name, window, frame)} AS {kind}_{name}"
+        for name, total in totals.items()
+        for kind, frame in (("_earlier", _EARLIER), ("_whole", _WHOLE))
+    ]
+    return (
+        ranged.groupBy(*group, "_range")
+        .agg(*(F.expr(f"{t.function}(_own_{name}) AS {name}") for name, t in totals.items()))
+        .selectExpr(*group, "_range", *corrections, f"count(*) OVER ({window} {_WHOLE}) AS _parts")
         .where("_parts > 1")
     )
-    return join_on_groups(ranged, carried, part, "left").selectExpr(*rows.columns, *results)
 
 
 def with_next_values(

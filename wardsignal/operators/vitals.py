@@ -14,6 +14,7 @@ from wardsignal.functions.text import merged_texts
 from wardsignal.functions.values import exact_mean, name_of, to_number
 from wardsignal.operators.cohort import stays_with_call
 from wardsignal.operators.intervals import summarize_series, totals_as_of
+from wardsignal.operators.joins import look_up
 from wardsignal.operators.ordered import max_of, min_of, running_totals, sum_of
 from wardsignal.sources.records import Records
 from wardsignal.sources.workspace import stage
@@ -155,12 +156,21 @@ def count_between_calls(chart: DataFrame, study: Study) -> DataFrame:
     bounds = timed.where(is_call).select("encntr_id", "at_ms").distinct()
     intervals = running_totals(bounds, ["encntr_id"], ["at_ms"], {"call": max_of("at_ms")})
     interval = "struct(at_ms AS end_ms, coalesce(call_before, 0) AS start_ms)"
-    instants = timed.where(~is_call).distinct().groupBy("encntr_id", "event_cd", "at_ms").count()
+    # A day without a call lies within one interval, so its readings can be counted as one instant.
+    day_start = F.expr(f"at_ms - pmod(at_ms, {24 * HOUR_MS}) AS day_ms")
+    call_days = intervals.select("encntr_id", day_start, F.lit(True).alias("has_call")).distinct()
+    readings = timed.where(~is_call).select("*", day_start)
+    coarse_ms = F.expr("if(has_call, at_ms, least(at_ms, day_ms + 1)) AS at_ms")
+    instants = (
+        look_up(readings, call_days, ["encntr_id", "day_ms"], "left")
+        .groupBy("encntr_id", "event_cd", coarse_ms)
+        .agg(F.count_distinct("clinical_event_id").alias("readings"))
+    )
     return (
         totals_as_of(instants, "at_ms", intervals, {"next": min_of(interval)}, ahead=True)
         .where("at_ms > next.start_ms")
         .groupBy("encntr_id", "next.start_ms", "next.end_ms", "event_cd")
-        .agg(F.sum("count").alias("readings"))
+        .agg(F.sum("readings").alias("readings"))
     )
 
 

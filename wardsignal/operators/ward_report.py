@@ -36,7 +36,7 @@ def report_rows(scores: DataFrame, records: Records) -> DataFrame:
 
 
 def with_changes(report: DataFrame) -> DataFrame:
-    """Puts ``<x>_chg``, the change since the stay's previous row, after the score and each vital."""
+    """Puts ``<x>_chg``, the change since the stay's previous row, after the score and vitals."""
     # A stay has only as many rows as there are scoring windows.
     stay = Window.partitionBy("encntr_id").orderBy("obs_nbr")
     columns = ["encntr_id", "first_name", "obs_nbr", "age"]

@@ -63,7 +63,9 @@ def cohort_breakdown(
         .agg(F.count("*").alias("stays"), F.count_if("inpatient").alias("inpatient_stays"))
     )
     decoded = decode(counts, open_records(spark, source)["code_value"], {"code": "description"})
-    return decoded.select("has_call", "attribute", "code", "description", "stays", "inpatient_stays")
+    return decoded.select(
+        "has_call", "attribute", "code", "description", "stays", "inpatient_stays"
+    )
 
 
 def latest_discharges(

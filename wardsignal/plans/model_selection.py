@@ -107,7 +107,7 @@ def kernel_svm_scores(
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
-    """Every row's margin and probability under support vector classifiers with the given kernels."""
+    """Every row's margin and probability under support vector classifiers with kernels."""
     machines = [({"kernel": kernel, "c": c}, KernelSvm(kernel, c)) for kernel, c in settings]
     folder = output_folder(spark, output, "kernel_svms")
     return _score_all_rows(spark, source, machines, ["margin", "probability"], folder, study)
@@ -185,7 +185,8 @@ def sparse_vital_models(
     return literal_rows(
         spark,
         [(v, *counts, aucs.get((v, False)), aucs.get((v, True))) for v, *counts in sizes],
-        "vital string, anchors long, cases long, test_rows long, auc_without double, auc_with double",
+        "vital string, anchors long, cases long, test_rows long,"
+        " auc_without double, auc_with double",
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,19 @@ from wardsignal.sources.sinks import store_parquet
 from wardsignal.sources.workspace import output_folder
 
 
+def location_states(
+    spark: SparkSession, source: str, *, strict: bool = True, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Each stay's past places and levels of care together with its current one, as one history."""
+    return movements.location_states(open_records(spark, source), study, strict=strict)
+
+
 def location_changes(
     spark: SparkSession,
     source: str,
     *,
     strict: bool = True,
+    stay_ids: Sequence[str] | None = None,
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
@@ -29,13 +39,19 @@ def location_changes(
 
     With ``strict`` off, states with an unknown code take part too.
     """
-    records = open_records(spark, source)
+    records = open_records(spark, source).of_stays(stay_ids)
     changes = _store_changes(records, study, strict, output_folder(spark, output, "movements"))
-    texts = ("display", "description")
-    names = {c: c.removesuffix("cd") + "{}" for c in changes.columns if c.endswith("_cd")}
-    stored = [clock_text(c).alias(c) if c.endswith("_dt_tm") else c for c in changes.columns]
-    decoded = [name.format(text) for text in texts for name in names.values()]
-    return decode(changes, records["code_value"], names, texts).select(*stored, *decoded)
+    stems = [column.removesuffix("_cd") for column in changes.columns if column.endswith("_cd")]
+    shown = [clock_text(c).alias(c) if c.endswith("_dt_tm") else c for c in changes.columns]
+    # Packed into structs, the rows stay narrow enough for Spark to fuse all lookups into one loop.
+    decoded = decode(
+        changes.select(F.struct(*shown).alias("change")),
+        records["code_value"],
+        {f"change.{stem}_cd": stem for stem in stems},
+        "struct(display, description)",
+    )
+    texts = [f"{stem}.{t} AS {stem}_{t}" for t in ("display", "description") for stem in stems]
+    return decoded.selectExpr("change.*", *texts)
 
 
 def location_transition_counts(

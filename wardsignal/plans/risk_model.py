@@ -97,8 +97,8 @@ def ensure_model(spark: SparkSession, source: str, model: str | None, study: Stu
     """The folder of the saved model, which is trained first if there is none."""
     folder = model or default_model_folder(spark, source, study)
     if not RiskModel.is_saved(spark, folder):
-        rows = stage(with_split(model_rows(open_records(spark, source), study)).where("NOT is_test"))
-        RiskModel.train(rows, study, RISK_MODEL_SETTINGS).save(spark, folder)
+        rows = with_split(model_rows(open_records(spark, source), study)).where("NOT is_test")
+        RiskModel.train(stage(rows), study, RISK_MODEL_SETTINGS).save(spark, folder)
     return folder
 
 

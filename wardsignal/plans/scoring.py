@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsignal.config import DEFAULT_STUDY, Study
@@ -18,16 +20,17 @@ def score_stays(
     spark: SparkSession,
     source: str,
     *,
+    stay_ids: Sequence[str] | None = None,
     model: str | None = None,
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Stores a 0 to 10 risk score for the first windows of every long stay, a folder per window.
 
-    The model is trained and saved first if there is none.
+    The model is trained and saved first if there is none. ``stay_ids`` picks stays to score.
     """
     saved = RiskModel.load(spark, ensure_model(spark, source, model, study))
-    scores = saved.score_windows(open_records(spark, source), study)
+    scores = saved.score_windows(open_records(spark, source).of_stays(stay_ids), study)
     path = scores_path(output_folder(spark, output, "scoring"))
     return store_parquet(scores, path, partition_by="obs_nbr")
 

@@ -2,7 +2,7 @@
 -- uses: location_steps
 WITH changes AS (
     SELECT
-        state.* EXCLUDE (reg_dt_tm, person_id, encntr_complete_dt_tm, reason_for_visit),
+        state.*,
         next.location_cd AS next_location_cd,
         next.med_service_cd AS next_med_service_cd,
         next.accommodation_cd AS next_accommodation_cd,

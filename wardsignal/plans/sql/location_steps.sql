@@ -1,23 +1,10 @@
--- Each trusted state that ends in a move, beside the state that follows it.
-WITH active AS (
-    SELECT 'H' AS origin, h.*, reg_dt_tm
-    FROM (SELECT DISTINCT *, [*COLUMNS('_cd$')] AS codes FROM encntr_loc_hist) h
-    JOIN encounter USING (encntr_id)
-    UNION ALL BY NAME
-    SELECT 'E' AS origin, 'NA' AS encntr_loc_hist_id, *, [*COLUMNS('_cd$')] AS codes
-    FROM (SELECT * EXCLUDE (admit_src_cd) FROM encounter)
-), trusted AS (
-    SELECT * EXCLUDE (codes) REPLACE (coalesce(arrive_dt_tm, reg_dt_tm) AS arrive_dt_tm)
-    FROM active
-    WHERE active_ind = '1' AND end_effective_dt_tm > epoch_ms(TIMESTAMP '2016-09-01')
-      AND list_count(codes) = len(codes)
-      AND list_has_all((SELECT list(code_value) FROM code_value), codes)
-)
+-- Each state that ends in a move, beside the state that follows it.
+-- uses: location_states
 SELECT * FROM (
-    SELECT encntr_id, trusted AS state, lead(trusted) OVER (
+    SELECT encntr_id, s AS state, lead(s) OVER (
         PARTITION BY encntr_id ORDER BY origin DESC, arrive_dt_tm NULLS LAST, encntr_loc_hist_id
     ) AS next
-    FROM trusted
+    FROM location_states s
 )
 WHERE state.location_cd <> next.location_cd
    OR state.med_service_cd <> next.med_service_cd

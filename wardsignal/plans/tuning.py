@@ -62,8 +62,10 @@ def logistic_penalty_search(
     training = training_set(rows, study.model_features)
     if training.has_both_labels:
         terms = candidates[search.best].fit(training).model.terms(study.model_features)
-        store_report(literal_rows(spark, terms, "term string, coefficient double"), f"{folder}/best")
-    return _store_search(rows, search, list(enumerate(penalties)), "candidate int, c double", folder)
+        coefficients = literal_rows(spark, terms, "term string, coefficient double")
+        store_report(coefficients, f"{folder}/best")
+    settings = list(enumerate(penalties))
+    return _store_search(rows, search, settings, "candidate int, c double", folder)
 
 
 def tune_boosted_trees(

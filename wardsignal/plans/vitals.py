@@ -140,27 +140,38 @@ def vital_pairs(
 
 
 def vitals_timeseries(
-    spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    source: str,
+    *,
+    stay_ids: Sequence[str] | None = None,
+    study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """The measures of every stay with a call as a wide series, marked with calls and reasons."""
-    records = open_records(spark, source)
+    records = open_records(spark, source).of_stays(stay_ids)
     codes = [*study.measures.values(), study.call_code, study.reason_code]
     series = vitals.wide_series(vitals.chart_of_call_stays(records, study, codes), study)
     stays = records["encounter"].select("encntr_id", "arrive_dt_tm", "depart_dt_tm")
     return series.join(stays, "encntr_id")
 
 
-def event_timeline(spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
+def event_timeline(
+    spark: SparkSession,
+    source: str,
+    *,
+    stay_ids: Sequence[str] | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
     """The readings and calls of every stay with a call, numbered in time order and decoded."""
-    records = open_records(spark, source)
+    records = open_records(spark, source).of_stays(stay_ids)
     codes = [*vitals.reading_codes(study), study.call_code]
     chart = vitals.chart_of_call_stays(records, study, codes).select(
         *("clinical_event_id", "encntr_id", "event_id", "person_id", "event_cd", "performed_dt_tm"),
         *("event_tag", "result_val", "result_units_cd", "result_time_units_cd", "catalog_cd"),
     )
     rows = vitals.number_in_order(chart.distinct())
-    rows = decode(rows, records["code_value"], {"event_cd": "event_{}"})
-    rows = decode(rows, records["code_value"], {"result_units_cd": "result_units_{}"}, ["display"])
+    rows = decode(rows, records["code_value"], {"event_cd": "event_description"})
+    units = {"result_units_cd": "result_units_display"}
+    rows = decode(rows, records["code_value"], units, "display")
     return rows.select(
         *("clinical_event_id", "encntr_id", "seq", "event_id", "person_id"),
         *("event_cd", "event_description", "performed_dt_tm"),
@@ -170,9 +181,13 @@ def event_timeline(spark: SparkSession, source: str, *, study: Study = DEFAULT_S
 
 
 def readings_between_calls(
-    spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    source: str,
+    *,
+    stay_ids: Sequence[str] | None = None,
+    study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """How many readings of each kind were charted before a call and since the one before it."""
+    records = open_records(spark, source).of_stays(stay_ids)
     codes = [*vitals.reading_codes(study), study.call_code]
-    chart = vitals.chart_of_call_stays(open_records(spark, source), study, codes)
-    return vitals.count_between_calls(chart, study)
+    return vitals.count_between_calls(vitals.chart_of_call_stays(records, study, codes), study)

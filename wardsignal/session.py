@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +25,12 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Shuffled chart rows take several times the room they take in Parquet.
+_CHART_BYTES_PER_PARTITION = 64 * 2**20
+_MOST_PARTITIONS = 200_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS_CHOSEN_HERE = "wardsignal.shuffle.partitions"
+
 
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Sets each of ``settings`` that the session has not been given a value for."""
@@ -33,6 +39,16 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def size_shuffles(spark: SparkSession, chart_bytes: Callable[[], int]) -> None:
+    """Fits the number of shuffle partitions to the chart, unless the user has chosen one."""
+    current = spark.conf.get(_PARTITIONS, None)
+    if current == spark.conf.get(_PARTITIONS_CHOSEN_HERE, None):
+        needed = min(chart_bytes() // _CHART_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        partitions = max(needed, spark.sparkContext.defaultParallelism, int(current or 0))
+        for key in (_PARTITIONS, _PARTITIONS_CHOSEN_HERE):
+            spark.conf.set(key, str(partitions))
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

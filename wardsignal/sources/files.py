@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or of everything in a folder; 0 if it does not exist."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in ``folder``; none if it does not exist."""
     system, location = locate(spark, folder)

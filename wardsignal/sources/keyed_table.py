@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,11 +25,15 @@ class KeyedTable:
     is marked complete, and repeating a merge rewrites its own folder, so a job that was stopped
     can simply run again. After ``snapshot_every`` merges the current rows are written out whole,
     and reads start from there; the folders before that may be archived.
+
+    ``time`` may name a column that never changes for a key. Files are sorted by it, so that a
+    read of recent times can skip the rest.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    time: str | None = None
     snapshot_every: int = 20
 
     def versions(self) -> list[int]:
@@ -57,19 +61,19 @@ class KeyedTable:
         *,
         before: int | None = None,
         matching: DataFrame | None = None,
-        where: Column | None = None,
+        since: int | None = None,
     ) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
-        ``matching`` holds values of some key columns, and ``where`` tests columns that never
-        change for a key. Both narrow the scan before versions are compared.
+        ``matching`` holds values of some key columns, and ``since`` is the least ``time`` wanted.
+        Both narrow the scan before versions are compared.
         """
         folders = self._live_folders(before)
         if not folders:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
         stored = self._scan(folders)
-        if where is not None:
-            stored = stored.where(where)
+        if since is not None:
+            stored = stored.where(F.col(self.time) >= since)
         if matching is not None:
             stored = stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
         return self._last_rows(stored)
@@ -89,6 +93,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{_folder(version, kind)}"
+        if self.time is not None:
+            rows = rows.sortWithinPartitions(self.time)
         stored = store_parquet(rows.withColumn("_version", F.lit(version).cast("long")), folder)
         files.create_json(self.spark, f"{folder}/{_MARKER}", stored.schema.jsonValue())
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsignal.session import SKEW_SETTINGS, apply_defaults
+from wardsignal.functions.sql_text import is_in
+from wardsignal.session import SKEW_SETTINGS, apply_defaults, size_shuffles
 from wardsignal.sources import files
 from wardsignal.sources.schemas import SCHEMAS
 
@@ -34,14 +35,19 @@ class Records:
         """The same records with some tables swapped, for instance for a subset of their rows."""
         return Records(lambda name: tables[name] if name in tables else self[name])
 
-    def of_stays(self, stays: DataFrame) -> Records:
-        """The same records, with every table that names a stay cut down to those in ``stays``."""
+    def of_stays(self, stays: DataFrame | Sequence[str] | None) -> Records:
+        """The same records, with every table that names a stay cut down to ``stays``.
+
+        They are given as a list of ids or as a frame with ``encntr_id``. None stands for all.
+        """
 
         def load(name: str) -> DataFrame:
             table = self[name]
-            if "encntr_id" not in table.columns:
+            if stays is None or "encntr_id" not in table.columns:
                 return table
-            return table.join(stays.select("encntr_id"), "encntr_id", "left_semi")
+            if isinstance(stays, DataFrame):
+                return table.join(stays.select("encntr_id"), "encntr_id", "left_semi")
+            return table.where(is_in("encntr_id", stays))
 
         return Records(load)
 
@@ -51,13 +57,16 @@ def open_records(spark: SparkSession, source: str, *, verify: bool = False) -> R
 
     Parquet reads a column that a file lacks as null. With ``verify``, each table's stored schema
     is first compared with the declared one. Catalog tables are always compared.
+
+    Skew handling and the number of shuffle partitions are set here if the session leaves them open.
     """
     if not source:
         raise SourceError("a source folder or database is required")
     apply_defaults(spark, SKEW_SETTINGS)
-    source = str(source)
+    source = str(source).rstrip("/")
     if source.startswith(DATABASE_PREFIX):
         return Records(partial(_catalog_table, spark, source.removeprefix(DATABASE_PREFIX)))
+    size_shuffles(spark, partial(files.size_in_bytes, spark, f"{source}/clinical_event.parquet"))
     return Records(partial(_parquet_table, spark, source, verify))
 
 
@@ -70,7 +79,7 @@ def _catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
 
 
 def _parquet_table(spark: SparkSession, folder: str, verify: bool, name: str) -> DataFrame:
-    path = f"{folder.rstrip('/')}/{name}.parquet"
+    path = f"{folder}/{name}.parquet"
     if verify:
         if not files.exists(spark, path):
             raise SourceError(f"table {name} is missing: there is nothing at {path}")

@@ -27,10 +27,12 @@ def maintain_call_episodes(
     table = KeyedTable(chart.sparkSession, f"{output}/table", ["encntr_id", "first_ms"])
 
     def merge(calls: DataFrame, batch_nbr: int) -> None:
-        spans = calls.selectExpr("encntr_id", "at_ms AS first_ms", "at_ms AS last_ms", "1L AS calls")
+        spans = calls.selectExpr(
+            "encntr_id", "at_ms AS first_ms", "at_ms AS last_ms", "1L AS calls"
+        )
         stored = None
         if batch_nbr > 0:
-            stored = table.read(before=batch_nbr, matching=calls.select("encntr_id"))
+            stored = table.read(before=batch_nbr, matching=calls.select("encntr_id").distinct())
             spans = spans.unionByName(stored)
         table.merge(batch_nbr, stage(merge_spans(spans, gap_ms)), replacing=stored)
 

@@ -30,7 +30,7 @@ def maintain_risk_scores(
     """
     spark = chart.sparkSession
     study = model.adapt(study)
-    kept = KeyedTable(spark, f"{output}/chart", ["encntr_id", "clinical_event_id"])
+    kept = KeyedTable(spark, f"{output}/chart", ["encntr_id", "clinical_event_id"], time="timeend")
     scores = KeyedTable(spark, f"{output}/table", ["encntr_id", "obs_nbr"])
     last_windows = scoring_windows(records, study).where(f"obs_nbr = {study.scoring_windows}")
 
@@ -38,14 +38,15 @@ def maintain_risk_scores(
         news = stage(
             events.join(last_windows.select("encntr_id", "timeend"), "encntr_id")
             .where("event_end_dt_tm < timeend")
-            .drop("timeend")
             .distinct()
         )
         kept.merge(batch_nbr, news)
-        touched = news.select("encntr_id")
-        current = records.of_stays(touched).replace(clinical_event=kept.read(matching=touched))
-        earlier = scores.read(before=batch_nbr, matching=touched) if batch_nbr > 0 else None
-        scores.merge(batch_nbr, stage(model.score_windows(current, study)), replacing=earlier)
+        [earliest] = news.selectExpr("min(timeend)").first()
+        stays = stage(news.select("encntr_id").distinct())
+        known = stage(kept.read(matching=stays, since=earliest).drop("timeend"))
+        touched = records.of_stays(stays).replace(clinical_event=known)
+        rescored = stage(model.score_windows(touched, study))
+        scores.merge(batch_nbr, rescored, replacing=scoring_windows(touched, study))
 
     streamed = records.replace(clinical_event=chart)
     events = feature_events(streamed, study, *study.modeled_vitals.values())

@@ -13,7 +13,8 @@ from wardsignal.sources.keyed_table import KeyedTable
 from wardsignal.sources.records import Records
 from wardsignal.streaming.feed import LiveTable, first_sightings, start_batches
 
-_KEYS = ("encntr_id", "obs_nbr", "vital")
+_KEYS = ("encntr_id", "obs_nbr", "timeend", "vital")
+_RESULTS = ("encntr_id", "obs_nbr", "vital", "readings", "mean_value", "recent_value")
 
 # What is stored beside the results, so that later readings can be added in.
 _TALLIES = ("readings", "total", "recent_ms", "recent_count", "recent_total")
@@ -28,12 +29,14 @@ def maintain_window_vitals(
     study: Study = DEFAULT_STUDY,
 ) -> LiveTable:
     """Keeps a row per stay, window since arrival and modeled vital. Windows go on without end."""
-    table = KeyedTable(chart.sparkSession, f"{output}/table", _KEYS)
+    table = KeyedTable(chart.sparkSession, f"{output}/table", _KEYS, time="timeend")
 
     def merge(sightings: DataFrame, batch_nbr: int) -> None:
         tallies = _tallies(sightings, records["encounter"], study.scoring_window_h * HOUR_MS)
         if batch_nbr > 0:
-            stored = table.read(before=batch_nbr, matching=sightings.select("encntr_id"))
+            [earliest] = sightings.selectExpr("min(at_ms)").first()
+            stays = sightings.select("encntr_id").distinct()
+            stored = table.read(before=batch_nbr, matching=stays, since=earliest)
             tallies = tallies.unionByName(stored.selectExpr(*_KEYS, *_TALLIES, "false AS is_new"))
         table.merge(batch_nbr, _add_up(tallies))
 
@@ -41,7 +44,7 @@ def maintain_window_vitals(
     # Adding zero turns -0.0 into 0.0, which the state store would keep apart.
     readings = readings.withColumn("number", F.col("number") + 0.0)
     query = start_batches(first_sightings(readings, "clinical_event_id"), output, merge, every)
-    return LiveTable(query, table, [*_KEYS, "readings", "mean_value", "recent_value"])
+    return LiveTable(query, table, _RESULTS)
 
 
 def _tallies(sightings: DataFrame, stays: DataFrame, window_ms: int) -> DataFrame:
@@ -49,12 +52,14 @@ def _tallies(sightings: DataFrame, stays: DataFrame, window_ms: int) -> DataFram
     is_reading = F.isnotnull("clinical_event_id")
     as_reading, as_value = (F.when(test, F.col("number")) for test in (is_reading, ~is_reading))
     elapsed = F.col("at_ms") - F.col("arrive_dt_tm")
+    window = F.ceil(elapsed / window_ms)
     return (
         sightings.join(stays.select("encntr_id", "arrive_dt_tm"), "encntr_id")
         .where((elapsed > 0) & (elapsed % window_ms != 0))
         .select(
             "encntr_id",
-            F.ceil(elapsed / window_ms).cast("int").alias("obs_nbr"),
+            window.cast("int").alias("obs_nbr"),
+            (F.col("arrive_dt_tm") + window * window_ms).alias("timeend"),
             "vital",
             F.isnotnull(as_reading).cast("long").alias("readings"),
             millionths(as_reading).alias("total"),
