@@ -32,7 +32,9 @@ EXACT_JOBS = [
     stays.stay_durations,
     stays.suspect_stays,
     stays.stay_duration_summary,
+    stays.stay_duration_by_admission,
     stays.stay_duration_histogram,
+    stays.facility_duration_histogram,
     stays.stay_duration_ks,
     stays.control_subset_comparison,
     calls.call_reasons,

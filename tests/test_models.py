@@ -13,6 +13,7 @@ from wardsignal.models.discriminant import Discriminant
 from wardsignal.models.encoding import training_set
 from wardsignal.models.experiments import Search, Trial, cross_validate, run_trials
 from wardsignal.models.families import BoostedTrees, Logistic, RandomForest
+from wardsignal.models.logistic_path import LogisticPath
 from wardsignal.models.svm import KernelSvm, LinearSvm, kernel_features, named_kernel
 from wardsignal.sources.literals import literal_rows
 
@@ -57,6 +58,16 @@ def test_logistic_reaches_the_optimum(spark, linear, c):
     assert found == pytest.approx(logistic_optimum(*linear, c), rel=1e-3, abs=1e-5)
 
 
+def test_the_penalty_path_reaches_every_optimum(spark, linear):
+    x, labels = linear
+    penalties = [1e-4, 1.0, 1e4]
+    scores = scores_of(LogisticPath(penalties), training_set(as_rows(spark, *linear), FEATURES))
+    for index, c in enumerate(penalties):
+        *weights, intercept = logistic_optimum(x, labels, c)
+        margins = scores.margin[scores.candidate == index]
+        assert list(margins) == pytest.approx(x @ weights + intercept, abs=1e-4)
+
+
 @pytest.mark.parametrize("separable", [False, True])
 def test_linear_svm_is_near_the_optimum_and_its_probability_rises(spark, linear, separable):
     x, labels = linear

@@ -16,6 +16,7 @@ from wardsignal.models.risk_model import RiskModel
 from wardsignal.operators.ward_report import REPORTED_VITALS
 from wardsignal.plans import end_to_end, preparation, risk_model, scoring
 from wardsignal.plans.sql import statement
+from wardsignal.sources.literals import literal_rows
 from wardsignal.sources.workspace import stage
 
 SHORT = BoostedTrees(trees=20, learning_rate=0.3)
@@ -109,6 +110,21 @@ def test_reports_follow_from_the_stored_scores(spark, source, trained, tmp_path)
     assert order == sorted(order) and len(order) == len(plain)
 
 
+def test_alerts_count_the_calls_that_follow_a_window(spark, hospital, tmp_path):
+    for stay_id in ("called", "quiet"):
+        hospital.stay(stay_id)
+    for hours in (5, 30):
+        hospital.call("called", hours)
+    windows = [("called", 1, 9), ("called", 2, 6), ("called", 3, 9)]
+    windows += [("quiet", 1, 6), ("quiet", 2, 0)]
+    store = str(tmp_path / "scores")
+    literal_rows(spark, windows, "encntr_id string, obs_nbr int, score int").write.parquet(store)
+    table = scoring.alert_thresholds(spark, hospital.write(), scores=store, within_h=12).toPandas()
+    totals = table.groupby("threshold")[["scored", "cases", "alerts", "true_alerts"]].sum()
+    expected = [[5, 1, 5, 1], [5, 1, 4, 1], [5, 1, 2, 0], [5, 1, 0, 0]]
+    assert totals.loc[[0, 6, 7, 10]].to_numpy().tolist() == expected
+
+
 def test_importances_are_ranked_shares(spark, source, trained):
     ranked = risk_model.feature_importance(spark, source, model=trained.model).toPandas()
     assert sorted(ranked.feature) == sorted(STUDY.model_features)

@@ -17,6 +17,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -29,7 +30,9 @@ def skewed(spark, configure):
 
 
 def largest_task_share(rows):
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("text")).collect()]
+    """The largest share of the text that passes through one task of the last stage."""
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")))
+    sizes = [row[1] for row in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 

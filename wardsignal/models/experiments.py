@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from wardsignal.models.encoding import TrainingSet, training_set
 from wardsignal.models.families import Family
+from wardsignal.models.logistic_path import LogisticPath
 from wardsignal.operators.joins import stack
 from wardsignal.operators.metrics import binary_metrics
+from wardsignal.sources.workspace import scratch_scope
 
 # A fit is a long chain of short Spark jobs, so several are run at once to keep the cluster busy.
-CONCURRENT_FITS = 8
+CONCURRENT_FITS = 10
 
 # This many models at most are held in memory and rated by one Spark job.
 _MODELS_PER_RATING = 64
@@ -65,7 +67,7 @@ def run_trials(trials: Sequence[Trial], columns: Sequence[str]) -> DataFrame:
             raise ValueError("there are no rows to train on")
         scored = trial.family.fit(trial.training).score(trial.training.encoder.encode(trial.rows))
         tags = [F.lit(tag).alias(name) for name, tag in trial.tags.items()]
-        return scored.select(*tags, *columns)
+        return scored.select(*tags, *(column for column in columns if column not in trial.tags))
 
     return stack(concurrently(trials[0].rows.sparkSession, run, trials))
 
@@ -77,20 +79,39 @@ def cross_validate(
 
     Each fold's filling is learned and encoded once, and shared by all candidates.
     """
+    tagged = [({"candidate": index}, family) for index, family in enumerate(candidates)]
+    return _search(rows, folds, features, tagged, len(candidates))
+
+
+def cross_validate_penalties(
+    rows: DataFrame, folds: int, features: Sequence[str], penalties: Sequence[float]
+) -> Search:
+    """``cross_validate`` for logistic regressions, which can all be fitted in the same passes."""
+    return _search(rows, folds, features, [({}, LogisticPath(penalties))], len(penalties))
+
+
+def _search(
+    rows: DataFrame,
+    folds: int,
+    features: Sequence[str],
+    families: Sequence[tuple[Mapping[str, Any], Family]],
+    candidates: int,
+) -> Search:
     trainings = concurrently(
         rows.sparkSession,
-        lambda fold: training_set(rows.where(F.col("fold") != fold), features),
+        lambda fold: training_set(rows.where(f"fold <> {fold}"), features),
         range(folds),
     )
     trials = (
-        Trial({"candidate": index, "fold": fold}, family, training, rows.where(f"fold = {fold}"))
-        for index, family in enumerate(candidates)
+        Trial({**tags, "fold": fold}, family, training, rows.where(f"fold = {fold}"))
+        for tags, family in families
         for fold, training in enumerate(trainings)
         if training.has_both_labels
     )
-    fold_aucs: list[list[float | None]] = [[None] * folds for _ in candidates]
+    fold_aucs: list[list[float | None]] = [[None] * folds for _ in range(candidates)]
     for batch in batched(trials, _MODELS_PER_RATING):
-        rated = binary_metrics(run_trials(batch, ["label", "probability"]), ["candidate", "fold"])
-        for rating in rated.collect():
-            fold_aucs[rating.candidate][rating.fold] = rating.auc
+        with scratch_scope(rows.sparkSession):
+            scores = run_trials(batch, ["candidate", "label", "probability"])
+            for rating in binary_metrics(scores, ["candidate", "fold"]).collect():
+                fold_aucs[rating.candidate][rating.fold] = rating.auc
     return Search(fold_aucs)

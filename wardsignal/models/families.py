@@ -40,12 +40,14 @@ class Hyperplane(NamedTuple):
     def terms(self, features: Sequence[str]) -> list[tuple[str, float]]:
         return [*zip(features, self.weights, strict=True), ("intercept", self.intercept)]
 
-    def with_margin(self, vectors: DataFrame) -> DataFrame:
+    def margin_sql(self, values: str) -> str:
         weights = ", ".join(map(double_sql, self.weights))
-        products = f"zip_with(_values, array({weights}), (value, weight) -> value * weight)"
-        margin = f"aggregate({products}, {double_sql(self.intercept)}, (a, b) -> a + b) AS margin"
+        products = f"zip_with({values}, array({weights}), (value, weight) -> value * weight)"
+        return f"aggregate({products}, {double_sql(self.intercept)}, (a, b) -> a + b)"
+
+    def with_margin(self, vectors: DataFrame) -> DataFrame:
         spread = vectors.withColumn("_values", vector_to_array(F.col("features")))
-        return spread.selectExpr("* EXCEPT (_values)", margin)
+        return spread.selectExpr(*vectors.columns, f"{self.margin_sql('_values')} AS margin")
 
     def fitted(self, slope: float = 1.0, offset: float = 0.0) -> Fitted:
         """A model that adds ``margin``, and takes ``slope * margin + offset`` as the log odds."""

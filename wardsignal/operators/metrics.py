@@ -98,3 +98,21 @@ def score_distribution(scored: DataFrame) -> DataFrame:
             F.avg("probability").alias("mean_probability"),
         )
     )
+
+
+def threshold_table(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each ``threshold`` from 0 to 10, what alerting on a ``score`` that high would do."""
+    return (
+        scored.groupBy(*by, "score", "label")
+        .count()
+        .withColumn("threshold", F.expr("explode(sequence(0, 10))"))
+        .groupBy(*by, "threshold")
+        .agg(
+            F.sum("count").alias("scored"),
+            F.expr("sum(count * label) AS cases"),
+            F.expr("sum(if(score >= threshold, count, 0)) AS alerts"),
+            F.expr("sum(if(score >= threshold, count * label, 0)) AS true_alerts"),
+        )
+        .withColumn("precision", ratio_or_zero("true_alerts", "alerts"))
+        .withColumn("recall", ratio_or_zero("true_alerts", "cases"))
+    )

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardsignal.config import Study
+from wardsignal.functions.clock import hours_between
 from wardsignal.functions.values import round_decimal
+from wardsignal.operators.cohort import calls, scoring_windows
+from wardsignal.operators.intervals import totals_as_of
+from wardsignal.operators.ordered import min_of
 from wardsignal.sources.records import Records
 
 # The report's vital columns, and the features they show.
@@ -43,3 +48,12 @@ def with_changes(report: DataFrame) -> DataFrame:
     for name in ("score", *REPORTED_VITALS):
         columns += [name, F.round(F.col(name) - F.lag(name).over(stay), 2).alias(f"{name}_chg")]
     return report.select(*columns)
+
+
+def with_next_call(scores: DataFrame, records: Records, study: Study) -> DataFrame:
+    """Adds ``hours_to_call``, from the end of each scored window to the stay's next call."""
+    ends = scoring_windows(records, study).select("encntr_id", "obs_nbr", "timeend")
+    windows = scores.join(ends, ["encntr_id", "obs_nbr"])
+    called = calls(records, study).withColumnRenamed("event_end_dt_tm", "at_ms")
+    found = totals_as_of(windows, "timeend", called, {"call_ms": min_of("at_ms")}, ahead=True)
+    return found.select(*scores.columns, hours_between("timeend", "call_ms").alias("hours_to_call"))

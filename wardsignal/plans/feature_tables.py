@@ -11,6 +11,7 @@ from wardsignal.config import DEFAULT_STUDY, STILL_OPEN_MS, Study
 from wardsignal.functions.clock import instant_ms
 from wardsignal.operators.features import anchor_features, feature_schema
 from wardsignal.operators.impute import fill_means
+from wardsignal.operators.joins import stack
 from wardsignal.sources.csv_files import read_cohort_csv, write_cohort_csv, write_csv
 from wardsignal.sources.keyed_table import KeyedTable
 from wardsignal.sources.records import Records, open_records
@@ -92,7 +93,9 @@ def modeling_types(study: Study) -> dict[str, str]:
 
 def _filled_features(records: Records, study: Study) -> DataFrame:
     raw = stage(anchor_features(records, study, ["rrt_reason", *study.model_features]))
-    return fill_means(raw, study.model_features).fillna(UNKNOWN_REASON, "rrt_reason")
+    filled = fill_means(raw, study.model_features)
+    cases = filled.where("label = 1").fillna(UNKNOWN_REASON, "rrt_reason")
+    return stack([cases, filled.where("label = 0")])
 
 
 def feature_csv_round_trip(

@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, Study
+from wardsignal.functions.values import flag
 from wardsignal.models.risk_model import RiskModel
-from wardsignal.operators.ward_report import report_rows, with_changes
+from wardsignal.operators.metrics import threshold_table
+from wardsignal.operators.model_input import with_split
+from wardsignal.operators.ward_report import report_rows, with_changes, with_next_call
 from wardsignal.plans.risk_model import ensure_model
 from wardsignal.sources.csv_files import write_csv
 from wardsignal.sources.records import open_records
@@ -63,7 +67,8 @@ def risk_report(
     It shows the windows stored at ``scores``; without that, the stays are scored first.
     """
     folder = output_folder(spark, output, "scoring")
-    report = stage(_report(spark, source, scores, model, folder, study))
+    stored = _stored_scores(spark, source, scores, model, folder, study)
+    report = stage(report_rows(stored, open_records(spark, source)))
     write_csv(report.orderBy("first_name", "obs_nbr", "encntr_id"), f"{folder}/risk_report")
     return report
 
@@ -79,10 +84,34 @@ def risk_report_changes(
 ) -> DataFrame:
     """Stores the ward report with the change of the score and of each vital between windows."""
     folder = output_folder(spark, output, "scoring")
-    report = _report(spark, source, scores, model, folder, study)
+    stored = _stored_scores(spark, source, scores, model, folder, study)
+    report = report_rows(stored, open_records(spark, source))
     return store_parquet(with_changes(report), changes_path(folder))
 
 
+def alert_thresholds(
+    spark: SparkSession,
+    source: str,
+    *,
+    within_h: float = 24,
+    scores: str | None = None,
+    model: str | None = None,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """For alerting at each score: how many alerts there are, and how many come before a call.
+
+    The model is rated on a cohort with many calls; this rates it on the windows a ward would see.
+    Trust the rows with ``is_test``, whose stays the model was not trained on.
+    """
+    folder = output_folder(spark, output, "scoring")
+    stored = _stored_scores(spark, source, scores, model, folder, study)
+    windows = with_split(stored.select("encntr_id", "obs_nbr", "score"))
+    outcomes = with_next_call(windows, open_records(spark, source), study)
+    label = flag(F.col("hours_to_call") <= within_h)
+    return threshold_table(outcomes.withColumn("label", label), ["is_test"])
+
+
 def scores_path(output: str) -> str:
     return f"{output}/scores"
 
@@ -91,7 +120,7 @@ def changes_path(output: str) -> str:
     return f"{output}/risk_report_changes"
 
 
-def _report(
+def _stored_scores(
     spark: SparkSession,
     source: str,
     scores: str | None,
@@ -100,7 +129,5 @@ def _report(
     study: Study,
 ) -> DataFrame:
     if scores:
-        stored = spark.read.schema(RiskModel.window_scores_schema(study)).parquet(scores)
-    else:
-        stored = score_stays(spark, source, model=model, output=output, study=study)
-    return report_rows(stored, open_records(spark, source))
+        return spark.read.schema(RiskModel.window_scores_schema(study)).parquet(scores)
+    return score_stays(spark, source, model=model, output=output, study=study)

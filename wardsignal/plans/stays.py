@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, HOUR_MS, Study
@@ -64,9 +64,27 @@ def stay_duration_summary(
         .selectExpr("stay_hours", groups)
         .where("stay_hours IS NOT NULL AND group_name IS NOT NULL")
     )
+    return _describe_hours(lengths, ["scope", "group_name"])
+
+
+def stay_duration_by_admission(
+    spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Eligible stays' lengths per kind of admission, to see if that is why call stays are long."""
+    records = open_records(spark, source)
+    lengths = (
+        stay_lengths(records, study)
+        .where("is_eligible AND stay_hours IS NOT NULL")
+        .unpivot(["has_call", "stay_hours"], ["admit_type_cd", "admit_src_cd"], "attribute", "code")
+    )
+    described = _describe_hours(lengths, ["has_call", "attribute", "code"])
+    return decode(described, records["code_value"], {"code": "description"})
+
+
+def _describe_hours(stays: DataFrame, by: list[str]) -> DataFrame:
     figures = ("mean", "std", "min", "q1", "median", "q3", "max")
-    return statistics.describe(lengths, "stay_hours", ["scope", "group_name"]).selectExpr(
-        "scope", "group_name", "value_count AS stays", *(f"{f} AS {f}_hours" for f in figures)
+    return statistics.describe(stays, "stay_hours", by).selectExpr(
+        *by, "value_count AS stays", *(f"{figure} AS {figure}_hours" for figure in figures)
     )
 
 
@@ -79,16 +97,25 @@ def stay_duration_histogram(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Lengths of eligible stays with and without a call, as histograms of area 1."""
-    # Whole milliseconds are binned, so that a length on an edge is placed exactly.
-    lengths = stage(
-        stay_lengths(open_records(spark, source), study)
-        .where("is_eligible")
-        .selectExpr("has_call", "depart_dt_tm - true_arrival_ms AS length_ms")
-    )
+    eligible = stay_lengths(open_records(spark, source), study).where("is_eligible")
     bins = F.when(F.col("has_call"), call_bins).otherwise(no_call_bins)
-    binned = statistics.histogram(lengths, "length_ms", ["has_call"], bins, flat_width=HOUR_MS)
-    return binned.selectExpr(
-        "has_call",
+    return _length_histogram(eligible, "has_call", bins)
+
+
+def facility_duration_histogram(
+    spark: SparkSession, source: str, *, bins: int = 300, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Lengths of each facility's stays with a call, to see whether the facilities can be pooled."""
+    stays = stay_lengths(open_records(spark, source), study)
+    called = stays.where("has_call AND loc_facility_cd IS NOT NULL")
+    return _length_histogram(called, "loc_facility_cd", F.lit(bins))
+
+
+def _length_histogram(stays: DataFrame, by: str, bins: Column) -> DataFrame:
+    # Whole milliseconds are binned, so that a length on an edge is placed exactly.
+    lengths = stage(stays.selectExpr(by, "depart_dt_tm - true_arrival_ms AS length_ms"))
+    return statistics.histogram(lengths, "length_ms", [by], bins, flat_width=HOUR_MS).selectExpr(
+        by,
         "bin",
         f"low / {HOUR_MS} AS low_hours",
         f"high / {HOUR_MS} AS high_hours",

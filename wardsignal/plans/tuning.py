@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.models.encoding import training_set
-from wardsignal.models.experiments import Search, cross_validate
-from wardsignal.models.families import BoostedTrees, Logistic
+from wardsignal.models.experiments import Search, cross_validate, cross_validate_penalties
+from wardsignal.models.families import BoostedTrees
+from wardsignal.models.logistic_path import LogisticPath
 from wardsignal.models.risk_model import RiskModel
 from wardsignal.operators.model_input import model_rows, with_folds, with_split
 from wardsignal.sources.literals import literal_rows
@@ -56,12 +57,12 @@ def logistic_penalty_search(
     """Rates the logistic regression on the unscaled features under each value of c."""
     folder = output_folder(spark, output, "penalty_search")
     rows = stage(with_folds(model_rows(open_records(spark, source), study), folds))
-    candidates = [Logistic(c) for c in penalties]
-    search = cross_validate(rows, folds, study.model_features, candidates)
+    search = cross_validate_penalties(rows, folds, study.model_features, penalties)
 
     training = training_set(rows, study.model_features)
     if training.has_both_labels:
-        terms = candidates[search.best].fit(training).model.terms(study.model_features)
+        [plane] = LogisticPath([penalties[search.best]]).solve(training)
+        terms = plane.terms(study.model_features)
         coefficients = literal_rows(spark, terms, "term string, coefficient double")
         store_report(coefficients, f"{folder}/best")
     settings = list(enumerate(penalties))
