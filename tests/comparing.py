@@ -1,14 +1,18 @@
-"""Running SQL in DuckDB, and comparing its rows with those of a job."""
+"""Ways to look at what a job did: its rows against SQL, its plans and its files."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import threading
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 
 from wardsignal.sources.schemas import SCHEMAS
 
@@ -65,3 +69,16 @@ def files_under(folder: str | Path) -> dict[Path, int]:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that adaptive execution ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def plans_written_by_thread() -> Iterator[dict[int, list[str]]]:
+    """Notes the physical plan of every frame that is written to Parquet inside the block."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans[threading.get_ident()].append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans

@@ -139,7 +139,7 @@ def test_a_null_makes_an_event_invalid(spark):
 def test_study_overrides_from_json():
     rules = {"fell": {"codes": ["7"], "values": ["Yes"]}}
     study = Study.from_dict({"gap_h": 2, "drug_groups": {"g": ["1"]}, "history_rules": rules})
-    assert study.training_window_h == 11
+    assert study.training_window_ms == 11 * 3_600_000
     assert study.history_rules == {"fell": ChartRule(("7",), ("Yes",))}
     assert study.model_features[:3] == ["age", "is_male", "fell"]
     assert len(Study().model_features) == 27

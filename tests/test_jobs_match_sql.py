@@ -1,10 +1,12 @@
 """Every exact job returns what its plain SQL statement says."""
 
 import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, plan_of, plans_written_by_thread
 from wardsignal.plans import (
     calls,
     cohort,
@@ -86,22 +88,32 @@ EXACT_JOBS = [
     preparation.standardized_features,
 ]
 
-each_job = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
+# The awkward records are run in many partitions, so that groups are cut as they are at scale.
+SOURCES = {"small_source": "true", "awkward_source": "false", "empty_source": "true"}
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
-@each_job
-def test_on_ordinary_records_without_cross_joins_or_python(spark, small_source, written_plans, job):
-    result = job(spark, small_source)
-    for plan in [*written_plans, plan_of(result)]:
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert_matches_sql(result, small_source, statement(job.__name__))
+@pytest.fixture(scope="module", params=SOURCES)
+def checks(request, spark):
+    """Checks the selected jobs side by side on one source, since each alone leaves cores idle."""
+    source = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["job"] for case in cases if case.get("checks") == request.param]
 
+    def check(job):
+        written = plans[threading.get_ident()] = []
+        result = job(spark, source)
+        for plan in [*written, plan_of(result)]:
+            assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert_matches_sql(result, source, statement(job.__name__))
 
-@each_job
-def test_on_awkward_records(spark, awkward_source, many_partitions, job):
-    assert_matches_sql(job(spark, awkward_source), awkward_source, statement(job.__name__))
+    spark.conf.set(COALESCING, SOURCES[request.param])
+    with plans_written_by_thread() as plans, ThreadPoolExecutor(6) as pool:
+        runs = {job: pool.submit(check, job) for job in selected}
+    spark.conf.unset(COALESCING)
+    return runs
 
 
-@each_job
-def test_on_empty_tables(spark, empty_source, job):
-    assert_matches_sql(job(spark, empty_source), empty_source, statement(job.__name__))
+@pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
+def test_the_job_matches_its_statement_without_cross_joins_or_python(checks, job):
+    checks[job].result()

@@ -77,7 +77,8 @@ def frames(spark, windows, points):
 @pytest.mark.parametrize("most_joined", [0, 12, 1000], ids=["swept", "mixed", "joined"])
 def test_window_summaries_are_the_same_by_either_method(spark, windows, points, most_joined):
     window_rows, point_rows = frames(spark, windows, points)
-    result = intervals.summarize_series(window_rows, ["id"], point_rows, "xy", 10, most_joined)
+    staged = intervals.stage_windows(window_rows, 10, most_joined)
+    result = intervals.summarize_series(staged, ["id"], point_rows, ["x", "y"])
 
     expected = []
     timed = [point[1:] for point in set(points) if point[3] is not None]

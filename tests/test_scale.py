@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import plan_of
+from tests.comparing import plan_of, plans_written_by_thread
 from wardsignal import session
 from wardsignal.operators import intervals, ordered
 from wardsignal.operators.joins import look_up
@@ -56,17 +56,20 @@ def test_overlapping_windows_do_not_multiply_the_points(spark):
     points = spark.range(2 * size).selectExpr(
         "id AS point_id", "'hot' AS encntr_id", "'x' AS series", "id AS at_ms", "double(id) number"
     )
-    summaries = intervals.summarize_series(windows, ["id"], points, ["x"], size)
+    staged = intervals.stage_windows(windows, size)
+    summaries = intervals.summarize_series(staged, ["id"], points, ["x"])
     is_right = f"mean_value = id + {size / 2} AND recent_value = id + {size - 1}"
     assert summaries.where(f"readings = {size - 1} AND {is_right}").count() == size
 
 
 def test_the_feature_table_scans_the_chart_twice_with_filters_pushed_down(
-    spark, small_source, written_plans, configure
+    spark, small_source, configure
 ):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
-    final_plan = plan_of(anchor_features(spark, small_source))
-    plans = "\n".join([*written_plans, final_plan])
+    with plans_written_by_thread() as written:
+        final_plan = plan_of(anchor_features(spark, small_source))
+    [staged_plans] = written.values()
+    plans = "\n".join([*staged_plans, final_plan])
     scans = re.findall(r"FileScan.*clinical_event\.parquet.*", plans)
     assert len(scans) == 2
     for scan in scans:

@@ -153,8 +153,12 @@ class Study:
         return {**self.vitals, **self.other_measures}
 
     @property
-    def training_window_h(self) -> int:
-        return self.lookback_h - self.gap_h
+    def training_window_ms(self) -> int:
+        return (self.lookback_h - self.gap_h) * HOUR_MS
+
+    @property
+    def scoring_window_ms(self) -> int:
+        return self.scoring_window_h * HOUR_MS
 
     @property
     def scoring_min_stay_h(self) -> int:

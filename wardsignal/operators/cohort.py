@@ -129,7 +129,7 @@ def training_anchors(records: Records, study: Study, *call_details: str) -> Data
 
 def scoring_windows(records: Records, study: Study) -> DataFrame:
     """The first windows after arrival, numbered by ``obs_nbr``, of each stay that outlasts them."""
-    width_ms = study.scoring_window_h * HOUR_MS
+    width_ms = study.scoring_window_ms
     return (
         eligible_stays(records, study)
         .where(lasts_over(study.scoring_min_stay_h))

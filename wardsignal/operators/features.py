@@ -18,6 +18,7 @@ from wardsignal.operators.cohort import (
     valid_events,
     with_patient,
 )
+from wardsignal.operators.intervals import StagedWindows, stage_windows
 from wardsignal.operators.joins import decode
 from wardsignal.operators.medications import with_order_counts
 from wardsignal.operators.vitals import pivot_vitals, summarize_windows
@@ -36,20 +37,19 @@ def feature_schema(study: Study) -> StructType:
 
 
 def with_features(
-    windows: DataFrame,
+    windows: StagedWindows,
     records: Records,
     study: Study,
-    window_h: int,
     columns: Sequence[str],
     forms: Records | None = None,
 ) -> DataFrame:
-    """Adds the feature ``columns``, as doubles, to staged windows that have their patient.
+    """Adds the feature ``columns``, as doubles, to windows that have their patient.
 
     Only the families that ``columns`` draws on are computed. ``forms`` may hold an extract of the
     chart to take the history from.
     """
     forms = forms or records
-    rows = windows
+    rows = windows.rows
     if not study.history_rules.keys().isdisjoint(columns):
         rows = history.with_history_flags(rows, forms, study)
     if study.obesity == "bmi" and "obese" in columns:
@@ -59,14 +59,14 @@ def with_features(
         if study.medications == "flag":
             rows = history.with_prior_drug_flags(rows, records, study)
         else:
-            rows = with_order_counts(rows, windows, records, study, window_h)
+            rows = with_order_counts(rows, windows, records, study)
 
     vitals = {n: c for n, c in study.vitals.items() if not {*vital_columns(n)}.isdisjoint(columns)}
     if vitals:
-        summaries = summarize_windows(windows, valid_events(records, study), vitals, window_h)
+        summaries = summarize_windows(windows, valid_events(records, study), vitals)
         rows = rows.join(pivot_vitals(summaries, vitals), "anchor_id", "left")
 
-    kept = [column for column in windows.columns if column not in columns]
+    kept = [column for column in windows.rows.columns if column not in columns]
     return rows.selectExpr(*kept, *(f"double({column}) AS {column}" for column in columns))
 
 
@@ -101,9 +101,10 @@ def anchor_features(
     """
     columns = ["rrt_reason", "race", *study.all_features] if columns is None else columns
     forms = stage_forms(records, study)
-    windows = stage(with_patient(training_anchors(forms, study), records, study, "anchor_ms"))
+    anchors = with_patient(training_anchors(forms, study), records, study, "anchor_ms")
+    windows = stage_windows(anchors, study.training_window_ms)
     features = [column for column in study.all_features if column in columns]
-    rows = with_features(windows, records, study, study.training_window_h, features, forms)
+    rows = with_features(windows, records, study, features, forms)
     if "rrt_reason" in columns:
         reason = F.when(F.col("label") == 1, F.col("rrt_reason")).otherwise(CONTROL_REASON)
         rows = with_reasons(rows, forms, study).withColumn("rrt_reason", reason)
@@ -123,6 +124,7 @@ def scoring_features(
     """Unfilled features, by default the model's, for all scoring windows or those of one number."""
     columns = study.model_features if columns is None else columns
     windows = patient_windows(records, study)
-    windows = stage(windows if obs_nbr is None else windows.where(F.col("obs_nbr") == obs_nbr))
-    rows = with_features(windows, records, study, study.scoring_window_h, columns)
+    if obs_nbr is not None:
+        windows = windows.where(F.col("obs_nbr") == obs_nbr)
+    rows = with_features(stage_windows(windows, study.scoring_window_ms), records, study, columns)
     return rows.selectExpr("encntr_id", "obs_nbr", "timestart", "timeend", *columns)

@@ -9,6 +9,7 @@ and the bucket is part of every key.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,25 @@ from wardsignal.sources.workspace import stage
 MOST_JOINED_WINDOWS = 32
 
 
+class StagedWindows(NamedTuple):
+    """Windows that are ready to be summarized, and the stays in which they crowd, if any."""
+
+    rows: DataFrame
+    bucket_ms: int
+    crowded_stays: DataFrame | None
+
+
+def stage_windows(
+    windows: DataFrame, shortest_ms: int, most_joined: int = MOST_JOINED_WINDOWS
+) -> StagedWindows:
+    """Stages windows of at least ``shortest_ms``, which becomes the length of a bucket."""
+    rows = stage(windows)
+    sizes = _per_bucket(rows, shortest_ms).groupBy("encntr_id", "_bucket").count()
+    crowded = sizes.where(f"count > {most_joined:d}").select("encntr_id")
+    stays = None if crowded.isEmpty() else stage(crowded.distinct())
+    return StagedWindows(rows, shortest_ms, stays)
+
+
 def join_windows(
     windows: DataFrame, points: DataFrame, bucket_ms: int, how: str = "inner"
 ) -> DataFrame:
@@ -38,12 +58,7 @@ def join_windows(
 
 
 def summarize_series(
-    windows: DataFrame,
-    keys: Sequence[str],
-    points: DataFrame,
-    series: Sequence[str],
-    bucket_ms: int,
-    most_joined: int = MOST_JOINED_WINDOWS,
+    windows: StagedWindows, keys: Sequence[str], points: DataFrame, series: Sequence[str]
 ) -> DataFrame:
     """One row per window and series with a point inside, under the window's ``keys``.
 
@@ -52,21 +67,14 @@ def summarize_series(
     distinct numbers at ``recent_ms``, the last instant with a point; it is null if there are none,
     since an older reading must not pass for a fresh one.
 
-    ``windows`` should be staged, and none may be shorter than ``bucket_ms``. The work is linear in
-    windows plus points, however much the windows overlap.
+    The work is linear in windows plus points, however much the windows overlap.
     """
-    windows = windows.selectExpr(*keys, "encntr_id", "timestart", "timeend")
-    crowded = (
-        _per_bucket(windows, bucket_ms)
-        .groupBy("encntr_id", "_bucket")
-        .count()
-        .where(f"count > {most_joined:d}")
-    )
-    if crowded.isEmpty():
-        parts = _joined_parts(windows, keys, points, bucket_ms)
+    rows = windows.rows.selectExpr(*keys, "encntr_id", "timestart", "timeend")
+    bucket_ms, crowded = windows.bucket_ms, windows.crowded_stays
+    if crowded is None:
+        parts = _joined_parts(rows, keys, points, bucket_ms)
     else:
-        stays = stage(crowded.select("encntr_id").distinct())
-        calm, busy = (windows.join(stays, "encntr_id", how) for how in ("left_anti", "left_semi"))
+        calm, busy = (rows.join(crowded, "encntr_id", how) for how in ("left_anti", "left_semi"))
         parts = _joined_parts(calm, keys, points, bucket_ms).unionByName(
             _swept_parts(busy, keys, points, series, bucket_ms)
         )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsignal.config import HOUR_MS, Study
+from wardsignal.config import Study
 from wardsignal.functions.clock import clock_text, ordinal_hour
 from wardsignal.functions.sql_text import is_in
 from wardsignal.functions.text import ordered_drug
@@ -18,7 +18,7 @@ from wardsignal.operators.cohort import (
     valid_events,
     with_first_checkin,
 )
-from wardsignal.operators.intervals import summarize_series
+from wardsignal.operators.intervals import StagedWindows, summarize_series
 from wardsignal.operators.joins import look_up
 from wardsignal.sources.records import Records
 
@@ -49,15 +49,15 @@ def grouped_orders(records: Records, groups: Mapping[str, Sequence[str]]) -> Dat
 
 
 def with_order_counts(
-    rows: DataFrame, windows: DataFrame, records: Records, study: Study, window_h: int
+    rows: DataFrame, windows: StagedWindows, records: Records, study: Study
 ) -> DataFrame:
-    """Adds, by ``anchor_id``, the distinct orders of each drug group inside the staged windows."""
+    """Adds, by ``anchor_id``, the distinct orders of each drug group inside the window."""
     groups = list(study.drug_groups)
     orders = grouped_orders(records, study.drug_groups).selectExpr(
         "order_id AS point_id", "encntr_id", "at_ms", "drug_group AS series", "1D AS number"
     )
     counts = (
-        summarize_series(windows, ["anchor_id"], orders, groups, window_h * HOUR_MS)
+        summarize_series(windows, ["anchor_id"], orders, groups)
         .groupBy("anchor_id")
         .agg(*(F.expr(f"sum(readings) FILTER (WHERE series = '{g}') AS {g}") for g in groups))
     )

@@ -13,7 +13,7 @@ from wardsignal.functions.sql_text import is_in, text_sql
 from wardsignal.functions.text import merged_texts
 from wardsignal.functions.values import exact_mean, name_of, to_number
 from wardsignal.operators.cohort import stays_with_call
-from wardsignal.operators.intervals import summarize_series, totals_as_of
+from wardsignal.operators.intervals import StagedWindows, summarize_series, totals_as_of
 from wardsignal.operators.joins import look_up
 from wardsignal.operators.ordered import max_of, min_of, running_totals, sum_of
 from wardsignal.sources.records import Records
@@ -48,20 +48,16 @@ def vital_readings(events: DataFrame, vitals: Mapping[str, str]) -> DataFrame:
 
 
 def summarize_windows(
-    windows: DataFrame,
+    windows: StagedWindows,
     events: DataFrame,
     vitals: Mapping[str, str],
-    shortest_h: int,
     keys: Sequence[str] = ("anchor_id",),
 ) -> DataFrame:
-    """The count, mean and latest value of each ``vital`` that was charted in a staged window.
-
-    ``shortest_h`` is the length of the shortest window.
-    """
+    """The count, mean and latest value of each ``vital`` that was charted in a window."""
     points = vital_readings(events, vitals).withColumnsRenamed(
         {"clinical_event_id": "point_id", "vital": "series"}
     )
-    summaries = summarize_series(windows, keys, points, list(vitals), shortest_h * HOUR_MS)
+    summaries = summarize_series(windows, keys, points, list(vitals))
     return summaries.withColumnRenamed("series", "vital")
 
 

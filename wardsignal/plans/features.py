@@ -11,7 +11,7 @@ from wardsignal.config import DEFAULT_STUDY, HOUR_MS, Study
 from wardsignal.functions.clock import hours_between
 from wardsignal.operators import features, history
 from wardsignal.operators.cohort import training_anchors, valid_events, with_window
-from wardsignal.operators.intervals import join_windows
+from wardsignal.operators.intervals import join_windows, stage_windows
 from wardsignal.operators.medications import with_order_counts
 from wardsignal.operators.vitals import summarize_windows, vital_readings
 from wardsignal.sources.records import open_records
@@ -51,9 +51,8 @@ def window_vital_latest(
 
 def _vital_summaries(spark: SparkSession, source: str, study: Study) -> DataFrame:
     records = open_records(spark, source)
-    anchors = stage(training_anchors(records, study))
-    events = valid_events(records, study)
-    return summarize_windows(anchors, events, study.vitals, study.training_window_h)
+    windows = stage_windows(training_anchors(records, study), study.training_window_ms)
+    return summarize_windows(windows, valid_events(records, study), study.vitals)
 
 
 def scoring_window_readings(
@@ -68,7 +67,7 @@ def scoring_window_readings(
     windows = stage(windows.select("encntr_id", "obs_nbr", "timestart", "timeend"))
     readings = vital_readings(valid_events(records, study), study.modeled_vitals)
     return (
-        join_windows(windows, readings, study.scoring_window_h * HOUR_MS, "left")
+        join_windows(windows, readings, study.scoring_window_ms, "left")
         .select(
             *("encntr_id", "obs_nbr", "clinical_event_id", "vital"),
             hours_between("timestart", "at_ms").alias("hours_into_window"),
@@ -90,9 +89,8 @@ def window_medication_counts(
 ) -> DataFrame:
     """The orders of each drug group inside each anchor's window."""
     records = open_records(spark, source)
-    anchors = stage(training_anchors(records, study))
-    keys = anchors.select("anchor_id")
-    return with_order_counts(keys, anchors, records, study, study.training_window_h)
+    windows = stage_windows(training_anchors(records, study), study.training_window_ms)
+    return with_order_counts(windows.rows.select("anchor_id"), windows, records, study)
 
 
 def prior_medication_flags(
@@ -128,18 +126,15 @@ def window_setting_sweep(
         raise ValueError("each setting needs a gap of at least 0 and a lookback above it")
     records = open_records(spark, source)
     listed = ", ".join(f"{lookback}, {gap}" for lookback, gap in settings)
-    anchors = stage(training_anchors(records, study)).selectExpr(
+    anchors = training_anchors(records, study).selectExpr(
         "*", f"stack({len(settings)}, {listed}) AS (lookback_h, gap_h)"
     )
+    shortest_ms = min(lookback - gap for lookback, gap in settings) * HOUR_MS
+    windows = stage_windows(with_window(anchors, "lookback_h", "gap_h"), shortest_ms)
     group = ["lookback_h", "gap_h", "label"]
-    summaries = summarize_windows(
-        with_window(anchors, "lookback_h", "gap_h"),
-        valid_events(records, study),
-        study.modeled_vitals,
-        shortest_h=min(lookback - gap for lookback, gap in settings),
-        keys=["anchor_id", *group],
-    )
-    sizes = anchors.groupBy(*group).count()
+    events = valid_events(records, study)
+    summaries = summarize_windows(windows, events, study.modeled_vitals, ["anchor_id", *group])
+    sizes = windows.rows.groupBy(*group).count()
     sizes = sizes.withColumn("vital", F.explode(F.lit(list(study.modeled_vitals))))
     return (
         summaries.unionByName(sizes, allowMissingColumns=True)

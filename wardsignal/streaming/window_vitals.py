@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsignal.config import DEFAULT_STUDY, HOUR_MS, Study
+from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.functions.predicates import is_valid_event
 from wardsignal.functions.values import mean_from_millionths, millionths
 from wardsignal.operators.vitals import vital_readings
@@ -32,7 +32,7 @@ def maintain_window_vitals(
     table = KeyedTable(chart.sparkSession, f"{output}/table", _KEYS, time="timeend")
 
     def merge(sightings: DataFrame, batch_nbr: int) -> None:
-        tallies = _tallies(sightings, records["encounter"], study.scoring_window_h * HOUR_MS)
+        tallies = _tallies(sightings, records["encounter"], study.scoring_window_ms)
         if batch_nbr > 0:
             [earliest] = sightings.selectExpr("min(at_ms)").first()
             stays = sightings.select("encntr_id").distinct()
