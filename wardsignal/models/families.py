@@ -17,8 +17,6 @@ from wardsignal.functions.sql_text import double_sql
 from wardsignal.models.encoding import TrainingSet
 from wardsignal.operators.model_input import DEFAULT_SEED
 
-_DEEPEST_SPARK_TREE = 30
-
 
 class Fitted(NamedTuple):
     """A fitted model. ``score`` adds the ``probability`` of label 1 to encoded rows."""
@@ -96,10 +94,16 @@ class Logistic:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Trees on bootstrap draws, grown as deep as Spark allows."""
+    """Trees on bootstrap draws, by default grown as deep as Spark allows.
+
+    Such trees grow with the training rows. Beyond some millions of rows, lower ``max_depth`` or
+    raise ``min_leaf_rows`` so that the forest still fits in memory.
+    """
 
     trees: int = 10
     impurity: str = "gini"
+    max_depth: int = 30
+    min_leaf_rows: int = 1
     seed: int = DEFAULT_SEED
 
     def fit(self, training: TrainingSet) -> Fitted:
@@ -107,7 +111,8 @@ class RandomForest:
             numTrees=self.trees,
             impurity=self.impurity,
             featureSubsetStrategy="sqrt",
-            maxDepth=_DEEPEST_SPARK_TREE,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
             cacheNodeIds=True,
             seed=self.seed,
         ).fit(training.vectors)

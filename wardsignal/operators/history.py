@@ -74,11 +74,10 @@ def with_body_mass(windows: DataFrame, records: Records, study: Study) -> DataFr
         to_number("result_val").alias("number"),
         (F.col("result_units_cd") == study.inches_code).alias("in_inches"),
     )
-    measured = valid_events(records, study, *codes.values()).groupBy(
-        "encntr_id", F.col("event_end_dt_tm").alias("at_ms")
-    )
-    firsts = [F.min(F.when(F.col("event_cd") == c, measurement)).alias(n) for n, c in codes.items()]
-    known = totals_as_of(windows, "timeend", measured.agg(*firsts), {n: min_of(n) for n in codes})
+    measured = valid_events(records, study, *codes.values())
+    firsts = {n: min_of(F.when(F.col("event_cd") == c, measurement)) for n, c in codes.items()}
+    points = measured.withColumnRenamed("event_end_dt_tm", "at_ms")
+    known = totals_as_of(windows, "timeend", points, firsts)
 
     height_cm = F.col("height.number") * F.when(F.col("height.in_inches"), CM_PER_INCH).otherwise(1)
     bmi = F.try_divide("weight.number", (height_cm / 100) ** 2)

@@ -144,7 +144,8 @@ def _swept_parts(
 def _per_instant(points: DataFrame, owner: Sequence[str]) -> DataFrame:
     """The count and total of the numbers, and the mean of the distinct ones, at each instant.
 
-    Copies and equal values are folded before an owner's rows are brought together.
+    Copies and equal values are folded first. So what one task gets of an owner, be it a window or
+    a bucket, is limited by the instants in it and not by the number of points.
     """
     instant = [*owner, "series", "at_ms"]
     return (
@@ -175,11 +176,11 @@ def totals_as_of(
     """
     # At one instant the rows come before the points; the hash lets a crowd of rows be split.
     asking = rows.selectExpr("*", f"{time} AS _at", "0 AS _turn", "xxhash64(*) AS _spread")
-    telling = points.where("encntr_id IS NOT NULL").select(
-        "encntr_id",
-        F.col("at_ms").alias("_at"),
-        F.lit(-1 if ahead else 1).alias("_turn"),
-        *(total.value.alias(f"_{name}") for name, total in totals.items()),
+    telling = (
+        points.where("encntr_id IS NOT NULL")
+        .groupBy("encntr_id", F.col("at_ms").alias("_at"))
+        .agg(*(F.call_function(t.function, t.value).alias(f"_{n}") for n, t in totals.items()))
+        .withColumn("_turn", F.lit(-1 if ahead else 1))
     )
     scanned = running_totals(
         asking.unionByName(telling, allowMissingColumns=True).where("_at IS NOT NULL"),

@@ -76,11 +76,13 @@ def random_forest_scores(
     source: str,
     *,
     settings: Sequence[tuple[str, int]] = (("gini", 10), ("entropy", 10), ("entropy", 100)),
+    min_leaf_rows: int = 1,
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Every row's probability under random forests with the given split measures and sizes."""
-    forests = [({"impurity": i, "trees": n}, RandomForest(n, i)) for i, n in settings]
+    shapes = [{"impurity": impurity, "trees": trees} for impurity, trees in settings]
+    forests = [(shape, RandomForest(**shape, min_leaf_rows=min_leaf_rows)) for shape in shapes]
     folder = output_folder(spark, output, "random_forests")
     return _score_all_rows(spark, source, forests, ["probability"], folder, study, scaled=False)
 

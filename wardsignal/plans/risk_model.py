@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.functions.values import predicted_label
 from wardsignal.models import explain
+from wardsignal.models.experiments import concurrently
 from wardsignal.models.families import BoostedTrees
 from wardsignal.models.risk_model import RiskModel
 from wardsignal.operators import metrics
@@ -76,8 +77,7 @@ def train_on_features(
         "score_distribution": metrics.score_distribution(tested),
         "probability_histogram": histogram(tested, "probability", [], F.lit(_PROBABILITY_BINS)),
     }
-    for name, report in reports.items():
-        store_report(report, f"{output}/{name}")
+    concurrently(spark, lambda name: store_report(reports[name], f"{output}/{name}"), reports)
     prediction = predicted_label("probability").alias("prediction")
     predictions = scored.select(*ANCHOR_KEYS, "is_test", "probability", prediction, "score")
     return store_parquet(predictions, predictions_path(output))

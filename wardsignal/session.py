@@ -6,12 +6,13 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
-# One stay can hold a large share of the chart. Adaptive execution splits it in a join, and the
-# last setting lets it do so even when the next step would have reused the join's partitioning.
-SKEW_SETTINGS = {
+ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # Split a hot stay in a join, even if the next step would have reused the join's partitioning.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash the other side instead of sorting the chart, if its partitions turn out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # Settings that only take effect when a session starts. The jobs build wide plans and generate many
@@ -57,5 +58,5 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, SKEW_SETTINGS)
+    apply_defaults(spark, ADAPTIVE_SETTINGS)
     return spark

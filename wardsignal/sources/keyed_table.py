@@ -26,6 +26,7 @@ class KeyedTable:
     can simply run again. After ``snapshot_every`` merges the current rows are written out whole,
     and reads start from there; the folders before that may be archived.
 
+    With ``precedence`` columns, the row that is greatest in them wins instead of the last one.
     ``time`` may name a column that never changes for a key. Files are sorted by it, so that a
     read of recent times can skip the rest.
     """
@@ -33,6 +34,7 @@ class KeyedTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    precedence: Sequence[str] = ()
     time: str | None = None
     snapshot_every: int = 20
 
@@ -46,6 +48,8 @@ class KeyedTable:
             raise ValueError(f"{self.path} already holds a version after {version}")
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
+            if self.precedence:
+                raise ValueError("a deletion cannot be ranked by precedence columns")
             gone = replacing.select(*self.keys).subtract(rows.select(*self.keys))
             changes = changes.unionByName(
                 gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True
@@ -79,7 +83,8 @@ class KeyedTable:
         return self._last_rows(stored)
 
     def _last_rows(self, stored: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        order = map(F.desc, [*self.precedence, "_version"])
+        newest_first = Window.partitionBy(*self.keys).orderBy(*order)
         return (
             stored.withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1 AND NOT _deleted")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsignal.functions.sql_text import is_in
-from wardsignal.session import SKEW_SETTINGS, apply_defaults, size_shuffles
+from wardsignal.session import ADAPTIVE_SETTINGS, apply_defaults, size_shuffles
 from wardsignal.sources import files
 from wardsignal.sources.schemas import SCHEMAS
 
@@ -62,7 +62,7 @@ def open_records(spark: SparkSession, source: str, *, verify: bool = False) -> R
     """
     if not source:
         raise SourceError("a source folder or database is required")
-    apply_defaults(spark, SKEW_SETTINGS)
+    apply_defaults(spark, ADAPTIVE_SETTINGS)
     source = str(source).rstrip("/")
     if source.startswith(DATABASE_PREFIX):
         return Records(partial(_catalog_table, spark, source.removeprefix(DATABASE_PREFIX)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.functions.predicates import is_valid_event
@@ -11,24 +10,29 @@ from wardsignal.functions.values import holds
 from wardsignal.sources.keyed_table import KeyedTable
 from wardsignal.streaming.feed import LiveTable, start_batches
 
+_PRECEDENCE = ("valid_from_dt_tm", "valid_until_dt_tm", "clinical_event_id")
+_COPIED = (
+    "event_id",
+    "clinical_event_id",
+    "encntr_id",
+    "event_cd",
+    "event_end_dt_tm",
+    "result_val",
+    "valid_from_dt_tm",
+)
+
 
 def maintain_current_events(
     chart: DataFrame, output: str, *, every: str | None = None, study: Study = DEFAULT_STUDY
 ) -> LiveTable:
     """Keeps the version of each event that was entered last, whenever it arrives.
 
-    A withdrawn event stays in the table, with ``is_valid`` false.
+    A withdrawn event stays in the table, with ``is_valid`` false. The rows themselves say which
+    version is newer, so the stream needs no state, which would be as large as the table.
     """
-    precedence = ("valid_from_dt_tm", "valid_until_dt_tm", "clinical_event_id")
-    details = ("encntr_id", "event_cd", "event_end_dt_tm", "result_val")
-    version = F.struct(*precedence, *details, holds(is_valid_event(study)).alias("is_valid"))
-    kept = ("clinical_event_id", *details, "valid_from_dt_tm", "is_valid")
-    newest = (
-        chart.where("event_id IS NOT NULL")
-        .groupBy("event_id")
-        .agg(F.max(version).alias("version"))
-        .select("event_id", *(f"version.{column}" for column in kept))
+    table = KeyedTable(chart.sparkSession, f"{output}/table", ["event_id"], precedence=_PRECEDENCE)
+    versions = chart.where("event_id IS NOT NULL").select(
+        *_COPIED, "valid_until_dt_tm", holds(is_valid_event(study)).alias("is_valid")
     )
-    table = KeyedTable(chart.sparkSession, f"{output}/table", ["event_id"])
-    query = start_batches(newest, output, lambda rows, nbr: table.merge(nbr, rows), every)
-    return LiveTable(query, table)
+    query = start_batches(versions, output, lambda rows, nbr: table.merge(nbr, rows), every)
+    return LiveTable(query, table, [*_COPIED, "is_valid"])
