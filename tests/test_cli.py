@@ -33,3 +33,8 @@ def test_a_job_runs_with_another_study(spark, hospital, tmp_path, capsys):
     cli.main(["cohort_anchors", hospital.write(), "--study", str(study), "--to-parquet", result])
     assert [row.encntr_id for row in spark.read.parquet(result).collect()] == ["there"]
     assert "control:there" in capsys.readouterr().out
+
+
+def test_a_refusal_is_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="source_table_audit: table clinical_event is missing"):
+        cli.main(["source_table_audit", str(tmp_path)])

@@ -150,14 +150,14 @@ def test_rerunning_the_training_table_leaves_one_copy(spark, small_source, tmp_p
     assert_same_rows(from_csv.collect(), rows.collect())
 
 
-def test_keyed_table_merges_and_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+def test_keyed_table_merges_and_combines_its_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], most_folders=2)
     table.merge(0, pairs(spark, ("a", 1), ("b", 1), (None, 1)))
     table.merge(1, pairs(spark, ("a", 2), ("c", 2)), replacing=pairs(spark, ("a", 0), ("b", 0)))
     for _ in range(2):
         table.merge(2, pairs(spark, (None, 3)))
     table.merge(3, pairs(spark, ("b", 4)), replacing=pairs(spark, ("c", 0)))
-    assert table.versions() == [2, 3]
+    assert table.versions() == [(0, 2), (3, 3)]
     assert_same_rows(table.read().collect(), [("a", 2), ("b", 4), (None, 3)])
     assert_same_rows(table.read(before=2).collect(), [("a", 2), ("c", 2), (None, 1)])
     assert table.read(matching=pairs(spark, ("a", 0)).select("key")).collect() == [("a", 2)]
@@ -165,10 +165,20 @@ def test_keyed_table_merges_and_snapshots(spark, tmp_path):
         table.merge(1, pairs(spark))
 
 
+def test_small_merges_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], most_folders=3)
+    table.merge(0, spark.range(20_000).selectExpr("string(id) AS key", "0 AS number"))
+    for version in (1, 2, 3):
+        deleted = pairs(spark, (str(version), 0))
+        table.merge(version, pairs(spark, ("0", version)), replacing=deleted)
+    assert table.versions() == [(0, 0), (1, 2), (3, 3)]
+    assert_same_rows(table.read().where("int(key) < 5").collect(), [("0", 3), ("4", 0)])
+
+
 def test_keyed_table_ignores_and_replaces_an_unfinished_merge(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(0, pairs(spark, ("a", 1)))
-    pairs(spark, ("a", 99)).write.parquet(str(tmp_path / f"{1:019d}-changes"))
+    pairs(spark, ("a", 99)).write.parquet(str(tmp_path / "changes-1-1"))
     assert table.read().collect() == [("a", 1)]
     table.merge(1, pairs(spark, ("a", 2)))
     assert table.read().collect() == [("a", 2)]

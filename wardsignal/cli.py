@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from textwrap import shorten
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -54,6 +55,15 @@ _READERS: dict[str, Callable[[str], Any]] = {
 }
 _PLACEHOLDERS = {"str": "TEXT", "int": "N", "float": "X", "bool": "true|false", "Study": "FILE"}
 
+# Help for the options that many jobs share. The others are explained in their job's description.
+_HELP = {
+    "output": "the folder for what the job stores",
+    "model": "the folder of the saved model",
+    "scores": "the folder of stored window scores",
+    "study": "a JSON file with the study settings to override",
+    "stay_ids": 'only these stays, such as ["1001", "1002"]',
+}
+
 
 def jobs() -> dict[str, Job]:
     """The public functions that take a session and a source and return a DataFrame."""
@@ -90,6 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
                 metavar=_PLACEHOLDERS.get(kind, "JSON"),
                 required=option.default is option.empty,
                 default=argparse.SUPPRESS,
+                help=_HELP.get(option.name) or _describe_default(option.default),
             )
     return parser
 
@@ -103,7 +114,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = jobs()[given.job]
     options = {o.name: getattr(given, o.name) for o in _options(job) if o.name in given}
-    result = job(spark, given.source, **options)
+    try:
+        _deliver(job(spark, given.source, **options), given)
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"wardsignal {given.job}: {refusal}") from refusal
+
+
+def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
     if given.to_parquet:
         result = store_parquet(result, given.to_parquet)
     if given.to_csv:
@@ -114,6 +131,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given.show)
 
 
+def _describe_default(value: object) -> str | None:
+    is_plain = isinstance(value, str | int | float | tuple)
+    return f"default: {shorten(json.dumps(value), 70)}" if is_plain else None
+
+
 def _is_job(signature: inspect.Signature) -> bool:
     leading = [p.name for p in signature.parameters.values() if p.kind is not p.KEYWORD_ONLY]
     return leading == ["spark", "source"] and signature.return_annotation == "DataFrame"

@@ -77,6 +77,8 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
+        if not cls.is_saved(spark, folder):
+            raise FileNotFoundError(f"there is no saved model in {folder}")
         manifest = files.read_json(spark, _manifest_path(folder))
         moments = {f["name"]: Moments(f["mean"], f["deviation"]) for f in manifest["features"]}
         return cls(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,18 +14,25 @@ from pyspark.sql.types import StructType
 from wardsignal.sources import files
 from wardsignal.sources.sinks import store_parquet
 
-_FOLDER = re.compile(r"(\d+)-(changes|snapshot)")
+_FOLDER = re.compile(r"changes-(\d+)-(\d+)")
 _MARKER = "_complete.json"
 
 
+class Versions(NamedTuple):
+    """The merges whose changes one folder holds."""
+
+    first: int
+    last: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Each numbered merge is one folder of changed rows; a read takes every key's last row.
 
     A merge therefore costs what changed rather than what is stored. A folder counts only once it
     is marked complete, and repeating a merge rewrites its own folder, so a job that was stopped
-    can simply run again. After ``snapshot_every`` merges the current rows are written out whole,
-    and reads start from there; the folders before that may be archived.
+    can simply run again. When a read would need more than ``most_folders``, the newer ones are
+    combined into one. The folders that it covers are no longer read and may be archived.
 
     With ``precedence`` columns, the row that is greatest in them wins instead of the last one.
     ``time`` may name a column that never changes for a key. Files are sorted by it, so that a
@@ -36,29 +44,25 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     time: str | None = None
-    snapshot_every: int = 20
-
-    def versions(self) -> list[int]:
-        """The versions that a read consults, oldest first."""
-        return [_version(folder) for folder in self._live_folders()]
+    most_folders: int = 20
 
     def merge(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Inserts or updates ``rows``, and deletes the keys in ``replacing`` that they lack."""
-        if any(stored > version for stored in self.versions()):
+        if any(stored.last > version for stored in self.versions()):
             raise ValueError(f"{self.path} already holds a version after {version}")
+        if self.precedence and replacing is not None:
+            raise ValueError("a deletion cannot be ranked by precedence columns")
+        self._make_room(self.versions(before=version))
+
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
-            if self.precedence:
-                raise ValueError("a deletion cannot be ranked by precedence columns")
             gone = replacing.select(*self.keys).subtract(rows.select(*self.keys))
-            changes = changes.unionByName(
-                gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True
-            )
-        self._write(changes, version, "changes")
-        earlier = self._live_folders(before=version)
-        if len(earlier) >= self.snapshot_every:
-            current = self._last_rows(self._scan([*earlier, _folder(version, "changes")]))
-            self._write(current.withColumn("_deleted", F.lit(False)), version, "snapshot")
+            deletions = gone.withColumn("_deleted", F.lit(True))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        changes = changes.withColumn("_version", F.lit(version).cast("long"))
+        if self.precedence:
+            changes = self._winners(changes)
+        self._write(changes, Versions(version, version))
 
     def read(
         self,
@@ -72,52 +76,53 @@ class KeyedTable:
         ``matching`` holds values of some key columns, and ``since`` is the least ``time`` wanted.
         Both narrow the scan before versions are compared.
         """
-        folders = self._live_folders(before)
-        if not folders:
+        versions = self.versions(before)
+        if not versions:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
-        stored = self._scan(folders)
+        stored = self._scan(versions)
         if since is not None:
             stored = stored.where(F.col(self.time) >= since)
         if matching is not None:
             stored = stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
-        return self._last_rows(stored)
-
-    def _last_rows(self, stored: DataFrame) -> DataFrame:
+        return self._winners(stored).where("NOT _deleted").drop("_deleted", "_version")
+
+    def versions(self, before: int | None = None) -> list[Versions]:
+        """The fewest complete folders that hold all merges, oldest first."""
+        names = map(_FOLDER.fullmatch, files.list_names(self.spark, self.path))
+        found = [Versions(*map(int, name.groups())) for name in names if name]
+        needed: list[Versions] = []
+        for versions in sorted(found, key=lambda versions: (-versions.last, versions.first)):
+            is_wanted = before is None or versions.last < before
+            if is_wanted and files.exists(self.spark, f"{self._folder(versions)}/{_MARKER}"):
+                needed.insert(0, versions)
+                before = versions.first
+        return needed
+
+    def _make_room(self, stored: list[Versions]) -> None:
+        """Combines folders if there are too many. One larger than all after it is left alone."""
+        if len(stored) < max(self.most_folders, 2):
+            return
+        sizes = [files.size_in_bytes(self.spark, self._folder(versions)) for versions in stored]
+        while len(stored) > 2 and sizes[0] > sum(sizes[1:]):
+            stored, sizes = stored[1:], sizes[1:]
+        self._write(self._winners(self._scan(stored)), Versions(stored[0].first, stored[-1].last))
+
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        """Each key's deciding row. Spark keeps one per key and task before it shuffles."""
         order = map(F.desc, [*self.precedence, "_version"])
-        newest_first = Window.partitionBy(*self.keys).orderBy(*order)
-        return (
-            stored.withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT _deleted")
-            .drop("_age", "_deleted", "_version")
-        )
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = files.read_json(self.spark, f"{self.path}/{folders[-1]}/{_MARKER}")
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{_folder(version, kind)}"
-        if self.time is not None:
-            rows = rows.sortWithinPartitions(self.time)
-        stored = store_parquet(rows.withColumn("_version", F.lit(version).cast("long")), folder)
-        files.create_json(self.spark, f"{folder}/{_MARKER}", stored.schema.jsonValue())
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The newest complete snapshot, if any, and the complete merges after it."""
-        live: list[str] = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            wanted = _FOLDER.fullmatch(name) and (before is None or _version(name) < before)
-            if wanted and files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                live.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
-        return live
+        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
+        return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
+    def _scan(self, stored: Sequence[Versions]) -> DataFrame:
+        folders = [self._folder(versions) for versions in stored]
+        schema = StructType.fromJson(files.read_json(self.spark, f"{folders[-1]}/{_MARKER}"))
+        return self.spark.read.schema(schema).parquet(*folders)
 
-def _folder(version: int, kind: str) -> str:
-    return f"{version:019d}-{kind}"
-
+    def _write(self, changes: DataFrame, versions: Versions) -> None:
+        if self.time is not None:
+            changes = changes.sortWithinPartitions(self.time)
+        schema = store_parquet(changes, self._folder(versions)).schema
+        files.create_json(self.spark, f"{self._folder(versions)}/{_MARKER}", schema.jsonValue())
 
-def _version(folder: str) -> int:
-    return int(folder.partition("-")[0])
+    def _folder(self, versions: Versions) -> str:
+        return f"{self.path}/changes-{versions.first}-{versions.last}"

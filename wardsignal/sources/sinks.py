@@ -48,7 +48,7 @@ def replace_partition(rows: DataFrame, path: str, column: str, value: int) -> Da
 
 def store_report(figures: DataFrame, path: str) -> DataFrame:
     """Stores a small table of figures about a run, and shows its first rows in the log."""
-    stored = store_parquet(figures.repartition(1), path)
+    stored = store_parquet(figures.repartition(1).sortWithinPartitions(*figures.columns), path)
     if log.isEnabledFor(logging.INFO):
         log.info("%s\n%s", path, stored.limit(_LOGGED_ROWS).toPandas().to_string(index=False))
     return stored

@@ -26,7 +26,7 @@ def maintain_call_episodes(
     """
     table = KeyedTable(chart.sparkSession, f"{output}/table", ["encntr_id", "first_ms"])
 
-    def merge(calls: DataFrame, batch_nbr: int) -> None:
+    def merge(batch_nbr: int, calls: DataFrame) -> None:
         spans = calls.selectExpr(
             "encntr_id", "at_ms AS first_ms", "at_ms AS last_ms", "1L AS calls"
         )

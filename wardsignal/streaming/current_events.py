@@ -34,5 +34,5 @@ def maintain_current_events(
     versions = chart.where("event_id IS NOT NULL").select(
         *_COPIED, "valid_until_dt_tm", holds(is_valid_event(study)).alias("is_valid")
     )
-    query = start_batches(versions, output, lambda rows, nbr: table.merge(nbr, rows), every)
+    query = start_batches(versions, output, table.merge, every, staged=False)
     return LiveTable(query, table, [*_COPIED, "is_valid"])

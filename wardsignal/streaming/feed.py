@@ -67,28 +67,31 @@ def first_sightings(rows: DataFrame, row_id: str) -> DataFrame:
 def start_batches(
     updates: DataFrame,
     output: str,
-    merge: Callable[[DataFrame, int], None],
+    merge: Callable[[int, DataFrame], None],
     every: str | None = None,
+    *,
+    staged: bool = True,
 ) -> StreamingQuery:
-    """Calls ``merge`` with each batch of ``updates`` and its number.
+    """Calls ``merge`` with the number and the rows of each batch of ``updates``.
 
     With ``every``, such as ``"1 minute"``, the stream keeps running; otherwise it ends once it has
     caught up. Either way it resumes from ``output``, repeating a batch that it had not finished.
+
+    A ``staged`` batch can be read more than once, and belongs to the caller's session, in which
+    joins adapt to skew.
     """
     spark = updates.sparkSession
     apply_defaults(spark, STATE_SETTINGS)
 
-    def merge_staged(batch: DataFrame, batch_nbr: int) -> None:
-        # Staging runs the stateful steps exactly once, and hands the rows back to the caller's
-        # session, where joins may adapt to skew.
+    def run_batch(batch: DataFrame, batch_nbr: int) -> None:
         with scratch_scope(spark):
-            merge(stage(batch, spark), batch_nbr)
+            merge(batch_nbr, stage(batch, spark) if staged else batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(merge_staged)
+        .foreachBatch(run_batch)
         .start()
     )

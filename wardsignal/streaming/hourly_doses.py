@@ -43,5 +43,5 @@ def maintain_hourly_doses(
         )
     )
     table = KeyedTable(chart.sparkSession, f"{output}/table", ["enc_id", "med_evt_ordinal_hr"])
-    query = start_batches(counts, output, lambda rows, nbr: table.merge(nbr, rows), every)
+    query = start_batches(counts, output, table.merge, every, staged=False)
     return LiveTable(query, table)

@@ -34,7 +34,7 @@ def maintain_risk_scores(
     scores = KeyedTable(spark, f"{output}/table", ["encntr_id", "obs_nbr"])
     last_windows = scoring_windows(records, study).where(f"obs_nbr = {study.scoring_windows}")
 
-    def merge(events: DataFrame, batch_nbr: int) -> None:
+    def merge(batch_nbr: int, events: DataFrame) -> None:
         news = stage(
             events.join(last_windows.select("encntr_id", "timeend"), "encntr_id")
             .where("event_end_dt_tm < timeend")

@@ -31,7 +31,7 @@ def maintain_window_vitals(
     """Keeps a row per stay, window since arrival and modeled vital. Windows go on without end."""
     table = KeyedTable(chart.sparkSession, f"{output}/table", _KEYS, time="timeend")
 
-    def merge(sightings: DataFrame, batch_nbr: int) -> None:
+    def merge(batch_nbr: int, sightings: DataFrame) -> None:
         tallies = _tallies(sightings, records["encounter"], study.scoring_window_ms)
         if batch_nbr > 0:
             [earliest] = sightings.selectExpr("min(at_ms)").first()
