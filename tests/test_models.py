@@ -11,8 +11,8 @@ from tests.comparing import auc_by_pairs
 from tests.solvers import hinge_lower_bound, hinge_objective, logistic_optimum
 from wardsignal.models.discriminant import Discriminant
 from wardsignal.models.encoding import training_set
-from wardsignal.models.experiments import Search, Trial, cross_validate, run_trials
-from wardsignal.models.families import BoostedTrees, Logistic, RandomForest
+from wardsignal.models.experiments import Search, Trial, run_trials, search_penalties
+from wardsignal.models.families import BoostedPath, BoostedTrees, Logistic, RandomForest
 from wardsignal.models.logistic_path import LogisticPath
 from wardsignal.models.svm import KernelSvm, LinearSvm, kernel_features, named_kernel
 from wardsignal.sources.literals import literal_rows
@@ -150,10 +150,19 @@ def test_a_seed_gives_the_same_trees_however_the_rows_arrive(spark, linear):
     assert first == second
 
 
+def test_the_beginning_of_a_boosted_model_equals_a_shorter_fit(spark, linear):
+    training = training_set(as_rows(spark, *linear), FEATURES)
+    candidates = {trees: BoostedTrees(trees, split_features="sqrt") for trees in (2, 5)}
+    shared = scores_of(BoostedPath(candidates), training)
+    for key, candidate in candidates.items():
+        alone = scores_of(candidate, training)
+        assert list(shared.probability[shared.candidate == key]) == list(alone.probability)
+
+
 def test_cross_validation_matches_fitting_each_fold_by_hand(spark, linear):
     x, labels = linear
     penalties = [0.0001, 10.0]
-    search = cross_validate(as_rows(spark, *linear), 3, FEATURES, [Logistic(c) for c in penalties])
+    search = search_penalties(as_rows(spark, *linear), 3, FEATURES, penalties)
     for c, found in zip(penalties, search.fold_aucs, strict=True):
         for fold in range(3):
             held = np.arange(len(x)) % 3 == fold

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from itertools import batched
 from statistics import fmean
 from typing import Any, NamedTuple
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.models.encoding import TrainingSet, training_set
-from wardsignal.models.families import Family
+from wardsignal.models.families import BoostedPath, BoostedTrees, Family
 from wardsignal.models.logistic_path import LogisticPath
 from wardsignal.operators.joins import stack
 from wardsignal.operators.metrics import binary_metrics
@@ -22,8 +24,8 @@ from wardsignal.sources.workspace import scratch_scope
 # A fit is a long chain of short Spark jobs, so several are run at once to keep the cluster busy.
 CONCURRENT_FITS = 10
 
-# This many models at most are held in memory and rated by one Spark job.
-_MODELS_PER_RATING = 64
+# This many fits at most are held in memory and rated by one Spark job.
+_FITS_PER_RATING = 4 * CONCURRENT_FITS
 
 
 class Trial(NamedTuple):
@@ -67,49 +69,48 @@ def run_trials(trials: Sequence[Trial], columns: Sequence[str]) -> DataFrame:
             raise ValueError("there are no rows to train on")
         scored = trial.family.fit(trial.training).score(trial.training.encoder.encode(trial.rows))
         tags = [F.lit(tag).alias(name) for name, tag in trial.tags.items()]
-        return scored.select(*tags, *(column for column in columns if column not in trial.tags))
+        return scored.select(*tags, *columns)
 
     return stack(concurrently(trials[0].rows.sparkSession, run, trials))
 
 
-def cross_validate(
-    rows: DataFrame, folds: int, features: Sequence[str], candidates: Sequence[Family]
+def search_boosted_trees(
+    rows: DataFrame, folds: int, features: Sequence[str], candidates: Sequence[BoostedTrees]
 ) -> Search:
-    """Rates each candidate on each ``fold`` of the staged rows, with the other folds as training.
-
-    Each fold's filling is learned and encoded once, and shared by all candidates.
-    """
-    tagged = [({"candidate": index}, family) for index, family in enumerate(candidates)]
-    return _search(rows, folds, features, tagged, len(candidates))
+    """Cross-validates boosted trees, with one fit for settings that differ in length only."""
+    paths: dict[BoostedTrees, dict[int, BoostedTrees]] = defaultdict(dict)
+    for index, candidate in enumerate(candidates):
+        paths[replace(candidate, trees=0)][index] = candidate
+    return _cross_validate(rows, folds, features, map(BoostedPath, paths.values()), len(candidates))
 
 
-def cross_validate_penalties(
+def search_penalties(
     rows: DataFrame, folds: int, features: Sequence[str], penalties: Sequence[float]
 ) -> Search:
-    """``cross_validate`` for logistic regressions, which can all be fitted in the same passes."""
-    return _search(rows, folds, features, [({}, LogisticPath(penalties))], len(penalties))
+    """Cross-validates logistic regressions, which are all fitted in the same passes."""
+    return _cross_validate(rows, folds, features, [LogisticPath(penalties)], len(penalties))
 
 
-def _search(
-    rows: DataFrame,
-    folds: int,
-    features: Sequence[str],
-    families: Sequence[tuple[Mapping[str, Any], Family]],
-    candidates: int,
+def _cross_validate(
+    rows: DataFrame, folds: int, features: Sequence[str], paths: Iterable[Family], candidates: int
 ) -> Search:
+    """Rates each path's candidates on each ``fold`` of the staged rows, trained on the others.
+
+    A fold's filling is learned and encoded once, and shared by all candidates.
+    """
     trainings = concurrently(
         rows.sparkSession,
         lambda fold: training_set(rows.where(f"fold <> {fold}"), features),
         range(folds),
     )
     trials = (
-        Trial({**tags, "fold": fold}, family, training, rows.where(f"fold = {fold}"))
-        for tags, family in families
+        Trial({"fold": fold}, path, training, rows.where(f"fold = {fold}"))
+        for path in paths
         for fold, training in enumerate(trainings)
         if training.has_both_labels
     )
     fold_aucs: list[list[float | None]] = [[None] * folds for _ in range(candidates)]
-    for batch in batched(trials, _MODELS_PER_RATING):
+    for batch in batched(trials, _FITS_PER_RATING):
         with scratch_scope(rows.sparkSession):
             scores = run_trials(batch, ["candidate", "label", "probability"])
             for rating in binary_metrics(scores, ["candidate", "fold"]).collect():

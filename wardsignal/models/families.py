@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.functions.sql_text import double_sql
 from wardsignal.models.encoding import TrainingSet
+from wardsignal.operators.joins import stack
 from wardsignal.operators.model_input import DEFAULT_SEED
 
 
@@ -142,3 +148,36 @@ class BoostedTrees:
             seed=self.seed,
         ).fit(training.vectors)
         return Fitted(model, lambda vectors: with_probability(model, vectors))
+
+
+@dataclass(frozen=True)
+class BoostedPath:
+    """Boosted-tree candidates that differ in their number of trees only.
+
+    A shorter model is the beginning of a longer one, so only the longest is fitted. Each row is
+    scored once per ``candidate``, the key under which ``candidates`` lists the settings.
+    """
+
+    candidates: Mapping[int, BoostedTrees]
+
+    def fit(self, training: TrainingSet) -> Fitted:
+        longest, _ = max(self.candidates.values(), key=lambda c: c.trees).fit(training)
+        models = {key: _first_trees(longest, c.trees) for key, c in self.candidates.items()}
+
+        def score(vectors: DataFrame) -> DataFrame:
+            return stack(
+                with_probability(model, vectors).withColumn("candidate", F.lit(key))
+                for key, model in models.items()
+            )
+
+        return Fitted(models, score)
+
+
+def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    if count == model.getNumTrees:
+        return model
+    # The constructor from trees and weights is public in Scala, but PySpark does not wrap it.
+    build = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    whole = model._java_obj
+    shorter = build(model.uid, whole.trees()[:count], whole.treeWeights()[:count])
+    return GBTClassificationModel(shorter)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.models.encoding import training_set
-from wardsignal.models.experiments import Search, cross_validate, cross_validate_penalties
+from wardsignal.models.experiments import Search, search_boosted_trees, search_penalties
 from wardsignal.models.families import BoostedTrees
 from wardsignal.models.logistic_path import LogisticPath
 from wardsignal.models.risk_model import RiskModel
@@ -57,7 +57,7 @@ def logistic_penalty_search(
     """Rates the logistic regression on the unscaled features under each value of c."""
     folder = output_folder(spark, output, "penalty_search")
     rows = stage(with_folds(model_rows(open_records(spark, source), study), folds))
-    search = cross_validate_penalties(rows, folds, study.model_features, penalties)
+    search = search_penalties(rows, folds, study.model_features, penalties)
 
     training = training_set(rows, study.model_features)
     if training.has_both_labels:
@@ -86,7 +86,7 @@ def tune_boosted_trees(
     split = with_split(model_rows(open_records(spark, source), study))
     rows = stage(with_folds(split.where("NOT is_test"), folds))
     candidates = [BoostedTrees(**dict(zip(grid, c, strict=True))) for c in product(*grid.values())]
-    search = cross_validate(rows, folds, study.model_features, candidates)
+    search = search_boosted_trees(rows, folds, study.model_features, candidates)
 
     RiskModel.train(rows, study, candidates[search.best]).save(spark, f"{folder}/best")
     settings = [tuple(getattr(candidate, name) for name in FULL_GRID) for candidate in candidates]
