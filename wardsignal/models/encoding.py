@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardsignal.functions.sql_text import double_sql
 from wardsignal.models.sums import sum_over_rows
 from wardsignal.operators.impute import Moments, column_moments, standard_score_sql
-from wardsignal.sources.workspace import shared_folder
+from wardsignal.sources.workspace import checkpointed
 
 # Fitting takes hundreds of passes. A task should be worth starting, and should fit in memory.
 _FEWEST_ROWS_PER_TASK = 10_000
@@ -85,12 +85,10 @@ def training_set(rows: DataFrame, features: Sequence[str], *, scaled: bool = Fal
         math.ceil(size / _MOST_ROWS_PER_TASK),
         1,
     )
-    shared_folder(spark)
-    vectors = (
+    vectors = checkpointed(
         encoder.encode(rows)
         .select("anchor_id", F.col("label").alias("label", metadata=_BINARY_LABEL), "features")
         .repartition(tasks, "anchor_id")
         .sortWithinPartitions("anchor_id")
-        .checkpoint()
     )
     return TrainingSet(encoder, vectors, size, cases, len(features))

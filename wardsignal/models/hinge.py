@@ -24,6 +24,9 @@ _MOST_PASSES = 100
 _SHARPENING = 0.4
 _LITTLE_GAIN = 0.03
 
+# It stops shrinking once it causes no more than this share of the error that is allowed.
+_SMOOTHING_SHARE = 0.7
+
 
 class _Sums(NamedTuple):
     """What a pass finds at the end of a step, already weighted by ``c``."""
@@ -60,7 +63,8 @@ def minimize_hinge(training: TrainingSet, c: float, tolerance: float) -> tuple[n
             break
         hessian = np.diag(is_weight) + sums.curvature
         step = -np.linalg.solve(hessian, gradient)
-        if sums.smoothing_error > max(-gradient @ step / _LITTLE_GAIN, 0.7 * allowed):
+        if sums.smoothing_error > max(-gradient @ step / _LITTLE_GAIN, _SMOOTHING_SHARE * allowed):
+            # Aim at where the optimum will be once the smoothing has shrunk.
             step += np.linalg.solve(hessian, sums.pull_per_width * width * (_SHARPENING - 1))
             width *= _SHARPENING
     else:

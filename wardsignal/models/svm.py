@@ -16,6 +16,7 @@ from wardsignal.models.encoding import TrainingSet
 from wardsignal.models.families import Fitted, Hyperplane, Logistic, only_label
 from wardsignal.models.hinge import minimize_hinge
 from wardsignal.operators.model_input import DEFAULT_SEED
+from wardsignal.sources.workspace import checkpointed
 
 Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -63,7 +64,7 @@ class KernelSvm:
         landmarks = np.array([row.features.toArray() for row in chosen])
         mapped = kernel_features(named_kernel(self.kernel), landmarks)
 
-        lifted = training.vectors.withColumn("features", mapped).checkpoint()
+        lifted = checkpointed(training.vectors.withColumn("features", mapped))
         linear = LinearSvm(self.c).fit(replace(training, vectors=lifted, width=len(landmarks)))
 
         def score(vectors: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ class Total(NamedTuple):
 
 
 def sum_of(value: Column | str) -> Total:
+    """The sum of a column or of an expression in SQL; likewise ``max_of`` and ``min_of``."""
     return Total("sum", _expression(value))
 
 

@@ -1,5 +1,6 @@
 """The jobs. Each takes a session and the source location, and returns its result as a DataFrame.
 
 Jobs that store something take an ``output`` folder; without one they use a new folder under
-``spark.checkpoint.dir``. The ``sql`` folder states in plain SQL what each exact job returns.
+``spark.checkpoint.dir``. Calling a job may already run Spark jobs that stage intermediate tables.
+The ``sql`` folder states in plain SQL what each exact job returns.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, Study
-from wardsignal.functions.predicates import is_admitted, is_complete_main_stay
+from wardsignal.functions.predicates import is_admitted, is_complete_main_stay, is_valid_event
 from wardsignal.functions.text import contains_any_case, ordered_drug
 from wardsignal.functions.values import name_of
 from wardsignal.operators import medications
@@ -105,15 +105,19 @@ def exposure_prevalence(
     ordered = medications.grouped_orders(records, study.drug_groups).selectExpr(
         "encntr_id", "drug_group AS exposure"
     )
-    treated = select_events(records["clinical_event"], study.treatments.values()).select(
-        "encntr_id", name_of("event_cd", study.treatments).alias("exposure")
+    # Calls are picked up like one more treatment, so that the chart is scanned once.
+    charted = {**study.treatments, "has_call": study.call_code}
+    treated = (
+        select_events(records["clinical_event"], charted.values())
+        .where((F.col("event_cd") != study.call_code) | is_valid_event(study))
+        .select("encntr_id", name_of("event_cd", charted).alias("exposure"))
     )
     per_stay = (
         ordered.unionByName(treated)
         .groupBy("encntr_id")
-        .agg(*(F.expr(f"bool_or(exposure = '{name}') AS {name}") for name in names))
+        .agg(*(F.expr(f"bool_or(exposure = '{name}') AS {name}") for name in [*names, "has_call"]))
     )
-    stays = with_has_call(eligible_stays(records, study).select("encntr_id"), records, study)
+    stays = eligible_stays(records, study).select("encntr_id")
     cells = ", ".join(
         f"struct({side} AS has_call, '{name}' AS exposure,"
         f" count_if(has_call = {side} AND {name}) AS exposed_stays,"
@@ -123,6 +127,7 @@ def exposure_prevalence(
     )
     return (
         stays.join(per_stay, "encntr_id", "left")
+        .fillna(False, "has_call")
         .selectExpr(f"array({cells}) AS cells")
         .selectExpr("inline(cells)")
         .withColumn("share", F.try_divide("exposed_stays", "cohort_stays"))

@@ -55,6 +55,12 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Computes ``rows`` once into the shared folder, keeping their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Removes the tables staged inside the block, so that a stream does not pile them up."""
