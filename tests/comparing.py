@@ -14,15 +14,14 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, DataFrameWriter, Row
 
-from wardsignal.sources.schemas import SCHEMAS
-
 
 def run_sql(source: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over the tables in ``source``."""
     connection = duckdb.connect()
     try:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}/{table}.parquet'")
+        for table in Path(source).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
     finally:
