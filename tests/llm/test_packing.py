@@ -62,6 +62,7 @@ def test_the_tree_finds_the_tightest_bin(case):
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     parts = [
         *("the", "a", "'s", "'", "1", ".", ",", "!", "é", "ß", "中", "😀", "<|endoftext|>"),
+        *("í", "Жук", "Ω", "×"),
         *(" ", " ", " ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2009", "\u3000"),
     ]
     draw, path = random.Random(0), Path(queries.default_tokenizer()).with_name(name)

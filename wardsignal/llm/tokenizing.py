@@ -16,7 +16,7 @@ from wardsignal.llm.batches import Batches, binary_array, flat_bytes, offsets_of
 from wardsignal.llm.tables import document_texts
 
 _SLICE_BYTES = 4 * 2**20
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 16 * 2**20
 _ENCODED_AT_ONCE = 4096
 
 # The characters with the Unicode property White_Space.
@@ -24,6 +24,11 @@ _WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
+# Latin, Greek or Cyrillic letters after at most one space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+")
+# A byte-level vocabulary spells the unprintable bytes as the characters from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def token_pieces(
@@ -65,6 +70,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._by_word = _stops_at_word_ends(self._tokenizer)
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
@@ -81,7 +87,7 @@ class Encoder:
         return ids.flatten().to_numpy(), offsets.astype(np.int64)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 8 * _SLICE_BYTES:
+        if self._words.nbytes > _REMEMBERED_BYTES:
             self._words, self._ids = self._words[:0], self._ids[:0]
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         is_new = places < 0
@@ -91,12 +97,18 @@ class Encoder:
         learned = [self._ids]
         for start in range(0, len(new), _ENCODED_AT_ONCE):
             part = new[start : start + _ENCODED_AT_ONCE].to_numpy(zero_copy_only=False)
-            texts = [word.decode(errors="replace") for word in part]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            learned.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            learned.append(pa.array(list(map(self._encode_word, part)), self._ids.type))
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(learned)
         return self._ids.take(places)
 
+    def _encode_word(self, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            # There is nothing to split, and the merges alone take less than half the time.
+            spelled = word.decode("latin-1").translate(_BYTE_SPELLING)
+            return [token.id for token in self._merge(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
@@ -106,8 +118,8 @@ def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not getattr(tokenizer.model, "dropout", None)
-        and not any(
-            token.rstrip or re.search(r"[\s.,]", token.content)
+        and all(
+            re.fullmatch(r"[<\[][^\s.,]+", token.content) and not token.rstrip
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
