@@ -23,6 +23,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batches
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
         for start, stop in pairwise([*run_starts(ends // size), len(batch)]):
             yield batch.slice(start, stop - start)
+        _release_memory()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Batches:
@@ -32,10 +33,24 @@ def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Batches:
         waiting.append(batch)
         count += len(batch)
         if count >= rows:
-            yield pa.concat_batches(waiting)
-            waiting, count = [], 0
+            count = 0
+            yield _joined(waiting)
+            _release_memory()
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield _joined(waiting)
+    _release_memory()
+
+
+def _joined(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empties ``waiting`` into one batch."""
+    batch = pa.concat_batches(waiting)
+    waiting.clear()
+    return batch
+
+
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, and a reused worker would hold it through later stages."""
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from wardsignal.llm.batches import Batches, gathered, run_starts
 from wardsignal.llm.tables import task_count
 
 _PACKED_AT_ONCE = 500_000
-_BUCKET_POSTINGS = 3_000_000
+_BUCKET_POSTINGS = 1_500_000
 
 
 def shared_postings(
@@ -79,8 +79,8 @@ def _keep_shared(
         return
     # Only postings whose key has been seen once are held back, so memory follows distinct keys.
     alone, shared_keys = [], np.empty(0, np.int64)
-    for arrived in gathered(postings, _BUCKET_POSTINGS // 2):
-        held = pa.concat_batches([*alone, arrived])
+    for arrived in gathered(postings, _BUCKET_POSTINGS):
+        held = pa.concat_batches([*alone, arrived]) if alone else arrived
         keys = np.sort(held["key"].to_numpy())
         shared_keys = np.union1d(shared_keys, keys[1:][keys[1:] == keys[:-1]])
         is_shared = pc.is_in(held["key"], pa.array(shared_keys))

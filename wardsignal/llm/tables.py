@@ -19,13 +19,13 @@ BROADCAST_BYTES = 16 * 2**20
 
 # A table of fewer rows may be a single Parquet row group, which one task would read alone.
 _ROW_GROUP_ROWS = 32_768
+_SETTINGS = ADAPTIVE_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Opens ``<source>/<name>.parquet``; sets skew handling and shuffle sizes if they are open."""
+    """Opens ``<source>/<name>.parquet`` and sizes shuffles to it, unless the session has."""
     path = f"{str(source).rstrip('/')}/{name}.parquet"
-    apply_defaults(spark, ADAPTIVE_SETTINGS)
     size_shuffles(spark, partial(files.size_in_bytes, spark, path))
     return spark.read.parquet(path)
 
@@ -39,8 +39,10 @@ def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Drops rows without ``key``, and keeps the greatest ``content`` of rows that share one.
 
-    The ids are checked first, so a large table whose ids are unique is not shuffled.
+    The ids are checked first, so a large table whose ids are unique is not shuffled. Every
+    operator begins here, so skew handling and batch sizes are set if the session leaves them open.
     """
+    apply_defaults(rows.sparkSession, _SETTINGS)
     rows = rows.where(F.col(key).isNotNull())
     total, ids = rows.agg(F.count(key), F.count_distinct(key)).first()
     if total < _ROW_GROUP_ROWS:
