@@ -11,7 +11,6 @@ from wardsignal.config import DEFAULT_STUDY, STILL_OPEN_MS, Study
 from wardsignal.functions.clock import instant_ms
 from wardsignal.operators.features import anchor_features, feature_schema
 from wardsignal.operators.impute import fill_means
-from wardsignal.operators.joins import stack
 from wardsignal.sources.csv_files import read_cohort_csv, write_cohort_csv, write_csv
 from wardsignal.sources.keyed_table import KeyedTable
 from wardsignal.sources.records import Records, open_records
@@ -55,7 +54,7 @@ def write_training_table(
     """
     if not table and not csv_path:
         raise ValueError("give an output table, a CSV path or both")
-    rows = _filled_features(open_records(spark, source, verify=True), study)
+    rows = _filled_features(open_records(spark, source), study)
     if table:
         create_typed_table(rows, table, modeling_types(study), replace=True, path=table_path)
         count = append_table(rows, table)
@@ -92,10 +91,9 @@ def modeling_types(study: Study) -> dict[str, str]:
 
 
 def _filled_features(records: Records, study: Study) -> DataFrame:
+    """Cases and controls share one builder, so their columns match. Only cases lack reasons."""
     raw = stage(anchor_features(records, study, ["rrt_reason", *study.model_features]))
-    filled = fill_means(raw, study.model_features)
-    cases = filled.where("label = 1").fillna(UNKNOWN_REASON, "rrt_reason")
-    return stack([cases, filled.where("label = 0")])
+    return fill_means(raw, study.model_features).fillna(UNKNOWN_REASON, "rrt_reason")
 
 
 def feature_csv_round_trip(
@@ -119,7 +117,7 @@ def update_feature_table(
 
     ``since`` is the time of the extract that the table was last built from, as ``2016:8:1:6:30``.
     """
-    records = open_records(spark, source, verify=True)
+    records = open_records(spark, source)
     if since is None:
         return store_features(spark, records, output, study).read()
     return refresh_features(_feature_table(spark, output), records, instant_ms(since), study)

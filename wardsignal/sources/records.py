@@ -52,11 +52,11 @@ class Records:
         return Records(load)
 
 
-def open_records(spark: SparkSession, source: str, *, verify: bool = False) -> Records:
+def open_records(spark: SparkSession, source: str) -> Records:
     """Opens ``source``: a folder that holds ``<table>.parquet``, or ``database:<name>``.
 
-    Parquet reads a column that a file lacks as null. With ``verify``, each table's stored schema
-    is first compared with the declared one. Catalog tables are always compared.
+    Parquet would read a column that the files lack as null. So each table's stored schema is
+    compared with the declared one when the table is first used.
 
     Skew handling and the number of shuffle partitions are set here if the session leaves them open.
     """
@@ -67,27 +67,23 @@ def open_records(spark: SparkSession, source: str, *, verify: bool = False) -> R
     if source.startswith(DATABASE_PREFIX):
         return Records(partial(_catalog_table, spark, source.removeprefix(DATABASE_PREFIX)))
     size_shuffles(spark, partial(files.size_in_bytes, spark, f"{source}/clinical_event.parquet"))
-    return Records(partial(_parquet_table, spark, source, verify))
+    return Records(partial(_parquet_table, spark, source))
 
 
 def _catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     if not spark.catalog.tableExists(f"{database}.{name}"):
         raise SourceError(f"table {name} is missing from database {database}")
-    table = spark.table(f"{database}.{name}")
-    _check_schema(name, table)
-    return table.select(*SCHEMAS[name].names)
+    return _as_declared(name, spark.table(f"{database}.{name}"))
 
 
-def _parquet_table(spark: SparkSession, folder: str, verify: bool, name: str) -> DataFrame:
+def _parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}.parquet"
-    if verify:
-        if not files.exists(spark, path):
-            raise SourceError(f"table {name} is missing: there is nothing at {path}")
-        _check_schema(name, spark.read.parquet(path))
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if not files.exists(spark, path):
+        raise SourceError(f"table {name} is missing: there is nothing at {path}")
+    return _as_declared(name, spark.read.parquet(path))
 
 
-def _check_schema(name: str, table: DataFrame) -> None:
+def _as_declared(name: str, table: DataFrame) -> DataFrame:
     stored = dict(table.dtypes)
     for column in SCHEMAS[name]:
         declared = column.dataType.simpleString()
@@ -97,3 +93,4 @@ def _check_schema(name: str, table: DataFrame) -> None:
             raise SourceError(
                 f"column {name}.{column.name} is {stored[column.name]}, but must be {declared}"
             )
+    return table if list(stored) == SCHEMAS[name].names else table.selectExpr(*SCHEMAS[name].names)
