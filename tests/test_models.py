@@ -12,7 +12,13 @@ from tests.solvers import hinge_lower_bound, hinge_objective, logistic_optimum
 from wardsignal.models.discriminant import Discriminant
 from wardsignal.models.encoding import training_set
 from wardsignal.models.experiments import Search, Trial, run_trials, search_penalties
-from wardsignal.models.families import BoostedPath, BoostedTrees, Logistic, RandomForest
+from wardsignal.models.families import (
+    BoostedPath,
+    BoostedTrees,
+    ConvergenceError,
+    Logistic,
+    RandomForest,
+)
 from wardsignal.models.logistic_path import LogisticPath
 from wardsignal.models.svm import KernelSvm, LinearSvm, kernel_features, named_kernel
 from wardsignal.sources.literals import literal_rows
@@ -176,3 +182,22 @@ def test_the_best_candidate_is_the_first_with_the_highest_mean():
     search = Search([[None, None], [0.5, 0.7], [None, 0.8], [0.8, 0.8]])
     assert (search.mean_aucs, search.best) == ([None, 0.6, 0.8, 0.8], 2)
     assert Search([[None], [None]]).best == 0
+
+
+@pytest.mark.parametrize(
+    "family",
+    [LinearSvm(max_passes=2), LogisticPath([0.1, 10], max_passes=2), Logistic(max_iterations=2)],
+)
+def test_a_fit_that_has_not_converged_fails(spark, linear, family):
+    with pytest.raises(ConvergenceError):
+        family.fit(training_set(as_rows(spark, *linear), FEATURES))
+
+
+def test_a_forest_grows_pure_leaves_from_a_bounded_draw_and_scores_all_rows(spark, linear):
+    training = training_set(as_rows(spark, *linear), FEATURES[:3])
+    fitted = RandomForest(trees=3, max_rows=120).fit(training)
+    assert fitted.score(training.vectors).count() == training.size
+    for tree in fitted.model.trees:
+        placed = tree.setLeafCol("leaf").transform(training.vectors).collect()
+        counts = np.array(list({row.leaf: row.rawPrediction.toArray() for row in placed}.values()))
+        assert (counts.min(axis=1) == 0).all() and 80 < counts.sum() < 160

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, auc_by_pairs, files_under, run_sql
@@ -14,9 +15,10 @@ from tests.hospital import STUDY
 from wardsignal.models.families import BoostedTrees
 from wardsignal.models.risk_model import RiskModel
 from wardsignal.operators.ward_report import REPORTED_VITALS
-from wardsignal.plans import end_to_end, preparation, risk_model, scoring
+from wardsignal.plans import cohort, end_to_end, preparation, risk_model, scoring
 from wardsignal.plans.sql import statement
 from wardsignal.sources.literals import literal_rows
+from wardsignal.sources.records import SourceError
 from wardsignal.sources.workspace import stage
 
 SHORT = BoostedTrees(trees=20, learning_rate=0.3)
@@ -110,7 +112,7 @@ def test_reports_follow_from_the_stored_scores(spark, source, trained, tmp_path)
     assert order == sorted(order) and len(order) == len(plain)
 
 
-def test_alerts_count_the_calls_that_follow_a_window(spark, hospital, tmp_path):
+def test_alerts_count_the_calls_that_follow_a_window(spark, hospital, tmp_path, trained):
     for stay_id in ("called", "quiet"):
         hospital.stay(stay_id)
     for hours in (5, 30):
@@ -119,12 +121,41 @@ def test_alerts_count_the_calls_that_follow_a_window(spark, hospital, tmp_path):
     windows += [("quiet", 1, 6), ("quiet", 2, 0)]
     store = str(tmp_path / "scores")
     literal_rows(spark, windows, "encntr_id string, obs_nbr int, score int").write.parquet(store)
-    table = scoring.alert_thresholds(spark, hospital.write(), scores=store, within_h=12).toPandas()
+    options = {"scores": store, "model": trained.model, "within_h": 12}
+    table = scoring.alert_thresholds(spark, hospital.write(), **options).toPandas()
     totals = table.groupby("threshold")[["scored", "cases", "alerts", "true_alerts"]].sum()
     expected = [[5, 1, 5, 1], [5, 1, 4, 1], [5, 1, 2, 0], [5, 1, 0, 0]]
     assert totals.loc[[0, 6, 7, 10]].to_numpy().tolist() == expected
 
 
+def test_a_trial_keeps_its_own_folder_and_split(spark, small_source, tmp_path):
+    settings = BoostedTrees(trees=2, max_bins=8)
+    rows = risk_model.train_risk_model(spark, small_source, settings=settings, seed=1)
+    default = risk_model.default_model_folder(spark, small_source, STUDY)
+    assert not RiskModel.is_saved(spark, default)
+    model = risk_model.default_model_folder(spark, small_source, STUDY, settings, 1)
+    assert RiskModel.load(spark, model).settings == settings
+
+    store = str(tmp_path / "scores")
+    rows.where("NOT is_test").selectExpr("encntr_id", "1 AS obs_nbr", "score").write.parquet(store)
+    table = scoring.alert_thresholds(spark, small_source, scores=store, model=model)
+    assert {row.is_test for row in table.collect()} == {False}
+    with pytest.raises(ValueError, match="name the model"):
+        scoring.alert_thresholds(spark, small_source, scores=store)
+
+
+def test_a_missing_column_is_refused_and_stored_scores_stay(spark, hospital, trained):
+    source = hospital.write()
+    chart = f"{source}/clinical_event.parquet"
+    pq.write_table(pq.read_table(chart).drop_columns("result_status_cd"), chart)
+    stored = files_under(trained.output)
+    with pytest.raises(SourceError, match="lacks column result_status_cd"):
+        cohort.cohort_anchors(spark, source)
+    with pytest.raises(SourceError, match="lacks column result_status_cd"):
+        scoring.score_stays(spark, source, model=trained.model, output=trained.output)
+    assert files_under(trained.output) == stored
+
+
 def test_importances_are_ranked_shares(spark, source, trained):
     ranked = risk_model.feature_importance(spark, source, model=trained.model).toPandas()
     assert sorted(ranked.feature) == sorted(STUDY.model_features)

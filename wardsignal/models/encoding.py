@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.functions.sql_text import double_sql
+from wardsignal.functions.values import seeded_uniform
 from wardsignal.models.sums import sum_over_rows
 from wardsignal.operators.impute import Moments, column_moments, standard_score_sql
 from wardsignal.sources.workspace import checkpointed
@@ -70,25 +71,33 @@ class TrainingSet:
         values = F.array_append(vector_to_array(F.col("features")), F.col("label").cast("double"))
         return sum_over_rows(self.vectors, values, measure)
 
+    def at_most(self, rows: int, seed: int) -> DataFrame:
+        """The vectors, or a seeded draw of ``rows`` of them if there are more."""
+        if self.size <= rows:
+            return self.vectors
+        draw = seeded_uniform("anchor_id", seed, "fit")
+        return _laid_out(self.vectors.orderBy(draw, "anchor_id").limit(rows), rows)
 
-def training_set(rows: DataFrame, features: Sequence[str], *, scaled: bool = False) -> TrainingSet:
-    """Learns the encoding from staged ``rows`` and lays them out for many passes.
 
-    Spark ML draws its subsamples by position, so the rows are put in a fixed order and then
-    checkpointed: a seed gives the same model again, also after an executor was lost.
-    """
-    spark = rows.sparkSession
+def training_set(rows: DataFrame, features: Sequence[str], *, scaled: bool = False) -> TrainingSet:
+    """Learns the encoding from staged ``rows`` and lays them out for many passes."""
     size, cases = rows.selectExpr("count(*)", "count_if(label = 1)").first()
     encoder = Encoder(column_moments(rows, features), scaled)
+    label = F.col("label").alias("label", metadata=_BINARY_LABEL)
+    vectors = _laid_out(encoder.encode(rows).select("anchor_id", label, "features"), size)
+    return TrainingSet(encoder, vectors, size, cases, len(features))
+
+
+def _laid_out(vectors: DataFrame, size: int) -> DataFrame:
+    """Puts the rows in a fixed order and checkpoints them.
+
+    Spark ML draws its subsamples by position. This way a seed gives the same model again, also
+    after an executor was lost.
+    """
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
     tasks = max(
-        min(math.ceil(size / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
+        min(math.ceil(size / _FEWEST_ROWS_PER_TASK), cores),
         math.ceil(size / _MOST_ROWS_PER_TASK),
         1,
     )
-    vectors = checkpointed(
-        encoder.encode(rows)
-        .select("anchor_id", F.col("label").alias("label", metadata=_BINARY_LABEL), "features")
-        .repartition(tasks, "anchor_id")
-        .sortWithinPartitions("anchor_id")
-    )
-    return TrainingSet(encoder, vectors, size, cases, len(features))
+    return checkpointed(vectors.repartition(tasks, "anchor_id").sortWithinPartitions("anchor_id"))

@@ -31,6 +31,10 @@ class Fitted(NamedTuple):
     score: Callable[[DataFrame], DataFrame]
 
 
+class ConvergenceError(RuntimeError):
+    """A fit used up its passes over the rows before it reached its optimum."""
+
+
 class Family(Protocol):
     def fit(self, training: TrainingSet) -> Fitted: ...
 
@@ -83,7 +87,9 @@ class Logistic:
     def fit(self, training: TrainingSet) -> Fitted:
         if not training.has_both_labels:
             return only_label(training)
-        plane, _ = self.solve(training)
+        plane, iterations = self.solve(training)
+        if iterations >= self.max_iterations:
+            raise ConvergenceError(f"the log loss had not converged after {iterations} iterations")
         return plane.fitted()
 
     def solve(self, training: TrainingSet) -> tuple[Hyperplane, int]:
@@ -102,14 +108,17 @@ class Logistic:
 class RandomForest:
     """Trees on bootstrap draws, by default grown as deep as Spark allows.
 
-    Such trees grow with the training rows. Beyond some millions of rows, lower ``max_depth`` or
-    raise ``min_leaf_rows`` so that the forest still fits in memory.
+    Such trees grow with their rows, and one process holds them all. So the forest learns from a
+    seeded draw of at most ``max_rows`` training rows. A feature is cut at up to ``max_bins`` - 1
+    places. Spark also ends a branch when none of the features drawn for it can split it.
     """
 
     trees: int = 10
     impurity: str = "gini"
     max_depth: int = 30
     min_leaf_rows: int = 1
+    max_bins: int = 256
+    max_rows: int = 50_000
     seed: int = DEFAULT_SEED
 
     def fit(self, training: TrainingSet) -> Fitted:
@@ -119,15 +128,19 @@ class RandomForest:
             featureSubsetStrategy="sqrt",
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.max_bins,
             cacheNodeIds=True,
             seed=self.seed,
-        ).fit(training.vectors)
+        ).fit(training.at_most(self.max_rows, self.seed))
         return Fitted(model, lambda vectors: with_probability(model, vectors))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees with log loss. The defaults are those of the risk model."""
+    """Gradient-boosted trees with log loss. The defaults are those of the risk model.
+
+    A feature is cut at up to ``max_bins`` - 1 of its quantiles.
+    """
 
     trees: int = 300
     learning_rate: float = 0.05
@@ -135,6 +148,7 @@ class BoostedTrees:
     min_leaf_rows: int = 2
     subsample: float = 0.75
     split_features: str = "all"
+    max_bins: int = 32
     seed: int = DEFAULT_SEED
 
     def fit(self, training: TrainingSet) -> Fitted:
@@ -145,6 +159,7 @@ class BoostedTrees:
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.subsample,
             featureSubsetStrategy=self.split_features,
+            maxBins=self.max_bins,
             seed=self.seed,
         ).fit(training.vectors)
         return Fitted(model, lambda vectors: with_probability(model, vectors))

@@ -7,17 +7,14 @@ is sharpened as the fit improves. The duality gap tells when to stop, mostly wit
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
 
 from wardsignal.models.encoding import TrainingSet
-
-log = logging.getLogger(__name__)
+from wardsignal.models.families import ConvergenceError
 
 _STEP_SIZES = 0.5 ** np.arange(20)
-_MOST_PASSES = 100
 
 # The smoothing shrinks by this factor once a Newton step has little left to gain at its present
 # width, that is, less than the given share of the error that the smoothing itself causes.
@@ -39,15 +36,17 @@ class _Sums(NamedTuple):
     curvature: np.ndarray
 
 
-def minimize_hinge(training: TrainingSet, c: float, tolerance: float) -> tuple[np.ndarray, float]:
+def minimize_hinge(
+    training: TrainingSet, c: float, tolerance: float, max_passes: int
+) -> tuple[np.ndarray, float]:
     """The weights and intercept that minimize half the squared weights plus ``c`` times the loss.
 
-    The objective ends within a share of ``tolerance`` of its least value.
+    The objective ends within a share of ``tolerance`` of its least value, or the fit fails.
     """
     is_weight = np.append(np.ones(training.width), 0)
     terms = step = np.zeros(len(is_weight))
     width = 1.0
-    for _ in range(_MOST_PASSES):
+    for _ in range(max_passes):
         sums = _measure(training, c, terms, step, width)
         tried = terms + np.outer(_STEP_SIZES, step)
         best = np.argmin(tried**2 @ is_weight / 2 + sums.smoothed_by_step_size) if step.any() else 0
@@ -60,16 +59,14 @@ def minimize_hinge(training: TrainingSet, c: float, tolerance: float) -> tuple[n
         allowed = tolerance * (terms**2 @ is_weight / 2 + sums.hinge)
         fitting_error = gradient**2 @ is_weight / 2 + abs(gradient[-1]) * (abs(terms[-1]) + 1)
         if sums.smoothing_error + fitting_error <= allowed:
-            break
+            return terms[:-1], float(terms[-1])
         hessian = np.diag(is_weight) + sums.curvature
         step = -np.linalg.solve(hessian, gradient)
         if sums.smoothing_error > max(-gradient @ step / _LITTLE_GAIN, _SMOOTHING_SHARE * allowed):
             # Aim at where the optimum will be once the smoothing has shrunk.
             step += np.linalg.solve(hessian, sums.pull_per_width * width * (_SHARPENING - 1))
             width *= _SHARPENING
-    else:
-        log.warning("the hinge loss had not converged after %d passes", _MOST_PASSES)
-    return terms[:-1], float(terms[-1])
+    raise ConvergenceError(f"the hinge loss had not converged after {max_passes} passes")
 
 
 def _measure(

@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.models.encoding import TrainingSet
-from wardsignal.models.families import Fitted, Hyperplane
-
-_MOST_PASSES = 100
+from wardsignal.models.families import ConvergenceError, Fitted, Hyperplane
 
 # A fit is finished when a further step promises less than this share of its objective.
 _TOLERANCE = 1e-12
@@ -28,6 +26,7 @@ class LogisticPath:
     """``Logistic`` for each c in ``penalties``. Scores each row once per ``candidate`` index."""
 
     penalties: Sequence[float]
+    max_passes: int = 100
 
     def fit(self, training: TrainingSet) -> Fitted:
         planes = self.solve(training)
@@ -47,7 +46,7 @@ class LogisticPath:
         terms, steps = np.zeros((2, len(self.penalties), len(is_weight)))
         objectives = np.full(len(self.penalties), np.inf)
         unfinished = set(range(len(self.penalties)))
-        for _ in range(_MOST_PASSES):
+        for _ in range(self.max_passes):
             indexes = sorted(unfinished)
             tried = (terms + steps)[indexes]
             for i, point, sums in zip(indexes, tried, _log_loss_sums(training, tried), strict=True):
@@ -63,8 +62,9 @@ class LogisticPath:
                 if -gradient @ steps[i] <= _TOLERANCE * objective:
                     unfinished.remove(i)
             if not unfinished:
-                break
-        return [Hyperplane(point[:-1], float(point[-1])) for point in terms]
+                return [Hyperplane(point[:-1], float(point[-1])) for point in terms]
+        left = [self.penalties[i] for i in sorted(unfinished)]
+        raise ConvergenceError(f"c = {left} had not converged after {self.max_passes} passes")
 
 
 def _log_loss_sums(training: TrainingSet, points: np.ndarray) -> np.ndarray:

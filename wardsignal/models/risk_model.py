@@ -13,28 +13,50 @@ from wardsignal.models.encoding import Encoder, training_set
 from wardsignal.models.families import BoostedTrees, with_probability
 from wardsignal.operators.features import scoring_features
 from wardsignal.operators.impute import Moments
-from wardsignal.operators.model_input import drop_empty_vitals
+from wardsignal.operators.model_input import (
+    DEFAULT_SEED,
+    DEFAULT_TEST_SHARE,
+    drop_empty_vitals,
+    with_split,
+)
 from wardsignal.sources import files
 from wardsignal.sources.records import Records
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The trees, their features' names and fill values, and the forms those features took."""
+    """The trees, their features' names and fill values, the forms those took, and the split."""
 
     trees: GBTClassificationModel
     encoder: Encoder
     settings: BoostedTrees
     medications: str
     obesity: str
+    test_share: float
+    split_seed: int
 
     @classmethod
-    def train(cls, rows: DataFrame, study: Study, settings: BoostedTrees) -> RiskModel:
-        training = training_set(rows, study.model_features)
+    def train(
+        cls,
+        rows: DataFrame,
+        study: Study,
+        settings: BoostedTrees,
+        *,
+        test_share: float = DEFAULT_TEST_SHARE,
+        split_seed: int = DEFAULT_SEED,
+    ) -> RiskModel:
+        """Learns from those of ``rows`` that the split puts on the training side."""
+        kept = with_split(rows, test_share, split_seed).where("NOT is_test")
+        training = training_set(kept, study.model_features)
         if training.size == 0:
             raise ValueError("there are no rows to train on")
         trees = settings.fit(training).model
-        return cls(trees, training.encoder, settings, study.medications, study.obesity)
+        forms = study.medications, study.obesity
+        return cls(trees, training.encoder, settings, *forms, test_share, split_seed)
+
+    def with_split(self, rows: DataFrame) -> DataFrame:
+        """Adds ``is_test``: whether the row's stay was held out of this model's training."""
+        return with_split(rows, self.test_share, self.split_seed)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Adds the ``probability`` of a call and the ``score``; the features keep their nulls."""
@@ -68,6 +90,8 @@ class RiskModel:
             "settings": asdict(self.settings),
             "medications": self.medications,
             "obesity": self.obesity,
+            "test_share": self.test_share,
+            "split_seed": self.split_seed,
         }
         files.create_json(spark, _manifest_path(folder), manifest)
 
@@ -85,8 +109,7 @@ class RiskModel:
             GBTClassificationModel.load(trees_path(folder)),
             Encoder(moments),
             BoostedTrees(**manifest["settings"]),
-            manifest["medications"],
-            manifest["obesity"],
+            *(manifest[name] for name in ("medications", "obesity", "test_share", "split_seed")),
         )
 
 

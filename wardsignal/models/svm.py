@@ -33,11 +33,12 @@ class LinearSvm:
 
     c: float = 1.0
     tolerance: float = 0.005
+    max_passes: int = 100
 
     def fit(self, training: TrainingSet) -> Fitted:
         if not training.has_both_labels:
             return only_label(training)
-        plane = Hyperplane(*minimize_hinge(training, self.c, self.tolerance))
+        plane = Hyperplane(*minimize_hinge(training, self.c, self.tolerance, self.max_passes))
         margins = plane.with_margin(training.vectors).select(
             "label", array_to_vector(F.array("margin")).alias("features")
         )

@@ -77,12 +77,17 @@ def random_forest_scores(
     *,
     settings: Sequence[tuple[str, int]] = (("gini", 10), ("entropy", 10), ("entropy", 100)),
     min_leaf_rows: int = 1,
+    max_rows: int = RandomForest.max_rows,
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
-    """Every row's probability under random forests with the given split measures and sizes."""
+    """Every row's probability under random forests with the given split measures and sizes.
+
+    Each forest learns from at most ``max_rows`` of the training rows.
+    """
+    limits = {"min_leaf_rows": min_leaf_rows, "max_rows": max_rows}
     shapes = [{"impurity": impurity, "trees": trees} for impurity, trees in settings]
-    forests = [(shape, RandomForest(**shape, min_leaf_rows=min_leaf_rows)) for shape in shapes]
+    forests = [(shape, RandomForest(**shape, **limits)) for shape in shapes]
     folder = output_folder(spark, output, "random_forests")
     return _score_all_rows(spark, source, forests, ["probability"], folder, study, scaled=False)
 
@@ -106,11 +111,15 @@ def kernel_svm_scores(
     source: str,
     *,
     settings: Sequence[tuple[str, float]] = (("rbf", 1), ("rbf", 100), ("cubic", 1)),
+    landmarks: int = KernelSvm.landmarks,
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
-    """Every row's margin and probability under support vector classifiers with kernels."""
-    machines = [({"kernel": kernel, "c": c}, KernelSvm(kernel, c)) for kernel, c in settings]
+    """Every row's margin and probability under support vector classifiers with kernels.
+
+    All training rows are fitted; the kernel is approximated through ``landmarks`` of them.
+    """
+    machines = [({"kernel": name, "c": c}, KernelSvm(name, c, landmarks)) for name, c in settings]
     folder = output_folder(spark, output, "kernel_svms")
     return _score_all_rows(spark, source, machines, ["margin", "probability"], folder, study)
 
@@ -159,7 +168,7 @@ def sparse_vital_models(
     source: str,
     *,
     vitals: Sequence[str] = ("co2", "gcs"),
-    settings: BoostedTrees = COMPARISON_TREES,
+    settings: BoostedTrees = RISK_MODEL_SETTINGS,
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
@@ -212,7 +221,7 @@ def feature_variant_comparison(
         medications, obesity = forms
         rows = variants.where(f"medications = '{medications}' AND obesity = '{obesity}'")
         variant = replace(study, medications=medications, obesity=obesity)
-        model = RiskModel.train(rows.where("NOT is_test"), variant, settings)
+        model = RiskModel.train(rows, variant, settings)
         model.save(spark, f"{folder}/models/{medications}_{obesity}")
         return model.score(rows.where("is_test")).select(*keys, *_TEST_SCORES)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from wardsignal.models.families import BoostedTrees
 from wardsignal.models.risk_model import RiskModel
 from wardsignal.operators import metrics
 from wardsignal.operators.features import ANCHOR_KEYS, feature_schema
-from wardsignal.operators.model_input import DEFAULT_SEED, keep_usable, model_rows, with_split
+from wardsignal.operators.model_input import DEFAULT_SEED, keep_usable, model_rows
 from wardsignal.operators.statistics import histogram
 from wardsignal.plans.feature_tables import feature_csv_round_trip
 from wardsignal.sources.csv_files import read_cohort_csv, write_csv
@@ -24,6 +25,8 @@ from wardsignal.sources.records import open_records
 from wardsignal.sources.sinks import store_parquet, store_report
 from wardsignal.sources.workspace import output_folder, shared_folder, stage
 
+log = logging.getLogger(__name__)
+
 RISK_MODEL_SETTINGS = BoostedTrees()
 
 _PROBABILITY_BINS = 20
@@ -51,7 +54,7 @@ def train_risk_model(
         features = read_cohort_csv(spark, feature_csv, feature_schema(study))
     else:
         features = feature_csv_round_trip(spark, source, output=f"{folder}/features", study=study)
-    model = model or default_model_folder(spark, source, study)
+    model = model or default_model_folder(spark, source, study, settings, seed)
     return train_on_features(features, model, folder, settings, seed, study)
 
 
@@ -64,9 +67,9 @@ def train_on_features(
     """
     spark = features.sparkSession
     usable = keep_usable(features, study).selectExpr(*ANCHOR_KEYS, *study.model_features)
-    rows = with_split(usable, seed=seed)
-    RiskModel.train(rows.where("NOT is_test"), study, settings).save(spark, model)
-    scored = stage(RiskModel.load(spark, model).score(rows))
+    RiskModel.train(usable, study, settings, split_seed=seed).save(spark, model)
+    saved = RiskModel.load(spark, model)
+    scored = stage(saved.score(saved.with_split(usable)))
 
     tested = scored.where("is_test").drop("is_test")
     write_csv(tested, f"{output}/test_rows")
@@ -87,9 +90,15 @@ def predictions_path(output: str) -> str:
     return f"{output}/predictions"
 
 
-def default_model_folder(spark: SparkSession, source: str, study: Study) -> str:
-    """Where this application keeps the model of a source and study when no place is named."""
-    name = hashlib.sha256(repr((str(source), study)).encode()).hexdigest()[:16]
+def default_model_folder(
+    spark: SparkSession,
+    source: str,
+    study: Study,
+    settings: BoostedTrees = RISK_MODEL_SETTINGS,
+    seed: int = DEFAULT_SEED,
+) -> str:
+    """Where this application keeps a model if no place is named. Each trial has its own folder."""
+    name = hashlib.sha256(repr((str(source), study, settings, seed)).encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/models/{name}"
 
 
@@ -97,8 +106,9 @@ def ensure_model(spark: SparkSession, source: str, model: str | None, study: Stu
     """The folder of the saved model, which is trained first if there is none."""
     folder = model or default_model_folder(spark, source, study)
     if not RiskModel.is_saved(spark, folder):
-        rows = with_split(model_rows(open_records(spark, source), study)).where("NOT is_test")
-        RiskModel.train(stage(rows), study, RISK_MODEL_SETTINGS).save(spark, folder)
+        log.warning("training a model, since %s has none; name that folder to reuse it", folder)
+        rows = stage(model_rows(open_records(spark, source), study))
+        RiskModel.train(rows, study, RISK_MODEL_SETTINGS).save(spark, folder)
     return folder
 
 

@@ -11,7 +11,6 @@ from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.functions.values import flag
 from wardsignal.models.risk_model import RiskModel
 from wardsignal.operators.metrics import threshold_table
-from wardsignal.operators.model_input import with_split
 from wardsignal.operators.ward_report import report_rows, with_changes, with_next_call
 from wardsignal.plans.risk_model import ensure_model
 from wardsignal.sources.csv_files import write_csv
@@ -102,11 +101,15 @@ def alert_thresholds(
     """For alerting at each score: how many alerts there are, and how many come before a call.
 
     The model is rated on a cohort with many calls; this rates it on the windows a ward would see.
-    Trust the rows with ``is_test``, whose stays the model was not trained on.
+    Trust the rows with ``is_test``, whose stays the model was not trained on. Only the model knows
+    which those are, so stored ``scores`` must come with the ``model`` that made them.
     """
+    if scores and not model:
+        raise ValueError("name the model that made the stored scores")
+    saved = RiskModel.load(spark, model if scores else ensure_model(spark, source, model, study))
     folder = output_folder(spark, output, "scoring")
     stored = _stored_scores(spark, source, scores, model, folder, study)
-    windows = with_split(stored.select("encntr_id", "obs_nbr", "score"))
+    windows = saved.with_split(stored.select("encntr_id", "obs_nbr", "score"))
     outcomes = with_next_call(windows, open_records(spark, source), study)
     label = flag(F.col("hours_to_call") <= within_h)
     return threshold_table(outcomes.withColumn("label", label), ["is_test"])
