@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the jobs hold up on a large, skewed chart."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from wardsignal import session
 from wardsignal.operators import intervals, ordered
 from wardsignal.operators.joins import look_up
 from wardsignal.plans.features import anchor_features
+from wardsignal.sources.workspace import stage
 
 # Makes small data behave like large: nothing is broadcast, and a few kilobytes count as skew.
 LIKE_A_CLUSTER = {
@@ -62,6 +64,36 @@ def test_overlapping_windows_do_not_multiply_the_points(spark):
     assert summaries.where(f"readings = {size - 1} AND {is_right}").count() == size
 
 
+def largest_shuffle_share(spark, work):
+    """Runs ``work``; of the stages that read many shuffled rows, the largest share of one task."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, shares = context.statusTracker(), []
+    for job in tracker.getJobIdsForGroup(group):
+        for stage_id in tracker.getJobInfo(job).stageIds:
+            tasks = context._jsc.sc().statusStore().taskList(stage_id, 0, 1000)
+            metrics = (tasks.apply(i).taskMetrics().get() for i in range(tasks.size()))
+            rows = [task.shuffleReadMetrics().recordsRead() for task in metrics]
+            shares += [max(rows) / sum(rows)] if sum(rows) > 20_000 else []
+    return max(shares)
+
+
+@pytest.mark.parametrize("most_joined", [32, 0], ids=["joined", "swept"])
+def test_a_window_with_a_third_of_the_points_is_split(spark, skewed, most_joined):
+    points = skewed.selectExpr("*", "text AS point_id", "'x' AS series", "double(at_ms) AS number")
+    windows = skewed.selectExpr("encntr_id AS id", "encntr_id", "-1L timestart", "200000L timeend")
+    staged = intervals.stage_windows(windows.distinct(), 200_000, most_joined)
+
+    def summarize():
+        summaries = stage(intervals.summarize_series(staged, ["id"], points, ["x"]))
+        assert summaries.where("id = 'hot'").first()[2:] == (40_000, 59_998.5, 119_997, 119_997)
+
+    assert largest_shuffle_share(spark, summarize) < 0.1
+
+
 def test_the_feature_table_scans_the_chart_twice_with_filters_pushed_down(
     spark, small_source, configure
 ):

@@ -11,17 +11,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.functions.values import exact_mean, mean_from_millionths, millionths
 from wardsignal.operators.joins import look_up
-from wardsignal.operators.ordered import Total, running_totals
+from wardsignal.operators.ordered import Total, max_of, running_totals, sum_of
 from wardsignal.sources.workspace import stage
 
 # A point is joined to at most this many windows. Stays with more in one bucket are swept instead.
 MOST_JOINED_WINDOWS = 32
 
+# One task sums up at most this many points of a window. Busier windows are spread over all tasks.
+MOST_GATHERED_POINTS = 5000
+_MOST_BROADCAST_KEYS = 1_000_000
+
 
 class StagedWindows(NamedTuple):
     """Windows that are ready to be summarized, and the stays in which they crowd, if any."""
@@ -53,6 +57,7 @@ def join_windows(
     pairs = pairs.drop("_stay", "_bucket")
     if how == "inner":
         return pairs
+    pairs = stage(pairs)
     empty = windows.subtract(pairs.select(*windows.columns).distinct())
     return pairs.unionByName(empty, allowMissingColumns=True)
 
@@ -119,46 +124,53 @@ def _swept_parts(
         F.when(is_first, F.col("timestart")).otherwise(F.col("timeend")).alias("at_ms"),
         is_first.alias("_looks_ahead"),
     )
-
-    bucket = Window.partitionBy(*place, "series")
-    earlier = bucket.orderBy(F.asc("at_ms")).rangeBetween(Window.unboundedPreceding, -1)
-    later = bucket.orderBy(F.desc("at_ms")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def picked_up(total: Column) -> Column:
-        return F.when(F.col("_looks_ahead"), total.over(later)).otherwise(total.over(earlier))
-
+    both_ways = instants.selectExpr(
+        "*", "struct(at_ms, value) AS last", "explode(array(true, false)) AS _looks_ahead"
+    )
+    # At one instant the markers come first, since windows are open at both ends.
+    rows = both_ways.unionByName(markers, allowMissingColumns=True).selectExpr(
+        "*", "if(_looks_ahead, -at_ms, at_ms) AS _turn", "last IS NOT NULL AS _is_instant"
+    )
+    totals = {"readings": sum_of("readings"), "total": sum_of("total"), "last": max_of("last")}
+    sweep = [*place, "series", "_looks_ahead"]
     return (
-        instants.withColumn("last", F.struct("at_ms", "value"))
-        .unionByName(markers, allowMissingColumns=True)
-        .select(
-            *(*keys, "series", "_looks_ahead"),
-            picked_up(F.sum("readings")).alias("readings"),
-            picked_up(F.sum("total")).alias("total"),
-            picked_up(F.max("last")).alias("last"),
+        running_totals(stage(rows), sweep, ["_turn", "_is_instant", *keys], totals)
+        .where("NOT _is_instant AND last_before IS NOT NULL")
+        .selectExpr(
+            *keys, "series", "readings_before AS readings", "total_before AS total", "last_before.*"
         )
-        .where("_looks_ahead IS NOT NULL AND last IS NOT NULL")
-        .select(*keys, "series", "last.at_ms", "readings", "total", "last.value")
     )
 
 
 def _per_instant(points: DataFrame, owner: Sequence[str]) -> DataFrame:
     """The count and total of the numbers, and the mean of the distinct ones, at each instant.
 
-    Copies and equal values are folded first. So what one task gets of an owner, be it a window or
-    a bucket, is limited by the instants in it and not by the number of points.
+    The points of an ordinary owner, be it a window or a bucket, cross one shuffle, which all later
+    groupings by owner reuse. Those of a busy owner are folded in steps that each use all tasks.
     """
     instant = [*owner, "series", "at_ms"]
-    return (
-        points.groupBy(*instant, "number")
-        .agg(F.expr("count(DISTINCT point_id) AS points"))
-        .repartition(*owner)
-        .groupBy(*instant)
-        .agg(
-            F.expr("sum(if(number IS NULL, 0, points)) AS readings"),
-            F.sum(F.col("points") * millionths("number")).alias("total"),
-            exact_mean("number").alias("value"),
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*instant, "number")
+            .agg(F.expr("count(DISTINCT point_id) AS points"))
+            .groupBy(*instant)
+            .agg(
+                F.expr("sum(if(number IS NULL, 0, points)) AS readings"),
+                F.sum(F.col("points") * millionths("number")).alias("total"),
+                exact_mean("number").alias("value"),
+            )
         )
-    )
+
+    points = stage(points.selectExpr(*instant, "number", "point_id"))
+    busy = points.groupBy(*owner).count().where(f"count > {MOST_GATHERED_POINTS:d}")
+    if busy.isEmpty():
+        return folded(points.repartition(*owner))
+    busy = stage(busy)
+    if busy.count() <= _MOST_BROADCAST_KEYS:
+        busy = F.broadcast(busy)
+    few, many = (points.join(busy, list(owner), how) for how in ("left_anti", "left_semi"))
+    return folded(few.repartition(*owner)).unionByName(folded(many))
 
 
 def totals_as_of(

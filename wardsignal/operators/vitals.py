@@ -61,14 +61,16 @@ def summarize_windows(
     return summaries.withColumnRenamed("series", "vital")
 
 
-def pivot_vitals(summaries: DataFrame, vitals: Iterable[str]) -> DataFrame:
-    """Window summaries as one row per anchor. The columns do not depend on what was charted."""
+def pivot_vitals(
+    summaries: DataFrame, vitals: Iterable[str], keys: Sequence[str] = ("anchor_id",)
+) -> DataFrame:
+    """Window summaries as one row per window. The columns do not depend on what was charted."""
     columns = (
         F.expr(f"max({kind}_value) FILTER (WHERE vital = '{vital}') AS {vital}_{kind}")
         for vital in vitals
         for kind in ("mean", "recent")
     )
-    return summaries.groupBy("anchor_id").agg(*columns)
+    return summaries.groupBy(*keys).agg(*columns)
 
 
 def stay_means(events: DataFrame) -> DataFrame:
@@ -124,20 +126,20 @@ def wide_series(chart: DataFrame, study: Study) -> DataFrame:
     code = F.col("event_cd")
     reason = F.when(code == study.reason_code, F.col("event_tag")).alias("reason")
     number = to_number("result_val").alias("number")
-    per_code = (
+    means = (
+        exact_mean(F.when(code == measure_code, F.col("number"))).alias(measure)
+        for measure, measure_code in study.measures.items()
+    )
+    wide = (
         timed.select("clinical_event_id", *second, "event_cd", number, reason)
+        .where(F.isnotnull("number") | code.isin(study.call_code, study.reason_code))
         .distinct()
-        .groupBy(*second, "event_cd", "reason")
-        .agg(exact_mean("number").alias("mean"))
-        .where(F.isnotnull("mean") | code.isin(study.call_code, study.reason_code))
-    )
-    wide = per_code.groupBy(*second).agg(
-        *(
-            F.expr(f"max(mean) FILTER (WHERE event_cd = {text_sql(measure_code)}) AS {measure}")
-            for measure, measure_code in study.measures.items()
-        ),
-        F.bool_or(code == study.call_code).alias("is_call"),
-        merged_texts(F.collect_set("reason")).alias("rrt_reason"),
+        .groupBy(*second)
+        .agg(
+            *means,
+            F.bool_or(code == study.call_code).alias("is_call"),
+            merged_texts(F.collect_set("reason")).alias("rrt_reason"),
+        )
     )
     performed_at = clock_text(F.col("second") * 1000).alias("performed_at")
     return wide.select("encntr_id", performed_at, *study.measures, "is_call", "rrt_reason")
