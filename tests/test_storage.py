@@ -16,7 +16,7 @@ from wardsignal.operators.joins import stack
 from wardsignal.plans import calls, feature_tables, source_data
 from wardsignal.plans.sql import statement
 from wardsignal.sources import csv_files, sinks, workspace
-from wardsignal.sources.keyed_table import KeyedTable
+from wardsignal.sources.keyed_table import PERIOD_MS, KeyedTable
 from wardsignal.sources.literals import literal_rows
 from wardsignal.sources.records import SourceError
 
@@ -165,6 +165,21 @@ def test_keyed_table_merges_and_combines_its_folders(spark, tmp_path):
         table.merge(1, pairs(spark))
 
 
+def test_reading_some_keys_opens_only_the_files_of_their_weeks(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key", "at_ms"], time="at_ms", most_folders=3)
+
+    def weeks(*numbers):
+        rows = [("a", number * PERIOD_MS) for number in numbers]
+        return literal_rows(spark, rows, "key string, at_ms long")
+
+    table.merge(0, weeks(1, 2, 50))
+    for version in (1, 2, 3):
+        table.merge(version, weeks(*range(10 * version, 10 * version + 5)))
+        late_and_current = table.read(matching=weeks(1, 50))
+        assert late_and_current.count() == len(late_and_current.inputFiles()) == 2
+    assert table.read(matching=weeks(99)).collect() == [] and table.read().count() == 18
+
+
 def test_small_merges_do_not_rewrite_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], most_folders=3)
     table.merge(0, spark.range(20_000).selectExpr("string(id) AS key", "0 AS number"))

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardsignal.config import HOUR_MS
 from wardsignal.sources import files
 from wardsignal.sources.sinks import store_parquet
 
+PERIOD_MS = 7 * 24 * HOUR_MS
+
 _FOLDER = re.compile(r"changes-(\d+)-(\d+)")
 _MARKER = "_complete.json"
 
@@ -35,8 +38,8 @@ class KeyedTable:
     combined into one. The folders that it covers are no longer read and may be archived.
 
     With ``precedence`` columns, the row that is greatest in them wins instead of the last one.
-    ``time`` may name a column that never changes for a key. Files are sorted by it, so that a
-    read of recent times can skip the rest.
+    ``time`` may name a key column. Each merge is then stored by the week of that time, so that
+    reading some keys opens the files of their weeks only.
     """
 
     spark: SparkSession
@@ -64,26 +67,18 @@ class KeyedTable:
             changes = self._winners(changes)
         self._write(changes, Versions(version, version))
 
-    def read(
-        self,
-        *,
-        before: int | None = None,
-        matching: DataFrame | None = None,
-        since: int | None = None,
-    ) -> DataFrame:
+    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
-        ``matching`` holds values of some key columns, and ``since`` is the least ``time`` wanted.
-        Both narrow the scan before versions are compared.
+        ``matching`` holds the wanted values of some key columns, where null matches null.
         """
         versions = self.versions(before)
         if not versions:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
-        stored = self._scan(versions)
-        if since is not None:
-            stored = stored.where(F.col(self.time) >= since)
+        stored = self._scan(versions, matching)
         if matching is not None:
-            stored = stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
+            is_wanted = [stored[key].eqNullSafe(matching[key]) for key in matching.columns]
+            stored = stored.join(matching, is_wanted, "left_semi")
         return self._winners(stored).where("NOT _deleted").drop("_deleted", "_version")
 
     def versions(self, before: int | None = None) -> list[Versions]:
@@ -113,16 +108,30 @@ class KeyedTable:
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
         return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
-    def _scan(self, stored: Sequence[Versions]) -> DataFrame:
+    def _scan(self, stored: Sequence[Versions], matching: DataFrame | None = None) -> DataFrame:
         folders = [self._folder(versions) for versions in stored]
         schema = StructType.fromJson(files.read_json(self.spark, f"{folders[-1]}/{_MARKER}"))
-        return self.spark.read.schema(schema).parquet(*folders)
+        if matching is not None and self.time in matching.columns:
+            periods = matching.select(self._period()).distinct().collect()
+            wanted = {f"period={period}" for (period,) in periods}
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in wanted.intersection(files.list_names(self.spark, folder))
+            ]
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, changes: DataFrame, versions: Versions) -> None:
-        if self.time is not None:
-            changes = changes.sortWithinPartitions(self.time)
-        schema = store_parquet(changes, self._folder(versions)).schema
-        files.create_json(self.spark, f"{self._folder(versions)}/{_MARKER}", schema.jsonValue())
+        folder = self._folder(versions)
+        if self.time is None:
+            store_parquet(changes, folder)
+        else:
+            by_period = changes.withColumn("period", self._period()).hint("rebalance", "period")
+            store_parquet(by_period, folder, partition_by="period")
+        files.create_json(self.spark, f"{folder}/{_MARKER}", changes.schema.jsonValue())
+
+    def _period(self) -> Column:
+        return F.expr(f"coalesce(floor({self.time} / {PERIOD_MS}), 0)")
 
     def _folder(self, versions: Versions) -> str:
         return f"{self.path}/changes-{versions.first}-{versions.last}"

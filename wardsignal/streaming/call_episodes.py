@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, HOUR_MS, Study
 from wardsignal.functions.predicates import is_valid_event
-from wardsignal.sources.keyed_table import KeyedTable
+from wardsignal.sources.keyed_table import PERIOD_MS, KeyedTable
 from wardsignal.sources.workspace import stage
 from wardsignal.streaming.feed import LiveTable, start_batches
 
@@ -22,19 +22,22 @@ def maintain_call_episodes(
 ) -> LiveTable:
     """Keeps one row per episode: calls of a stay that follow each other by less than ``gap_ms``.
 
-    A late call can extend an episode or join two; the rows that it makes obsolete are deleted.
+    A late call can extend an episode or join two; the rows that it makes obsolete are deleted. An
+    episode is filed under every week it touches, so a batch reads only the weeks around its calls.
     """
-    table = KeyedTable(chart.sparkSession, f"{output}/table", ["encntr_id", "first_ms"])
+    keys = ["encntr_id", "first_ms", "week_ms"]
+    table = KeyedTable(chart.sparkSession, f"{output}/table", keys, time="week_ms")
 
     def merge(batch_nbr: int, calls: DataFrame) -> None:
         spans = calls.selectExpr(
             "encntr_id", "at_ms AS first_ms", "at_ms AS last_ms", "1L AS calls"
         )
-        stored = None
+        replaced = None
         if batch_nbr > 0:
-            stored = table.read(before=batch_nbr, matching=calls.select("encntr_id").distinct())
-            spans = spans.unionByName(stored)
-        table.merge(batch_nbr, stage(merge_spans(spans, gap_ms)), replacing=stored)
+            nearby = _per_week(spans, gap_ms).select("encntr_id", "week_ms").distinct()
+            stored = stage(table.read(before=batch_nbr, matching=nearby).drop("week_ms").distinct())
+            spans, replaced = spans.unionByName(stored), _per_week(stored)
+        table.merge(batch_nbr, _per_week(stage(merge_spans(spans, gap_ms))), replacing=replaced)
 
     new_calls = (
         chart.where(is_valid_event(study) & (F.col("event_cd") == study.call_code))
@@ -42,7 +45,16 @@ def maintain_call_episodes(
         .dropna()
         .distinct()
     )
-    return LiveTable(start_batches(new_calls, output, merge, every), table)
+    query = start_batches(new_calls, output, merge, every)
+    columns = ["encntr_id", "first_ms", "last_ms", "calls"]
+    return LiveTable(query, table, columns, condition="week_ms <= first_ms")
+
+
+def _per_week(spans: DataFrame, margin_ms: int = 0) -> DataFrame:
+    """Each span once for the start of every week that lies within ``margin_ms`` of it."""
+    first, last = f"first_ms - {margin_ms:d}", f"last_ms + {margin_ms:d}"
+    starts = f"sequence({first} - pmod({first}, {PERIOD_MS}), {last}, {PERIOD_MS})"
+    return spans.selectExpr("*", f"explode({starts}) AS week_ms")
 
 
 def merge_spans(spans: DataFrame, gap_ms: int) -> DataFrame:

@@ -28,15 +28,16 @@ _ANY_FILE_AGE = "36500d"
 
 
 class LiveTable(NamedTuple):
-    """A running stream and the table that it maintains."""
+    """A running stream, the table that it maintains, and which part of that is the result."""
 
     query: StreamingQuery
     table: KeyedTable
     columns: Sequence[str] = ("*",)
+    condition: str = "true"
 
     def rows(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.table.read().select(*self.columns)
+        return self.table.read().where(self.condition).select(*self.columns)
 
     def finish(self) -> DataFrame:
         """Waits for the stream to end and returns the table."""

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsignal.config import DEFAULT_STUDY, Study
+from wardsignal.config import DEFAULT_STUDY, HOUR_MS, Study
 from wardsignal.functions.clock import ordinal_hour
 from wardsignal.operators.medications import dose_events, stay_starts
 from wardsignal.sources.keyed_table import KeyedTable
 from wardsignal.sources.records import Records
 from wardsignal.sources.workspace import stage
-from wardsignal.streaming.feed import LiveTable, first_sightings, start_batches
+from wardsignal.streaming.feed import LiveTable, start_batches
+
+_HOUR = ("enc_id", "med_evt_ordinal_hr", "hour_ms")
 
 
 def maintain_hourly_doses(
@@ -22,26 +24,42 @@ def maintain_hourly_doses(
     every: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> LiveTable:
-    """Keeps the hourly counts of the stays that ``records`` holds when the stream starts."""
+    """Keeps the hourly counts of the stays that ``records`` holds when the stream starts.
+
+    The stream itself only drops copies of a dose. Doses meet their stays in each batch, where
+    Spark can split a stay that has many. A second table remembers each hour's drugs.
+    """
     starts = stage(stay_starts(records, study).select("encntr_id", "start_ms"))
-    given = (
-        dose_events(records.replace(clinical_event=chart), study)
-        .join(starts, "encntr_id")
-        .select(
-            "clinical_event_id",
+    drugs = KeyedTable(chart.sparkSession, f"{output}/drugs", [*_HOUR, "drug"], time="hour_ms")
+    table = KeyedTable(chart.sparkSession, f"{output}/table", _HOUR, time="hour_ms")
+
+    def merge(batch_nbr: int, doses: DataFrame) -> None:
+        given = stage(_doses_per_drug(doses, starts))
+        tallies = given.selectExpr(*_HOUR, "cnt", "0 AS distinct_cnt")
+        new_drugs = given.drop("cnt")
+        if batch_nbr > 0:
+            known = drugs.read(before=batch_nbr, matching=new_drugs)
+            stored = table.read(before=batch_nbr, matching=given.select(*_HOUR).distinct())
+            tallies, new_drugs = tallies.unionByName(stored), stage(new_drugs.subtract(known))
+        firsts = new_drugs.selectExpr(*_HOUR, "0 AS cnt", "int(isnotnull(drug)) AS distinct_cnt")
+        sums = (F.sum(name).alias(name) for name in ("cnt", "distinct_cnt"))
+        drugs.merge(batch_nbr, new_drugs)
+        table.merge(batch_nbr, tallies.unionByName(firsts).groupBy(*_HOUR).agg(*sums))
+
+    doses = dose_events(records.replace(clinical_event=chart), study).drop("event_tag")
+    query = start_batches(doses.where("encntr_id IS NOT NULL").distinct(), output, merge, every)
+    return LiveTable(query, table, ["enc_id", "med_evt_ordinal_hr", "cnt", "distinct_cnt"])
+
+
+def _doses_per_drug(doses: DataFrame, starts: DataFrame) -> DataFrame:
+    hour = ordinal_hour("event_end_dt_tm", "start_ms")
+    return (
+        doses.join(starts, "encntr_id")
+        .groupBy(
             F.col("encntr_id").alias("enc_id"),
-            ordinal_hour("event_end_dt_tm", "start_ms").alias("med_evt_ordinal_hr"),
+            hour.alias("med_evt_ordinal_hr"),
+            (F.col("start_ms") + hour * HOUR_MS).alias("hour_ms"),
             F.col("event_title_text").alias("drug"),
         )
+        .agg(F.count("*").alias("cnt"))
     )
-    counts = (
-        first_sightings(given, "clinical_event_id")
-        .groupBy("enc_id", "med_evt_ordinal_hr")
-        .agg(
-            F.count("clinical_event_id").alias("cnt"),
-            F.expr("count(drug) FILTER (WHERE clinical_event_id IS NULL) AS distinct_cnt"),
-        )
-    )
-    table = KeyedTable(chart.sparkSession, f"{output}/table", ["enc_id", "med_evt_ordinal_hr"])
-    query = start_batches(counts, output, table.merge, every, staged=False)
-    return LiveTable(query, table)

@@ -30,20 +30,20 @@ def maintain_risk_scores(
     """
     spark = chart.sparkSession
     study = model.adapt(study)
-    kept = KeyedTable(spark, f"{output}/chart", ["encntr_id", "clinical_event_id"], time="timeend")
+    stay = ["encntr_id", "timeend"]
+    kept = KeyedTable(spark, f"{output}/chart", [*stay, "clinical_event_id"], time="timeend")
     scores = KeyedTable(spark, f"{output}/table", ["encntr_id", "obs_nbr"])
     last_windows = scoring_windows(records, study).where(f"obs_nbr = {study.scoring_windows}")
 
     def merge(batch_nbr: int, events: DataFrame) -> None:
         news = stage(
-            events.join(last_windows.select("encntr_id", "timeend"), "encntr_id")
+            events.join(last_windows.select(*stay), "encntr_id")
             .where("event_end_dt_tm < timeend")
             .distinct()
         )
         kept.merge(batch_nbr, news)
-        [earliest] = news.selectExpr("min(timeend)").first()
-        stays = stage(news.select("encntr_id").distinct())
-        known = stage(kept.read(matching=stays, since=earliest).drop("timeend"))
+        stays = stage(news.select(*stay).distinct())
+        known = stage(kept.read(matching=stays).drop("timeend"))
         touched = records.of_stays(stays).replace(clinical_event=known)
         rescored = stage(model.score_windows(touched, study))
         scores.merge(batch_nbr, rescored, replacing=scoring_windows(touched, study))

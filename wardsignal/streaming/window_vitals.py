@@ -11,6 +11,7 @@ from wardsignal.functions.values import mean_from_millionths, millionths
 from wardsignal.operators.vitals import vital_readings
 from wardsignal.sources.keyed_table import KeyedTable
 from wardsignal.sources.records import Records
+from wardsignal.sources.workspace import stage
 from wardsignal.streaming.feed import LiveTable, first_sightings, start_batches
 
 _KEYS = ("encntr_id", "obs_nbr", "timeend", "vital")
@@ -32,18 +33,17 @@ def maintain_window_vitals(
     table = KeyedTable(chart.sparkSession, f"{output}/table", _KEYS, time="timeend")
 
     def merge(batch_nbr: int, sightings: DataFrame) -> None:
-        tallies = _tallies(sightings, records["encounter"], study.scoring_window_ms)
+        changes = stage(_add_up(_tallies(sightings, records["encounter"], study.scoring_window_ms)))
         if batch_nbr > 0:
-            [earliest] = sightings.selectExpr("min(at_ms)").first()
-            stays = sightings.select("encntr_id").distinct()
-            stored = table.read(before=batch_nbr, matching=stays, since=earliest)
-            tallies = tallies.unionByName(stored.selectExpr(*_KEYS, *_TALLIES, "false AS is_new"))
-        table.merge(batch_nbr, _add_up(tallies))
+            stored = table.read(before=batch_nbr, matching=changes.select(*_KEYS))
+            changes = _add_up(changes.unionByName(stored))
+        table.merge(batch_nbr, changes)
 
     readings = vital_readings(chart.where(is_valid_event(study)), study.modeled_vitals)
     # Adding zero turns -0.0 into 0.0, which the state store would keep apart.
     readings = readings.withColumn("number", F.col("number") + 0.0)
-    query = start_batches(first_sightings(readings, "clinical_event_id"), output, merge, every)
+    placed = readings.dropna(subset=["encntr_id", "at_ms"])
+    query = start_batches(first_sightings(placed, "clinical_event_id"), output, merge, every)
     return LiveTable(query, table, _RESULTS)
 
 
@@ -66,25 +66,22 @@ def _tallies(sightings: DataFrame, stays: DataFrame, window_ms: int) -> DataFram
             F.col("at_ms").alias("recent_ms"),
             F.isnotnull(as_value).cast("long").alias("recent_count"),
             millionths(as_value).alias("recent_total"),
-            F.lit(True).alias("is_new"),
         )
     )
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:
-    """One row for each window and vital that has new tallies."""
+    """One row for each window and vital."""
     sums = [F.expr(f"sum({name}) AS {name}") for name in _TALLIES if name != "recent_ms"]
-    is_new = F.expr("bool_or(is_new) AS is_new")
-    per_instant = tallies.groupBy(*_KEYS, "recent_ms").agg(*sums, is_new)
+    per_instant = tallies.groupBy(*_KEYS, "recent_ms").agg(*sums)
     per_window = per_instant.groupBy(*_KEYS).agg(
         F.sum("readings").alias("readings"),
         F.sum("total").alias("total"),
         F.max("recent_ms").alias("recent_ms"),
         F.max_by("recent_count", "recent_ms").alias("recent_count"),
         F.max_by("recent_total", "recent_ms").alias("recent_total"),
-        is_new,
     )
-    return per_window.where("is_new").select(
+    return per_window.select(
         *_KEYS,
         *_TALLIES,
         mean_from_millionths("total", "readings").alias("mean_value"),
