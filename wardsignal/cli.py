@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from textwrap import shorten
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from wardsignal.config import Study
 from wardsignal.models.families import BoostedTrees
 from wardsignal.plans import (
+    backtest,
     calls,
     cohort,
     end_to_end,
@@ -42,7 +44,7 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (
     *(source_data, cohort, stays, calls, vitals, medications, movements),
     *(features, feature_tables, preparation),
-    *(risk_model, model_selection, tuning, scoring, end_to_end, live),
+    *(risk_model, model_selection, tuning, scoring, backtest, end_to_end, live),
 )
 
 # How an option's text is read, by the type of the job's argument. Any other type is read as JSON.
@@ -65,18 +67,18 @@ _HELP = {
 }
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions that take a session and a source and return a DataFrame."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(inspect.signature(function))
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="a folder of <table>.parquet, or database:<name>")
     common.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -88,7 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="wardsignal", description="Early-warning analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
@@ -105,14 +107,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    given = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardsignal").setLevel(logging.INFO)
     settings = {"spark.checkpoint.dir": given.shared_folder} if given.shared_folder else {}
     spark = build_session(given.master, settings)
 
-    job = jobs()[given.job]
+    job = jobs(modules)[given.job]
     options = {o.name: getattr(given, o.name) for o in _options(job) if o.name in given}
     try:
         _deliver(job(spark, given.source, **options), given)

@@ -13,11 +13,13 @@ VALIDITY_COLUMNS = ("valid_until_dt_tm", "result_status_cd", "event_class_cd")
 
 def is_valid_event(study: Study) -> Column:
     """The chart row is its event's current version and has not been withdrawn."""
-    return (
-        (F.col("valid_until_dt_tm") > STILL_OPEN_MS)
-        & ~is_in("result_status_cd", study.withdrawn_statuses)
-        & (F.col("event_class_cd") != study.withdrawn_class)
-    )
+    return (F.col("valid_until_dt_tm") > STILL_OPEN_MS) & is_standing(study)
+
+
+def is_standing(study: Study) -> Column:
+    """The chart row, current or not, is withdrawn neither by its status nor by its class."""
+    is_withdrawn = is_in("result_status_cd", study.withdrawn_statuses)
+    return ~is_withdrawn & (F.col("event_class_cd") != study.withdrawn_class)
 
 
 def matches_rule(rule: ChartRule) -> Column:

@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import asdict
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, STILL_OPEN_MS, Study
-from wardsignal.functions.clock import clock_text
+from wardsignal.functions.clock import clock_text, to_epoch_ms
 from wardsignal.functions.text import reason_tokens
 from wardsignal.operators import calls, cohort
 from wardsignal.operators.ordered import mark_most_frequent
+from wardsignal.operators.periods import call_rates
+from wardsignal.sources.literals import literal_rows
 from wardsignal.sources.records import open_records
 from wardsignal.sources.saved_sql import run_saved_query
+from wardsignal.sources.sinks import store_parquet
+from wardsignal.sources.workspace import output_folder, stage
+
+log = logging.getLogger(__name__)
+
+# The months of the study and its busiest week. The last two are mistyped and get rejected.
+REPORTING_PERIODS = (
+    *pairwise(f"{2015 + month // 12}:{month % 12 + 1}:1" for month in range(21)),
+    ("2016:7:29:6", "2016:8:5:12:45"),
+    ("2016:2:30", "2016:3:5"),
+    ("2016-08-01", "2016:8:5"),
+)
 
 
 def call_reasons(spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -68,6 +85,30 @@ def repeat_call_counts(
     return mark_most_frequent(counts, "encntr_id", "calls", top)
 
 
+def period_call_rates(
+    spark: SparkSession,
+    source: str,
+    *,
+    periods: DataFrame | Sequence[tuple[str, str]] = REPORTING_PERIODS,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Stays, patient days and calls per facility, for periods whose bounds were typed as text.
+
+    ``periods`` has ``start_text`` and ``end_text``, such as ``2016:8:5:12:45``. Those that cannot
+    be read are stored under ``output`` as ``rejected_periods``, and the others are reported on.
+    """
+    if not isinstance(periods, DataFrame):
+        periods = literal_rows(spark, periods, "start_text string, end_text string")
+    bounds = {f"{side}_ms": to_epoch_ms(f"{side}_text") for side in ("start", "end")}
+    parsed = stage(periods.select("start_text", "end_text").distinct().withColumns(bounds))
+    is_readable = F.expr("start_ms IS NOT NULL AND end_ms IS NOT NULL")
+    path = f"{output_folder(spark, output, 'call_rates')}/rejected_periods"
+    if rejected := store_parquet(parsed.where(~is_readable), path).count():
+        log.warning("%d periods have a bound that cannot be read; see %s", rejected, path)
+    return call_rates(open_records(spark, source), study, parsed.where(is_readable))
+
+
 def call_timing_audit(
     spark: SparkSession, source: str, *, min_gap_h: float = 1, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

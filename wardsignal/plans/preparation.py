@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.operators import impute, model_input, statistics
@@ -29,6 +30,20 @@ def feature_value_counts(
     return statistics.value_counts(features, columns, ["label"])
 
 
+def race_counts(spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The model's rows by the patient's race, which is no feature, to show whom it is built on."""
+    rows = model_input.model_rows(open_records(spark, source), study, "race")
+    return (
+        rows.where("race IS NOT NULL")
+        .groupBy("race")
+        .agg(
+            F.count("*").alias("anchors"),
+            F.expr("count_if(label = 1) AS cases"),
+            F.expr("count_if(label = 0) AS controls"),
+        )
+    )
+
+
 def feature_missingness(
     spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

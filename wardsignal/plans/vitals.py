@@ -13,7 +13,8 @@ from wardsignal.functions.predicates import is_main_stay
 from wardsignal.operators import vitals
 from wardsignal.operators.cohort import valid_events, with_has_call
 from wardsignal.operators.joins import decode
-from wardsignal.sources.records import open_records
+from wardsignal.sources.records import Records, open_records
+from wardsignal.sources.workspace import stage
 
 # Event codes of every vital sign that is a candidate for a feature.
 CANDIDATE_VITAL_CODES = tuple(
@@ -44,6 +45,8 @@ MEASURE_PAIRS = (
 # Quantile estimates are off by at most one in this many of a group's readings.
 _QUANTILE_ACCURACY = 1000
 
+_NAMED_CODES = ("loc_facility_cd", "loc_desc", "event_cd", "event_description")
+
 
 def vital_frequency(
     spark: SparkSession,
@@ -54,19 +57,46 @@ def vital_frequency(
 ) -> DataFrame:
     """Readings per hospital and candidate code, to see which vitals are charted enough to use."""
     records = open_records(spark, source)
-    stays = records["encounter"].where(F.col("loc_facility_cd").isin(*study.facilities))
+    counts = _charted(records, _hospital_stays(records, study), codes)
+    return counts.select(*_NAMED_CODES, "readings")
+
+
+def vital_coverage_by_call(
+    spark: SparkSession,
+    source: str,
+    *,
+    codes: Sequence[str] = CANDIDATE_VITAL_CODES,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """How often, and in what share of stays, each vital is charted with and without a call."""
+    records = open_records(spark, source)
+    stays = stage(with_has_call(_hospital_stays(records, study), records, study))
+    cohorts = stays.groupBy("loc_facility_cd", "has_call").agg(F.count("*").alias("cohort_stays"))
+    return (
+        _charted(records, stays, codes)
+        .join(cohorts, ["loc_facility_cd", "has_call"])
+        .select(*_NAMED_CODES, "has_call", "readings", "charted_stays", "cohort_stays")
+        .withColumn("stay_share", F.expr("charted_stays / cohort_stays"))
+    )
+
+
+def _hospital_stays(records: Records, study: Study) -> DataFrame:
+    stays = records["encounter"].select("encntr_id", "loc_facility_cd")
+    return stays.where(F.col("loc_facility_cd").isin(*study.facilities))
+
+
+def _charted(records: Records, stays: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Readings and the stays that have them, per decoded code and other columns of ``stays``."""
     counts = (
         vitals.select_events(records["clinical_event"], codes)
         .groupBy("encntr_id", "event_cd")
         .agg(F.count_distinct("clinical_event_id").alias("readings"))
         .join(stays, "encntr_id")
-        .groupBy("loc_facility_cd", "event_cd")
-        .agg(F.sum("readings").alias("readings"))
+        .groupBy(*stays.drop("encntr_id").columns, "event_cd")
+        .agg(F.sum("readings").alias("readings"), F.count("*").alias("charted_stays"))
     )
     names = {"loc_facility_cd": "loc_desc", "event_cd": "event_description"}
-    return decode(counts, records["code_value"], names).select(
-        "loc_facility_cd", "loc_desc", "event_cd", "event_description", "readings"
-    )
+    return decode(counts, records["code_value"], names)
 
 
 def approx_vital_quartiles(
