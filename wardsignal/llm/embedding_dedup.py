@@ -29,6 +29,7 @@ from wardsignal.operators.ordered import running_totals, sum_of
 _GROUP = ["label", "width"]
 _PARTS = 8
 _LEAF_ROWS = 256
+_MOST_PROJECTED = 2048
 # Keeps rounding in the projection from skipping a pair that lies exactly epsilon apart.
 _SLACK = 1e-7
 
@@ -102,10 +103,11 @@ def embedding_duplicates(
 def _projected(vectors: DataFrame, axes: int) -> DataFrame:
     """Each vector's ``unit`` form and its ``point`` on the leading principal axes of all of them.
 
-    Vectors of an unusual length are padded or cut for the projection, which stretches no distance.
+    For the projection alone, vectors are padded or cut to the usual length, and to a length whose
+    covariance matrix stays small. That stretches no distance, so it loses no link.
     """
     usual = vectors.agg(F.mode(F.size("embedding"), True)).first()[0]
-    width = max(usual or 0, axes)
+    width = max(min(usual or 0, _MOST_PROJECTED), axes)
     rows = vectors.selectExpr(
         "label", "size(embedding) AS width", "node", "copies", f"{_UNIT} AS unit"
     ).selectExpr("*", f"slice(concat(unit, array_repeat(0D, {width})), 1, {width}) AS point")
