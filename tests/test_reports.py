@@ -2,8 +2,9 @@
 
 import pandas as pd
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.hospital import PULSE, STUDY, at
+from wardsignal.operators import joins
 from wardsignal.plans import calls, medications, movements, preparation, stays, vitals
 
 SBP, DBP = STUDY.vitals["sbp"], STUDY.vitals["dbp"]
@@ -231,6 +232,14 @@ def test_location_transition_counts(spark, hospital):
     ]
 
 
+def test_codes_decode_alike_from_a_held_and_a_joined_dictionary(spark, hospital, monkeypatch):
+    source = moving_patient(hospital)
+    held = movements.location_changes(spark, source)
+    assert "Join" not in plan_of(held) and held.count() == 3
+    monkeypatch.setattr(joins, "MOST_HELD_CODES", 0)
+    assert_same_rows(movements.location_changes(spark, source).collect(), held.collect())
+
+
 def test_moves_before_anchor(spark, hospital):
     assert sorted(movements.moves_before_anchor(spark, moving_patient(hospital)).collect()) == [
         ("control:1", 0, 2, 2, 1, 1, 10.0),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardsignal.config import Study
 from wardsignal.functions.predicates import is_active
 from wardsignal.functions.text import transition_label
-from wardsignal.operators.joins import decode, keep_known_codes
+from wardsignal.operators.joins import decode, with_entries
 from wardsignal.operators.ordered import with_next_values
 from wardsignal.sources.records import Records
 from wardsignal.sources.schemas import SCHEMAS
@@ -46,15 +46,18 @@ def location_states(records: Records, study: Study, *, strict: bool = True) -> D
     current = stays.where(is_active(study.as_of_ms)).selectExpr(
         *_SHARED_COLUMNS, "reg_dt_tm", "'E' AS origin", "'NA' AS encntr_loc_hist_id"
     )
-    coded = [column for column in _PAST_COLUMNS if strict and column.endswith("_cd")]
-    dictionary = records["code_value"]
-    past = keep_known_codes(past, dictionary, [c for c in coded if c not in _SHARED_COLUMNS])
     states = past.unionByName(current, allowMissingColumns=True)
-    return (
-        keep_known_codes(states, dictionary, [c for c in coded if c in _SHARED_COLUMNS])
-        .withColumn("arrive_dt_tm", F.coalesce("arrive_dt_tm", "reg_dt_tm"))
-        .selectExpr("origin", *_PAST_COLUMNS)
-    )
+    if strict:
+        states = _fully_coded(states, records["code_value"])
+    timed = states.withColumn("arrive_dt_tm", F.coalesce("arrive_dt_tm", "reg_dt_tm"))
+    return timed.selectExpr("origin", *_PAST_COLUMNS)
+
+
+def _fully_coded(states: DataFrame, code_value: DataFrame) -> DataFrame:
+    shared = [column for column in _SHARED_COLUMNS if column.endswith("_cd")]
+    coded = shared + [c for c in _PAST_COLUMNS if c.endswith("_cd") and c not in shared]
+    own = f"slice(entries, 1, if(origin = 'H', {len(coded)}, {len(shared)}))"
+    return with_entries(states, code_value, coded).where(f"forall({own}, e -> e IS NOT NULL)")
 
 
 def location_changes(states: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from wardsignal.functions.clock import clock_text, hours_between
 from wardsignal.operators import movements
 from wardsignal.operators.cohort import training_anchors
 from wardsignal.operators.intervals import totals_as_of
-from wardsignal.operators.joins import decode
+from wardsignal.operators.joins import with_entries
 from wardsignal.operators.ordered import max_of, sum_of
 from wardsignal.sources.records import Records, open_records
 from wardsignal.sources.sinks import store_parquet
@@ -43,15 +43,13 @@ def location_changes(
     changes = _store_changes(records, study, strict, output_folder(spark, output, "movements"))
     stems = [column.removesuffix("_cd") for column in changes.columns if column.endswith("_cd")]
     shown = [clock_text(c).alias(c) if c.endswith("_dt_tm") else c for c in changes.columns]
-    # Packed into structs, the rows stay narrow enough for Spark to fuse all lookups into one loop.
-    decoded = decode(
-        changes.select(F.struct(*shown).alias("change")),
-        records["code_value"],
-        {f"change.{stem}_cd": stem for stem in stems},
-        "struct(display, description)",
-    )
-    texts = [f"{stem}.{t} AS {stem}_{t}" for t in ("display", "description") for stem in stems]
-    return decoded.selectExpr("change.*", *texts)
+    decoded = with_entries(changes, records["code_value"], [f"{stem}_cd" for stem in stems])
+    texts = [
+        F.expr(f"entries[{place}].{text} AS {stem}_{text}")
+        for text in ("display", "description")
+        for place, stem in enumerate(stems)
+    ]
+    return decoded.select(*shown, *texts)
 
 
 def location_transition_counts(
