@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +23,6 @@ from wardsignal.sources.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
 
-# The months of the study and its busiest week. The last two are mistyped and get rejected.
-REPORTING_PERIODS = (
-    *pairwise(f"{2015 + month // 12}:{month % 12 + 1}:1" for month in range(21)),
-    ("2016:7:29:6", "2016:8:5:12:45"),
-    ("2016:2:30", "2016:3:5"),
-    ("2016-08-01", "2016:8:5"),
-)
-
 
 def call_reasons(spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each case with the reasons that were charted for it, merged into one text."""
@@ -89,7 +80,7 @@ def period_call_rates(
     spark: SparkSession,
     source: str,
     *,
-    periods: DataFrame | Sequence[tuple[str, str]] = REPORTING_PERIODS,
+    periods: DataFrame | Sequence[tuple[str, str]],
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
