@@ -8,8 +8,8 @@ from re import _parser as syntax
 from typing import Any, NamedTuple
 
 _MOST_ALTERNATIVES = 16
-# Java reads these differently from Python: nested and intersected classes, \v and octal escapes.
-_JAVA_ONLY = re.compile(r"\[(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]")
+# Java reads these in its own way: nested classes, \v, octal escapes and Unicode case folding.
+_JAVA_ONLY = re.compile(r"\[(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]|\(\?[a-z]*u")
 
 
 class Query(NamedTuple):

@@ -206,7 +206,11 @@ def _write_file(folder: str, name: str, rows: Iterable[dict[str, Any]], date: st
                 stream.write(member.compress(data))
             stream.write(member.flush())
             count += 1
-    system.move(draft, f"{location}/{name}")
+    if system.get_file_info(f"{location}/{name}").is_file:
+        # An earlier attempt of this task got as far as this, with the same records.
+        system.delete_file(draft)
+    else:
+        system.move(draft, f"{location}/{name}")
     return count
 
 
