@@ -36,6 +36,8 @@ def test_terms_that_reveal_an_entity_are_generalized_or_removed(spark):
         3: "the 😀 harlow, zoë zh@example.org 10.0.0.1",
         **dict.fromkeys((4, 5, 6), "Quentin says once@example.com"),
         7: None,
+        8: "Ysolde dialled +1 555 010 0199",
+        9: "call ysolde on +1 (555) 010-0199",
     }
     documents = documents_of(spark, texts.items())
     sanitized = redact(documents, find_personal_data(documents))
@@ -45,6 +47,8 @@ def test_terms_that_reveal_an_entity_are_generalized_or_removed(spark):
         2: "[EMAIL] is  har*, the pilot",
         3: "the 😀 har*,  [EMAIL] [IP]",
         **dict.fromkeys((4, 5, 6), "Quentin says [EMAIL]"),
+        8: " dialled [PHONE]",
+        9: "call  on [PHONE]",
     }
 
 

@@ -63,13 +63,13 @@ class Sanitization:
     """When a term counts as revealing, and what may stand in for it.
 
     A term reveals an entity if its disclosure is at least ``max_disclosure`` and the two occur
-    together in at least ``min_texts`` different texts; fewer are no evidence, since every rare word
-    goes with whatever its one document holds. ``generalize`` maps a lower-case term to a broader
+    together in at least ``min_texts`` different texts. One text is no evidence, since every rare
+    word goes with whatever its document holds. ``generalize`` maps a lower-case term to a broader
     one, or to null if there is none.
     """
 
     max_disclosure: float = 0.95
-    min_texts: int = 3
+    min_texts: int = 2
     generalize: Callable[[Column], Column] = first_letters
 
 
