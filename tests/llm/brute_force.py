@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import string
 from collections import defaultdict
@@ -143,3 +144,33 @@ def span_report(text: str | None, patterns: Patterns) -> tuple:
     listed = ",".join(f"{kind}:{start}:{stop}" for kind, start, stop in found)
     counts = (sum(span[0] == kind for span in found) for kind in patterns)
     return *counts, hashlib.sha256(listed.encode()).hexdigest()
+
+
+def revealing_terms(texts: Texts, threshold: float, min_texts: int) -> dict[int, list[tuple]]:
+    """Each document's terms that reveal one of its email addresses: start, stop, replacement."""
+    terms = {i: list(re.finditer(r"[^\W_]+", ascii_lower(text))) for i, text in texts.items()}
+    with_form, with_entity, unsafe = defaultdict(set), defaultdict(set), defaultdict(set)
+    for doc_id, text in texts.items():
+        for term in terms[doc_id]:
+            with_form[term[0]].add(doc_id)
+            with_form[f"{term[0][:3]}*"].add(doc_id)
+        for _, start, stop in spans(text, PERSONAL):
+            with_entity[text[start:stop].lower()].add(doc_id)
+
+    for holders in with_entity.values():
+        for form, users in with_form.items():
+            both = holders & users
+            if len({texts[doc_id] for doc_id in both}) >= min_texts:
+                mutual = math.log(len(both) * len(texts) / (len(holders) * len(users)))
+                if mutual >= threshold * math.log(len(texts) / len(holders)) > 0:
+                    unsafe[form] |= both
+
+    found = {doc_id: [] for doc_id in texts}
+    for doc_id, text in texts.items():
+        masked = spans(text, PERSONAL)
+        for term in terms[doc_id]:
+            is_masked = any(a <= term.start() and term.end() <= b for _, a, b in masked)
+            if doc_id in unsafe[term[0]] and not is_masked:
+                general = f"{term[0][:3]}*"
+                found[doc_id].append((*term.span(), "" if doc_id in unsafe[general] else general))
+    return found

@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
+
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents_of, prose, sample_texts, untidy_documents
 from wardsignal.llm import queries
-from wardsignal.llm.personal_data import find_personal_data
+from wardsignal.llm.personal_data import Sanitization, find_personal_data
 from wardsignal.llm.spans import redact
 
 
@@ -52,6 +54,35 @@ def test_terms_that_reveal_an_entity_are_generalized_or_removed(spark):
     }
 
 
+@pytest.mark.parametrize(("threshold", "min_texts"), [(0.95, 2), (0.61, 3), (0.83, 1)])
+def test_the_bounds_lose_no_revealing_term(spark, threshold, min_texts):
+    draw, names = random.Random(1), prose(12, "names").split()
+    texts = {at: prose(draw.randint(1, 25), at, "abc") for at in range(300)}
+    for at in range(120):
+        number = draw.randrange(len(names))
+        signature = [names[number], f"p{number}@example.org"]
+        texts[at] += " " + " ".join(part for part in signature if draw.random() < 0.92)
+    for at in range(0, 300, 3):
+        texts[at] += " unsubscribe at office@example.org"
+    directory = ", ".join(f"{name} p{number}@example.org" for number, name in enumerate(names))
+    texts |= {300: directory, 301: None} | dict.fromkeys(range(310, 330), texts[4])
+
+    expected = brute_force.revealing_terms(texts, threshold, min_texts)
+    assert 100 < sum(map(bool, expected.values())) < 220
+    documents = documents_of(spark, texts.items())
+    found = by_id(find_personal_data(documents, sanitization=Sanitization(threshold, min_texts)))
+    assert expected == {
+        i: [(span.start, span.stop, span.replacement) for span in row.spans if span.kind == "term"]
+        for i, row in found.items()
+    }
+
+
+@pytest.mark.parametrize("settings", [(0, 2), (1.5, 2), (0.9, 0)])
+def test_senseless_settings_are_refused(settings):
+    with pytest.raises(ValueError, match="max_disclosure"):
+        Sanitization(*settings)
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_personal_data(documents_of(spark, [])).collect() == []
 

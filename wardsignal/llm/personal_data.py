@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.llm.spans import Rule, find_spans, spans_per_document
-from wardsignal.llm.tables import document_texts, keeps_only_result, lookup_table, materialize
+from wardsignal.llm.tables import (
+    document_texts,
+    keeps_only_result,
+    later_copies,
+    lookup_table,
+    materialize,
+)
 
 
 def _has_octets(address: Column) -> Column:
@@ -72,6 +78,10 @@ class Sanitization:
     min_texts: int = 2
     generalize: Callable[[Column], Column] = first_letters
 
+    def __post_init__(self) -> None:
+        if not 0 < self.max_disclosure <= 1 or self.min_texts < 1:
+            raise ValueError("max_disclosure must be above 0 and at most 1, and min_texts positive")
+
 
 @keeps_only_result
 def find_personal_data(
@@ -112,38 +122,7 @@ def find_personal_data(
 
 def _revealing_terms(texts: DataFrame, entities: DataFrame, settings: Sanitization) -> DataFrame:
     """Each ``term`` that reveals an entity of its ``doc_id``, with its ``replacement``."""
-    holders = materialize(
-        texts.join(lookup_table(_subjects(entities, settings.min_texts)), "doc_id")
-        .select("*", F.xxhash64("text").alias("text_id"))
-        .transform(_with_forms, settings)
-        .drop("text")
-    )
-    together = holders.selectExpr("doc_id", "text_id", "forms", "inline(subjects)").selectExpr(
-        "doc_id", "text_id", "subject", "n_subject", "explode(forms) AS form"
-    )
-    evidence = (
-        together.groupBy("subject", "n_subject", "form")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("text_id").alias("n_texts"))
-        .where(F.col("n_texts") >= settings.min_texts)
-    )
-    frequencies = materialize(
-        _with_forms(texts, settings)
-        .selectExpr("explode_outer(forms) AS form")
-        .groupBy("form")
-        .agg(F.count("*").alias("n_form"))
-        .where(F.col("n_form") >= settings.min_texts)
-    )
-    information = F.log(texts.count() / F.col("n_subject"))
-    disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("n_form")), information)
-    risky = materialize(
-        evidence.join(frequencies, "form")
-        .where(disclosure >= settings.max_disclosure)
-        .select("subject", "form")
-    )
-
-    unsafe = materialize(
-        together.join(risky, ["subject", "form"]).select("doc_id", "form").distinct()
-    )
+    unsafe = materialize(_revealing_forms(texts, entities, settings))
     return materialize(
         unsafe.toDF("doc_id", "term")
         .withColumn("form", settings.generalize(F.col("term")))
@@ -152,8 +131,48 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, settings: Sanitizati
     )
 
 
+def _revealing_forms(texts: DataFrame, entities: DataFrame, settings: Sanitization) -> DataFrame:
+    """Each ``doc_id`` with each ``form``, a term or generalization, that reveals an entity of it.
+
+    Two bounds keep a document's entities from being paired with all of its words, and lose no
+    form. A form that meets entities in ``n_held`` documents discloses the most if one entity is in
+    exactly those. And it cannot meet an entity in more documents than that entity is in.
+    """
+    n_documents = texts.count()
+
+    def reveals(n_both: Column, n_subject: Column) -> Column:
+        information = F.log(n_documents / n_subject)
+        disclosure = 1 + F.try_divide(F.log(n_both / F.col("n_form")), information)
+        return disclosure >= settings.max_disclosure
+
+    def tally(rows: DataFrame, name: str, *by: str) -> DataFrame:
+        counts = F.count("*").alias(name), F.count_if("is_original").alias("n_texts")
+        return rows.groupBy(*by).agg(*counts).where(F.col("n_texts") >= settings.min_texts)
+
+    n_held, n_subject = F.col("n_held"), F.col("n_subject")
+    subjects = materialize(_subjects(entities, settings.min_texts))
+    held = _forms_of_holders(texts, subjects, settings)
+    suspects = lookup_table(
+        tally(held, "n_held", "form")
+        .join(_form_frequencies(texts, settings), "form")
+        .where(reveals(n_held, n_held))
+        .select("form", "n_form", "n_held")
+    )
+    together = (
+        materialize(held.join(suspects, "form"))
+        .join(subjects, "doc_id")
+        .where(reveals(F.least(n_held, n_subject), n_subject))
+    )
+    risky = materialize(
+        tally(together, "n_both", "subject", "n_subject", "form", "n_form")
+        .where(reveals(F.col("n_both"), n_subject))
+        .select("subject", "form")
+    )
+    return together.join(risky, ["subject", "form"]).select("doc_id", "form").distinct()
+
+
 def _subjects(entities: DataFrame, min_texts: int) -> DataFrame:
-    """Per ``doc_id``, its ``subjects`` with the number of documents that hold each.
+    """Each ``doc_id`` with each recurring ``subject`` in it, which ``n_subject`` documents hold.
 
     Entities that occur in exactly the same documents have the same statistics and are one subject,
     so an address list that is copied a few times does not pair every address with every term.
@@ -165,10 +184,29 @@ def _subjects(entities: DataFrame, min_texts: int) -> DataFrame:
         .agg(F.expr("bit_xor(xxhash64(doc_id)) AS subject"), F.count("*").alias("n_subject"))
         .where(F.col("n_subject") >= min_texts)
     )
-    return (
-        mentions.join(recurring, ["kind", "name"])
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("subject", "n_subject")).alias("subjects"))
+    named = mentions.join(recurring, ["kind", "name"])
+    return named.select("doc_id", "subject", "n_subject").distinct()
+
+
+def _forms_of_holders(texts: DataFrame, subjects: DataFrame, settings: Sanitization) -> DataFrame:
+    """Each ``form`` of each ``doc_id`` with a subject. Of equal texts, one ``is_original``."""
+    holders = materialize(
+        texts.join(lookup_table(subjects.select("doc_id").distinct()), "doc_id")
+        .transform(_with_forms, settings)
+        .selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "forms")
+    )
+    marked = holders.join(lookup_table(later_copies(holders)), "doc_id", "left")
+    return marked.selectExpr("doc_id", "first_id IS NULL AS is_original", "explode(forms) AS form")
+
+
+def _form_frequencies(texts: DataFrame, settings: Sanitization) -> DataFrame:
+    """Each ``form`` that recurs in the corpus, with ``n_form``, the documents that have it."""
+    return materialize(
+        _with_forms(texts, settings)
+        .selectExpr("explode_outer(forms) AS form")
+        .groupBy("form")
+        .agg(F.count("*").alias("n_form"))
+        .where(F.col("n_form") >= settings.min_texts)
     )
 
 
