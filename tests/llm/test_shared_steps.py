@@ -20,6 +20,14 @@ def test_a_repeated_id_keeps_its_greatest_text_and_its_columns(spark):
     assert {row.doc_id: row.text for row in kept.collect()} == {1: "b", 2: None}
 
 
+def test_one_repeated_id_does_not_shuffle_the_other_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(40_000).selectExpr("string(id) AS text", "greatest(id, 1) AS doc_id")
+    kept = tables.one_row_per_id(rows, "doc_id", "text")
+    assert "hashpartitioning" not in plan_of(kept)
+    assert kept.count() == 39_999 and kept.where("doc_id = 1").collect() == [("1", 1)]
+
+
 def test_a_lookup_table_is_broadcast_only_within_its_bound(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 10)

@@ -39,8 +39,8 @@ def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Drops rows without ``key``, and keeps the greatest ``content`` of rows that share one.
 
-    The ids are checked first, so a large table whose ids are unique is not shuffled. Every
-    operator begins here, so skew handling and batch sizes are set if the session leaves them open.
+    The ids are checked first, and only the rows of repeated ones are grouped, once. Every operator
+    begins here, so skew handling and batch sizes are set if the session leaves them open.
     """
     apply_defaults(rows.sparkSession, _SETTINGS)
     rows = rows.where(F.col(key).isNotNull())
@@ -49,6 +49,14 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
         rows = rows.repartition(task_count(rows.sparkSession, total, 256, _ROW_GROUP_ROWS), key)
     if total == ids:
         return rows
+    repeated = lookup_table(rows.groupBy(key).count().where("count > 1").select(key))
+    is_repeated = rows[key] == repeated[key]
+    chosen = _greatest_rows(rows.join(repeated, is_repeated, "left_semi"), key, content)
+    return rows.join(repeated, is_repeated, "left_anti").union(materialize(chosen))
+
+
+def _greatest_rows(rows: DataFrame, key: str, content: str) -> DataFrame:
+    """The row of each ``key`` with the greatest ``content``; the other columns break ties."""
     keyed = rows.select(F.col(key).alias("id"), F.struct("*").alias("row"))
     order = F.struct(F.col("row")[content], F.to_json("row"))
     return keyed.groupBy("id").agg(F.max_by("row", order).alias("row")).select("row.*")
