@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import by_id, documents_of, prose, sample_column, untidy_documents
 from wardsignal.llm import queries
-from wardsignal.llm.factorization import FactorizationMachine, SparseRows
+from wardsignal.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from wardsignal.llm.quality import fit_quality_model, score_quality
 from wardsignal.sources.literals import literal_rows
 
@@ -48,6 +48,12 @@ def test_the_gradient_is_the_slope_of_the_log_loss():
     np.testing.assert_allclose(slopes.ravel(), measured, atol=1e-6)
 
 
+def test_every_row_is_learned_from_however_few_steps_are_asked_for():
+    rows, labels = SparseRows(np.arange(501), np.arange(500), np.ones(500)), np.arange(500) % 2
+    machine = fit_machine(rows, labels, 500, Training(min_steps=2))
+    np.testing.assert_array_equal(np.sign(machine.weights), 2 * labels - 1)
+
+
 def test_it_learns_that_a_word_is_good_from_one_site_and_bad_from_another(spark):
     rows = [(i, ("recipe", "casino")[i % 2], ("north", None)[i // 2 % 2]) for i in range(80)]
     documents = literal_rows(spark, rows, "doc_id long, text string, site string")

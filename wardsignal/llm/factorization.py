@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,10 +30,13 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """Adagrad on the log loss with an L2 ``penalty``: ``steps`` batches of ``batch_rows``."""
+    """Adagrad on the log loss with an L2 ``penalty``, in batches of up to ``batch_rows``.
+
+    Whole passes over the shuffled rows are made until there have been ``min_steps`` batches.
+    """
 
     rank: int = 8
-    steps: int = 400
+    min_steps: int = 400
     batch_rows: int = 32
     rate: float = 0.05
     penalty: float = 1e-3
@@ -82,10 +87,15 @@ def fit_machine(
     machine = FactorizationMachine(table[:, 0], table[:, 1:])
 
     squares = np.full_like(table, 1e-4)
-    for _ in range(training.steps if len(labels) else 0):
-        batch = random.integers(len(labels), size=training.batch_rows)
+    for batch in _batches(len(labels), training, random):
         touched, slopes = machine.gradient(rows.take(batch), labels[batch])
         slopes += training.penalty * table[touched]
         squares[touched] += slopes**2
         table[touched] -= training.rate * slopes / np.sqrt(squares[touched])
     return FactorizationMachine(machine.weights.copy(), machine.factors.copy())
+
+
+def _batches(rows: int, training: Training, random: np.random.Generator) -> Iterator[np.ndarray]:
+    per_pass = math.ceil(rows / training.batch_rows)
+    for _ in range(math.ceil(training.min_steps / per_pass) if rows else 0):
+        yield from np.array_split(random.permutation(rows), per_pass)
