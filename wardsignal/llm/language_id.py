@@ -108,7 +108,7 @@ def fit_language_model(
     target = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([rows_per_language / counts[language] for language in languages]), target)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(2**40)) / 2**40
-    drawn = labelled.where(draw < share).select("text", target.alias("target"), draw.alias("draw"))
+    drawn = labelled.where(draw < share).withColumns({"target": target, "draw": draw})
     with scratch_scope(documents.sparkSession):
         sample = materialize(drawn)
         marks = _landmarks(sample, landmarks // len(languages), spectrum)
@@ -154,17 +154,17 @@ class _Landmarks:
 
 
 def _landmarks(sample: DataFrame, per_language: int, spectrum: Spectrum) -> _Landmarks:
+    """The first texts drawn of each language. Only ids are ranked, so the texts do not move."""
+
     def pack(batches: Batches) -> Batches:
         for _, texts in _few_at_a_time(batches):
             rows = np.packbits(spectrum.presence(texts), axis=1)
             yield pa.record_batch({"bits": [row.tobytes() for row in rows]})
 
-    chosen = (
-        sample.selectExpr("text", "row_number() OVER (PARTITION BY target ORDER BY draw) AS place")
-        .where(F.col("place") <= per_language)
-        .mapInArrow(pack, "bits binary")
-        .collect()
-    )
+    place = "row_number() OVER (PARTITION BY target ORDER BY draw, doc_id) AS place"
+    ids = sample.selectExpr("doc_id", place).where(F.col("place") <= per_language)
+    texts = sample.join(F.broadcast(ids), "doc_id").select("text")
+    chosen = texts.mapInArrow(pack, "bits binary").collect()
     rows = np.array([np.frombuffer(row.bits, np.uint8) for row in sorted(chosen)])
     return _Landmarks(np.unpackbits(rows, axis=1))
 
