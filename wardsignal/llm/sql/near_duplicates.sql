@@ -6,7 +6,8 @@ WITH RECURSIVE worded AS (
 ), sets AS (
     SELECT doc_id, list_sort(list_distinct(list_transform(
         range(greatest(len(words) - 4, least(len(words), 1))),
-        lambda i: array_to_string(words[i + 1 : i + 5], ' ')))) AS shingles
+        lambda i: concat_ws(
+            ' ', words[i + 1], words[i + 2], words[i + 3], words[i + 4], words[i + 5])))) AS shingles
     FROM worded
 ), postings AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
