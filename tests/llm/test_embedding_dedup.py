@@ -18,6 +18,15 @@ def embeddings_of(spark, rows):
     return with_clashing_columns(literal_rows(spark, rows, columns))
 
 
+def rows_by_all_pairs(ids, labels, vectors, cosine):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_link = np.triu((units @ units.T >= cosine) & np.equal.outer(labels, labels), 1)
+    links = [(ids[a], ids[b]) for a, b in np.argwhere(is_link)]
+    degrees = Counter(node for link in links for node in link)
+    least = brute_force.components(ids, links)
+    return {i: (i, degrees[i], least[i], least[i] == i) for i in ids}
+
+
 @pytest.mark.parametrize("block_rows", [16, 4096])
 def test_links_and_components_equal_those_of_all_pairs(spark, block_rows):
     random = np.random.default_rng(0)
@@ -27,16 +36,43 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_rows):
     labels = (np.arange(len(vectors)) % 5 == 4).astype(int)
     ids = (random.permutation(len(vectors)) - 100).tolist()
 
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    is_link = np.triu((units @ units.T >= 0.97) & np.equal.outer(labels, labels), 1)
-    links = [(ids[a], ids[b]) for a, b in np.argwhere(is_link)]
-    degrees = Counter(node for link in links for node in link)
-    least = brute_force.components(ids, links)
-    assert 100 < len(set(least.values())) < 800
+    expected = rows_by_all_pairs(ids, labels, vectors, 0.97)
+    assert 100 < sum(kept for *_, kept in expected.values()) < 800
 
     rows = embeddings_of(spark, zip(ids, labels.tolist(), vectors.tolist(), strict=True))
-    found = by_id(embedding_duplicates(rows, cosine=0.97, axes=3, block_rows=block_rows))
-    assert found == {i: (i, degrees[i], least[i], least[i] == i) for i in ids}
+    assert by_id(embedding_duplicates(rows, cosine=0.97, axes=3, block_rows=block_rows)) == expected
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    count_links, settled = embedding_dedup._count_links, []
+
+    def recording(all_linked, sequence):
+        settled.extend(all_linked.collect())
+        return count_links(all_linked, sequence)
+
+    monkeypatch.setattr(embedding_dedup, "_count_links", recording)
+    random = np.random.default_rng(1)
+    centre = np.full(16, 0.25)
+    crowd = centre + random.normal(size=(700, 16)) * 0.01
+    fringe = centre + random.normal(size=(100, 16)) * 0.09
+    vectors = np.vstack([crowd, crowd[:50], fringe, random.normal(size=(650, 16))])
+    ids, labels = random.permutation(len(vectors)).tolist(), [0] * len(vectors)
+
+    rows = embeddings_of(spark, zip(ids, labels, vectors.tolist(), strict=True))
+    found = by_id(embedding_duplicates(rows, axes=2, block_rows=16))
+    assert found == rows_by_all_pairs(ids, labels, vectors, 0.93)
+    counted = sum(pair.weight_a * pair.weight_b * (1 + (pair.a != pair.b)) for pair in settled)
+    assert counted > 0.8 * 750**2 and {pair.blocks_each for pair in settled} == {1, 8}
+
+
+def test_vectors_that_differ_only_outside_the_axes_do_not_link(spark):
+    vectors = np.vstack([np.eye(8), np.eye(8)[:1] + np.linspace(0, 0.1, 9)[:, None] * np.eye(8)[1]])
+    longer = [(20 + sign, 0, [1.0, *[0.0] * 7, 0.5 * sign]) for sign in (-1, 1)]
+    ids, labels = list(range(len(vectors))), [0] * len(vectors)
+    rows = embeddings_of(spark, [*zip(ids, labels, vectors.tolist(), strict=True), *longer])
+    alone = {i: (i, 0, i, True) for i, *_ in longer}
+    found = by_id(embedding_duplicates(rows, axes=1, block_rows=1))
+    assert found == rows_by_all_pairs(ids, labels, vectors, 0.93) | alone
 
 
 def test_odd_vectors_link_with_nothing_and_odd_rows_count_once(spark):
@@ -56,9 +92,12 @@ def test_odd_vectors_link_with_nothing_and_odd_rows_count_once(spark):
 
 def test_distant_blocks_are_never_paired(spark):
     line = spark.range(100).selectExpr(
-        "0 AS label", "1 AS width", "id AS block", "array(double(id)) AS point"
+        *("0 AS label", "1 AS width", "id AS block", "id AS node", "1 AS copies"),
+        "array(double(id), 1D) AS point",
     )
-    pairs = embedding_dedup._close_blocks(line, 1, 1.5).select("a", "b").collect()
+    undecided, all_linked = embedding_dedup._pair_intervals(line, 2, 1.5)
+    pairs = undecided.select("a", "b").collect()
+    assert all_linked.isEmpty()
     assert sorted(pairs) == [(a, b) for a in range(100) for b in (a, a + 1) if b < 100]
 
 

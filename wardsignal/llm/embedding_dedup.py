@@ -6,6 +6,10 @@ wide, that their projection falls into. Two intervals of that sequence are joine
 parts, and a pair of parts whose bounding boxes lie more than epsilon apart is skipped. Spark does
 this down to pairs of blocks, and a task does the rest.
 
+The boxes also bound distances from above. If two intervals lie wholly within epsilon of each other,
+their links are counted from their sizes. A large group of near copies draws a principal axis to
+itself and fills such intervals, so its members are not compared pair by pair.
+
 No link is lost. How much is skipped depends on the data: if the leading axes carry little of the
 variance, all blocks of a label are compared, evenly spread over the tasks.
 """
@@ -24,14 +28,15 @@ from wardsignal.llm.batches import Batches
 from wardsignal.llm.components import connected_components, merge_trees
 from wardsignal.llm.tables import keeps_only_result, materialize, one_row_per_id
 from wardsignal.models.sums import sum_over_rows
+from wardsignal.operators.joins import stack
 from wardsignal.operators.ordered import running_totals, sum_of
 
 _GROUP = ["label", "width"]
 _PARTS = 8
 _LEAF_ROWS = 256
 _MOST_PROJECTED = 2048
-# Keeps rounding in the projection from skipping a pair that lies exactly epsilon apart.
-_SLACK = 1e-7
+# Keeps rounding in the projection from deciding a pair that lies exactly epsilon apart.
+_SLACK = 1e-6
 
 _IS_COMPARABLE = """
     label IS NOT NULL
@@ -44,6 +49,15 @@ _SQUARED_GAP = """
         transform(low_a, (low, i) -> greatest(0D, low - high_b[i], low_b[i] - high_a[i])),
         0D, (total, gap) -> total + gap * gap)
 """
+# The last coordinate is a distance from the plane of the axes, and may point any way.
+_SQUARED_REACH = """
+    aggregate(
+        transform(high_a, (high, i) -> if(
+            i = size(high_a) - 1,
+            high + high_b[i],
+            greatest(high - low_b[i], high_b[i] - low_a[i]))),
+        0D, (total, reach) -> total + reach * reach)
+"""
 
 
 @keeps_only_result
@@ -78,12 +92,13 @@ def embedding_duplicates(
     def join_blocks(blocks: pa.Table) -> pa.Table:
         return _join_blocks(blocks.sort_by("place"), cosine, epsilon)
 
+    undecided, all_linked = _pair_intervals(sequence, axes + 1, epsilon)
     linked = materialize(
-        _close_blocks(sequence, axes, epsilon)
-        .selectExpr("*", "explode(array_distinct(array(a, b))) AS block")
+        undecided.selectExpr("*", "explode(array_distinct(array(a, b))) AS block")
         .join(sequence, [*_GROUP, "block"])
         .groupBy(*_GROUP, "a", "b")
         .applyInArrow(join_blocks, "node long, root long, links long")
+        .unionByName(_count_links(all_linked, sequence))
     )
     components = connected_components(linked.selectExpr("node AS a", "root AS b"))
     return (
@@ -103,6 +118,9 @@ def embedding_duplicates(
 def _projected(vectors: DataFrame, axes: int) -> DataFrame:
     """Each vector's ``unit`` form and its ``point`` on the leading principal axes of all of them.
 
+    The point has one more coordinate: the vector's distance from the plane that those axes span
+    through the mean.
+
     For the projection alone, vectors are padded or cut to the usual length, and to a length whose
     covariance matrix stays small. That stretches no distance, so it loses no link.
     """
@@ -115,16 +133,22 @@ def _projected(vectors: DataFrame, axes: int) -> DataFrame:
     def moments(matrix: np.ndarray) -> np.ndarray:
         return np.concatenate([[len(matrix)], matrix.sum(axis=0), (matrix.T @ matrix).ravel()])
 
-    scatter = np.eye(width)
+    mean, scatter = np.zeros(width), np.eye(width)
     if usual:
         count, sums, products = np.split(sum_over_rows(rows, rows.point, moments), [1, width + 1])
-        scatter = products.reshape(width, width) - np.outer(sums, sums) / count
+        mean = sums / count
+        scatter = products.reshape(width, width) - np.outer(sums, mean)
     basis = np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :axes].copy()
 
     def project(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            points = (_matrix(batch["point"]) @ basis).ravel()
-            column = pa.ListArray.from_arrays(np.arange(0, len(points) + 1, axes), points)
+            heads = _matrix(batch["point"])
+            along = heads @ basis
+            # The whole vector has length 1, so this also counts any part that was cut off.
+            from_mean = 1 - 2 * heads @ mean + mean @ mean
+            off_plane = from_mean - ((along - mean @ basis) ** 2).sum(axis=1)
+            points = np.column_stack([along, np.sqrt(off_plane.clip(0))]).ravel()
+            column = pa.ListArray.from_arrays(np.arange(0, len(points) + 1, axes + 1), points)
             yield batch.drop_columns("point").append_column("point", column)
 
     return rows.mapInArrow(project, rows.schema.toNullable())
@@ -137,31 +161,67 @@ def _in_grid_order(points: DataFrame, epsilon: float) -> DataFrame:
     return counted.selectExpr(*points.columns, "rows_before AS place")
 
 
-def _close_blocks(sequence: DataFrame, axes: int, epsilon: float) -> DataFrame:
-    """The pairs of blocks ``a`` <= ``b`` that may hold a link, found from the top down."""
+def _pair_intervals(
+    sequence: DataFrame, coordinates: int, epsilon: float
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``a`` <= ``b`` of blocks to compare, and of intervals whose vectors all link.
 
-    def bounding_boxes(rows: DataFrame, blocks_each: int, low: str, high: str) -> DataFrame:
-        return rows.groupBy(*_GROUP, F.expr(f"block div {blocks_each} AS block")).agg(
-            F.array(*(F.min(F.col(low)[axis]) for axis in range(axes))).alias("low"),
-            F.array(*(F.max(F.col(high)[axis]) for axis in range(axes))).alias("high"),
+    Pairs are split from the top down until their boxes decide them. An interval has
+    ``blocks_each`` blocks, a ``weight`` that counts its vectors with their copies, and a ``first``
+    node.
+    """
+
+    def bounding_boxes(parts: DataFrame, blocks_each: int) -> DataFrame:
+        return parts.groupBy(*_GROUP, F.expr(f"block div {blocks_each} AS block")).agg(
+            F.array(*(F.min(F.col("low")[at]) for at in range(coordinates))).alias("low"),
+            F.array(*(F.max(F.col("high")[at]) for at in range(coordinates))).alias("high"),
+            F.sum("copies").alias("copies"),
+            F.min("node").alias("node"),
         )
 
-    boxes = materialize(bounding_boxes(sequence, 1, "point", "point"))
-    last_block, blocks_each = boxes.agg(F.max("block")).first()[0] or 0, 1
+    vectors = sequence.selectExpr("*", "point AS low", "point AS high")
+    boxes = materialize(bounding_boxes(vectors, 1))
+    last_block, blocks_each = boxes.agg(F.max("block")).first()[0] or 0, _PARTS
     while blocks_each <= last_block:
         blocks_each *= _PARTS
 
-    pairs = boxes.where("block = 0").selectExpr(*_GROUP, "block AS a", "block AS b")
+    pairs, settled = boxes.where("block = 0").selectExpr(*_GROUP, "block AS a", "block AS b"), []
     while blocks_each > 1:
         blocks_each //= _PARTS
-        intervals = bounding_boxes(boxes, blocks_each, "low", "high")
+        intervals = bounding_boxes(boxes, blocks_each)
         for side in "ab":
             parts = F.expr(f"explode(sequence({side} * {_PARTS}, ({side} + 1) * {_PARTS} - 1))")
-            named = intervals.toDF(*_GROUP, side, f"low_{side}", f"high_{side}")
+            own = (f"{name}_{side}" for name in ("low", "high", "weight", "first"))
+            named = intervals.toDF(*_GROUP, side, *own)
             pairs = pairs.withColumn(side, parts).join(named, [*_GROUP, side])
-        is_close = F.expr(_SQUARED_GAP) <= epsilon**2
-        pairs = materialize(pairs.where("a <= b").where(is_close).select(*_GROUP, "a", "b"))
-    return pairs
+        close = materialize(
+            pairs.where("a <= b")
+            .where(F.expr(_SQUARED_GAP) <= epsilon**2)
+            .withColumn("all_link", F.sqrt(F.expr(_SQUARED_REACH)) <= epsilon - 2 * _SLACK)
+            .drop("low_a", "high_a", "low_b", "high_b")
+        )
+        settled.append(close.where("all_link").withColumn("blocks_each", F.lit(blocks_each)))
+        pairs = close.where("NOT all_link").select(*_GROUP, "a", "b")
+    return pairs, stack(settled)
+
+
+def _count_links(all_linked: DataFrame, sequence: DataFrame) -> DataFrame:
+    """Rows like those of ``_join_blocks`` for pairs of intervals whose vectors all link.
+
+    An interval's partners are added up first, so a vector gets one row per size of interval.
+    """
+    sides = "stack(2, 1, a, first_a, weight_b, 2, b, first_b, weight_a)"
+    blocks = "sequence(part * blocks_each, (part + 1) * blocks_each - 1)"
+    members = (
+        all_linked.selectExpr("*", "a = b AS is_own", f"{sides} AS (side, part, root, links)")
+        .where("side = 1 OR NOT is_own")
+        .groupBy(*_GROUP, "blocks_each", "part", "root")
+        .agg(F.sum("links").alias("links"), F.bool_or("is_own").alias("is_own"))
+        .withColumn("block", F.explode(F.expr(blocks)))
+        .join(sequence, [*_GROUP, "block"])
+        .selectExpr("node", "root", "links - if(is_own, copies, 0) AS links")
+    )
+    return members.union(all_linked.selectExpr("first_a", "first_b", "0L"))
 
 
 def _join_blocks(blocks: pa.Table, cosine: float, epsilon: float) -> pa.Table:
@@ -174,11 +234,13 @@ def _join_blocks(blocks: pa.Table, cosine: float, epsilon: float) -> pa.Table:
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for a, b in _close_leaves(points, first, second, epsilon):
         is_link = units[a] @ units[b].T >= cosine
-        left, right = np.nonzero(np.triu(is_link, 1) if a == b else is_link)
-        left, right = left + a.start, right + b.start
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        merge_trees(root, left, right)
+        if a == b:
+            is_link = np.triu(is_link, 1)
+        if is_link.any():
+            links[a] += is_link @ copies[b]
+            links[b] += copies[a] @ is_link
+            left, right = np.nonzero(is_link & (root[a, None] != root[b]))
+            merge_trees(root, left + a.start, right + b.start)
     return pa.table({"node": nodes, "root": nodes[root], "links": links}).filter(links > 0)
 
 
