@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardsignal.sources.outputs import replacing
 from wardsignal.sources.sinks import check_replaceable
 from wardsignal.sources.workspace import stage
 
@@ -26,7 +27,8 @@ _COHORT_LABELS = {"cases": 1, "controls": 0}
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replaces the data set at ``path``. A null is an empty field, an empty text is ``""``."""
     check_replaceable(rows.sparkSession, path)
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.options(**_DIALECT).csv(draft)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -20,6 +20,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its file system's scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Gives a file or folder a name that is still free, making the folders above it if needed."""
+    (system, old), (_, new) = locate(spark, path), locate(spark, new_path)
+    if system.exists(new):
+        raise FileExistsError(new_path)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file or of everything in a folder; 0 if it does not exist."""
     system, location = locate(spark, path)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardsignal.sources import files
+from wardsignal.sources import files, outputs
 
 log = logging.getLogger(__name__)
 
@@ -26,17 +27,29 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"will not replace {path}: it holds {foreign[0]}")
 
 
-def store_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, *, about: Any = None
+) -> DataFrame:
     """Replaces the whole data set at ``path`` with ``rows`` and returns them as read back.
 
-    With ``partition_by``, each value of that column gets a folder that can be read alone.
+    The earlier data set stays readable until the new one is complete. With ``partition_by``, each
+    value of that column gets a folder that can be read alone. ``about`` is stored with the rows.
     """
     check_replaceable(rows.sparkSession, path)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    with outputs.replacing(rows.sparkSession, path, about) as draft:
+        rows.write.parquet(draft, partitionBy=partition_by)
     return _read_back(rows, path)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether ``store_parquet`` has put a data set at ``path``; it never leaves part of one."""
+    return bool(files.list_names(spark, outputs.current(spark, path)))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(outputs.current(spark, path))
+
+
 def replace_partition(rows: DataFrame, path: str, column: str, value: int) -> DataFrame:
     """Replaces one partition with its share of ``rows`` and returns the whole data set.
 

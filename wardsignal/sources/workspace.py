@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -37,6 +38,12 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/outputs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_folder(spark: SparkSession, kind: str, *arguments: object) -> str:
+    """Where this application keeps what it makes from these arguments, for later jobs to find."""
+    name = hashlib.sha256(repr(arguments).encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/{kind}/{name}"
+
+
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Computes ``rows`` once into a scratch table in the shared folder and reads that back.
 
