@@ -22,6 +22,8 @@ from wardsignal.operators.intervals import StagedWindows, summarize_series
 from wardsignal.operators.joins import look_up
 from wardsignal.sources.records import Records
 
+STAY_HOUR = ["enc_id", "med_evt_ordinal_hr"]
+
 # The shown times of a stay, and the columns they come from.
 _STAY_TIMES = {
     "enc_checkin_dt_tm": "checkin_dt_tm",
@@ -96,7 +98,7 @@ def dose_history(records: Records, study: Study, starts: DataFrame) -> DataFrame
 
 def hourly_counts(history: DataFrame) -> DataFrame:
     """Doses and different drugs per stay and hour."""
-    return history.groupBy("enc_id", "med_evt_ordinal_hr").agg(
+    return history.groupBy(*STAY_HOUR).agg(
         F.count("*").alias("cnt"), F.count_distinct("med_evt_text").alias("distinct_cnt")
     )
 
@@ -116,16 +118,20 @@ def anchor_hours(records: Records, study: Study, starts: DataFrame) -> DataFrame
     )
 
 
-def lag_buckets(anchors: DataFrame, hourly: DataFrame, count: str, lags: int) -> DataFrame:
-    """Adds ``c0``, ``c1``, ...: the ``count`` of the anchor's hour and of the hours before it.
+def lagged_hours(anchors: DataFrame, lags: int) -> DataFrame:
+    """Each anchor once per ``lag`` from 0, with the hour of its stay that lies so far back."""
+    return anchors.withColumn("lag", F.expr(f"explode(sequence(0, {lags - 1}))")).withColumn(
+        "med_evt_ordinal_hr", F.expr("rrt_evt_ordinal_hr - lag")
+    )
+
+
+def lag_buckets(wanted: DataFrame, hourly: DataFrame, count: str, lags: int) -> DataFrame:
+    """The anchors of ``lagged_hours`` with ``c0``, ``c1``, ...: the ``count`` of each lag's hour.
 
     ``c0`` covers the anchor's whole hour, minutes after it included, so it is no model feature.
     """
-    wanted = anchors.withColumn("lag", F.expr(f"explode(sequence(0, {lags - 1}))")).withColumn(
-        "med_evt_ordinal_hr", F.expr("rrt_evt_ordinal_hr - lag")
-    )
     return (
-        wanted.join(hourly, ["enc_id", "med_evt_ordinal_hr"], "left")
-        .groupBy(*anchors.columns)
+        wanted.join(hourly, STAY_HOUR, "left")
+        .groupBy(*wanted.drop("lag", "med_evt_ordinal_hr").columns)
         .agg(*(F.expr(f"max({count}) FILTER (WHERE lag = {k}) AS c{k}") for k in range(lags)))
     )

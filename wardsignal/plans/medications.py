@@ -14,6 +14,8 @@ from wardsignal.functions.values import name_of
 from wardsignal.operators import medications
 from wardsignal.operators.cohort import eligible_stays, with_has_call
 from wardsignal.operators.vitals import select_events
+from wardsignal.sources.bucketed import open_bucketed, store_bucketed
+from wardsignal.sources.outputs import read_about
 from wardsignal.sources.records import Records, open_records
 from wardsignal.sources.sinks import store_parquet
 from wardsignal.sources.workspace import output_folder, stage
@@ -76,11 +78,61 @@ def distinct_medication_lag_buckets(
     return store_parquet(buckets, f"{folder}/drug_lag_buckets")
 
 
+def store_dose_tables(
+    spark: SparkSession,
+    source: str,
+    *,
+    lags: int = 10,
+    buckets: int | None = None,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Stores doses, their hourly counts and the hours before each anchor as bucketed tables.
+
+    All three are bucketed and sorted by stay and hour, so jobs group and join them without a
+    shuffle, and a very long stay is still spread over all ``buckets``. By default these are as many
+    as the shuffle partitions. Returns the hourly counts.
+    """
+    records, folder = open_records(spark, source), output_folder(spark, output, "dose_tables")
+    layout = medications.STAY_HOUR, buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    starts = stage(medications.stay_starts(records, study))
+    history = medications.dose_history(records, study, starts)
+    doses = store_bucketed(history, f"{folder}/doses", *layout)
+    hourly = store_bucketed(medications.hourly_counts(doses), f"{folder}/dose_hours", *layout)
+    wanted = medications.lagged_hours(medications.anchor_hours(records, study, starts), lags)
+    store_bucketed(wanted, f"{folder}/anchor_lags", *layout, lags=lags)
+    return hourly
+
+
+def stored_lag_buckets(
+    spark: SparkSession,
+    source: str,
+    *,
+    distinct: bool = False,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """The doses, or ``distinct`` drugs, in the hours before each anchor, from the bucketed tables.
+
+    The tables are read from ``output``, and ``store_dose_tables`` is run first if there are none.
+    Only the matched hours are shuffled, to put each anchor's side by side.
+    """
+    folder = output_folder(spark, output, "dose_tables")
+    if read_about(spark, f"{folder}/anchor_lags") is None:
+        store_dose_tables(spark, source, output=folder, study=study)
+    return medications.lag_buckets(
+        open_bucketed(spark, f"{folder}/anchor_lags"),
+        open_bucketed(spark, f"{folder}/dose_hours"),
+        "distinct_cnt" if distinct else "cnt",
+        read_about(spark, f"{folder}/anchor_lags")["lags"],
+    )
+
+
 def _lag_buckets(records: Records, study: Study, count: str, lags: int, folder: str) -> DataFrame:
     starts = stage(medications.stay_starts(records, study))
     hourly = _store_hourly(_store_history(records, study, starts, folder), folder)
     anchors = _store_anchors(records, study, starts, folder)
-    return medications.lag_buckets(anchors, hourly, count, lags)
+    return medications.lag_buckets(medications.lagged_hours(anchors, lags), hourly, count, lags)
 
 
 def _store_history(records: Records, study: Study, starts: DataFrame, folder: str) -> DataFrame:
