@@ -13,6 +13,7 @@ from wardsignal.plans import (
     feature_tables,
     features,
     medications,
+    monitoring,
     movements,
     preparation,
     source_data,
@@ -86,6 +87,7 @@ EXACT_JOBS = [
     preparation.impute_median,
     preparation.impute_regression,
     preparation.standardized_features,
+    monitoring.feature_drift,
 ]
 
 # The awkward records are run in many partitions, so that groups are cut as they are at scale.

@@ -75,6 +75,16 @@ def test_every_window_with_vitals_is_scored_and_keeps_its_features(source, train
     assert all(0 <= row.model_probability_of_rrt <= 1 for row in trained.scores)
 
 
+def test_the_reasons_for_each_score_add_up_to_its_log_odds(spark, source, trained):
+    reasons = scoring.score_explanations(spark, source, model=trained.model).toPandas()
+    windows = reasons.groupby(["encntr_id", "obs_nbr", "model_probability_of_rrt", "base_log_odds"])
+    assert set(windows.size()) == {27}
+    sums = windows.contribution.sum()
+    assert {key[:3] for key in sums.index} == {(*row[:2], row[-2]) for row in trained.scores}
+    for (*_, chance, base), total in sums.items():
+        assert base + total == pytest.approx(np.log(chance / (1 - chance)), abs=1e-9)
+
+
 def test_rescoring_a_window_leaves_the_others_alone(spark, source, trained):
     first = files_under(f"{trained.output}/scores/obs_nbr=1")
     places = {"model": trained.model, "output": trained.output}

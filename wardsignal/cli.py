@@ -26,6 +26,7 @@ from wardsignal.plans import (
     live,
     medications,
     model_selection,
+    monitoring,
     movements,
     preparation,
     risk_model,
@@ -44,7 +45,7 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (
     *(source_data, cohort, stays, calls, vitals, medications, movements),
     *(features, feature_tables, preparation),
-    *(risk_model, model_selection, tuning, scoring, backtest, end_to_end, live),
+    *(risk_model, model_selection, tuning, scoring, backtest, monitoring, end_to_end, live),
 )
 
 # How an option's text is read, by the type of the job's argument. Any other type is read as JSON.

@@ -31,6 +31,11 @@ def clock_text(ms: ColumnOrName) -> Column:
     return to_utc(ms).cast("string")
 
 
+def month_text(ms: ColumnOrName) -> Column:
+    """The instant's month as ``yyyy-MM``."""
+    return F.substring_index(clock_text(ms), "-", 2)
+
+
 def age_years(birth_ms: ColumnOrName, at_ms: ColumnOrName) -> Column:
     """The difference of calendar years, which can be one more than the completed years."""
     return F.year(to_utc(at_ms)) - F.year(to_utc(birth_ms))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import starmap
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,9 +21,6 @@ from wardsignal.sources.workspace import checkpointed
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 500_000
 
-# Tells Spark ML that there are two classes, even if the rows show one.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class Encoder:
@@ -33,14 +29,13 @@ class Encoder:
     moments: Mapping[str, Moments]
     scaled: bool = False
 
-    @property
-    def features(self) -> list[str]:
-        return list(self.moments)
-
     def values(self) -> Column:
         """The encoded features as an array."""
-        value_sql = standard_score_sql if self.scaled else _filled_sql
-        return F.expr(f"array({', '.join(starmap(value_sql, self.moments.items()))})")
+        values = (
+            standard_score_sql(name, known) if self.scaled else filled_sql(name, known.mean or 0.0)
+            for name, known in self.moments.items()
+        )
+        return F.expr(f"array({', '.join(values)})")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Adds the vector column ``features``."""
@@ -48,8 +43,13 @@ class Encoder:
         return rows.select("*", array_to_vector(self.values()).alias("features", metadata=size))
 
 
-def _filled_sql(column: str, moments: Moments) -> str:
-    return f"coalesce(double(`{column}`), {double_sql(moments.mean or 0.0)})"
+def filled_sql(column: str, fill: float) -> str:
+    return f"coalesce(double(`{column}`), {double_sql(fill)})"
+
+
+def binary_label() -> Column:
+    """The ``label``, telling Spark ML that there are two classes even if the rows show one."""
+    return F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
 @dataclass(frozen=True)
@@ -76,19 +76,18 @@ class TrainingSet:
         if self.size <= rows:
             return self.vectors
         draw = seeded_uniform("anchor_id", seed, "fit")
-        return _laid_out(self.vectors.orderBy(draw, "anchor_id").limit(rows), rows)
+        return laid_out(self.vectors.orderBy(draw, "anchor_id").limit(rows), rows)
 
 
 def training_set(rows: DataFrame, features: Sequence[str], *, scaled: bool = False) -> TrainingSet:
     """Learns the encoding from staged ``rows`` and lays them out for many passes."""
     size, cases = rows.selectExpr("count(*)", "count_if(label = 1)").first()
     encoder = Encoder(column_moments(rows, features), scaled)
-    label = F.col("label").alias("label", metadata=_BINARY_LABEL)
-    vectors = _laid_out(encoder.encode(rows).select("anchor_id", label, "features"), size)
+    vectors = laid_out(encoder.encode(rows).select("anchor_id", binary_label(), "features"), size)
     return TrainingSet(encoder, vectors, size, cases, len(features))
 
 
-def _laid_out(vectors: DataFrame, size: int) -> DataFrame:
+def laid_out(vectors: DataFrame, size: int) -> DataFrame:
     """Puts the rows in a fixed order and checkpoints them.
 
     Spark ML draws its subsamples by position. This way a seed gives the same model again, also

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsignal.models.risk_model import RiskModel, trees_path
+from wardsignal.models.risk_model import RiskModel
 from wardsignal.models.sums import sum_over_rows
 from wardsignal.operators.statistics import quantile, rank_values, to_long
 
@@ -21,7 +21,8 @@ _TESTS_PER_STEP = 2_000_000
 class Leaves(NamedTuple):
     """Every leaf of every tree, as the bounds ``lower < x[feature] <= upper`` that lead to it.
 
-    The first three arrays have a row per leaf and a column per bound; spare bounds are infinite.
+    The first three arrays have a row per leaf and a column per feature that the leaf tests. The
+    bounds in spare columns are infinite.
     """
 
     feature: np.ndarray
@@ -41,7 +42,7 @@ class Response(NamedTuple):
 
 def ranked_importances(model: RiskModel) -> list[tuple[str, float]]:
     """Each feature's share of the model's reduction in impurity, greatest first."""
-    shares = zip(model.encoder.features, model.trees.featureImportances.toArray(), strict=True)
+    shares = zip(model.features, model.trees.featureImportances.toArray(), strict=True)
     return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
@@ -62,23 +63,23 @@ def feature_grids(rows: DataFrame, features: Sequence[str], points: int) -> dict
 
 def read_leaves(spark: SparkSession, folder: str, model: RiskModel) -> Leaves:
     """Collects the leaves from the node table that Spark ML saved for the model in ``folder``."""
-    saved = spark.read.parquet(f"{trees_path(folder)}/data").select("treeID", "nodeData.*")
-    nodes = {(node.treeID, node.id): node for node in saved.collect()}
+    nodes = {(node.treeID, node.id): node for node in model.saved_nodes(spark, folder).collect()}
 
-    def walk(tree: int, node_id: int, bounds: tuple) -> Iterator[tuple[tuple, float]]:
+    def walk(tree: int, node_id: int, bounds: dict) -> Iterator[tuple[tuple, float]]:
         node = nodes[tree, node_id]
         if node.leftChild < 0:
-            yield bounds, node.prediction
+            yield tuple((feature, *span) for feature, span in bounds.items()), node.prediction
             return
         feature, cut = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
-        yield from walk(tree, node.leftChild, (*bounds, (feature, -np.inf, cut)))
-        yield from walk(tree, node.rightChild, (*bounds, (feature, cut, np.inf)))
+        lower, upper = bounds.get(feature, (-np.inf, np.inf))
+        yield from walk(tree, node.leftChild, bounds | {feature: (lower, min(upper, cut))})
+        yield from walk(tree, node.rightChild, bounds | {feature: (max(lower, cut), upper)})
 
     # Spark's boosted trees add up to half the log odds.
     leaves = [
         (bounds, 2 * weight * prediction)
         for tree, weight in enumerate(model.trees.treeWeights)
-        for bounds, prediction in walk(tree, 0, ())
+        for bounds, prediction in walk(tree, 0, {})
     ]
     depth = max(1, *(len(bounds) for bounds, _ in leaves))
     spare = ((0, -np.inf, np.inf),)
@@ -101,9 +102,9 @@ def partial_dependence(
     values meet the bounds on them and the row meets the others. So one pass that finds the share
     of rows meeting those other bounds gives the exact result for any grid.
     """
-    names = model.encoder.features
+    names = model.features
     held = [np.isin(leaves.feature, [names.index(name) for name in target]) for target in targets]
-    shares = _shares_meeting_other_bounds(rows, model.encoder.values(), leaves, np.array(held))
+    shares = _shares_meeting_other_bounds(rows, model.filled_values(), leaves, np.array(held))
     for target, is_held, share in zip(targets, held, shares, strict=True):
         point = np.zeros(len(names))
         for steps in product(*(enumerate(grids[name]) for name in target)):

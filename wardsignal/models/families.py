@@ -151,8 +151,8 @@ class BoostedTrees:
     max_bins: int = 32
     seed: int = DEFAULT_SEED
 
-    def fit(self, training: TrainingSet) -> Fitted:
-        model = GBTClassifier(
+    def classifier(self) -> GBTClassifier:
+        return GBTClassifier(
             maxIter=self.trees,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
@@ -161,7 +161,10 @@ class BoostedTrees:
             featureSubsetStrategy=self.split_features,
             maxBins=self.max_bins,
             seed=self.seed,
-        ).fit(training.vectors)
+        )
+
+    def fit(self, training: TrainingSet) -> Fitted:
+        model = self.classifier().fit(training.vectors)
         return Fitted(model, lambda vectors: with_probability(model, vectors))
 
 

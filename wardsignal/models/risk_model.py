@@ -1,39 +1,44 @@
-"""The risk model: boosted trees, saved together with all that scoring needs to know."""
+"""The risk model: a fitted pipeline, saved together with all that scoring needs to know."""
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
+from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardsignal.config import Study
 from wardsignal.functions.values import risk_score
-from wardsignal.models.encoding import Encoder, training_set
-from wardsignal.models.families import BoostedTrees, with_probability
+from wardsignal.models.encoding import binary_label, filled_sql, laid_out
+from wardsignal.models.families import BoostedTrees
+from wardsignal.models.pipeline import risk_pipeline
 from wardsignal.operators.features import scoring_features
-from wardsignal.operators.impute import Moments
 from wardsignal.operators.model_input import (
     DEFAULT_SEED,
     DEFAULT_TEST_SHARE,
     drop_empty_vitals,
     with_split,
 )
-from wardsignal.sources import files
+from wardsignal.sources import files, outputs
 from wardsignal.sources.records import Records
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The trees, their features' names and fill values, the forms those took, and the split."""
+    """Filling and trees as one pipeline, the forms its features took, and what it learned from."""
 
-    trees: GBTClassificationModel
-    encoder: Encoder
+    pipeline: PipelineModel
     settings: BoostedTrees
     medications: str
     obesity: str
     test_share: float
     split_seed: int
+    train_rows: int
+    train_cases: int
 
     @classmethod
     def train(
@@ -45,14 +50,38 @@ class RiskModel:
         test_share: float = DEFAULT_TEST_SHARE,
         split_seed: int = DEFAULT_SEED,
     ) -> RiskModel:
-        """Learns from those of ``rows`` that the split puts on the training side."""
+        """Learns from those of the staged ``rows`` that the split puts on the training side."""
         kept = with_split(rows, test_share, split_seed).where("NOT is_test")
-        training = training_set(kept, study.model_features)
-        if training.size == 0:
+        size, cases = kept.selectExpr("count(*)", "count_if(label = 1)").first()
+        if size == 0:
             raise ValueError("there are no rows to train on")
-        trees = settings.fit(training).model
+        inputs = kept.select("anchor_id", binary_label(), *study.model_features)
+        training = laid_out(_as_doubles(inputs, study.model_features), size)
+        fitted = risk_pipeline(study.model_features, settings).fit(training)
         forms = study.medications, study.obesity
-        return cls(trees, training.encoder, settings, *forms, test_share, split_seed)
+        return cls(fitted, settings, *forms, test_share, split_seed, size, cases)
+
+    @property
+    def identity(self) -> str:
+        """Tells this fit from every other, also once it has been saved and loaded."""
+        return self.pipeline.uid
+
+    @property
+    def trees(self) -> GBTClassificationModel:
+        return self.pipeline.stages[-1]
+
+    @property
+    def features(self) -> list[str]:
+        return self.pipeline.stages[0].getInputCols()
+
+    @cached_property
+    def fills(self) -> dict[str, float]:
+        """What stands in for each feature where it is null."""
+        return self.pipeline.stages[0].surrogateDF.first().asDict()
+
+    def filled_values(self) -> Column:
+        """The features as the trees see them, as an array."""
+        return F.expr(f"array({', '.join(filled_sql(f, self.fills[f]) for f in self.features)})")
 
     def with_split(self, rows: DataFrame) -> DataFrame:
         """Adds ``is_test``: whether the row's stay was held out of this model's training."""
@@ -60,8 +89,10 @@ class RiskModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Adds the ``probability`` of a call and the ``score``; the features keep their nulls."""
-        scored = with_probability(self.trees, self.encoder.encode(rows)).drop("features")
-        return scored.withColumn("score", risk_score("probability"))
+        scored = self.pipeline.transform(_as_doubles(rows, self.features))
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        kept = scored.select(*rows.columns, probability)
+        return kept.withColumn("score", risk_score("probability"))
 
     def score_windows(
         self, records: Records, study: Study, obs_nbr: int | None = None
@@ -75,47 +106,47 @@ class RiskModel:
     @staticmethod
     def window_scores_schema(study: Study) -> str:
         features = ", ".join(f"{name} double" for name in study.model_features)
-        outputs = "model_probability_of_rrt double, score int"
-        return f"encntr_id string, obs_nbr int, {features}, {outputs}"
+        results = "model_probability_of_rrt double, score int"
+        return f"encntr_id string, obs_nbr int, {features}, {results}"
 
     def adapt(self, study: Study) -> Study:
         """The study with its features in the forms that the model was trained on."""
         return replace(study, medications=self.medications, obesity=self.obesity)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replaces the model in ``folder``. The manifest comes last and marks it as complete."""
-        self.trees.write().overwrite().save(trees_path(folder))
-        manifest = {
-            "features": [{"name": n, **m._asdict()} for n, m in self.encoder.moments.items()],
-            "settings": asdict(self.settings),
-            "medications": self.medications,
-            "obesity": self.obesity,
-            "test_share": self.test_share,
-            "split_seed": self.split_seed,
-        }
-        files.create_json(spark, _manifest_path(folder), manifest)
+        """Replaces the model in ``folder`` in one step; if that fails, the earlier one stays."""
+        path = pipeline_path(folder)
+        if files.list_names(spark, path) and not self.is_saved(spark, folder):
+            raise FileExistsError(f"will not replace {path}: it holds no saved model")
+        manifest = {field.name: getattr(self, field.name) for field in fields(self)[1:]}
+        with outputs.replacing(spark, path, manifest | {"settings": asdict(self.settings)}) as new:
+            self.pipeline.save(new)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        return files.exists(spark, _manifest_path(folder))
+        return outputs.read_about(spark, pipeline_path(folder)) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
-        if not cls.is_saved(spark, folder):
+        manifest = outputs.read_about(spark, pipeline_path(folder))
+        if manifest is None:
             raise FileNotFoundError(f"there is no saved model in {folder}")
-        manifest = files.read_json(spark, _manifest_path(folder))
-        moments = {f["name"]: Moments(f["mean"], f["deviation"]) for f in manifest["features"]}
-        return cls(
-            GBTClassificationModel.load(trees_path(folder)),
-            Encoder(moments),
-            BoostedTrees(**manifest["settings"]),
-            *(manifest[name] for name in ("medications", "obesity", "test_share", "split_seed")),
-        )
+        pipeline = PipelineModel.load(outputs.current(spark, pipeline_path(folder)))
+        return cls(pipeline, **manifest | {"settings": BoostedTrees(**manifest["settings"])})
+
+    def saved_nodes(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table of the trees' nodes that Spark ML wrote when the model was saved."""
+        stages = f"{outputs.current(spark, pipeline_path(folder))}/stages"
+        nodes = spark.read.parquet(f"{stages}/{files.list_names(spark, stages)[-1]}/data")
+        return nodes.select("treeID", "nodeData.*")
 
 
-def trees_path(folder: str) -> str:
-    return f"{folder}/boosted_trees"
+def pipeline_path(folder: str) -> str:
+    """Where ``PipelineModel.load`` finds the model that was saved in ``folder``."""
+    return f"{folder}/pipeline"
 
 
-def _manifest_path(folder: str) -> str:
-    return f"{trees_path(folder)}/manifest.json"
+def _as_doubles(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Spark's imputer would cut a mean to the type of a whole-number column."""
+    others = [name for name, kind in rows.dtypes if name in features and kind != "double"]
+    return rows.withColumns({name: F.col(name).cast("double") for name in others})

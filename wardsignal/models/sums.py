@@ -1,4 +1,4 @@
-"""Sums of matrix expressions over all rows, which is all that several models need from them."""
+"""Matrix expressions over all rows. Their sums are all that several models need of the rows."""
 
 from __future__ import annotations
 
@@ -40,3 +40,22 @@ def sum_over_rows(
         .collect()
     )
     return np.concatenate([piece.cells.toArray() for piece in sorted(pieces)])
+
+
+def map_over_rows(
+    rows: DataFrame, values: Column, compute: Callable[[np.ndarray], np.ndarray], name: str
+) -> DataFrame:
+    """Adds the array column ``name``: what ``compute`` makes of ``values``, a row for each row.
+
+    ``compute`` is given matrices, and travels to the executors as in ``sum_over_rows``.
+    """
+
+    def map_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            result = compute(batch[name].flatten().to_numpy().reshape(len(batch), -1))
+            offsets = np.arange(len(batch) + 1) * result.shape[1]
+            column = pa.ListArray.from_arrays(offsets, result.ravel())
+            yield batch.drop_columns(name).append_column(name, column)
+
+    given = rows.select("*", values.alias(name))
+    return given.mapInArrow(map_task, given.schema.toNullable())

@@ -1,21 +1,20 @@
-"""What the saved model would have told the ward, hour by hour, and how early."""
+"""What the saved model would have told the ward, hour by hour, how early, and how truly."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsignal.config import DEFAULT_STUDY, Study
+from wardsignal.models.calibration import Calibration, brier_scores, reliability, with_parts
 from wardsignal.models.risk_model import RiskModel
 from wardsignal.operators import replay
 from wardsignal.operators.cohort import training_anchors
-from wardsignal.operators.model_input import drop_empty_vitals
+from wardsignal.operators.model_input import DEFAULT_SEED, drop_empty_vitals
 from wardsignal.plans.risk_model import ensure_model
-from wardsignal.sources import files
+from wardsignal.sources.outputs import read_about
 from wardsignal.sources.records import open_records
-from wardsignal.sources.sinks import store_parquet
-from wardsignal.sources.workspace import shared_folder
+from wardsignal.sources.sinks import is_stored, read_stored, store_parquet, store_report
+from wardsignal.sources.workspace import kept_folder, output_folder
 
 
 def hourly_risk_replay(
@@ -47,26 +46,68 @@ def call_lead_times(
 
     An hour warns if its probability is above one half, from ``horizon_h`` hours to the study's gap
     before the call. The scores are read from ``output``, and made first if they are not there.
+    Scores that another model made are refused.
     """
     if horizon_h < study.gap_h:
         raise ValueError("horizon_h must be at least the study's gap_h")
     saved = RiskModel.load(spark, ensure_model(spark, source, model, study))
-    path = _replay_path(spark, source, saved, output, study)
-    if files.exists(spark, f"{path}/_SUCCESS"):
-        hours = spark.read.parquet(path)
-    else:
-        hours = _store_replay(spark, source, saved, output, study)
+    hours = _stored_replay(spark, source, saved, output, study)
     cases = training_anchors(open_records(spark, source), study).where("label = 1")
     return saved.with_split(replay.lead_times(cases, hours, horizon_h, study.gap_h))
 
 
+def calibrated_risk(
+    spark: SparkSession,
+    source: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    model: str | None = None,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Turns every replayed hour's probability into the real chance of a call an hour later.
+
+    Of the stays that the model did not learn from, one half, drawn by ``seed``, teaches the mapping
+    and the other tests it. The hourly scores are read as in ``call_lead_times``. Under ``output``
+    go the ``calibration`` itself, and the test hours' ``brier_scores`` and ``reliability``.
+    """
+    saved = RiskModel.load(spark, ensure_model(spark, source, model, study))
+    hours = with_parts(_stored_replay(spark, source, saved, output, study), saved, seed)
+    folder = output_folder(spark, output, "calibration")
+    path = f"{folder}/calibration"
+    Calibration.fit(hours.where("part = 'calibration'"), saved.identity).save(spark, path)
+
+    calibrated = Calibration.load(spark, path, saved.identity).apply(hours)
+    tested = calibrated.where("part = 'test'")
+    store_report(brier_scores(tested), f"{folder}/brier_scores")
+    store_report(reliability(tested), f"{folder}/reliability")
+    return calibrated.select(
+        *("encntr_id", "hour_nbr", "label", "part"),
+        *("model_probability_of_rrt", "calibrated_probability"),
+    )
+
+
+def _stored_replay(
+    spark: SparkSession, source: str, saved: RiskModel, output: str | None, study: Study
+) -> DataFrame:
+    path = _replay_path(spark, source, saved, output, study)
+    if not is_stored(spark, path):
+        return _store_replay(spark, source, saved, output, study)
+    if read_about(spark, path) != {"model_id": saved.identity}:
+        raise ValueError(f"another model made the scores at {path}; name it, or replay them again")
+    return read_stored(spark, path)
+
+
 def _store_replay(
     spark: SparkSession, source: str, saved: RiskModel, output: str | None, study: Study
 ) -> DataFrame:
     features = replay.hourly_features(open_records(spark, source), saved.adapt(study))
     scored = saved.score(drop_empty_vitals(features, study))
-    path = _replay_path(spark, source, saved, output, study)
-    return store_parquet(scored.withColumnRenamed("probability", "model_probability_of_rrt"), path)
+    return store_parquet(
+        scored.withColumnRenamed("probability", "model_probability_of_rrt"),
+        _replay_path(spark, source, saved, output, study),
+        about={"model_id": saved.identity},
+    )
 
 
 def _replay_path(
@@ -75,5 +116,4 @@ def _replay_path(
     """Under ``output``, or else where this application keeps this model's replay of the source."""
     if output:
         return f"{str(output).rstrip('/')}/hourly_scores"
-    name = hashlib.sha256(repr((str(source), study, saved.trees.uid)).encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/hourly_scores/{name}"
+    return kept_folder(spark, "hourly_scores", str(source), study, saved.identity)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from wardsignal.sources.csv_files import read_cohort_csv, write_csv
 from wardsignal.sources.literals import literal_rows
 from wardsignal.sources.records import open_records
 from wardsignal.sources.sinks import store_parquet, store_report
-from wardsignal.sources.workspace import output_folder, shared_folder, stage
+from wardsignal.sources.workspace import kept_folder, output_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -98,8 +97,7 @@ def default_model_folder(
     seed: int = DEFAULT_SEED,
 ) -> str:
     """Where this application keeps a model if no place is named. Each trial has its own folder."""
-    name = hashlib.sha256(repr((str(source), study, settings, seed)).encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/models/{name}"
+    return kept_folder(spark, "models", str(source), study, settings, seed)
 
 
 def ensure_model(spark: SparkSession, source: str, model: str | None, study: Study) -> str:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.functions.values import flag
+from wardsignal.models.explain import read_leaves
 from wardsignal.models.risk_model import RiskModel
+from wardsignal.models.shapley import with_contributions
 from wardsignal.operators.metrics import threshold_table
 from wardsignal.operators.ward_report import report_rows, with_changes, with_next_call
 from wardsignal.plans.risk_model import ensure_model
 from wardsignal.sources.csv_files import write_csv
+from wardsignal.sources.outputs import current
 from wardsignal.sources.records import open_records
 from wardsignal.sources.sinks import replace_partition, store_parquet
 from wardsignal.sources.workspace import output_folder, stage
@@ -38,6 +41,28 @@ def score_stays(
     return store_parquet(scores, path, partition_by="obs_nbr")
 
 
+def score_explanations(
+    spark: SparkSession,
+    source: str,
+    *,
+    stay_ids: Sequence[str] | None = None,
+    model: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """The reasons for every window's score: how far each feature moved its log odds, and which way.
+
+    They are exact Shapley values, measured from a window in which nothing is known and every
+    feature has the model's fill value. The model is trained and saved first if there is none.
+    """
+    folder = ensure_model(spark, source, model, study)
+    saved = RiskModel.load(spark, folder)
+    scores = saved.score_windows(open_records(spark, source).of_stays(stay_ids), study)
+    return with_contributions(scores, saved, read_leaves(spark, folder, saved)).select(
+        *("encntr_id", "obs_nbr", "feature", "feature_value", "contribution", "position"),
+        *("base_log_odds", "model_probability_of_rrt"),
+    )
+
+
 def rescore_window(
     spark: SparkSession,
     source: str,
@@ -132,5 +157,6 @@ def _stored_scores(
     study: Study,
 ) -> DataFrame:
     if scores:
-        return spark.read.schema(RiskModel.window_scores_schema(study)).parquet(scores)
+        reader = spark.read.schema(RiskModel.window_scores_schema(study))
+        return reader.parquet(current(spark, scores))
     return score_stays(spark, source, model=model, output=output, study=study)
