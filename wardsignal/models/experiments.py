@@ -78,10 +78,16 @@ def search_boosted_trees(
     rows: DataFrame, folds: int, features: Sequence[str], candidates: Sequence[BoostedTrees]
 ) -> Search:
     """Cross-validates boosted trees, with one fit for settings that differ in length only."""
+    paths = boosted_paths(dict(enumerate(candidates)))
+    return _cross_validate(rows, folds, features, paths, len(candidates))
+
+
+def boosted_paths(candidates: Mapping[int, BoostedTrees]) -> list[BoostedPath]:
+    """The numbered candidates, grouped into those that one fit can serve."""
     paths: dict[BoostedTrees, dict[int, BoostedTrees]] = defaultdict(dict)
-    for index, candidate in enumerate(candidates):
-        paths[replace(candidate, trees=0)][index] = candidate
-    return _cross_validate(rows, folds, features, map(BoostedPath, paths.values()), len(candidates))
+    for number, candidate in candidates.items():
+        paths[replace(candidate, trees=0)][number] = candidate
+    return list(map(BoostedPath, paths.values()))
 
 
 def search_penalties(

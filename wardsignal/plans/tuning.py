@@ -1,7 +1,7 @@
-"""Choosing model settings by cross-validated AUC.
+"""Choosing model settings by their AUC on stays that they did not learn from.
 
-Under ``output`` each search stores every stay's fold, the AUC of every candidate in every fold,
-and the best candidate fitted again on all the rows searched.
+Under ``output`` each search stores what it did with every stay, how every candidate fared, and the
+best candidate fitted again on all the rows searched.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.models.encoding import training_set
 from wardsignal.models.experiments import Search, search_boosted_trees, search_penalties
 from wardsignal.models.families import BoostedTrees
+from wardsignal.models.halving import deal_stays, round_count, successive_halving
 from wardsignal.models.logistic_path import LogisticPath
 from wardsignal.models.risk_model import RiskModel
-from wardsignal.operators.model_input import model_rows, with_folds, with_split
+from wardsignal.operators.model_input import DEFAULT_SEED, model_rows, with_folds, with_split
 from wardsignal.sources.literals import literal_rows
+from wardsignal.sources.outputs import claim
 from wardsignal.sources.records import open_records
-from wardsignal.sources.sinks import store_parquet, store_report
+from wardsignal.sources.sinks import is_stored, read_stored, store_parquet, store_report
 from wardsignal.sources.workspace import output_folder, stage
 
 # Ten values of c, evenly spaced on a log scale from 0.0001 to 10,000.
@@ -39,6 +41,9 @@ FULL_GRID = {
 # The four settings that a routine check tries.
 SHORT_GRID = {"trees": (100,), "learning_rate": (0.05, 0.1), "max_depth": (3, 4)}
 
+# The nine settings of a routine search by halving.
+HALVING_GRID = {"trees": (100,), "learning_rate": (0.05, 0.1, 0.2), "max_depth": (3, 4, 5)}
+
 _GRID_COLUMNS = (
     "trees int, learning_rate double, max_depth int, min_leaf_rows int, subsample double,"
     " split_features string"
@@ -85,12 +90,11 @@ def tune_boosted_trees(
     folder = output_folder(spark, output, "grid_search")
     split = with_split(model_rows(open_records(spark, source), study))
     rows = stage(with_folds(split.where("NOT is_test"), folds))
-    candidates = [BoostedTrees(**dict(zip(grid, c, strict=True))) for c in product(*grid.values())]
+    candidates = _candidates(grid)
     search = search_boosted_trees(rows, folds, study.model_features, candidates)
 
     RiskModel.train(rows, study, candidates[search.best]).save(spark, f"{folder}/best")
-    settings = [tuple(getattr(candidate, name) for name in FULL_GRID) for candidate in candidates]
-    return _store_search(rows, search, settings, _GRID_COLUMNS, folder)
+    return _store_search(rows, search, list(map(_grid_values, candidates)), _GRID_COLUMNS, folder)
 
 
 def boosted_grid_search(
@@ -100,6 +104,59 @@ def boosted_grid_search(
     return tune_boosted_trees(spark, source, grid=SHORT_GRID, output=output, study=study)
 
 
+def tune_by_halving(
+    spark: SparkSession,
+    source: str,
+    *,
+    grid: Mapping[str, Sequence] = FULL_GRID,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Tries all of ``grid`` on a few training stays, and ever fewer settings on ever more stays.
+
+    Under ``output`` go the ``stays`` with their roles, the ``rows`` searched, the ``trials`` with
+    their validation probabilities, and the ``best`` model. Started again with the same ``output``,
+    the search goes on from those rows and repeats no finished trial.
+    """
+    folder, candidates = output_folder(spark, output, "halving_search"), _candidates(grid)
+    claim(spark, folder, "halving_search", str(source), candidates, seed, study)
+    if not is_stored(spark, f"{folder}/rows"):
+        split = with_split(model_rows(open_records(spark, source), study))
+        training = stage(split.where("NOT is_test").drop("is_test"))
+        roles = deal_stays(training, round_count(len(candidates)), seed)
+        stays = store_parquet(roles, f"{folder}/stays")
+        store_parquet(training.join(stays, "encntr_id"), f"{folder}/rows")
+    rows = read_stored(spark, f"{folder}/rows")
+    standings = successive_halving(rows, study.model_features, candidates, f"{folder}/trials")
+
+    winner, best = standings[-1].settings, f"{folder}/best"
+    is_refitted = RiskModel.is_saved(spark, best) and RiskModel.load(spark, best).settings == winner
+    if not is_refitted and not rows.isEmpty():
+        RiskModel.train(rows, study, winner).save(spark, best)
+    listed = [(*trial[:2], *_grid_values(trial.settings), *trial[3:]) for trial in standings]
+    columns = f"round_nbr int, position int, {_GRID_COLUMNS}, fit_stays long, auc double"
+    return literal_rows(spark, listed, columns)
+
+
+def boosted_halving_search(
+    spark: SparkSession, source: str, *, output: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The routine form of ``tune_by_halving``: three learning rates by three depths."""
+    return tune_by_halving(spark, source, grid=HALVING_GRID, output=output, study=study)
+
+
+def _candidates(grid: Mapping[str, Sequence]) -> list[BoostedTrees]:
+    combinations = dict.fromkeys(product(*grid.values()))
+    if not combinations:
+        raise ValueError("every setting in the grid needs at least one value")
+    return [BoostedTrees(**dict(zip(grid, values, strict=True))) for values in combinations]
+
+
+def _grid_values(settings: BoostedTrees) -> tuple:
+    return tuple(getattr(settings, name) for name in FULL_GRID)
+
+
 def _store_search(
     rows: DataFrame, search: Search, settings: Sequence[tuple], columns: str, folder: str
 ) -> DataFrame:
