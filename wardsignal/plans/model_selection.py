@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from itertools import product
+from itertools import combinations, product
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,15 @@ from wardsignal.models.families import BoostedTrees, Family, Logistic, RandomFor
 from wardsignal.models.risk_model import RiskModel
 from wardsignal.models.svm import KernelSvm, LinearSvm
 from wardsignal.operators import history
+from wardsignal.operators.bootstrap import auc_differences, replicate_aucs
 from wardsignal.operators.joins import stack
 from wardsignal.operators.metrics import binary_metrics
-from wardsignal.operators.model_input import model_rows, with_split
+from wardsignal.operators.model_input import DEFAULT_SEED, model_rows, with_split
 from wardsignal.plans.risk_model import RISK_MODEL_SETTINGS
 from wardsignal.sources.literals import literal_rows
 from wardsignal.sources.records import open_records
-from wardsignal.sources.sinks import store_parquet, store_report
-from wardsignal.sources.workspace import output_folder, stage
+from wardsignal.sources.sinks import is_stored, read_stored, store_parquet, store_report
+from wardsignal.sources.workspace import kept_folder, output_folder, stage
 
 COMPARISON_TREES = BoostedTrees(trees=100, learning_rate=0.1, min_leaf_rows=1)
 
@@ -66,9 +67,42 @@ def model_comparison(
         for name, (family, scalings) in contenders.items()
         for scaled in scalings
     ]
-    folder = output_folder(spark, output, "model_comparison")
-    rated = _store_and_rate(run_trials(trials, _TEST_SCORES), ["model", "scaled"], folder)
-    return rated.drop("anchors", "cases")
+    folder = output or kept_folder(spark, "model_comparison", str(source), contenders, study)
+    scores = run_trials(trials, [*_TEST_SCORES, "encntr_id"])
+    return _store_and_rate(scores, ["model", "scaled"], folder).drop("anchors", "cases")
+
+
+def model_auc_differences(
+    spark: SparkSession,
+    source: str,
+    *,
+    replicates: int = 1000,
+    seed: int = DEFAULT_SEED,
+    contenders: Mapping[str, tuple[Family, Sequence[bool]]] = CONTENDERS,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """For each pair of compared models, 95% intervals of their test AUCs and of the difference.
+
+    Whole stays are resampled, since a stay's anchors resemble each other. The test probabilities
+    are those that ``model_comparison`` stored under ``output``; it is run first if there are none.
+    """
+    if replicates < 1:
+        raise ValueError("replicates must be positive")
+    folder = output or kept_folder(spark, "model_comparison", str(source), contenders, study)
+    if not is_stored(spark, f"{folder}/scores"):
+        model_comparison(spark, source, contenders=contenders, output=folder, study=study)
+    names = sorted((name, scaled) for name, (_, ways) in contenders.items() for scaled in ways)
+    models = [(number, *name) for number, name in enumerate(names)]
+    numbered = literal_rows(spark, models, "model int, name string, scaled boolean")
+    scores = read_stored(spark, f"{folder}/scores").withColumnRenamed("model", "name")
+    aucs = replicate_aucs(scores.join(numbered, ["name", "scaled"]), replicates, seed)
+    pairs = literal_rows(
+        spark,
+        [(*a, *b) for a, b in combinations(models, 2)],
+        "a int, model_a string, scaled_a boolean, b int, model_b string, scaled_b boolean",
+    )
+    return auc_differences(aucs, pairs).drop("a", "b")
 
 
 def random_forest_scores(
