@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, Study
+from wardsignal.models.chained import fill_by_chained_regressions
 from wardsignal.operators import impute, model_input, statistics
 from wardsignal.operators.features import ANCHOR_KEYS, anchor_features
+from wardsignal.sources.literals import literal_rows
 from wardsignal.sources.records import open_records
-from wardsignal.sources.workspace import stage
+from wardsignal.sources.sinks import store_report
+from wardsignal.sources.workspace import output_folder, stage
 
 
 def feature_summary(spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -103,6 +106,29 @@ def impute_regression(
     return filled.select("anchor_id", response, "was_filled", "r_squared")
 
 
+def impute_chained(
+    spark: SparkSession,
+    source: str,
+    *,
+    penalty: float = 0.1,
+    max_rounds: int = 200,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Age and vitals with all gaps filled from each other by ridge regressions, until they settle.
+
+    The job fails if they have not within ``max_rounds``. It stores, as ``filled_cells``, the rounds
+    that it needed and the cells that it filled in each column.
+    """
+    columns = ["age", *study.vital_columns]
+    features = stage(anchor_features(open_records(spark, source), study, columns).drop("encntr_id"))
+    filling = fill_by_chained_regressions(features, columns, penalty=penalty, max_rounds=max_rounds)
+    figures = [(*cells, filling.rounds) for cells in filling.cells.items()]
+    report = literal_rows(spark, figures, "feature string, filled_cells long, rounds int")
+    store_report(report, f"{output_folder(spark, output, 'imputation')}/filled_cells")
+    return filling.rows
+
+
 def standardized_features(
     spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
