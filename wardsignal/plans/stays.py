@@ -13,9 +13,11 @@ from wardsignal.functions.values import true_names
 from wardsignal.operators import statistics
 from wardsignal.operators.cohort import stay_lengths
 from wardsignal.operators.joins import decode
+from wardsignal.operators.matching import match_by_size
 from wardsignal.sources.literals import literal_rows
 from wardsignal.sources.records import open_records
-from wardsignal.sources.workspace import stage
+from wardsignal.sources.sinks import store_report
+from wardsignal.sources.workspace import output_folder, stage
 
 DECODED_ATTRIBUTES = ("admit_type", "admit_src", "encntr_type", "encntr_type_class", "loc_facility")
 
@@ -175,3 +177,48 @@ def control_subset_comparison(
             statistics.ks_distance("called", "quiet").alias("ks_d"),
         )
     )
+
+
+def length_matched_stays(
+    spark: SparkSession,
+    source: str,
+    *,
+    percent: int = 10,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Pairs as many stays with a call as possible, one to one, with stays as long that had none.
+
+    In a pair the longer stay exceeds the shorter by at most ``percent``. The job stores, as
+    ``balance``, each side's paired and unpaired stays and its median hours before and after.
+    """
+    lengths = stage(
+        stay_lengths(open_records(spark, source), study)
+        .where("is_eligible AND stay_hours > 0")
+        .selectExpr(
+            *("encntr_id AS id", "has_call AS is_case", "stay_hours"),
+            "depart_dt_tm - true_arrival_ms AS size",
+        )
+    )
+    pairs = match_by_size(lengths, percent).toDF("encntr_id", "control_encntr_id")
+    controls = lengths.selectExpr("id AS control_encntr_id", "stay_hours AS control_hours")
+    called = lengths.where("is_case").selectExpr("id AS encntr_id", "stay_hours")
+    matched = stage(called.join(pairs.join(controls, "control_encntr_id"), "encntr_id", "left"))
+    store_report(_balance(lengths, matched), f"{output_folder(spark, output, 'matching')}/balance")
+    return matched
+
+
+def _balance(lengths: DataFrame, matched: DataFrame) -> DataFrame:
+    before = lengths.selectExpr("false AS is_paired", "is_case AS has_call", "stay_hours")
+    after = matched.dropna().selectExpr("true", "stack(2, true, stay_hours, false, control_hours)")
+    samples = {"every": ~F.col("is_paired"), "paired": F.col("is_paired")}
+    return (
+        statistics.rank_values(before.union(after), "stay_hours", ["has_call"], samples)
+        .groupBy("has_call")
+        .agg(
+            F.sum("paired").alias("paired_stays"),
+            F.expr("sum(every - paired) AS unpaired_stays"),
+            statistics.quantile("every", 0.5).alias("median_hours_before"),
+            statistics.quantile("paired", 0.5).alias("median_hours_after"),
+        )
+    )
