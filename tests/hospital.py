@@ -17,6 +17,7 @@ from wardsignal.sources.schemas import SCHEMAS
 START_MS = instant_ms("2016:7:30")
 OPEN_MS = STILL_OPEN_MS + 1
 PULSE = STUDY.vitals["pulse"]
+WITHDRAWN = {"result_status_cd": "31"}
 
 
 def at(hours: float | None) -> int | None:
@@ -103,6 +104,16 @@ class Hospital:
         return str(len(self.rows[table]) + 1)
 
 
+def twice(hospital: Hospital, row: dict, table: str = "clinical_event") -> dict:
+    return hospital.add(table, **row)
+
+
+def check_in(hospital: Hospital, stay_id: str, *hours: float | None) -> None:
+    hospital.add("tracking_item", tracking_id=stay_id, encntr_id=stay_id)
+    for hour in hours:
+        hospital.add("tracking_checkin", tracking_id=stay_id, checkin_dt_tm=at(hour))
+
+
 def _state(stay_id: str, arrive: float | None, depart: float | None) -> dict:
     shared = set(SCHEMAS["encounter"].names) & set(SCHEMAS["encntr_loc_hist"].names)
     return {column: "1" for column in sorted(shared) if column.endswith("_cd")} | {

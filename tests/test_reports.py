@@ -3,23 +3,11 @@
 import pandas as pd
 
 from tests.comparing import assert_same_rows, plan_of
-from tests.hospital import PULSE, STUDY, at
-from wardsignal.operators import joins
+from tests.hospital import PULSE, STUDY, WITHDRAWN, at, check_in, twice
 from wardsignal.plans import calls, medications, movements, preparation, stays, vitals
 
 SBP, DBP = STUDY.vitals["sbp"], STUDY.vitals["dbp"]
 MAIN = STUDY.main_facility
-WITHDRAWN = {"result_status_cd": "31"}
-
-
-def twice(hospital, row, table="clinical_event"):
-    return hospital.add(table, **row)
-
-
-def check_in(hospital, stay_id, *hours):
-    hospital.add("tracking_item", tracking_id=stay_id, encntr_id=stay_id)
-    for hour in hours:
-        hospital.add("tracking_checkin", tracking_id=stay_id, checkin_dt_tm=at(hour))
 
 
 def test_exposure_prevalence(spark, hospital):
@@ -232,12 +220,18 @@ def test_location_transition_counts(spark, hospital):
     ]
 
 
-def test_codes_decode_alike_from_a_held_and_a_joined_dictionary(spark, hospital, monkeypatch):
+def test_codes_decode_alike_from_a_broadcast_and_a_shuffled_dictionary(spark, hospital, configure):
     source = moving_patient(hospital)
-    held = movements.location_changes(spark, source)
-    assert "Join" not in plan_of(held) and held.count() == 3
-    monkeypatch.setattr(joins, "MOST_HELD_CODES", 0)
-    assert_same_rows(movements.location_changes(spark, source).collect(), held.collect())
+    moves = movements.location_changes(spark, source)
+    broadcast = moves.collect()
+    final_plan = plan_of(moves).partition("Initial Plan")[0]
+    assert "hashpartitioning" not in final_plan and final_plan.count("- BroadcastExchange") == 1
+    assert_same_rows(
+        [(m.location_display, m.location_description, m.next_location_display) for m in broadcast],
+        [("<2>", "Code 2", "<3>"), ("<3>", "Code 3", "<3>"), ("<3>", None, "<1>")],
+    )
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(movements.location_changes(spark, source).collect(), broadcast)
 
 
 def test_moves_before_anchor(spark, hospital):

@@ -8,9 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_HELD_CODES = 200_000
-_HASH_SLOTS = 16_384
-
 
 def look_up(
     rows: DataFrame, per_stay: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -39,7 +36,8 @@ def decode(
 ) -> DataFrame:
     """Adds the dictionary's ``text`` for coded columns; an unknown code gets null.
 
-    ``names`` maps each coded column to the name of its text.
+    ``names`` maps each coded column to the name of its text. Spark checks the dictionary's size,
+    and if it is small broadcasts it once for all columns, so that the rows are not shuffled.
     """
     dictionary = code_value.selectExpr("code_value AS _code", f"{text} AS _text")
     for column, name in names.items():
@@ -48,39 +46,16 @@ def decode(
     return rows.drop(*(f"_code_{name}" for name in names.values()))
 
 
-def with_entries(rows: DataFrame, code_value: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Adds ``entries``: each column's ``display`` and ``description``; null for an unknown code.
+def with_known_codes(
+    rows: DataFrame, key: str, code_value: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """The rows whose ``columns`` all hold a code of the dictionary; null is no code.
 
-    A dictionary of at most ``MOST_HELD_CODES`` reaches the tasks once, as a hash table that serves
-    all columns. A larger one is joined once per column.
+    The columns are unpivoted, so one join checks them all. Rows with the same ``key`` are copies.
     """
-    entry = "struct(display, description)"
-    if code_value.count() > MOST_HELD_CODES:
-        names = {column: f"_entry_{column}" for column in columns}
-        decoded = decode(rows, code_value, names, entry)
-        return decoded.select(*rows.columns, F.array(*names.values()).alias("entries"))
-
-    def slot(code: Column | str) -> Column:
-        return F.pmod(F.hash(code), F.lit(_HASH_SLOTS))
-
-    # Spark searches a map from its beginning, so the table is an array of very small maps.
-    table = (
-        code_value.select(slot("code_value").alias("id"), F.expr(f"(code_value, {entry}) AS pair"))
-        .unionByName(rows.sparkSession.range(0, _HASH_SLOTS, 1, 1), allowMissingColumns=True)
-        .repartition(1)
-        .groupBy("id")
-        .agg(F.collect_set("pair").alias("pairs"))
-        .agg(F.expr("sort_array(collect_list((id, pairs))).pairs AS slots"))
-        .selectExpr("transform(slots, pairs -> map_from_entries(pairs))")
-        .scalar()
-    )
-
-    def entries(held: Column) -> Column:
-        return F.transform(F.array(*columns), lambda code: F.try_element_at(held[slot(code)], code))
-
-    # Named only once, the table is inlined by Spark and never copied into a row.
-    found = F.transform(F.array("_table"), entries)[0]
-    return rows.withColumn("_table", table).withColumn("entries", found).drop("_table")
+    codes = rows.select(key, F.explode(F.array(*columns)).alias("code_value"))
+    doubtful = codes.join(code_value, "code_value", "left_anti").select(key).distinct()
+    return rows.join(doubtful, key, "left_anti")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

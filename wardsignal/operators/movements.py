@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardsignal.config import Study
 from wardsignal.functions.predicates import is_active
 from wardsignal.functions.text import transition_label
-from wardsignal.operators.joins import decode, with_entries
+from wardsignal.operators.joins import decode, with_known_codes
 from wardsignal.operators.ordered import with_next_values
 from wardsignal.sources.records import Records
 from wardsignal.sources.schemas import SCHEMAS
@@ -35,31 +35,26 @@ def location_states(records: Records, study: Study, *, strict: bool = True) -> D
     A state without an arrival takes the stay's registration time. With ``strict``, a state is
     trusted only if every one of its codes is in the dictionary.
     """
-    stays = records["encounter"]
+
+    def trusted(table: str, key: str, columns: list[str]) -> DataFrame:
+        active = records[table].where(is_active(study.as_of_ms))
+        coded = [column for column in columns if column.endswith("_cd")]
+        return with_known_codes(active, key, records["code_value"], coded) if strict else active
+
     past = (
-        records["encntr_loc_hist"]
-        .where(is_active(study.as_of_ms))
+        trusted("encntr_loc_hist", "encntr_loc_hist_id", _PAST_COLUMNS)
         .distinct()
-        .join(stays.select("encntr_id", "reg_dt_tm"), "encntr_id")
+        .join(records["encounter"].select("encntr_id", "reg_dt_tm"), "encntr_id")
         .withColumn("origin", F.lit("H"))
     )
-    current = stays.where(is_active(study.as_of_ms)).selectExpr(
+    current = trusted("encounter", "encntr_id", _SHARED_COLUMNS).selectExpr(
         *_SHARED_COLUMNS, "reg_dt_tm", "'E' AS origin", "'NA' AS encntr_loc_hist_id"
     )
     states = past.unionByName(current, allowMissingColumns=True)
-    if strict:
-        states = _fully_coded(states, records["code_value"])
     timed = states.withColumn("arrive_dt_tm", F.coalesce("arrive_dt_tm", "reg_dt_tm"))
     return timed.selectExpr("origin", *_PAST_COLUMNS)
 
 
-def _fully_coded(states: DataFrame, code_value: DataFrame) -> DataFrame:
-    shared = [column for column in _SHARED_COLUMNS if column.endswith("_cd")]
-    coded = shared + [c for c in _PAST_COLUMNS if c.endswith("_cd") and c not in shared]
-    own = f"slice(entries, 1, if(origin = 'H', {len(coded)}, {len(shared)}))"
-    return with_entries(states, code_value, coded).where(f"forall({own}, e -> e IS NOT NULL)")
-
-
 def location_changes(states: DataFrame) -> DataFrame:
     """The states that end in a move, with ``next_<x>_cd`` and a 0/1 ``<x>_cd_chg`` per attribute.
 
