@@ -13,6 +13,7 @@ from wardsignal.sources.literals import literal_rows
 
 # Names that the operators use for their own columns.
 CLASHING = "a b key row id data start stop count score spans kind edits words rejected_id".split()
+CLASHING += "weight rank width region query_id code error".split()
 
 
 def prose(words: int, seed: object, letters: str = "abcdefghijklmnopqrstuvwxyzé") -> str:
@@ -37,6 +38,11 @@ def documents_of(spark: SparkSession, rows: Iterable[tuple[int | None, str | Non
     return with_clashing_columns(literal_rows(spark, rows, "doc_id long, text string"))
 
 
+def embeddings_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    columns = "vec_id long, label int, embedding array<double>"
+    return with_clashing_columns(literal_rows(spark, rows, columns))
+
+
 def untidy_documents(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:
     """``texts`` among rows that must not matter: repeats, lesser texts and rows without an id."""
     rows = list(texts.items())
