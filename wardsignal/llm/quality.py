@@ -20,6 +20,8 @@ from wardsignal.llm.batches import Batches, offsets_of, run_starts, slices, word
 from wardsignal.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from wardsignal.llm.tables import document_texts
 
+MAX_ROWS = 10_000
+
 _SLICE_BYTES = 2**20
 
 # Classes of bytes whose share of a text is one of its structure statistics.
@@ -56,7 +58,7 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     metadata: Sequence[str] = (),
-    max_rows: int = 10_000,
+    max_rows: int = MAX_ROWS,
     training: Training = Training(),
 ) -> QualityModel:
     """Learns the ``quality``, 0 or 1, that ``labels`` gives some ``doc_id`` of ``documents``.
@@ -107,7 +109,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Per ``doc_id``, the ``score`` of its whole text: how likely its label is to be 1.
 
     A null text scores as an empty one. Rows without an id are left out, and a repeated id counts
-    once, with its greatest text.
+    once, with its greatest text. Columns that the model does not name are ignored, and no documents
+    give no rows.
     """
 
     def score(batches: Batches) -> Batches:

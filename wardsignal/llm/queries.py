@@ -6,6 +6,7 @@ as Parquet data sets. The reports hold digests where the operators give texts, i
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 from wardsignal.llm import warc
 from wardsignal.llm.decontamination import find_contamination
 from wardsignal.llm.embedding_dedup import embedding_duplicates
+from wardsignal.llm.importance import HashedNgrams, fit_importance, resample
 from wardsignal.llm.jaccard_join import Similarity, near_duplicate_groups
 from wardsignal.llm.language_id import fit_language_model, identify_languages
+from wardsignal.llm.neighbours import ForestSettings, nearest_neighbours
 from wardsignal.llm.packing import pack_pieces
 from wardsignal.llm.personal_data import ENTITY_RULES, find_personal_data
-from wardsignal.llm.quality import fit_quality_model, score_quality
+from wardsignal.llm.quality import MAX_ROWS, fit_quality_model, score_quality
 from wardsignal.llm.secret_scan import GENERIC_RULES, find_secrets
 from wardsignal.llm.spans import Rule
 from wardsignal.llm.substring_dedup import remove_repeats
-from wardsignal.llm.tables import read_table
+from wardsignal.llm.tables import lookup_table, read_table
 from wardsignal.llm.tokenizing import token_pieces
+from wardsignal.llm.vector_codes import encode_vectors, fit_codebooks
+from wardsignal.operators.joins import join_on_groups
 from wardsignal.sources.workspace import output_folder
 
 QUALITY_THRESHOLD = 0.3
@@ -71,21 +76,32 @@ def repeated_passages(spark: SparkSession, source: str, *, min_bytes: int = 100)
     )
 
 
-def document_languages(spark: SparkSession, source: str) -> DataFrame:
-    """Predicts each document's language. A third of them is held out of the training."""
+def document_languages(
+    spark: SparkSession, source: str, *, rows_per_language: int = 5000, landmarks: int = 256
+) -> DataFrame:
+    """Predicts each document's language. A third of them is held out of the training.
+
+    Of the others, the model learns from about ``rows_per_language`` at most.
+    """
     documents = read_table(spark, source, "documents")
-    model = fit_language_model(documents.where(f"NOT {_LANGUAGE_HELD_OUT}"))
+    training = documents.where(f"NOT {_LANGUAGE_HELD_OUT}")
+    model = fit_language_model(training, rows_per_language=rows_per_language, landmarks=landmarks)
     return identify_languages(documents, model).selectExpr(
         "doc_id", f"{_LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score"
     )
 
 
-def document_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Scores each document's quality. A fifth of them is held out of the training."""
-    return rate_documents(spark, read_table(spark, source, "documents"), source)
+def document_quality(spark: SparkSession, source: str, *, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Scores each document's quality. A fifth of them is held out of the training.
+
+    Of the others, the model learns from at most ``max_rows`` that have a label.
+    """
+    return rate_documents(spark, read_table(spark, source, "documents"), source, max_rows)
 
 
-def rate_documents(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
+def rate_documents(
+    spark: SparkSession, documents: DataFrame, source: str, max_rows: int = MAX_ROWS
+) -> DataFrame:
     """Scores ``documents`` with a model of the labelled documents in ``source``.
 
     The one item of metadata is the length, counted afresh so that equal texts score alike.
@@ -95,6 +111,7 @@ def rate_documents(spark: SparkSession, documents: DataFrame, source: str) -> Da
         read_table(spark, source, "documents").withColumn("n_chars", length),
         read_table(spark, source, "labels").where(f"NOT {_QUALITY_HELD_OUT}"),
         metadata=["n_chars"],
+        max_rows=max_rows,
     )
     return score_quality(documents.withColumn("n_chars", length), model).selectExpr(
         *("doc_id", f"{_QUALITY_HELD_OUT} AS held_out", "score"),
@@ -132,6 +149,49 @@ def secret_report(spark: SparkSession, source: str) -> DataFrame:
     return _span_report(find_secrets(read_table(spark, source, "documents")), GENERIC_RULES)
 
 
+def resampled_documents(
+    spark: SparkSession, source: str, *, percent: int = 10, longest: int = 1, seed: int = 2024
+) -> DataFrame:
+    """Weighs every document by how much its words resemble the benchmark's, and draws by weight.
+
+    Runs of up to ``longest`` words are compared, and ``percent`` of the documents are drawn.
+    """
+    documents, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    model = fit_importance(documents, benchmark, HashedNgrams(longest))
+    drawn = resample(documents, model, percent=percent, seed=seed)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_neighbours(
+    spark: SparkSession,
+    source: str,
+    *,
+    query_every: int = 50,
+    count: int = 5,
+    recall: float = ForestSettings.recall,
+) -> DataFrame:
+    """Searches all embeddings for the nearest of those whose id is divisible by query_every."""
+    embeddings = read_table(spark, source, "embeddings")
+    asking = embeddings.where(F.col("vec_id") % query_every == 0)
+    settings = ForestSettings(recall=recall)
+    return nearest_neighbours(embeddings, asking, count=count, settings=settings)
+
+
+def embedding_codes(
+    spark: SparkSession, source: str, *, parts: int = 8, entries: int = 16, rounds: int = 6
+) -> DataFrame:
+    """Compresses every embedding to a byte per part, and measures the error per row and label."""
+    embeddings = read_table(spark, source, "embeddings")
+    books = fit_codebooks(embeddings, parts=parts, entries=entries, rounds=rounds)
+    coded = encode_vectors(embeddings, books, "label")
+    per_label = lookup_table(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    return join_on_groups(coded, per_label, ["label"]).selectExpr(
+        *("vec_id", "lower(hex(code)) AS code", "error", "label_error"),
+        f"'{digest}' AS codebooks_sha256",
+    )
+
+
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
