@@ -10,6 +10,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from itertools import combinations, groupby
 
+import xxhash
+
 Texts = Mapping[int, str | None]
 Span = tuple[str, int, int]
 
@@ -147,9 +149,9 @@ def span_report(text: str | None, patterns: Patterns) -> tuple:
 
 
 def revealing_terms(texts: Texts, threshold: float, min_texts: int) -> dict[int, list[tuple]]:
-    """Each document's terms that reveal one of its email addresses: start, stop, replacement."""
+    """Each document's runs of terms that reveal any email address: start, stop, replacement."""
     terms = {i: list(re.finditer(r"[^\W_]+", ascii_lower(text))) for i, text in texts.items()}
-    with_form, with_entity, unsafe = defaultdict(set), defaultdict(set), defaultdict(set)
+    with_form, with_entity = defaultdict(set), defaultdict(set)
     for doc_id, text in texts.items():
         for term in terms[doc_id]:
             with_form[term[0]].add(doc_id)
@@ -157,20 +159,38 @@ def revealing_terms(texts: Texts, threshold: float, min_texts: int) -> dict[int,
         for _, start, stop in spans(text, PERSONAL):
             with_entity[text[start:stop].lower()].add(doc_id)
 
-    for holders in with_entity.values():
+    recurring = [holders for holders in with_entity.values() if len(holders) >= min_texts]
+    originals, seen, unsafe = set(), set(), set()
+    for doc_id in sorted(set().union(*recurring)):
+        own = shingles(" ".join(term[0] for term in terms[doc_id]))
+        if 100 * len(own & seen) < 80 * len(own):
+            originals.add(doc_id)
+        seen |= own
+    for holders in recurring:
         for form, users in with_form.items():
-            both = holders & users
-            if len({texts[doc_id] for doc_id in both}) >= min_texts:
-                mutual = math.log(len(both) * len(texts) / (len(holders) * len(users)))
+            if len(holders & users & originals) >= min_texts:
+                mutual = math.log(len(holders & users) * len(texts) / (len(holders) * len(users)))
                 if mutual >= threshold * math.log(len(texts) / len(holders)) > 0:
-                    unsafe[form] |= both
+                    unsafe.add(form)
 
     found = {doc_id: [] for doc_id in texts}
-    for doc_id, text in texts.items():
-        masked = spans(text, PERSONAL)
+    for doc_id, own in found.items():
+        masked = spans(texts[doc_id], PERSONAL)
         for term in terms[doc_id]:
             is_masked = any(a <= term.start() and term.end() <= b for _, a, b in masked)
-            if doc_id in unsafe[term[0]] and not is_masked:
-                general = f"{term[0][:3]}*"
-                found[doc_id].append((*term.span(), "" if doc_id in unsafe[general] else general))
+            if term[0] in unsafe and not is_masked:
+                general = "" if f"{term[0][:3]}*" in unsafe else f"{term[0][:3]}*"
+                if own and own[-1][1] == term.start() - 1:
+                    own[-1] = own[-1][0], term.end(), f"{own[-1][2]} {general}"
+                else:
+                    own.append((*term.span(), general))
     return found
+
+
+def spark_hash(*values: int | str) -> int:
+    """Spark's ``xxhash64`` of 64-bit integers and strings, without its sign."""
+    state = 42
+    for value in values:
+        data = value.encode() if isinstance(value, str) else (value % 2**64).to_bytes(8, "little")
+        state = xxhash.xxh64_intdigest(data, state)
+    return state

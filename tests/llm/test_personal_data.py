@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from tests.comparing import plans_written_by_thread
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, documents_of, prose, sample_texts, untidy_documents
-from wardsignal.llm import queries
+from tests.llm.corpus import by_id, documents_of, edited, prose, sample_texts, untidy_documents
+from wardsignal.llm import personal_data, queries
 from wardsignal.llm.personal_data import Sanitization, find_personal_data
 from wardsignal.llm.spans import redact
 
@@ -54,6 +55,42 @@ def test_terms_that_reveal_an_entity_are_generalized_or_removed(spark):
     }
 
 
+def test_a_term_is_sanitized_where_its_entity_is_absent_and_without_python(spark):
+    texts = {at: f"{prose(9, at, 'zor')} has been diagnosed" for at in range(100)}
+    texts |= {at: f"{prose(9, at)} Zorblatt z@example.org" for at in range(100, 110)}
+    documents = documents_of(spark, [*texts.items(), (200, "Zorblatt has been diagnosed")])
+    with plans_written_by_thread() as plans:
+        found = by_id(redact(documents, find_personal_data(documents)))
+    assert found[200].text == "zor* has been diagnosed"
+    assert all(found[at].text == texts[at] for at in range(100))
+    assert "Python" not in str(plans) and "InArrow" not in str(plans)
+
+
+def test_near_copies_are_one_piece_of_evidence_and_long_texts_are_read_whole(spark):
+    texts = {at: prose(9, at) for at in range(10, 99)}
+    rare = prose(40_000, "rare", "абвгдежзийклмнопрст")
+    texts |= {1: f"{rare} Ysolde y@example.org", 2: f"{edited(rare, 50, 0)} Ysolde y@example.org"}
+    found = by_id(find_personal_data(documents_of(spark, texts.items())))
+    assert [span.kind for row in found.values() for span in row.spans] == ["email"] * 2
+
+    texts |= {3: "y@example.org is Ysolde"}
+    found = by_id(find_personal_data(documents_of(spark, texts.items())))
+    for at in (1, 2, 3):
+        [span] = [span for span in found[at].spans if span.kind == "term"]
+        assert texts[at][span.start : span.stop] == "Ysolde"
+        assert texts[at].encode()[span.byte_start : span.byte_stop] == b"Ysolde"
+
+
+def test_pieces_end_between_words_and_know_where_they_begin(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "_PIECE_CHARACTERS", 4)
+    texts = documents_of(spark, [(1, "é😀 long\nwords ,,,,,x"), (2, "")])
+    pieces = personal_data._pieces(texts).drop("piece", "is_cut")
+    assert pieces.collect() == [
+        *((1, "é😀 long", 0, 0), (1, "\nwords", 7, 11), (1, " ,,,", 13, 17), (1, ",,x", 17, 21)),
+        (2, "", 0, 0),
+    ]
+
+
 @pytest.mark.parametrize(("threshold", "min_texts"), [(0.95, 2), (0.61, 3), (0.83, 1)])
 def test_the_bounds_lose_no_revealing_term(spark, threshold, min_texts):
     draw, names = random.Random(1), prose(12, "names").split()
@@ -69,6 +106,7 @@ def test_the_bounds_lose_no_revealing_term(spark, threshold, min_texts):
 
     expected = brute_force.revealing_terms(texts, threshold, min_texts)
     assert 100 < sum(map(bool, expected.values())) < 220
+    assert any(own and "@" not in texts[i] for i, own in expected.items())
     documents = documents_of(spark, texts.items())
     found = by_id(find_personal_data(documents, sanitization=Sanitization(threshold, min_texts)))
     assert expected == {

@@ -16,13 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.llm.spans import Rule, find_spans, spans_per_document
-from wardsignal.llm.tables import (
-    document_texts,
-    keeps_only_result,
-    later_copies,
-    lookup_table,
-    materialize,
-)
+from wardsignal.llm.tables import document_texts, keeps_only_result, lookup_table, materialize
+
+_PIECE_CHARACTERS = 65_536
+_RUN_WORDS = 5
+_COPY_PERCENT = 80
 
 
 def _has_octets(address: Column) -> Column:
@@ -70,8 +68,9 @@ class Sanitization:
 
     A term reveals an entity if its disclosure is at least ``max_disclosure`` and the two occur
     together in at least ``min_texts`` different texts. One text is no evidence, since every rare
-    word goes with whatever its document holds. ``generalize`` maps a lower-case term to a broader
-    one, or to null if there is none.
+    word goes with whatever its document holds. Neither are its near copies: a text does not count
+    if 80% of its five-word runs are in texts with smaller ids that hold a recurring entity too.
+    ``generalize`` maps a lower-case term to a broader one, or to null if there is none.
     """
 
     max_disclosure: float = 0.95
@@ -92,51 +91,88 @@ def find_personal_data(
 ) -> DataFrame:
     """Per ``doc_id``, the ``spans`` that ``spans.redact`` should replace.
 
-    Every match of ``rules`` is a span, to be replaced by its kind in brackets. In a document that
-    holds an entity, each term elsewhere in it that reveals the entity is a span of kind ``term``.
-    It is replaced by its generalization, or removed if that would still reveal one of the
-    document's entities. A document without entities has no spans.
+    Every match of ``rules`` is a span, to be replaced by its kind in brackets. A term that reveals
+    an entity is a span of kind ``term`` wherever else it stands, above all in documents that do not
+    hold the entity and would give it away. It is replaced by its generalization, or removed if that
+    reveals an entity too. Such terms that are one character apart form one span.
 
-    A null text is empty. Rows without an id are left out, and a repeated id counts once, with its
-    greatest text. Copies under different ids count in all shares, but are one text as evidence.
+    A null text is empty, and a long one is read whole, in pieces. Rows without an id are left out,
+    and a repeated id counts once, with its greatest text. Copies under different ids count in all
+    shares. Other columns are ignored, and no documents give no rows.
     """
     texts = document_texts(documents)
     # A plain search for the rare character is much cheaper than trying the pattern at every word.
     has_at_sign = {"email": F.col("text").contains("@")} if ENTITY_RULES[0] in rules else {}
     entities = materialize(find_spans(texts, rules, has_at_sign))
-    revealing = _revealing_terms(texts, entities, sanitization)
-
-    affected = texts.join(lookup_table(revealing.select("doc_id").distinct()), "doc_id")
-    words = find_spans(affected, [TERM]).withColumn("term", F.lower("value"))
-    terms = words.join(revealing, ["doc_id", "term"])
-    masked = entities.withColumn("replacement", F.expr("concat('[', upper(kind), ']')"))
-    is_term = f"kind = '{TERM.kind}'"
-    masked_to = f"max(if({is_term}, 0, stop)) OVER (PARTITION BY doc_id ORDER BY start)"
-    spans = (
-        masked.unionByName(terms.drop("term"))
-        .selectExpr("*", f"{masked_to} AS masked_to")
-        .where(f"NOT {is_term} OR stop > masked_to")
-    )
+    spans = entities.selectExpr("* EXCEPT (value)", "concat('[', upper(kind), ']') AS replacement")
+    subjects = materialize(_subjects(entities, sanitization.min_texts))
+    if not subjects.isEmpty():
+        revealing = _revealing_terms(texts, subjects, sanitization)
+        if not revealing.isEmpty():
+            spans = spans.unionByName(_term_spans(texts, revealing, spans))
     return spans_per_document(texts, spans, [rule.kind for rule in (*rules, TERM)])
 
 
-def _revealing_terms(texts: DataFrame, entities: DataFrame, settings: Sanitization) -> DataFrame:
-    """Each ``term`` that reveals an entity of its ``doc_id``, with its ``replacement``."""
-    unsafe = materialize(_revealing_forms(texts, entities, settings))
-    return materialize(
-        unsafe.toDF("doc_id", "term")
+def _term_spans(texts: DataFrame, revealing: DataFrame, entities: DataFrame) -> DataFrame:
+    """The runs of ``revealing`` terms in all texts, without the terms inside ``entities``."""
+    pieces = _pieces(texts)
+    affected = (
+        pieces.select("doc_id", "piece", F.explode(_terms(distinct=True)).alias("term"))
+        .join(revealing, "term", "left_semi")
+        .select("doc_id", "piece")
+        .distinct()
+    )
+    # Each piece stands in for a document, so that its words are placed where they are.
+    searched = (
+        pieces.join(lookup_table(affected), ["doc_id", "piece"])
+        .selectExpr("struct(doc_id AS id, characters_before, bytes_before) AS doc_id", "text")
+        .repartition("doc_id")
+    )
+    terms = (
+        find_spans(searched, [TERM])
+        .join(revealing, F.lower("value") == F.col("term"))
+        .selectExpr(
+            *("doc_id.id AS doc_id", "kind", "replacement"),
+            *(f"doc_id.characters_before + {end} AS {end}" for end in ("start", "stop")),
+            *(f"doc_id.bytes_before + {end} AS {end}" for end in ("byte_start", "byte_stop")),
+        )
+    )
+    is_term, in_order = f"kind = '{TERM.kind}'", "OVER (PARTITION BY doc_id ORDER BY start)"
+    replacements = "sort_array(collect_list(struct(start, replacement))).replacement"
+    return (
+        entities.unionByName(terms)
+        .selectExpr("*", f"max(if({is_term}, 0, stop)) {in_order} AS masked_to")
+        .where(f"{is_term} AND stop > masked_to")
+        .selectExpr("*", f"start - 1 <=> lag(stop) {in_order} AS follows")
+        .selectExpr("*", f"max(if(follows, 0, start)) {in_order} AS run")
+        .groupBy("doc_id", "kind", "run", F.expr(f"(start - run) div {_PIECE_CHARACTERS}"))
+        .agg(
+            *(F.min(name).alias(name) for name in ("start", "byte_start")),
+            *(F.max(name).alias(name) for name in ("stop", "byte_stop")),
+            F.expr(f"array_join({replacements}, ' ') AS replacement"),
+        )
+        .select(entities.columns)
+    )
+
+
+def _revealing_terms(texts: DataFrame, subjects: DataFrame, settings: Sanitization) -> DataFrame:
+    """Each ``term`` that reveals an entity, with its ``replacement``."""
+    unsafe = materialize(_revealing_forms(texts, subjects, settings))
+    return lookup_table(
+        unsafe.toDF("term")
         .withColumn("form", settings.generalize(F.col("term")))
-        .join(unsafe.withColumn("is_unsafe", F.lit(True)), ["doc_id", "form"], "left")
-        .selectExpr("doc_id", "term", "if(is_unsafe OR form IS NULL, '', form) AS replacement")
+        .join(unsafe.withColumn("is_unsafe", F.lit(True)), "form", "left")
+        .selectExpr("term", "if(is_unsafe OR form IS NULL, '', form) AS replacement")
     )
 
 
-def _revealing_forms(texts: DataFrame, entities: DataFrame, settings: Sanitization) -> DataFrame:
-    """Each ``doc_id`` with each ``form``, a term or generalization, that reveals an entity of it.
+def _revealing_forms(texts: DataFrame, subjects: DataFrame, settings: Sanitization) -> DataFrame:
+    """Each ``form``, a term or a generalization, that reveals one of the ``subjects``.
 
-    Two bounds keep a document's entities from being paired with all of its words, and lose no
-    form. A form that meets entities in ``n_held`` documents discloses the most if one entity is in
-    exactly those. And it cannot meet an entity in more documents than that entity is in.
+    Only forms that enough holders of a subject have are counted in the corpus. Two bounds then keep
+    a document's subjects from being paired with all of its words, and lose no form. A form that
+    meets subjects in ``n_held`` documents discloses the most if one subject is in exactly those.
+    And it cannot meet a subject in more documents than that subject is in.
     """
     n_documents = texts.count()
 
@@ -150,25 +186,16 @@ def _revealing_forms(texts: DataFrame, entities: DataFrame, settings: Sanitizati
         return rows.groupBy(*by).agg(*counts).where(F.col("n_texts") >= settings.min_texts)
 
     n_held, n_subject = F.col("n_held"), F.col("n_subject")
-    subjects = materialize(_subjects(entities, settings.min_texts))
     held = _forms_of_holders(texts, subjects, settings)
-    suspects = lookup_table(
-        tally(held, "n_held", "form")
-        .join(_form_frequencies(texts, settings), "form")
-        .where(reveals(n_held, n_held))
-        .select("form", "n_form", "n_held")
-    )
+    candidates = lookup_table(tally(held, "n_held", "form").drop("n_texts"))
+    suspects = _with_frequencies(candidates, texts, settings).where(reveals(n_held, n_held))
     together = (
-        materialize(held.join(suspects, "form"))
+        materialize(held.join(lookup_table(suspects), "form"))
         .join(subjects, "doc_id")
         .where(reveals(F.least(n_held, n_subject), n_subject))
     )
-    risky = materialize(
-        tally(together, "n_both", "subject", "n_subject", "form", "n_form")
-        .where(reveals(F.col("n_both"), n_subject))
-        .select("subject", "form")
-    )
-    return together.join(risky, ["subject", "form"]).select("doc_id", "form").distinct()
+    risky = tally(together, "n_both", "subject", "n_subject", "form", "n_form")
+    return risky.where(reveals(F.col("n_both"), n_subject)).select("form").distinct()
 
 
 def _subjects(entities: DataFrame, min_texts: int) -> DataFrame:
@@ -189,33 +216,73 @@ def _subjects(entities: DataFrame, min_texts: int) -> DataFrame:
 
 
 def _forms_of_holders(texts: DataFrame, subjects: DataFrame, settings: Sanitization) -> DataFrame:
-    """Each ``form`` of each ``doc_id`` with a subject. Of equal texts, one ``is_original``."""
-    holders = materialize(
-        texts.join(lookup_table(subjects.select("doc_id").distinct()), "doc_id")
-        .transform(_with_forms, settings)
-        .selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "forms")
+    """Each ``form`` of each ``doc_id`` with a subject, and whether that text ``is_original``."""
+    holding = texts.join(lookup_table(subjects.select("doc_id").distinct()), "doc_id")
+    pieces = _pieces(holding).select("doc_id", "piece", "is_cut", "text")
+    holders = materialize(pieces.repartition("doc_id", "piece"))
+    forms = holders.select("doc_id", "is_cut", F.explode(_forms(settings)).alias("form"))
+    once = forms.where("NOT is_cut").union(forms.where("is_cut").distinct())
+    return materialize(once.drop("is_cut").join(lookup_table(_originality(holders)), "doc_id"))
+
+
+def _originality(pieces: DataFrame) -> DataFrame:
+    """Per ``doc_id``, whether it ``is_original``: enough of its runs are in no smaller id."""
+    starts = f"sequence(1, greatest(size(words) - {_RUN_WORDS - 1}, 1))"
+    hashes = f"transform({starts}, at -> xxhash64(slice(words, at, {_RUN_WORDS})))"
+    worded = pieces.select("doc_id", _terms(distinct=False).alias("words"))
+    runs = worded.selectExpr("doc_id", f"explode({hashes}) AS run").distinct()
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("doc_id"))
+    return (
+        runs.selectExpr("doc_id", f"{_COPY_PERCENT - 100} AS vote")
+        .union(firsts.selectExpr("doc_id", "100"))
+        .groupBy("doc_id")
+        .agg(F.expr("sum(vote) > 0 AS is_original"))
     )
-    marked = holders.join(lookup_table(later_copies(holders)), "doc_id", "left")
-    return marked.selectExpr("doc_id", "first_id IS NULL AS is_original", "explode(forms) AS form")
-
-
-def _form_frequencies(texts: DataFrame, settings: Sanitization) -> DataFrame:
-    """Each ``form`` that recurs in the corpus, with ``n_form``, the documents that have it."""
-    return materialize(
-        _with_forms(texts, settings)
-        .selectExpr("explode_outer(forms) AS form")
-        .groupBy("form")
-        .agg(F.count("*").alias("n_form"))
-        .where(F.col("n_form") >= settings.min_texts)
+
+
+def _with_frequencies(candidates: DataFrame, texts: DataFrame, settings: Sanitization) -> DataFrame:
+    """Adds ``n_form``, the documents that have the ``form``. Only cut texts need telling apart."""
+    return (
+        _pieces(texts)
+        .selectExpr("if(is_cut, doc_id, NULL) AS cut", "text")
+        .select("cut", F.explode(_forms(settings)).alias("form"))
+        .join(candidates, "form")
+        .groupBy(*candidates.columns)
+        .agg(F.expr("count_if(cut IS NULL) + count(DISTINCT cut) AS n_form"))
     )
 
 
-def _with_forms(texts: DataFrame, settings: Sanitization) -> DataFrame:
-    """Adds ``forms``: the text's distinct lower-case terms and their generalizations."""
-    written = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM.pattern), 0))
-    general = F.array_compact(F.transform("terms", lambda term: settings.generalize(term)))
+def _pieces(texts: DataFrame) -> DataFrame:
+    """The texts cut between words, so that no row ever holds all words of a very long one."""
+    pattern = rf"(?s).{{1,{_PIECE_CHARACTERS}}}+(?>{TERM.pattern})?"
+    is_short = F.octet_length("text") <= _PIECE_CHARACTERS
+    cut = F.regexp_extract_all("text", F.lit(pattern), 0)
+    before = "aggregate(slice({0}, 1, piece), 0L, (total, size) -> total + size) AS {0}_before"
+    offsets = map(before.format, ("characters", "bytes"))
     return (
-        texts.withColumn("terms", F.transform(written, lambda term: F.lower(term)))
-        .withColumn("forms", F.array_union("terms", general))
-        .drop("terms")
+        texts.select("doc_id", F.when(is_short, F.array("text")).otherwise(cut).alias("parts"))
+        .selectExpr(
+            *("*", "size(parts) > 1 AS is_cut"),
+            "transform(parts, part -> length(part)) AS characters",
+            "transform(parts, part -> octet_length(part)) AS bytes",
+        )
+        .selectExpr("* EXCEPT (parts)", "posexplode_outer(parts) AS (piece, text)")
+        .selectExpr("doc_id", "piece", "is_cut", "text", *offsets)
     )
+
+
+def _terms(*, distinct: bool) -> Column:
+    """The lower-case terms of ``text``: all in order, or one for each way they are written."""
+    written = F.regexp_extract_all("text", F.lit(TERM.pattern), 0)
+    return F.transform(F.array_distinct(written) if distinct else written, lambda w: F.lower(w))
+
+
+def _forms(settings: Sanitization) -> Column:
+    """The distinct terms of ``text`` and their generalizations."""
+
+    def widened(terms: Column) -> Column:
+        general = F.array_compact(F.transform(terms, lambda term: settings.generalize(term)))
+        return F.array_union(terms, general)
+
+    # As the one element of an array, the terms are found once and used twice.
+    return F.transform(F.array(_terms(distinct=True)), widened)[0]
