@@ -6,16 +6,10 @@ import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, with_clashing_columns
+from tests.llm.corpus import by_id, embeddings_of
 from wardsignal.llm import embedding_dedup, queries
 from wardsignal.llm.embedding_dedup import embedding_duplicates
 from wardsignal.llm.sql import statement
-from wardsignal.sources.literals import literal_rows
-
-
-def embeddings_of(spark, rows):
-    columns = "vec_id long, label int, embedding array<double>"
-    return with_clashing_columns(literal_rows(spark, rows, columns))
 
 
 def rows_by_all_pairs(ids, labels, vectors, cosine):
@@ -27,6 +21,20 @@ def rows_by_all_pairs(ids, labels, vectors, cosine):
     return {i: (i, degrees[i], least[i], least[i] == i) for i in ids}
 
 
+@pytest.fixture
+def work(monkeypatch):
+    """Notes how many blocks the join cuts, and how many vectors it sends to be compared."""
+    meetings, figures = embedding_dedup._meetings, {}
+
+    def recording(sequence, *others):
+        sent = meetings(sequence, *others)
+        figures.update(blocks=sequence.where("size IS NOT NULL").count(), sent=sent.count())
+        return sent
+
+    monkeypatch.setattr(embedding_dedup, "_meetings", recording)
+    return figures
+
+
 @pytest.mark.parametrize("block_rows", [16, 4096])
 def test_links_and_components_equal_those_of_all_pairs(spark, block_rows):
     random = np.random.default_rng(0)
@@ -43,14 +51,32 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_rows):
     assert by_id(embedding_duplicates(rows, cosine=0.97, axes=3, block_rows=block_rows)) == expected
 
 
-def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    count_links, settled = embedding_dedup._count_links, []
+def test_clusters_in_many_dimensions_are_compared_only_with_themselves(spark, work):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(40, 64))[random.integers(40, size=6000)]
+    vectors += random.normal(size=vectors.shape) * 0.28
+    ids, labels = list(range(len(vectors))), [0] * len(vectors)
+    expected = rows_by_all_pairs(ids, labels, vectors, 0.93)
+    assert 30 < np.mean([row[1] for row in expected.values()]) < 120
+
+    rows = embeddings_of(spark, zip(ids, labels, vectors.tolist(), strict=True))
+    assert by_id(embedding_duplicates(rows, block_rows=128)) == expected
+    # To meet every run of 128 vectors, a vector would have to be sent 47 times.
+    assert work["sent"] < 5 * len(vectors) and work["blocks"] < len(vectors) / 5
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, work):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(3000, 64))
+    vectors[::3] = vectors[0] + vectors[::3] * 0.05
+    ids, labels = list(range(len(vectors))), [0] * len(vectors)
+    rows = embeddings_of(spark, zip(ids, labels, vectors.tolist(), strict=True))
+    found = by_id(embedding_duplicates(rows, block_rows=64))
+    assert found == rows_by_all_pairs(ids, labels, vectors, 0.93)
+    assert found[0].n_links == 999 and work["sent"] == 0
 
-    def recording(all_linked, sequence):
-        settled.extend(all_linked.collect())
-        return count_links(all_linked, sequence)
 
-    monkeypatch.setattr(embedding_dedup, "_count_links", recording)
+def test_a_group_of_near_copies_with_a_fringe_and_exact_copies(spark):
     random = np.random.default_rng(1)
     centre = np.full(16, 0.25)
     crowd = centre + random.normal(size=(700, 16)) * 0.01
@@ -61,8 +87,6 @@ def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spa
     rows = embeddings_of(spark, zip(ids, labels, vectors.tolist(), strict=True))
     found = by_id(embedding_duplicates(rows, axes=2, block_rows=16))
     assert found == rows_by_all_pairs(ids, labels, vectors, 0.93)
-    counted = sum(pair.weight_a * pair.weight_b * (1 + (pair.a != pair.b)) for pair in settled)
-    assert counted > 0.8 * 750**2 and {pair.blocks_each for pair in settled} == {1, 8}
 
 
 def test_vectors_that_differ_only_outside_the_axes_do_not_link(spark):
@@ -90,14 +114,12 @@ def test_odd_vectors_link_with_nothing_and_odd_rows_count_once(spark):
     assert len(found) == 22 and sum(row.kept for row in found.values()) == 18
 
 
-def test_distant_blocks_are_never_paired(spark):
+def test_distant_spans_are_never_paired(spark):
+    corner = "array(double(id), 1, 1, 1, 1, 1, 1, 1)"
     line = spark.range(100).selectExpr(
-        *("0 AS label", "1 AS width", "id AS block", "id AS node", "1 AS copies"),
-        "array(double(id), 1D) AS point",
+        "0 AS label", "1 AS width", "id AS span", f"{corner} AS low", f"{corner} AS high"
     )
-    undecided, all_linked = embedding_dedup._pair_intervals(line, 2, 1.5)
-    pairs = undecided.select("a", "b").collect()
-    assert all_linked.isEmpty()
+    pairs = embedding_dedup._pair_spans(line, 1.5).select("a", "b").collect()
     assert sorted(pairs) == [(a, b) for a in range(100) for b in (a, a + 1) if b < 100]
 
 

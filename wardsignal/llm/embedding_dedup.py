@@ -3,66 +3,47 @@
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of each other, and so do
 their projections on the leading principal axes. The vectors are sorted by the grid cell, epsilon
 wide, that their projection falls into. Two intervals of that sequence are joined by joining their
-parts, and a pair of parts whose bounding boxes lie more than epsilon apart is skipped. Spark does
-this down to pairs of blocks, and a task does the rest.
+parts, and a pair of parts whose bounding boxes lie more than epsilon apart is skipped.
 
-The boxes also bound distances from above. If two intervals lie wholly within epsilon of each other,
-their links are counted from their sizes. A large group of near copies draws a principal axis to
-itself and fills such intervals, so its members are not compared pair by pair.
+In many dimensions boxes alone prove little. So the smallest intervals, the blocks, end where the
+sequence leaps from one cell's vectors to another's, and each gets a ball in the full space. Blocks
+whose balls lie epsilon apart are skipped. If they lie wholly within epsilon, their sizes give their
+links. The recursion moves only the balls, and vectors move only for the pairs that are left over.
 
-No link is lost. How much is skipped depends on the data: if the leading axes carry little of the
-variance, all blocks of a label are compared, evenly spread over the tasks.
+No link is lost. How much is skipped depends on the data. Clusters make few blocks, however many
+vectors they have. Vectors without any neighbour are a block each, and all their balls are compared.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.llm.batches import Batches
-from wardsignal.llm.components import connected_components, merge_trees
-from wardsignal.llm.tables import keeps_only_result, materialize, one_row_per_id
+from wardsignal.llm.components import connected_components
+from wardsignal.llm.grid_blocks import BLOCK_COLUMNS, SLACK, compare_blocks, cut_blocks, pair_blocks
+from wardsignal.llm.tables import keeps_only_result, lookup_table, materialize
+from wardsignal.llm.vectors import HAS_DIRECTION, lists_of, of_one_width, vector_rows
 from wardsignal.models.sums import sum_over_rows
-from wardsignal.operators.joins import stack
 from wardsignal.operators.ordered import running_totals, sum_of
 
 _GROUP = ["label", "width"]
 _PARTS = 8
-_LEAF_ROWS = 256
+_TILES_PER_TASK = 4
 _MOST_PROJECTED = 2048
-# Keeps rounding in the projection from deciding a pair that lies exactly epsilon apart.
-_SLACK = 1e-6
-
-_IS_COMPARABLE = """
-    label IS NOT NULL
-    AND forall(embedding, x -> abs(x) < double('Infinity'))
-    AND exists(embedding, x -> x != 0)
-"""
-_UNIT = "aggregate(embedding, 0D, (n, x) -> hypot(n, x), n -> transform(embedding, x -> x / n))"
-_SQUARED_GAP = """
-    aggregate(
-        transform(low_a, (low, i) -> greatest(0D, low - high_b[i], low_b[i] - high_a[i])),
-        0D, (total, gap) -> total + gap * gap)
-"""
-# The last coordinate is a distance from the plane of the axes, and may point any way.
-_SQUARED_REACH = """
-    aggregate(
-        transform(high_a, (high, i) -> if(
-            i = size(high_a) - 1,
-            high + high_b[i],
-            greatest(high - low_b[i], high_b[i] - low_a[i]))),
-        0D, (total, reach) -> total + reach * reach)
-"""
+_MOST_AXES = 32
+_EXPLAINED_VARIANCE = 0.9
+# A long interval spans the whole range of all but the first axes, so boxes leave the others out.
+_BOX_AXES = 8
 
 
 @keeps_only_result
 def embedding_duplicates(
-    embeddings: DataFrame, *, cosine: float = 0.93, axes: int = 8, block_rows: int = 4096
+    embeddings: DataFrame, *, cosine: float = 0.93, axes: int | None = None, block_rows: int = 4096
 ) -> DataFrame:
     """Links vectors of equal ``label`` whose ``embedding`` has at least this ``cosine``.
 
@@ -72,35 +53,36 @@ def embedding_duplicates(
     A vector links with nothing if its label is null, or if it is null, empty or zero or holds a
     null or non-finite value. Vectors of different lengths are not compared. Equal vectors are
     joined once and counted by their number. Rows without an id are left out, and a repeated id
-    counts once, with its greatest vector. A task holds two blocks of ``block_rows`` vectors.
+    counts once, with its greatest vector. Other columns are ignored, and no vectors give no rows.
+
+    The other settings affect only the work. By default the grid has the ``axes`` that explain 90%
+    of the variance, 32 at most. A block has up to ``block_rows`` vectors, and a task a few times so
+    many vectors or balls.
     """
-    if not -1 <= cosine <= 1 or min(axes, block_rows) < 1:
+    if not -1 <= cosine <= 1 or block_rows < 1 or axes is not None and axes < 1:
         raise ValueError("cosine must lie in -1 to 1, and axes and block_rows must be positive")
-    epsilon = math.sqrt(2 - 2 * cosine) + _SLACK
-    given = embeddings.selectExpr(
-        "bigint(vec_id) AS vec_id", "label", "cast(embedding AS array<double>) AS embedding"
-    )
-    rows = one_row_per_id(given, "vec_id", "embedding")
+    epsilon = math.sqrt(2 - 2 * cosine)
+    rows = vector_rows(embeddings, "label")
     distinct = materialize(
-        rows.where(_IS_COMPARABLE)
+        rows.where(f"label IS NOT NULL AND {HAS_DIRECTION}")
         .groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    sequence = _in_grid_order(_projected(distinct, axes), epsilon)
-    sequence = materialize(sequence.selectExpr("*", f"place div {block_rows} AS block"))
-
-    def join_blocks(blocks: pa.Table) -> pa.Table:
-        return _join_blocks(blocks.sort_by("place"), cosine, epsilon)
-
-    undecided, all_linked = _pair_intervals(sequence, axes + 1, epsilon)
+    sequence = materialize(_in_blocks(_projected(distinct, axes, epsilon), epsilon, block_rows))
+    verdicts = materialize(_pair_blocks(sequence, epsilon, _TILES_PER_TASK * block_rows))
+    counted = sequence.join(verdicts.where("root IS NOT NULL"), "block").selectExpr(
+        "node", "root", "links - if(is_own, copies, 0) AS links"
+    )
+    sent = verdicts.where("tile IS NOT NULL").select("block", "tile", "is_visitor")
+    compared = _meetings(sequence, sent, _TILES_PER_TASK * block_rows).groupBy("tile", "share")
     linked = materialize(
-        undecided.selectExpr("*", "explode(array_distinct(array(a, b))) AS block")
-        .join(sequence, [*_GROUP, "block"])
-        .groupBy(*_GROUP, "a", "b")
-        .applyInArrow(join_blocks, "node long, root long, links long")
-        .unionByName(_count_links(all_linked, sequence))
+        compared.applyInArrow(
+            lambda vectors: compare_blocks(vectors, cosine, epsilon),
+            "node long, root long, links long",
+        ).union(counted)
     )
-    components = connected_components(linked.selectExpr("node AS a", "root AS b"))
+    same_roots = verdicts.selectExpr("explode(roots) AS a", "root AS b").where("a != b")
+    components = connected_components(same_roots.union(linked.select("node", "root")))
     return (
         rows.join(distinct.where("copies > 1"), ["label", "embedding"], "left")
         .selectExpr("vec_id", "coalesce(node, vec_id) AS node", "coalesce(copies, 1) AS copies")
@@ -115,155 +97,123 @@ def embedding_duplicates(
     )
 
 
-def _projected(vectors: DataFrame, axes: int) -> DataFrame:
-    """Each vector's ``unit`` form and its ``point`` on the leading principal axes of all of them.
+def _projected(vectors: DataFrame, axes: int | None, epsilon: float) -> DataFrame:
+    """Adds each vector's grid ``cell`` on the principal axes, and its ``point`` on the first few.
 
-    The point has one more coordinate: the vector's distance from the plane that those axes span
-    through the mean.
-
-    For the projection alone, vectors are padded or cut to the usual length, and to a length whose
-    covariance matrix stays small. That stretches no distance, so it loses no link.
+    For the projection alone, vectors are padded or cut to the length of the axes. That stretches no
+    distance, so it loses no link.
     """
-    usual = vectors.agg(F.mode(F.size("embedding"), True)).first()[0]
-    width = max(min(usual or 0, _MOST_PROJECTED), axes)
-    rows = vectors.selectExpr(
-        "label", "size(embedding) AS width", "node", "copies", f"{_UNIT} AS unit"
-    ).selectExpr("*", f"slice(concat(unit, array_repeat(0D, {width})), 1, {width}) AS point")
+    basis = _principal_axes(vectors, axes)
+
+    def project(batches: Batches) -> Batches:
+        for batch, units in of_one_width(batches):
+            along = units[:, : len(basis)] @ basis[: units.shape[1]]
+            cells = lists_of(np.floor(along / (epsilon + SLACK)).astype(np.int32))
+            points = lists_of(np.pad(along, ((0, 0), (0, _BOX_AXES)))[:, :_BOX_AXES])
+            yield batch.append_column("cell", cells).append_column("point", points)
+
+    sized = vectors.withColumn("width", F.size("embedding"))
+    return sized.mapInArrow(project, _with_columns(sized, "cell array<int>, point array<double>"))
+
+
+def _principal_axes(vectors: DataFrame, axes: int | None) -> np.ndarray:
+    """As columns of the usual length, or of a length whose covariance matrix stays small."""
+    width = min(vectors.agg(F.mode(F.size("embedding"), True)).first()[0] or 0, _MOST_PROJECTED)
+    if not width:
+        return np.eye(1)
 
     def moments(matrix: np.ndarray) -> np.ndarray:
-        return np.concatenate([[len(matrix)], matrix.sum(axis=0), (matrix.T @ matrix).ravel()])
+        units = matrix / np.hypot.reduce(matrix, axis=1, keepdims=True, initial=1e-300)
+        return np.concatenate([[len(units)], units.sum(axis=0), (units.T @ units).ravel()])
+
+    heads = F.expr(f"slice(concat(embedding, array_repeat(0D, {width})), 1, {width})")
+    count, sums, products = np.split(sum_over_rows(vectors, heads, moments), [1, width + 1])
+    variances, basis = np.linalg.eigh(products.reshape(width, width) - np.outer(sums, sums) / count)
+    explained = np.cumsum(variances[::-1])
+    enough = np.argmax(explained >= _EXPLAINED_VARIANCE * explained[-1]) + 1
+    return basis[:, ::-1][:, : axes or min(enough, _MOST_AXES)].copy()
+
+
+def _in_blocks(points: DataFrame, epsilon: float, block_rows: int) -> DataFrame:
+    """The vectors with their ``place`` in grid order and their block. No task sorts a label."""
+    order = [*_GROUP, "cell", "point", "node"]
+    sequence = (
+        points.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "monotonically_increasing_id() AS place", "xxhash64(label) AS kind")
+        .drop("cell")
+    )
+    cut = partial(cut_blocks, epsilon=epsilon, tile_rows=block_rows)
+    return sequence.mapInArrow(cut, _with_columns(sequence, BLOCK_COLUMNS)).drop("kind")
 
-    mean, scatter = np.zeros(width), np.eye(width)
-    if usual:
-        count, sums, products = np.split(sum_over_rows(rows, rows.point, moments), [1, width + 1])
-        mean = sums / count
-        scatter = products.reshape(width, width) - np.outer(sums, mean)
-    basis = np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :axes].copy()
 
-    def project(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            heads = _matrix(batch["point"])
-            along = heads @ basis
-            # The whole vector has length 1, so this also counts any part that was cut off.
-            from_mean = 1 - 2 * heads @ mean + mean @ mean
-            off_plane = from_mean - ((along - mean @ basis) ** 2).sum(axis=1)
-            points = np.column_stack([along, np.sqrt(off_plane.clip(0))]).ravel()
-            column = pa.ListArray.from_arrays(np.arange(0, len(points) + 1, axes + 1), points)
-            yield batch.drop_columns("point").append_column("point", column)
-
-    return rows.mapInArrow(project, rows.schema.toNullable())
-
-
-def _in_grid_order(points: DataFrame, epsilon: float) -> DataFrame:
-    """Adds each vector's ``place`` in its label's sequence, without one task sorting a label."""
-    cells = points.withColumn("cell", F.transform("point", lambda x: F.floor(x / epsilon)))
-    counted = running_totals(cells, _GROUP, ["cell", "point", "node"], {"rows": sum_of("1")})
-    return counted.selectExpr(*points.columns, "rows_before AS place")
-
-
-def _pair_intervals(
-    sequence: DataFrame, coordinates: int, epsilon: float
-) -> tuple[DataFrame, DataFrame]:
-    """The pairs ``a`` <= ``b`` of blocks to compare, and of intervals whose vectors all link.
-
-    Pairs are split from the top down until their boxes decide them. An interval has
-    ``blocks_each`` blocks, a ``weight`` that counts its vectors with their copies, and a ``first``
-    node.
-    """
+def _with_columns(rows: DataFrame, columns: str) -> str:
+    return f"{rows.schema.toNullable().toDDL()}, {columns}"
 
-    def bounding_boxes(parts: DataFrame, blocks_each: int) -> DataFrame:
-        return parts.groupBy(*_GROUP, F.expr(f"block div {blocks_each} AS block")).agg(
-            F.array(*(F.min(F.col("low")[at]) for at in range(coordinates))).alias("low"),
-            F.array(*(F.max(F.col("high")[at]) for at in range(coordinates))).alias("high"),
-            F.sum("copies").alias("copies"),
-            F.min("node").alias("node"),
-        )
 
+def _pair_blocks(sequence: DataFrame, epsilon: float, span_blocks: int) -> DataFrame:
+    """The rows of ``pair_blocks`` for all close spans, added up per block and destination.
+
+    A span is a run of tiles with about ``span_blocks`` blocks. ``roots`` lists all of a block's.
+    """
     vectors = sequence.selectExpr("*", "point AS low", "point AS high")
-    boxes = materialize(bounding_boxes(vectors, 1))
-    last_block, blocks_each = boxes.agg(F.max("block")).first()[0] or 0, _PARTS
-    while blocks_each <= last_block:
-        blocks_each *= _PARTS
-
-    pairs, settled = boxes.where("block = 0").selectExpr(*_GROUP, "block AS a", "block AS b"), []
-    while blocks_each > 1:
-        blocks_each //= _PARTS
-        intervals = bounding_boxes(boxes, blocks_each)
-        for side in "ab":
-            parts = F.expr(f"explode(sequence({side} * {_PARTS}, ({side} + 1) * {_PARTS} - 1))")
-            own = (f"{name}_{side}" for name in ("low", "high", "weight", "first"))
-            named = intervals.toDF(*_GROUP, side, *own)
-            pairs = pairs.withColumn(side, parts).join(named, [*_GROUP, side])
-        close = materialize(
-            pairs.where("a <= b")
-            .where(F.expr(_SQUARED_GAP) <= epsilon**2)
-            .withColumn("all_link", F.sqrt(F.expr(_SQUARED_REACH)) <= epsilon - 2 * _SLACK)
-            .drop("low_a", "high_a", "low_b", "high_b")
+    tiles = vectors.groupBy(*_GROUP, "tile").agg(
+        F.min("place").alias("place"), F.count("size").alias("blocks"), *_box()
+    )
+    counted = running_totals(tiles, _GROUP, ["place"], {"blocks": sum_of("blocks")})
+    tiles = materialize(counted.selectExpr("*", f"blocks_before div {span_blocks} AS span"))
+    balls = sequence.where("size IS NOT NULL").drop("embedding", "node", "copies")
+    return (
+        _pair_spans(tiles, epsilon)
+        .selectExpr("*", "explode(array_distinct(array(a, b))) AS span")
+        .join(balls.join(tiles.select("tile", "span"), "tile"), [*_GROUP, "span"])
+        .groupBy(*_GROUP, "a", "b")
+        .applyInArrow(
+            lambda blocks: pair_blocks(blocks, epsilon),
+            "block long, root long, links long, is_own boolean, tile long, is_visitor boolean",
         )
-        settled.append(close.where("all_link").withColumn("blocks_each", F.lit(blocks_each)))
-        pairs = close.where("NOT all_link").select(*_GROUP, "a", "b")
-    return pairs, stack(settled)
+        .groupBy("block", "tile", "is_visitor")
+        .agg(
+            *(F.min("root").alias("root"), F.collect_set("root").alias("roots")),
+            *(F.sum("links").alias("links"), F.bool_or("is_own").alias("is_own")),
+        )
+    )
 
 
-def _count_links(all_linked: DataFrame, sequence: DataFrame) -> DataFrame:
-    """Rows like those of ``_join_blocks`` for pairs of intervals whose vectors all link.
+def _box() -> list[Column]:
+    """Aggregates boxes from ``low`` to ``high`` to one around them."""
+    return [
+        F.array(*(extreme(F.col(name)[at]) for at in range(_BOX_AXES))).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    ]
 
-    An interval's partners are added up first, so a vector gets one row per size of interval.
-    """
-    sides = "stack(2, 1, a, first_a, weight_b, 2, b, first_b, weight_a)"
-    blocks = "sequence(part * blocks_each, (part + 1) * blocks_each - 1)"
-    members = (
-        all_linked.selectExpr("*", "a = b AS is_own", f"{sides} AS (side, part, root, links)")
-        .where("side = 1 OR NOT is_own")
-        .groupBy(*_GROUP, "blocks_each", "part", "root")
-        .agg(F.sum("links").alias("links"), F.bool_or("is_own").alias("is_own"))
-        .withColumn("block", F.explode(F.expr(blocks)))
-        .join(sequence, [*_GROUP, "block"])
-        .selectExpr("node", "root", "links - if(is_own, copies, 0) AS links")
-    )
-    return members.union(all_linked.selectExpr("first_a", "first_b", "0L"))
-
-
-def _join_blocks(blocks: pa.Table, cosine: float, epsilon: float) -> pa.Table:
-    """For each linked vector of one or two blocks, its links there and the root of its tree."""
-    units, points = (_matrix(blocks[name].combine_chunks()) for name in ("unit", "point"))
-    nodes, copies, block = (blocks[name].to_numpy() for name in ("node", "copies", "block"))
-    first = slice(0, np.searchsorted(block, block[0], "right"))
-    second = slice(np.searchsorted(block, block[-1]), len(block))
-
-    links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for a, b in _close_leaves(points, first, second, epsilon):
-        is_link = units[a] @ units[b].T >= cosine
-        if a == b:
-            is_link = np.triu(is_link, 1)
-        if is_link.any():
-            links[a] += is_link @ copies[b]
-            links[b] += copies[a] @ is_link
-            left, right = np.nonzero(is_link & (root[a, None] != root[b]))
-            merge_trees(root, left + a.start, right + b.start)
-    return pa.table({"node": nodes, "root": nodes[root], "links": links}).filter(links > 0)
-
-
-def _close_leaves(
-    points: np.ndarray, a: slice, b: slice, epsilon: float
-) -> Iterator[tuple[slice, slice]]:
-    gaps = np.maximum(points[a].min(0) - points[b].max(0), points[b].min(0) - points[a].max(0))
-    if np.linalg.norm(gaps.clip(0)) > epsilon:
-        return
-    pairs = [(x, y) for x in _halves(a) for y in _halves(b) if x.start <= y.start]
-    if len(pairs) == 1:
-        yield a, b
-        return
-    for x, y in pairs:
-        yield from _close_leaves(points, x, y, epsilon)
-
-
-def _halves(rows: slice) -> list[slice]:
-    if rows.stop - rows.start <= _LEAF_ROWS:
-        return [rows]
-    middle = (rows.start + rows.stop) // 2
-    return [slice(rows.start, middle), slice(middle, rows.stop)]
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+def _pair_spans(boxes: DataFrame, epsilon: float) -> DataFrame:
+    """The pairs ``a`` <= ``b`` of spans that may have a link, found from the top down."""
+    last_span, spans_each = boxes.agg(F.max("span")).first()[0] or 0, 1
+    while spans_each <= last_span:
+        spans_each *= _PARTS
+    gap = "pow(greatest(0D, low_a[{0}] - high_b[{0}], low_b[{0}] - high_a[{0}]), 2)"
+    is_close = F.expr(" + ".join(map(gap.format, range(_BOX_AXES)))) <= (epsilon + SLACK) ** 2
+
+    pairs = boxes.where("span = 0").selectExpr(*_GROUP, "span AS a", "span AS b").distinct()
+    while spans_each > 1:
+        spans_each //= _PARTS
+        intervals = boxes.groupBy(*_GROUP, F.expr(f"span div {spans_each}")).agg(*_box())
+        for side in "ab":
+            parts = F.expr(f"explode(sequence({side} * {_PARTS}, ({side} + 1) * {_PARTS} - 1))")
+            named = intervals.toDF(*_GROUP, side, f"low_{side}", f"high_{side}")
+            pairs = pairs.withColumn(side, parts).join(named, [*_GROUP, side])
+        pairs = materialize(pairs.where("a <= b").where(is_close).select(*_GROUP, "a", "b"))
+    return pairs
+
+
+def _meetings(sequence: DataFrame, sent: DataFrame, task_rows: int) -> DataFrame:
+    """The vectors of the blocks ``sent`` to each ``tile``. Many visitors are dealt into shares."""
+    sizes = sequence.where("size IS NOT NULL").select("block", "size")
+    visiting = sent.where("is_visitor").join(sizes, "block").groupBy("tile")
+    shares = visiting.agg(F.ceil(F.sum("size") / task_rows).alias("shares"))
+    dealt = "if(is_visitor, array(pmod(xxhash64(block), shares)), sequence(0, shares - 1))"
+    routes = sent.join(shares, "tile").selectExpr(*sent.columns, f"explode({dealt}) AS share")
+    vectors = sequence.drop(*_GROUP, "tile", "point", "weight")
+    return vectors.join(lookup_table(routes), "block")
