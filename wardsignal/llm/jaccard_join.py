@@ -6,11 +6,14 @@ document chooses its own m: a longer prefix reads more postings, but leaves fewe
 verify, and the shingles' frequencies tell what either would cost.
 
 Documents with equal sets are joined once. A shingle that only one set has comes first in the order
-and can match nothing, so it is counted and dropped. Shingles are compared by 64-bit hashes.
+and can match nothing, so it is counted and dropped. Shingles that exactly the same sets have, such
+as those of a stock sentence, form a bundle and are joined as one. Shingles and bundles are compared
+by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -70,7 +73,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     ``class_id`` is the least id with the same set, ``component_id`` the least that links lead to.
     Words are separated by ASCII white space, with A to Z in lower case. A text of too few words
     is one shingle. A text without words, or null, has none and links with nothing. Rows without an
-    id are left out, and a repeated id counts once, with its greatest text.
+    id are left out, and a repeated id counts once, with its greatest text. Long texts are read
+    whole, other columns are ignored, and no documents give no rows.
 
     A large group of near copies is never expanded into pairs. Its documents are first verified
     against the most typical one of each crowded shingle, and the join then skips the pairs that are
@@ -105,9 +109,9 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 def _shingle_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """All documents' classes, and the sets of those classes that share enough to have a link.
 
-    A set has ``n_shingles``; its shared ``shingles`` from rare to frequent, and how many ``others``
-    have each; the parities of those shingles in 256 hash slots; and its ``typicality``, which is
-    proportional to its cosine with the sum of all other sets.
+    A set has ``n_shingles``; its shared ``shingles`` from rare to frequent, their ``bundles``, and
+    how many ``others`` have each; the parities of those shingles in 256 hash slots; and its
+    ``typicality``, which is proportional to its cosine with the sum of all other sets.
     """
     describe = partial(_describe_sets, words=similarity.words)
     sizes = materialize(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary"))
@@ -121,18 +125,19 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         )
     )
     # Most shared shingles are in exactly two sets; those are left out of the table.
-    frequent = materialize(shared.groupBy("key").count().where("count > 2"))
+    holders = F.count("*").alias("count"), F.expr("bit_xor(xxhash64(doc_id)) AS bundle")
+    frequent = materialize(shared.groupBy("key").agg(*holders).where("count > 2"))
     parities = [
         f"bit_xor(if(key & 3 = {word}, shiftleft(1L, int(key >> 2 & 63)), 0)) AS {name}"
         for word, name in enumerate(_PARITIES)
     ]
     sets = materialize(
         shared.join(frequent, "key", "left")
-        .selectExpr("doc_id", "key", "coalesce(count, 2) - 1 AS others")
+        .selectExpr("doc_id", "key", "bundle", "coalesce(count, 2) - 1 AS others")
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(
-            F.collect_list(F.struct("others", "key")).alias("held"),
+            F.expr("collect_list(struct(others, coalesce(bundle, key) AS bundle, key)) AS held"),
             F.sum("others").alias("reach"),
             *map(F.expr, parities),
         )
@@ -141,7 +146,7 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         .withColumn("held", F.sort_array("held"))
         .selectExpr(
             *("doc_id", "n_shingles", "held.key AS shingles", "held.others AS others", *_PARITIES),
-            "reach / sqrt(n_shingles) AS typicality",
+            *("held.bundle AS bundles", "reach / sqrt(n_shingles) AS typicality"),
         )
     )
     classes = sizes.join(copies, "doc_id", "left")
@@ -149,24 +154,29 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 
 def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per set and prefix shingle; ``rest`` counts the shingles from that one on.
+    """One row per set and bundle in its prefix: its ``weight`` in shingles, and the ``rest``.
 
-    A pair uses the number of ``matches`` that its larger set chose. So a prefix is long enough for
-    the set's own choice against smaller sets, and for any choice of a larger one.
+    The rest counts the shingles from that bundle on. A pair uses the number of ``matches`` that its
+    larger set chose. So a prefix is long enough for the set's own choice against smaller sets. Its
+    beginning, which ``serves_larger``, is long enough for any choice of a larger one.
     """
     percent, most = similarity.percent, similarity.max_matches
     with_smaller = f"int((n_shingles * {percent} + 99) div 100)"
     with_larger = f"int((n_shingles * {2 * percent} + {99 + percent}) div {100 + percent})"
-    length = f"n_shared + greatest(matches - overlap, {most} - {with_larger})"
+    length = f"n_shared + least(greatest(matches - overlap, {most} - {with_larger}), 0)"
+    borders = "filter(sequence(0, length), i -> i IN (0, length) OR bundles[i] != bundles[i - 1])"
+    runs = """transform(slice(borders, 2, length), (stop, i) -> named_struct(
+        'key', bundles[stop - 1], 'weight', stop - borders[i], 'rest', n_shared - borders[i]))"""
     return (
-        sets.selectExpr("*", "size(shingles) AS n_shared", f"{with_smaller} AS overlap")
+        sets.selectExpr("*", "size(bundles) AS n_shared", f"{with_smaller} AS overlap")
         .withColumn("matches", cheapest_matches(F.col("others"), F.col("overlap"), most))
+        .withColumn("length", F.expr(length))
+        .withColumn("borders", F.expr(borders))
         .selectExpr(
             *("doc_id", "n_shingles", "n_shared", "matches", "typicality", *_PARITIES),
-            f"posexplode(slice(shingles, 1, {length})) AS (pos, key)",
+            f"inline({runs})",
         )
-        .withColumn("rest", F.expr("n_shared - pos"))
-        .drop("pos")
+        .withColumn("serves_larger", F.expr(f"rest + {most} > {with_larger}"))
     )
 
 
@@ -203,50 +213,66 @@ def _followers(postings: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def _candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of different teams that share as many prefix shingles as the larger set asks for.
-
-    The largest team of a crowded shingle does not probe it; the other teams' probes find all pairs
-    that are left. A long posting list is salted, so that several tasks share it.
-    """
-    crowds = materialize(
-        postings.groupBy("key", "team")
-        .count()
-        .groupBy("key")
-        .agg(F.expr("max(struct(count, team)).team AS largest"), F.sum("count").alias("length"))
-        .where(F.col("length") > similarity.crowd)
-    )
-    marked = postings.join(crowds, "key", "left").selectExpr(
-        *postings.columns,
-        "NOT team <=> largest AS is_probing",
-        f"coalesce(length div {_POSTINGS_PER_SALT}, 0) + 1 AS salts",
-    )
-    probes = marked.where("is_probing").selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
-    index = marked.selectExpr("*", "pmod(xxhash64(doc_id), salts) AS salt")
-
+    """The pairs of different teams that share as many prefix shingles as the larger set asks."""
     percent, sizes = similarity.percent, "(x.n_shingles + y.n_shingles)"
-    overlap = f"({percent} * {sizes} + {99 + percent}) div {100 + percent}"
-    matches = "if((x.n_shingles, x.doc_id) > (y.n_shingles, y.doc_id), x.matches, y.matches)"
+    overlap = f"(({percent} * {sizes} + {99 + percent}) div {100 + percent})"
+    matched = f"least(x.weight, y.weight, least(x.rest, y.rest) + x.matches - {overlap})"
     # Each bit in which the parities differ stands for at least one shingle that only one set has.
     differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _PARITIES)
     return (
-        probes.alias("x")
-        .join(index.alias("y"), ["key", "salt"])
-        .where("x.team != y.team AND (x.doc_id < y.doc_id OR NOT y.is_probing)")
-        .where(f"least(x.n_shared, y.n_shared) >= {overlap}")
-        .where(f"least(x.rest, y.rest) + {matches} > {overlap}")
-        .where(f"x.n_shared + y.n_shared - ({differing}) >= 2 * ({overlap})")
+        _joined_postings(postings, similarity)
+        .where("x.team != y.team AND (x.n_shingles, x.doc_id) > (y.n_shingles, y.doc_id)")
+        .where(f"least(x.n_shared, y.n_shared) >= {overlap} AND {matched} > 0")
+        .where(f"x.n_shared + y.n_shared - ({differing}) >= 2 * {overlap}")
         .selectExpr(
             "least(x.doc_id, y.doc_id) AS a",
             "greatest(x.doc_id, y.doc_id) AS b",
-            f"{matches} AS matches",
+            *("x.matches", f"{matched} AS matched"),
         )
         .groupBy("a", "b", "matches")
-        .count()
-        .where("count >= matches")
+        .agg(F.sum("matched").alias("matched"))
+        .where("matched >= matches")
         .select("a", "b")
     )
 
 
+def _joined_postings(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each posting ``x`` with the postings ``y`` of its bundle that may be of a smaller partner.
+
+    A crowded list is split three ways. Sets are listed by their ``band`` of size, and a posting
+    looks only at the bands that its place in the prefix allows. The list's largest team meets only
+    the others, under negative salts. And those others are sent to every ``salt``, so that several
+    tasks share a long list.
+    """
+    crowds = materialize(
+        postings.groupBy("key", "team")
+        .count()
+        .groupBy("key")
+        .agg(F.expr("max(struct(count, team)).team AS largest"), F.sum("count").alias("length"))
+        .where(F.col("length") > similarity.crowd)
+        .selectExpr("key", "largest", f"length div {_POSTINGS_PER_SALT} + 1 AS salts")
+    )
+    marked, percent = postings.join(crowds, "key", "left"), similarity.percent
+
+    def keyed(rows: DataFrame, sizes: list[str], inside: str, outside: str) -> DataFrame:
+        least, most = (f"floor(ln({size}) / {math.log(101 / percent) / 3}D)" for size in sizes)
+        bands = f"if(salts IS NULL, array(0L), sequence({least}, {most}))"
+        salts = f"if(salts IS NULL, array(0L), if(team = largest, {inside}, {outside}))"
+        spread = rows.withColumn("band", F.expr(f"explode({bands})"))
+        return spread.selectExpr(*postings.columns, "band", f"explode({salts}) AS salt")
+
+    own = "pmod(xxhash64(doc_id), salts)"
+    partner_sizes = [
+        f"(n_shingles * {percent} + 99) div 100",
+        f"least({100 + percent}L * (rest + matches - 1) div {percent} - n_shingles, n_shingles)",
+    ]
+    larger = marked.where(" <= ".join(partner_sizes))
+    probes = keyed(larger, partner_sizes, f"array(-1 - {own})", "sequence(0, salts - 1)")
+    everywhere = f"array_append(sequence(-salts, -1), {own})"
+    index = keyed(marked.where("serves_larger"), ["n_shingles"] * 2, f"array({own})", everywhere)
+    return probes.alias("x").join(index.alias("y"), ["key", "band", "salt"])
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the pairs ``a``, ``b`` that are links, with their ``n_common`` and ``n_union``."""
     compared = pairs
