@@ -3,10 +3,14 @@ from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from tests.comparing import plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents_of
-from wardsignal.llm import tables
+from wardsignal.llm import shared_keys, tables
 from wardsignal.llm.components import connected_components
 from wardsignal.llm.shared_keys import shared_postings
 from wardsignal.llm.spans import covered_ranges
@@ -62,7 +66,28 @@ def test_components_of_a_chain_a_hub_and_random_links(spark, many_partitions):
     assert sorted(found.collect()) == sorted(brute_force.components(nodes, links).items())
 
 
-def test_shared_postings_are_those_whose_key_repeats(spark):
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    first, second = tables.freeing_shuffles(spark), tables.freeing_shuffles(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(tables._DROP_SHUFFLE_FILES) == "true"
+    assert spark.conf.get(tables._DROP_SHUFFLE_FILES) == "false"
+
+
+def test_packs_stay_long_with_a_million_buckets():
+    keys = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 500_000)
+    keys[::3] = 7
+    packs = shared_keys._pack(pa.record_batch({"key": keys}), 10**6, 1024).to_pylist()
+    assert sum(len(pack["key"]) for pack in packs) == len(keys) > 400 * len(packs)
+    for pack in packs:
+        ranges = {key % 10**6 // 1024 for key in pack["key"]}
+        assert set(pack["key"]) == {7} if pack["is_surplus"] else ranges == {pack["bucket"] // 1024}
+
+
+@pytest.mark.parametrize("fan_out", [1024, 5])
+def test_shared_postings_are_those_whose_key_repeats(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(shared_keys, "_FAN_OUT", fan_out)
     draw = random.Random(0)
     keys = [draw.randrange(-3000, 3000) if row % 3 else 5 for row in range(4000)]
     rows = literal_rows(spark, enumerate(keys), "doc_id long, key long")

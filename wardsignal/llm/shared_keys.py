@@ -8,13 +8,23 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from wardsignal.llm.batches import Batches, gathered, run_starts
 from wardsignal.llm.tables import task_count
+from wardsignal.session import apply_defaults
 
 _PACKED_AT_ONCE = 500_000
 _BUCKET_POSTINGS = 1_500_000
+_SURPLUS_PER_PACK = 2048
+_FAN_OUT = 1024
+
+# Where a posting goes depends on its batch. If a lost task's input comes in another order the next
+# time, these make Spark notice, and run all readers of the shuffle again.
+_RETRY_SETTINGS = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def shared_postings(
@@ -28,52 +38,83 @@ def shared_postings(
     Nearly all keys of a corpus are unique, so postings cross the shuffle packed into arrays and
     only the shared ones become rows. Of a key's postings in one batch, two go to its bucket. The
     rest are known to be shared and are dealt out evenly, so a frequent key makes no task large.
+
+    A batch is never cut into more than 1,024 packs, which keeps them long at any size. With more
+    buckets, postings go to a range of buckets first and are split further there, in one more
+    shuffle for each factor of 1,024.
     """
     spark = rows.sparkSession
+    apply_defaults(spark, _RETRY_SETTINGS)
     needed = task_count(spark, expected, 100_000, _BUCKET_POSTINGS)
     tasks = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    buckets = tasks * math.ceil(needed / tasks)
+    buckets, strides = tasks * math.ceil(needed / tasks), [1]
+    while strides[0] * _FAN_OUT < buckets:
+        strides.insert(0, strides[0] * _FAN_OUT)
 
     def pack(batches: Batches) -> Batches:
         for batch in gathered(postings(batches), _PACKED_AT_ONCE):
-            yield _pack(batch, buckets)
+            yield _pack(batch, buckets, strides[0])
+
+    def by_bucket(packs: DataFrame) -> GroupedData:
+        return packs.repartitionById(tasks, "bucket").groupBy("bucket", "is_surplus")
 
     arrays = ", ".join(f"{name} array<long>" for name in columns)
-    return (
-        rows.mapInArrow(pack, f"bucket int, is_surplus boolean, {arrays}")
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket", "is_surplus")
-        .applyInArrow(_keep_shared, ", ".join(f"{name} long" for name in columns))
-    )
+    packs = rows.mapInArrow(pack, f"bucket int, is_surplus boolean, {arrays}")
+    for stride in strides[1:]:
+        packs = by_bucket(packs).applyInArrow(_splitter(buckets, stride), packs.schema)
+    schema = ", ".join(f"{name} long" for name in columns)
+    return by_bucket(packs).applyInArrow(_keep_shared, schema)
 
 
-def _pack(postings: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+def _pack(postings: pa.RecordBatch, buckets: int, stride: int) -> pa.RecordBatch:
+    """One pack per range of ``stride`` buckets, sent to any one of them, and packs of surplus."""
     keys = postings["key"].to_numpy()
     by_key = np.argsort(keys)
     ordered = keys[by_key]
     surplus = by_key[2:][ordered[2:] == ordered[:-2]]
-    # Surplus postings get packs of their own, numbered after the buckets.
-    packs = (keys % buckets).astype(np.min_scalar_type(2 * buckets))
-    packs[surplus] = buckets + (packs[surplus] + surplus) % buckets
+    # A batch lies within one range of the step before, so these numbers tell its packs apart.
+    packs = keys % buckets // stride % _FAN_OUT
+    packs[surplus] = _FAN_OUT + np.arange(len(surplus)) // _SURPLUS_PER_PACK
+    packs = packs.astype(np.min_scalar_type(packs.max()))
 
     by_pack = np.argsort(packs, kind="stable")
     starts = run_starts(packs[by_pack])
-    numbers = packs[by_pack[starts]].astype(np.int32)
+    is_surplus = packs[by_pack[starts]] >= _FAN_OUT
+    first = np.where(is_surplus, 0, keys[by_pack[starts]] % buckets // stride * stride)
+    stop = np.where(is_surplus, buckets, np.minimum(first + stride, buckets))
+    seed = [int(column.to_numpy().sum()) % 2**64 for column in postings.columns]
+    chosen = np.random.default_rng(seed).integers(first, stop).astype(np.int32)
     offsets = np.append(starts, len(keys))
     arrays = {
         name: pa.ListArray.from_arrays(offsets, postings[name].take(by_pack))
         for name in postings.schema.names
     }
-    return pa.record_batch({"bucket": numbers % buckets, "is_surplus": numbers >= buckets} | arrays)
+    return pa.record_batch({"bucket": chosen, "is_surplus": is_surplus} | arrays)
+
+
+def _splitter(buckets: int, stride: int) -> Callable:
+    def split(
+        group: tuple[pa.Scalar, ...], packs: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        if group[1].as_py():
+            yield from packs
+            return
+        held = pa.concat_batches(list(map(_unpack, packs)))
+        # Packs arrive in any order, and a task that runs again must send each posting the same way.
+        ordered = held.sort_by([(name, "ascending") for name in held.schema.names])
+        yield _pack(ordered, buckets, stride)
+
+    return split
+
+
+def _unpack(packs: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch({name: packs[name].flatten() for name in packs.schema.names[2:]})
 
 
 def _keep_shared(
     group: tuple[pa.Scalar, ...], packs: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    postings = (
-        pa.record_batch({name: pack[name].flatten() for name in pack.schema.names[2:]})
-        for pack in packs
-    )
+    postings = map(_unpack, packs)
     if group[1].as_py():
         yield from postings
         return

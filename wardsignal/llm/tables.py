@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial, wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ _ROW_GROUP_ROWS = 32_768
 _SETTINGS = ADAPTIVE_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_freeing: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_freeing_lock = threading.Lock()
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Opens ``<source>/<name>.parquet`` and sizes shuffles to it, unless the session has."""
@@ -69,15 +75,27 @@ def document_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
     return one_row_per_id(rows, "doc_id", "text")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Makes writes inside the block free the shuffle files that went into them.
+
+    The setting belongs to the session, so the last of several threads to leave restores it.
+    """
+    with _freeing_lock:
+        # Only the first entry holds what the session had; it is the last to be put back.
+        _freeing.setdefault(spark, []).append(spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _freeing_lock:
+            spark.conf.set(_DROP_SHUFFLE_FILES, _freeing[spark].pop())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Stages ``rows`` in the shared folder and frees the shuffle files that went into them."""
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return stage(rows)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, earlier)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
