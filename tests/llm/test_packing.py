@@ -90,6 +90,22 @@ def test_sequences_hold_every_token_of_odd_documents_once(spark):
     }
 
 
+@pytest.mark.parametrize(("longest", "excess"), [(400, 0.0003), (1024, 0.005)])
+def test_many_shards_pack_nearly_as_tightly_as_one(spark, longest, excess):
+    lengths = np.random.default_rng(0).integers(1, longest + 1, 48_000).tolist()
+    rows = [(at, 0, length) for at, length in enumerate(lengths)]
+    pieces = literal_rows(spark, rows, "doc_id long, piece int, length long")
+    clashing = pieces.selectExpr("*", "'x' AS shard", "'x' AS is_loose", "'x' AS offset")
+    packed = pack_pieces(clashing, shard_pieces=2000).collect()
+    assert sorted(row[:5] for row in packed) == [(*row, "x", "x") for row in rows]
+
+    def sequences(own):
+        return 1 + max(number for number, _ in best_fit(sorted(own, reverse=True), 1024))
+
+    apart = sum(sequences(lengths[shard::24]) for shard in range(24))
+    assert len(gapless_sequences(packed, 1024)) <= (1 + excess) * sequences(lengths) < apart
+
+
 def test_no_documents_give_no_pieces_and_overlong_pieces_are_refused(spark):
     pieces = token_pieces(documents_of(spark, []), queries.default_tokenizer())
     assert pack_pieces(pieces).collect() == []

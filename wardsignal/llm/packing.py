@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.llm.tables import materialize
+from wardsignal.operators.joins import stack
+
+_SHARDS_MERGED = 4
+_PLACES = (
+    "doc_id long, piece int, length long, shard long,"
+    " sequence_id long, offset long, is_loose boolean"
+)
 
 
 def pack_pieces(
@@ -20,9 +27,12 @@ def pack_pieces(
     """Adds to each row of ``token_pieces`` its ``sequence_id`` and its ``offset`` there.
 
     No sequence holds more than ``capacity`` tokens, and none has gaps. Pieces are dealt by hash
-    into shards of about ``shard_pieces``, so every shard has the corpus's mix of lengths and packs
-    nearly as tightly as all pieces together would. Pieces of equal length are placed in the order
-    of ``doc_id`` and ``piece``, so the result does not depend on partitioning.
+    into shards of about ``shard_pieces``, so every shard has about the corpus's mix of lengths.
+    Where one has room left, another has short pieces to spare. So a quarter of each shard is packed
+    again with that of three others, and so on until all have met.
+
+    Pieces of equal length are placed in the order of ``doc_id`` and ``piece``, so the result does
+    not depend on partitioning. Other columns are kept, and no pieces give no rows.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     count, fitting = pieces.selectExpr(
@@ -30,26 +40,50 @@ def pack_pieces(
     ).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces do not have a length from 1 to {capacity}")
-    shards = max(math.ceil(count / shard_pieces), 1)
+    shards = first_shards = max(math.ceil(count / shard_pieces), 1)
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(
-            [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        )
-        bins, offsets = np.array(list(best_fit(rows["length"].to_pylist(), capacity))).T
-        placed = {"sequence_id": bins * shards + rows["shard"].to_numpy(), "offset": offsets}
-        return pa.table({"doc_id": rows["doc_id"], "piece": rows["piece"]} | placed)
+        rows, bins, offsets = _packed(rows, capacity)
+        numbers = bins * first_shards + rows["shard"].to_numpy()
+        return _placed(rows, numbers, offsets, shard_pieces // _SHARDS_MERGED)
+
+    def repack(earlier: pa.Table) -> pa.Table:
+        rows, bins, offsets = _packed(earlier, capacity)
+        numbers = rows["sequence_id"].to_numpy()
+        if bins.max() < len(free := np.unique(numbers)):
+            return _placed(rows, free[bins], offsets, shard_pieces // _SHARDS_MERGED)
+        return _placed(rows, numbers, rows["offset"].to_numpy(), shard_pieces // _SHARDS_MERGED)
 
     shard = f"pmod(xxhash64(doc_id, piece), {shards}) AS shard"
-    places = (
-        pieces.selectExpr("bigint(doc_id) AS doc_id", "int(piece) AS piece", "length", shard)
-        .repartition(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(pack_shard, "doc_id long, piece int, sequence_id long, offset long")
-    )
+    dealt = pieces.selectExpr("bigint(doc_id)", "int(piece)", "bigint(length)", shard)
+    placed = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(pack_shard, _PLACES)
+    settled = []
+    while shards > 1:
+        placed, shards = materialize(placed), math.ceil(shards / _SHARDS_MERGED)
+        settled.append(placed.where("NOT is_loose"))
+        loose = placed.where("is_loose").withColumn("shard", F.expr(f"shard div {_SHARDS_MERGED}"))
+        placed = loose.repartition(shards, "shard").groupBy("shard").applyInArrow(repack, _PLACES)
+    places = stack([*settled, placed]).select("doc_id", "piece", "sequence_id", "offset")
     return pieces.join(places, ["doc_id", "piece"])
 
 
+def _packed(rows: pa.Table, capacity: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The pieces from longest to shortest, with their bins and offsets."""
+    rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    return rows, *np.array(list(best_fit(rows["length"].to_pylist(), capacity))).T
+
+
+def _placed(rows: pa.Table, numbers: np.ndarray, offsets: np.ndarray, most_loose: int) -> pa.Table:
+    """Marks as loose the sequences that are emptiest, and the last, which hold short pieces."""
+    _, sequence_of, pieces = np.unique(numbers, return_inverse=True, return_counts=True)
+    by_tokens = np.argsort(np.bincount(sequence_of, rows["length"].to_numpy()), kind="stable")
+    from_last = np.arange(len(pieces))[::-1]
+    turn = np.argsort(np.minimum(np.argsort(by_tokens), from_last), kind="stable")
+    is_loose = np.isin(sequence_of, turn[np.cumsum(pieces[turn]) <= most_loose])
+    kept = {name: rows[name] for name in ("doc_id", "piece", "length", "shard")}
+    return pa.table(kept | {"sequence_id": numbers, "offset": offsets, "is_loose": is_loose})
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` and ``length``, and its pieces' documents and offsets."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

@@ -38,7 +38,9 @@ def token_pieces(
 
     Returns per piece: ``doc_id``; ``piece``, from 0; ``start``, the document's ids before it;
     ``length``; and ``ids`` as little-endian unsigned 32-bit integers. Only a document's first piece
-    can be shorter than ``capacity``. A null or empty text is one piece that holds ``end_id``.
+    can be shorter than ``capacity``. A null or empty text is one piece that holds ``end_id``. Rows
+    without an id are left out, a repeated id counts once, with its greatest text, and other columns
+    are ignored. No documents give no pieces.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; executors need no copy of it.
     """
