@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 from tests.comparing import assert_matches_sql
@@ -49,6 +50,19 @@ def test_empty_tables(spark):
     assert find_contamination(documents.limit(0), benchmark).collect() == []
 
 
+def test_the_job_digests_item_ids_sorted_as_strings(spark, tmp_path):
+    tables = {
+        "documents": documents_of(spark, [(1, "Red, green or blue?"), (2, None)]),
+        "benchmark": benchmark_of(spark, [(9, "red green"), (10, "BLUE"), (10, "green"), (2, "x")]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert sorted(queries.benchmark_overlap(spark, str(tmp_path)).collect()) == [
+        (1, 4, 3, 2, hashlib.sha256(b"10,9").hexdigest(), True),
+        (2, 0, 0, 0, hashlib.sha256().hexdigest(), False),
+    ]
+
+
 def test_the_job_matches_its_statement(spark, source):
     result = queries.benchmark_overlap(spark, source)
     assert result.where("contaminated").count() > 0

@@ -1,6 +1,10 @@
+import zlib
+
 import numpy as np
+import pandas as pd
 import pytest
 
+from tests.llm.brute_force import spark_hash
 from tests.llm.corpus import (
     by_id,
     documents_of,
@@ -10,7 +14,12 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from wardsignal.llm import queries
-from wardsignal.llm.language_id import Spectrum, fit_language_model, identify_languages
+from wardsignal.llm.language_id import (
+    LanguageModel,
+    Spectrum,
+    fit_language_model,
+    identify_languages,
+)
 from wardsignal.sources.literals import literal_rows
 
 ALPHABETS = {"el": "αβγδεζηθ", "xa": "aeioulmn", "xb": "aeiotksr"}
@@ -68,6 +77,57 @@ def test_without_training_rows_every_text_is_undetermined(spark):
     assert found.collect() == [(1, "und", 0.0)]
 
 
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    tied = LanguageModel(("aa", "bb", "cc"), np.tile([0.5, 1, 1], (2**8, 1)), Spectrum(bits=8))
+    assert identify_languages(documents_of(spark, [(1, "x")]), tied).collect() == [(1, "bb", 0.4)]
+
+
+def test_the_landmarks_grow_with_the_languages(spark):
+    letters = {f"x{at}": "".join(chr(0x4E00 + 2 * at + k) for k in range(3)) for at in range(300)}
+    texts = [(prose(12, (lang, at), own), lang) for at in range(4) for lang, own in letters.items()]
+    rows = labelled(spark, [(i, *row) for i, row in enumerate(texts)])
+    model = fit_language_model(rows.where("doc_id >= 300"), spectrum=Spectrum(bits=13))
+    found = by_id(identify_languages(rows.where("doc_id < 300"), model))
+    assert [found[i].lang_pred for i in range(300)] == list(letters)
+
+
+def plain_features(text):
+    """A text as a unit row over the slots of its n-grams."""
+    padded, row = f" {text.lower()} ", np.zeros(2**17)
+    for gram in {padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)}:
+        value = 0x9E3779B1
+        for character in gram:
+            value = (value + ord(character)) * 0x9E3779B1 % 2**32
+        row[value >> 15] = 1
+    return row / np.linalg.norm(row)
+
+
+def test_the_job_equals_a_numpy_version_that_never_sees_held_out_labels(
+    spark, small_source, tmp_path
+):
+    rows = pd.read_parquet(f"{small_source}/documents.parquet").set_index("doc_id")
+    is_held_out = np.array([zlib.crc32(str(i).encode()) % 3 == 1 for i in rows.index])
+    rows.loc[is_held_out, "lang"] = "misleading"
+    rows.reset_index().to_parquet(tmp_path / "documents.parquet")
+    options = {"rows_per_language": 20, "landmarks": 24}
+    found = by_id(queries.document_languages(spark, str(tmp_path), **options))
+
+    has_letter = rows.text.map(lambda text: any(map(str.isalpha, text)))
+    known = rows[~is_held_out & has_letter].copy()
+    known["draw"] = [spark_hash(i, "language") % 2**40 / 2**40 for i in known.index]
+    sample = known[known.draw * known.groupby("lang").draw.transform("size") < 20]
+    chosen = sample.sort_values("draw").groupby("lang").head(24 // known.lang.nunique())
+    assert len(chosen) < len(sample) < len(known)
+    marks, targets = np.array(list(map(plain_features, chosen.text))), pd.get_dummies(sample.lang)
+    kernels = pd.DataFrame([marks @ plain_features(text) for text in rows.text], rows.index)
+    fitted = kernels.loc[sample.index].to_numpy()
+    penalty = 0.01 * marks @ marks.T + 1e-6 * np.eye(len(marks))
+    outputs = kernels @ np.linalg.solve(fitted.T @ fitted + penalty, fitted.T @ targets.to_numpy())
+    for (i, own), held_out in zip(outputs.iterrows(), is_held_out, strict=True):
+        best = targets.columns[own.argmax()], pytest.approx(own.max() / own.clip(0).sum(), abs=1e-5)
+        assert found[i] == (i, held_out, *(best if has_letter[i] else ("und", 0)))
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, source):
     languages = sample_column(source, "documents", "doc_id", "lang")
     found = by_id(queries.document_languages(spark, source))

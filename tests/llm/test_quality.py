@@ -1,12 +1,24 @@
+import math
+import string
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from tests.llm.corpus import by_id, documents_of, prose, sample_column, untidy_documents
+import xxhash
+
+from tests.llm.brute_force import spark_hash
+from tests.llm.corpus import (
+    by_id,
+    documents_of,
+    prose,
+    sample_column,
+    sample_texts,
+    untidy_documents,
+)
 from wardsignal.llm import queries
 from wardsignal.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from wardsignal.llm.quality import fit_quality_model, score_quality
@@ -97,3 +109,54 @@ def test_the_job_is_accurate_on_held_out_rows_and_blind_to_their_labels(spark, s
     assert [i for i in truth if found[i].held_out] == held_out
     assert np.mean([found[i].predicted == truth[i] for i in held_out]) >= 0.93
     assert by_id(queries.document_quality(spark, str(tmp_path))) == found
+
+
+def plain_features(text):
+    """A text's value in each slot that it uses: words, then its length, then its structure."""
+    data = text.encode()
+    words, lines, size = data.lower().split(), data.split(b"\n"), max(len(data), 1)
+    counts = Counter(xxhash.xxh3_64_intdigest(word) % 2**15 for word in words)
+    row = {slot: math.sqrt(count / len(words)) for slot, count in counts.items()}
+    magnitude = str(float(math.ceil(math.log2(1 + len(text)))))
+    row[2**15 + spark_hash("n_chars", magnitude) % 2**14] = 0.5
+
+    classes = [string.ascii_uppercase, string.digits, " \t", "\n", ".,;:", "!?", "|"]
+    classes += ["#$%&*+=@^_~\\", "()[]{}<>/", "".join(map(chr, range(128, 256)))]
+    shares = [sum(data.count(ord(member)) for member in members) / size for members in classes]
+    statistics = [1, *map(math.sqrt, shares), math.log2(1 + len(words)) / 20]
+    statistics += [x / max(len(words), 1) for x in (size / 16, len(counts))]
+    statistics += [math.hypot(*counts.values()) / max(len(words), 1)]
+    statistics += [1 - len(set(lines)) / len(lines)]
+    for at, value in enumerate(np.minimum(statistics, 1)):
+        first = 2**15 + 2**14 + 18 * at
+        row |= {first: value, first + 1 + int(16 * value): 0.5}
+    return row
+
+
+def dense_chances(x, table):
+    pairs = ((x @ table[:, 1:]) ** 2 - x**2 @ table[:, 1:] ** 2).sum(axis=1) / 2
+    return 1 / (1 + np.exp(-x @ table[:, 0] - pairs))
+
+
+def test_the_job_equals_a_dense_numpy_version(spark, small_source):
+    rows = {i: plain_features(text) for i, text in sample_texts(small_source).items()}
+    truth = sample_column(small_source, "labels", "doc_id", "quality")
+    known = [i for i in truth if zlib.crc32(str(i).encode()) % 5]
+    chosen = sorted(known, key=lambda i: spark_hash(i) ^ 2**63)[:30]
+    slots = sorted({slot for i in chosen for slot in rows[i]})
+    dense = {i: [row.get(slot, 0) for slot in slots] for i, row in rows.items()}
+
+    x, y = np.array([dense[i] for i in chosen]), np.array([truth[i] for i in chosen])
+    table = np.insert(np.random.default_rng(0).normal(0, 0.01, (len(slots), 8)), 0, 0, axis=1)
+    squares = 1e-4
+    for _ in range(400):
+        errors, factors = (dense_chances(x, table) - y) / len(y), table[:, 1:]
+        by_factor = x.T @ (errors[:, None] * (x @ factors)) - (errors @ x**2)[:, None] * factors
+        slopes = np.column_stack([errors @ x, by_factor]) + 1e-3 * table
+        squares = squares + slopes**2
+        table -= 0.05 * slopes / np.sqrt(squares)
+
+    found = by_id(queries.document_quality(spark, small_source, max_rows=30))
+    expected = dense_chances(np.array(list(dense.values())), table)
+    np.testing.assert_allclose([found[i].score for i in dense], expected, atol=1e-5)
+    assert [found[i].predicted for i in dense] == (expected >= 0.3).tolist()

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ UNDETERMINED = "und"
 
 _TEXTS_AT_ONCE = 64
 _CHARACTERS_AT_ONCE = 2**16
+_SLOTS_AT_ONCE = 8192
+_FEWEST_LANDMARKS = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Landmarks may be copies of each other, which would make the regression singular.
 _JITTER = 1e-6
@@ -92,28 +96,28 @@ def fit_language_model(
     """Learns ``lang`` from ``text``, on those documents that have a language and a letter.
 
     A language with more than ``rows_per_language`` documents is sampled down to about that many,
-    by a hash of ``doc_id``. The ``landmarks`` are shared equally among the languages. Without any
-    usable document, the model calls every text undetermined.
+    by a hash of ``doc_id``. The ``landmarks`` are shared equally among the languages, but each gets
+    at least four, however many languages there are. Without any usable document, the model calls
+    every text undetermined.
     """
     labelled = document_texts(documents, F.col("lang").cast("string")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = dict(labelled.groupBy("lang").count().take(landmarks + 1))
-    if len(counts) > landmarks:
-        raise ValueError(f"there are more languages than the {landmarks} landmarks")
+    counts = dict(labelled.groupBy("lang").count().collect())
     if not counts:
         return LanguageModel((UNDETERMINED,), np.zeros((2**spectrum.bits, 1)), spectrum)
 
     languages = sorted(counts)
     target = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    share = F.get(F.lit([rows_per_language / counts[language] for language in languages]), target)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(2**40)) / 2**40
-    drawn = labelled.where(draw < share).withColumns({"target": target, "draw": draw})
+    size = F.get(F.lit([counts[language] for language in languages]), target)
+    # About n of a language's documents have a draw below n.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(2**40)) / 2**40 * size
+    drawn = labelled.withColumns({"target": target, "draw": draw})
     with scratch_scope(documents.sparkSession):
-        sample = materialize(drawn)
-        marks = _landmarks(sample, landmarks // len(languages), spectrum)
+        sample = materialize(drawn.where(F.col("draw") < rows_per_language))
+        marks = _landmarks(sample, max(landmarks // len(languages), _FEWEST_LANDMARKS), spectrum)
         coefficients = _solve_ridge(sample, marks, len(languages), ridge, spectrum)
-    weights = np.concatenate([block @ coefficients for block in marks.blocks()])
+    weights = np.concatenate([np.float32(block @ coefficients) for block in marks.blocks()])
     return LanguageModel(tuple(languages), weights, spectrum)
 
 
@@ -122,7 +126,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0. A tie goes to the language that
     sorts first. Rows without an id are left out, and a repeated id counts once, with its greatest
-    text.
+    text. Other columns are ignored, and no documents give no rows.
     """
 
     def predict(batches: Batches) -> Batches:
@@ -150,20 +154,29 @@ class _Landmarks:
         return np.unpackbits(self._bits[slots], axis=1, count=len(self)) * self._scale
 
     def blocks(self) -> Iterator[np.ndarray]:
-        return (self[start : start + 8192] for start in range(0, len(self._bits), 8192))
+        return map(self.__getitem__, _slot_ranges(len(self._bits)))
+
+    def kernels(self, slots: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Each text's kernel with each landmark, from the result of ``Spectrum.features``."""
+        return sum(features[:, part] @ self[slots[part]] for part in _slot_ranges(len(slots)))
+
+
+def _slot_ranges(count: int) -> Iterator[slice]:
+    return (slice(start, start + _SLOTS_AT_ONCE) for start in range(0, count, _SLOTS_AT_ONCE))
 
 
 def _landmarks(sample: DataFrame, per_language: int, spectrum: Spectrum) -> _Landmarks:
-    """The first texts drawn of each language. Only ids are ranked, so the texts do not move."""
+    """The first texts drawn of each language. Only the ids with the lowest draws are ranked."""
 
     def pack(batches: Batches) -> Batches:
         for _, texts in _few_at_a_time(batches):
             rows = np.packbits(spectrum.presence(texts), axis=1)
             yield pa.record_batch({"bits": [row.tobytes() for row in rows]})
 
-    place = "row_number() OVER (PARTITION BY target ORDER BY draw, doc_id) AS place"
-    ids = sample.selectExpr("doc_id", place).where(F.col("place") <= per_language)
-    texts = sample.join(F.broadcast(ids), "doc_id").select("text")
+    early = sample.where(F.col("draw") < 2 * per_language + 32).select("target", "draw", "doc_id")
+    by_language = groupby(sorted(early.collect()), itemgetter(0))
+    ids = [row.doc_id for _, own in by_language for row in islice(own, per_language)]
+    texts = sample.where(F.col("doc_id").isin(ids)).select("text")
     chosen = texts.mapInArrow(pack, "bits binary").collect()
     rows = np.array([np.frombuffer(row.bits, np.uint8) for row in sorted(chosen)])
     return _Landmarks(np.unpackbits(rows, axis=1))
