@@ -18,13 +18,14 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardsignal.llm.batches import Batches
 from wardsignal.llm.tables import materialize, one_row_per_id, task_count
 from wardsignal.sources import files
+from wardsignal.sources.outputs import replacing
 
 CHUNK_BYTES = 2**20
 PAGE_PREFIX = "urn:wardsignal:page:"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
+_OWN_FILE = re.compile(r"\.?part-[0-9]+\.warc\.gz")
 _HEADER_BYTES = 512
 _LONGEST_LINE = 64 * 2**20
 _BATCH_BYTES = 8 * 2**20
@@ -114,26 +117,25 @@ def write_archives(
     the job. A null ``url`` is written as ``about:blank``.
 
     Files get about ``file_bytes`` before compression. Each appears under its name only when it is
-    complete, so a task that is lost and run again leaves no record twice. ``folder`` must be empty.
+    complete, so a task that is lost and run again leaves no record twice. Together they take the
+    place of the archives that an earlier run wrote to ``folder``, which may hold nothing else.
     """
     spark = records.sparkSession
-    if files.list_names(spark, folder):
-        raise FileExistsError(f"{folder} is not empty")
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    target = system.makeQualified(location).toString()
+    if not all(map(_OWN_FILE.match, files.list_names(spark, folder))):
+        raise FileExistsError(f"will not replace {folder}: it holds other files")
+    final = files.qualified(spark, folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Batches) -> Batches:
+    def write(batches: Batches, *, target: str) -> Batches:
         rows = (row for batch in batches for row in _rows_of(batch))
         for number, own in groupby(rows, itemgetter("file")):
             name = f"part-{number:06d}.warc.gz"
             count = _write_file(target, name, own, date)
-            yield pa.record_batch({"file": [f"{target}/{name}"], "records": [count]})
+            yield pa.record_batch({"file": [f"{final}/{name}"], "records": [count]})
 
     total = records.agg(F.sum(F.col("payload_bytes") + _HEADER_BYTES)).first()[0] or 0
     count = task_count(spark, total, CHUNK_BYTES, file_bytes)
-    return materialize(
+    in_order = (
         records.selectExpr(
             "record_id", "url", "payload_bytes", "payload_digest", "refers_to", "-1 AS chunk_no"
         )
@@ -141,8 +143,25 @@ def write_archives(
         .selectExpr("*", f"int(pmod(xxhash64(record_id), {count})) AS file")
         .repartitionById(count, "file")
         .sortWithinPartitions("file", "record_id", "chunk_no")
-        .mapInArrow(write, "file string, records long")
     )
+    with replacing(spark, folder) as draft:
+        writer = partial(write, target=_folder_for_tasks(spark, draft))
+        return materialize(in_order.mapInArrow(writer, "file string, records long"))
+
+
+def _folder_for_tasks(spark: SparkSession, folder: str) -> str:
+    """Makes the folder through Spark, and fails at once if ``pyarrow.fs`` does not see it."""
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    refusal = ValueError(f"tasks write with pyarrow.fs, which cannot reach {folder}")
+    try:
+        arrow_system, path = _file_system(folder)
+        found = arrow_system.get_file_info(path).type
+    except (OSError, pa.ArrowException) as error:
+        raise refusal from error
+    if found != FileType.Directory:
+        raise refusal
+    return folder
 
 
 def read_chunks(spark: SparkSession, folder: str, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
