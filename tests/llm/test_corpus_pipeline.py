@@ -2,11 +2,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparing import plans_written_by_thread
-from tests.llm.corpus import by_id, edited, prose, with_clashing_columns
+from tests.llm.corpus import by_id, documents_of, edited, prose, with_clashing_columns
 from wardsignal.llm import queries
 from wardsignal.sources.workspace import stage
 
@@ -61,6 +62,43 @@ def test_the_packed_ids_decode_to_the_documents_that_were_kept(spark, folder):
     assert {i: tokenizer.decode(own[:-1]) for i, own in ids.items()} == MASKED
 
 
+def test_a_run_frees_each_table_and_goes_on_after_a_stop(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def step(session, docs, sf_dir):
+        calls.append([table.name.split("-")[2] for table in sorted(tmp_path.glob("stage-*"))])
+        following = "raise_error('stopped')" if len(calls) == 3 else "doc_id + 100"
+        return docs.selectExpr(f"bigint({following}) AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, step) for name in "abcd"])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.run(spark, folder, output=str(tmp_path))
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, folder, output=str(tmp_path))
+        assert {row.doc_id for row in result.collect()} == {None, *(i + 400 for i in TEXTS)}
+    assert calls == [[], ["a"], ["b"], ["b"], ["b", "c"]]
+    with pytest.raises(ValueError, match="another source"):
+        corpus_pipeline.run(spark, str(tmp_path), output=str(tmp_path))
+
+
+def test_stages_read_very_long_texts_to_their_end(spark, folder):
+    long = prose(160_000, "long")
+    texts = {1: long, 2: f"{long} {QUESTION}", 3: f"{long} password: notreal"}
+
+    def kept_by(apply, given):
+        found = apply(spark, documents_of(spark, given.items()), folder)
+        return {i: row.text for i, row in by_id(found).items()}
+
+    spoiled = {1: CLEAN[1], 2: f"{CLEAN[2]} {long.upper().replace(' ', '!! ')}"}
+    assert kept_by(corpus_pipeline.drop_low_quality, spoiled).keys() == {1}
+    assert kept_by(corpus_pipeline.drop_near_duplicates, texts | {4: long[:9999]}).keys() == {1, 4}
+    assert kept_by(corpus_pipeline.drop_contaminated, texts).keys() == {1, 3}
+    assert kept_by(corpus_pipeline.mask_secrets, texts) == texts | {3: f"{long} [REDACTED]"}
+    pieces = corpus_pipeline.pack_sequences(spark, documents_of(spark, [(1, long)]), folder)
+    ids = np.frombuffer(b"".join(row.ids for row in sorted(pieces.collect())), "<u4")
+    assert Tokenizer.from_file(queries.default_tokenizer()).decode(ids[:-1].tolist()) == long
+
+
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
 def test_stages_take_empty_tables_and_rows_of_nulls(spark, folder, name, apply):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
