@@ -3,11 +3,14 @@
 Each stage takes the session, the documents that its predecessor kept, and the folder with the
 ``documents``, ``labels`` and ``benchmark`` tables. All but the last return their input's columns.
 In every stage a row without ``doc_id`` is left out, a repeated id counts once with its greatest
-text, a null text is judged as an empty one, and no documents give no rows.
+text, a null text is judged as an empty one, and no documents give no rows. A text of any length is
+judged whole. Further columns, whatever their names, pass through until packing drops them.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,11 @@ from wardsignal.llm.packing import pack_pieces
 from wardsignal.llm.queries import default_tokenizer, rate_documents
 from wardsignal.llm.secret_scan import find_secrets
 from wardsignal.llm.spans import redact
-from wardsignal.llm.tables import lookup_table, materialize, one_row_per_id, read_table
+from wardsignal.llm.stages import run_stages
+from wardsignal.llm.tables import lookup_table, one_row_per_id, read_table
 from wardsignal.llm.tokenizing import token_pieces
+from wardsignal.sources.outputs import claim
+from wardsignal.sources.workspace import output_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,13 +65,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to ``documents``, with a staged Parquet table between any two."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    for _, apply in filters:
-        docs = materialize(apply(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Applies all stages to ``documents``, each written as Parquet and read by the next.
+
+    A stage's table is removed as soon as the next is complete. With ``output``, the tables go to
+    that folder, and a run that was stopped goes on after its last complete stage.
+    """
+    steps = [(name, partial(apply, spark, sf_dir=sf_dir)) for name, apply in STAGES]
+    folder = output_folder(spark, output, "pipeline")
+    claim(spark, folder, "pipeline", str(sf_dir), [name for name, _ in STAGES])
+    return run_stages(read_table(spark, sf_dir, "documents"), steps, folder)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
