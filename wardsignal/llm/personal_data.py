@@ -30,7 +30,7 @@ def _has_octets(address: Column) -> Column:
 
 
 def _digits(number: Column) -> Column:
-    return F.regexp_extract_all(number, F.lit("[0-9]"), 0)
+    return F.regexp_replace(number, "[^0-9]", "")
 
 
 def _passes_luhn(number: Column) -> Column:
@@ -38,9 +38,9 @@ def _passes_luhn(number: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
         return F.when(place % 2 == 1, doubled).otherwise(digit).cast("long")
 
-    terms = F.transform(F.reverse(_digits(number)), weighted)
+    terms = F.transform(F.split(F.reverse(F.right(_digits(number), F.lit(19))), ""), weighted)
     total = F.aggregate(terms, F.lit(0).cast("long"), lambda so_far, term: so_far + term)
-    return F.size(_digits(number)).between(12, 19) & (total % 10 == 0)
+    return F.length(_digits(number)).between(12, 19) & (total % 10 == 0)
 
 
 # Look-behinds and possessive repeats keep time linear and the stack flat on long runs. They do not
@@ -52,7 +52,7 @@ ENTITY_RULES = (
     ),
     Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_octets),
     Rule("card", r"[0-9](?:[ -]?[0-9]){11,}+", _passes_luhn),
-    Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: F.size(_digits(match)).between(9, 15)),
+    Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda text: F.length(_digits(text)).between(9, 15)),
 )
 TERM = Rule("term", r"[\p{L}\p{N}]+")
 
