@@ -38,8 +38,10 @@ def test_cohort_breakdown(spark, hospital):
             (True, "encntr_type_class_cd", "391", None, 2, 2),
             (True, "encntr_type_class_cd", "7", None, 1, 0),
             (False, "encntr_type_class_cd", "391", None, 2, 2),
-            *((True, column, "1", "Code 1", 3, 2) for column in ("admit_src_cd", "encntr_type_cd")),
-            *((False, name, "1", "Code 1", 2, 2) for name in ("admit_src_cd", "encntr_type_cd")),
+            (True, "encntr_type_cd", "1", "Code 1", 3, 2),
+            (False, "encntr_type_cd", "1", "Code 1", 2, 2),
+            (True, "admit_src_cd", None, None, 3, 2),
+            (False, "admit_src_cd", None, None, 2, 2),
         ],
     )
 

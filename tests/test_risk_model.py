@@ -9,11 +9,13 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.ml import PipelineModel
 
 from tests.comparing import assert_same_rows, auc_by_pairs, files_under, run_sql
 from tests.hospital import STUDY
 from wardsignal.models.families import BoostedTrees
-from wardsignal.models.risk_model import RiskModel
+from wardsignal.models.risk_model import RiskModel, pipeline_path
 from wardsignal.operators.ward_report import REPORTED_VITALS
 from wardsignal.plans import cohort, end_to_end, preparation, risk_model, scoring
 from wardsignal.plans.sql import statement
@@ -75,6 +77,24 @@ def test_every_window_with_vitals_is_scored_and_keeps_its_features(source, train
     assert all(0 <= row.model_probability_of_rrt <= 1 for row in trained.scores)
 
 
+def test_the_saved_pipeline_alone_gives_the_stored_probabilities(spark, trained):
+    stored = spark.read.parquet(f"{trained.output}/scores")
+    scored = PipelineModel.load(pipeline_path(trained.model)).transform(stored).collect()
+    assert all(row.probability[1] == row.model_probability_of_rrt for row in scored)
+    assert len(scored) == len(trained.scores) > 0
+
+
+def test_scoring_that_fails_halfway_leaves_the_earlier_scores(spark, source, trained, monkeypatch):
+    path = f"{trained.output}/scores"
+    earlier = files_under(path)
+    lost = "if(obs_nbr < 3, score, raise_error('lost')) AS score"
+    failing = spark.read.parquet(path).selectExpr("obs_nbr", lost)
+    monkeypatch.setattr(RiskModel, "score_windows", lambda *_: failing)
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        scoring.score_stays(spark, source, model=trained.model, output=trained.output)
+    assert files_under(path) == earlier
+
+
 def test_the_reasons_for_each_score_add_up_to_its_log_odds(spark, source, trained):
     reasons = scoring.score_explanations(spark, source, model=trained.model).toPandas()
     windows = reasons.groupby(["encntr_id", "obs_nbr", "model_probability_of_rrt", "base_log_odds"])
