@@ -71,6 +71,11 @@ def source() -> str:
     return _sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_source() -> str:
+    return _sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_source(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_hospital(tmp_path_factory.mktemp("awkward")).write()

@@ -76,7 +76,7 @@ def test_empty_and_constant_columns_play_no_part(spark):
     assert fill(spark, np.empty((0, 2)))[0].size == 0
 
 
-@pytest.mark.parametrize("records", ["source", "awkward_source"])
+@pytest.mark.parametrize("records", ["source", "large_source", "awkward_source"])
 def test_the_job_settles_and_reports_its_work(spark, request, tmp_path, records):
     source = request.getfixturevalue(records)
     found = preparation.impute_chained(spark, source, output=str(tmp_path))

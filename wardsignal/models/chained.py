@@ -27,9 +27,11 @@ from wardsignal.operators.impute import fill_constants
 from wardsignal.operators.statistics import to_long
 from wardsignal.sources.workspace import stage
 
-# Whole steps can swing for ever. Half steps settle, and Anderson mixing of the last few is faster.
+# Whole steps can swing for ever, so half steps are taken. Anderson mixing of the last few speeds
+# them up near the solution, but can wander far from it. So it begins late, and ends if it fails.
 _STEP = 0.5
-_ROUNDS_MIXED = 6
+_STEPS_MIXED = 6
+_MIXING_ROUNDS = range(15, 50)
 _ROWS_PER_TASK = 50_000
 
 
@@ -105,7 +107,7 @@ def _settle(
     condensed: DataFrame, width: int, penalty: float, tolerance: float, max_rounds: int
 ) -> tuple[np.ndarray, int]:
     """Coefficients, a row per column, that refitting on the rows they fill leaves as they are."""
-    guess, recent = np.zeros((width, width)), deque(maxlen=_ROUNDS_MIXED)
+    guess, recent = np.zeros((width, width)), deque(maxlen=_STEPS_MIXED)
     for round_nbr in range(1, max_rounds + 1):
         products = _products(condensed, guess)
         change = _regressions(products, penalty) - guess
@@ -113,7 +115,8 @@ def _settle(
         misfits = np.einsum("ci,cij,cj->c", change, products[0] - products, change)
         if misfits.max() <= tolerance**2:
             return guess, round_nbr
-        if recent and np.linalg.norm(change) > 2 * np.linalg.norm(recent[-1][1]):
+        has_strayed = recent and np.linalg.norm(change) > 2 * np.linalg.norm(recent[-1][1])
+        if has_strayed or round_nbr not in _MIXING_ROUNDS:
             recent.clear()
         recent.append(((guess + _STEP * change).ravel(), change.ravel()))
         moves, changes = np.diff(recent, axis=0).swapaxes(0, 1)
