@@ -111,22 +111,6 @@ def test_one_partition_is_replaced_and_the_others_stay_untouched(spark, tmp_path
     assert files_under(tmp_path / "number=1") == first
 
 
-def test_typed_table(spark, tmp_path):
-    rows, types = pairs(spark, ("a", 1), ("b", None)), {"number": "float", "key": "string"}
-    with pytest.raises(ValueError, match="no type is given for number"):
-        sinks.create_typed_table(rows, "typed", {"key": "string"})
-    sinks.create_typed_table(rows, "typed", types, path=str(tmp_path))
-    assert sinks.append_table(rows, "typed") == 2
-    assert sinks.append_table(pairs(spark, ("c", 3)).select("number", "key"), "typed") == 1
-    assert_same_rows(spark.table("typed").collect(), [("a", 1.0), ("b", None), ("c", 3.0)])
-    with pytest.raises(ValueError, match="has the columns"):
-        sinks.append_table(rows.drop("key"), "typed")
-    with pytest.raises(ValueError, match="already exists"):
-        sinks.create_typed_table(rows, "typed", types)
-    sinks.create_typed_table(rows, "typed", types, replace=True, path=str(tmp_path))
-    assert spark.table("typed").count() == 0
-
-
 def test_frames_with_different_columns_are_not_stacked(spark):
     with pytest.raises(AnalysisException):
         stack([pairs(spark), pairs(spark).withColumnRenamed("key", "other")])

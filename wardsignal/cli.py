@@ -37,6 +37,7 @@ from wardsignal.plans import (
     vitals,
 )
 from wardsignal.session import build_session
+from wardsignal.sources.catalog import store_table
 from wardsignal.sources.csv_files import write_csv
 from wardsignal.sources.sinks import store_parquet
 
@@ -131,7 +132,8 @@ def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
     if given.to_csv:
         write_csv(result, given.to_csv)
     if given.to_table:
-        result.write.saveAsTable(given.to_table, format="parquet", mode="overwrite")
+        store_table(result, given.to_table)
+        result = result.sparkSession.table(given.to_table)
     if given.show > 0:
         result.show(given.show)
 

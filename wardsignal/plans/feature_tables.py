@@ -11,10 +11,10 @@ from wardsignal.config import DEFAULT_STUDY, STILL_OPEN_MS, Study
 from wardsignal.functions.clock import instant_ms
 from wardsignal.operators.features import anchor_features, feature_schema
 from wardsignal.operators.impute import fill_means
+from wardsignal.sources.catalog import append_table, loading_table, store_table
 from wardsignal.sources.csv_files import read_cohort_csv, write_cohort_csv, write_csv
 from wardsignal.sources.keyed_table import KeyedTable
 from wardsignal.sources.records import Records, open_records
-from wardsignal.sources.sinks import append_table, create_typed_table
 from wardsignal.sources.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
@@ -55,11 +55,7 @@ def write_training_table(
     if not table and not csv_path:
         raise ValueError("give an output table, a CSV path or both")
     rows = _filled_features(open_records(spark, source), study)
-    if table:
-        create_typed_table(rows, table, modeling_types(study), replace=True, path=table_path)
-        count = append_table(rows, table)
-    else:
-        count = rows.count()
+    count = store_table(rows, table, modeling_types(study), table_path) if table else rows.count()
     if csv_path:
         write_csv(rows, csv_path)
     log.info("the modeling table has %d rows and %d columns", count, len(rows.columns))
@@ -74,13 +70,16 @@ def typed_table_append(
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
-    """Creates the typed modeling table afresh and loads cases and controls as two batches."""
+    """Creates the typed modeling table afresh and loads cases and controls as two batches.
+
+    Readers see the earlier table until both are in, and never the cases alone.
+    """
     rows = _filled_features(open_records(spark, source), study)
     path = f"{output_folder(spark, output, 'modeling_table')}/table"
-    create_typed_table(rows, table, modeling_types(study), replace=True, path=path)
-    for batch, label in (("cases", 1), ("controls", 0)):
-        inserted = append_table(rows.where(F.col("label") == label), table)
-        log.info("inserted %d %s into %s", inserted, batch, table)
+    with loading_table(rows, table, modeling_types(study), replace=True, path=path) as draft:
+        for batch, label in (("cases", 1), ("controls", 0)):
+            inserted = append_table(rows.where(F.col("label") == label), draft)
+            log.info("inserted %d %s into %s", inserted, batch, table)
     return spark.table(table)
 
 

@@ -26,6 +26,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"could not make {path}")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Gives a file or folder a name that is still free, making the folders above it if needed."""
     (system, old), (_, new) = locate(spark, path), locate(spark, new_path)

@@ -1,13 +1,12 @@
-"""Parquet data sets and catalog tables that a rerun replaces."""
+"""Parquet data sets that a rerun replaces."""
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.sources import files, outputs
@@ -70,42 +69,3 @@ def store_report(figures: DataFrame, path: str) -> DataFrame:
 def _read_back(like: DataFrame, path: str) -> DataFrame:
     stored = like.sparkSession.read.schema(like.schema).parquet(path)
     return stored.selectExpr(*(f"`{column}`" for column in like.columns))
-
-
-def create_typed_table(
-    like: DataFrame,
-    name: str,
-    types: Mapping[str, str],
-    *,
-    replace: bool = False,
-    path: str | None = None,
-) -> None:
-    """Creates an empty catalog table with the columns of ``like``, typed as ``types`` says.
-
-    Its files go to ``path`` if one is given, and to the catalog's warehouse otherwise.
-    """
-    spark = like.sparkSession
-    untyped = [column for column in like.columns if column not in types]
-    if untyped:
-        raise ValueError(f"no type is given for {', '.join(untyped)}")
-    if not replace and spark.catalog.tableExists(name):
-        raise ValueError(f"table {name} already exists")
-    empty = spark.range(0).selectExpr(
-        *(f"CAST(NULL AS {types[column]}) AS `{column}`" for column in like.columns)
-    )
-    writer = empty.write.format("parquet").mode("overwrite" if replace else "errorifexists")
-    if path is not None:
-        check_replaceable(spark, path)
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-
-
-def append_table(rows: DataFrame, name: str) -> int:
-    """Adds ``rows`` to a catalog table, matching columns by name, and returns their number."""
-    types = dict(rows.sparkSession.table(name).dtypes)
-    if sorted(types) != sorted(rows.columns):
-        raise ValueError(f"table {name} has the columns {list(types)}, not {rows.columns}")
-    inserted = Observation()
-    typed = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in types.items()))
-    typed.observe(inserted, F.count("*").alias("rows")).write.insertInto(name)
-    return inserted.get["rows"]
