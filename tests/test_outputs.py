@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import assert_matches_sql, files_under, plan_of
+from wardsignal import Study
 from wardsignal.operators.medications import hourly_counts
 from wardsignal.plans import medications
 from wardsignal.plans.sql import statement
 from wardsignal.sources import csv_files, files, outputs, sinks
-from wardsignal.sources.bucketed import open_bucketed, store_bucketed
+from wardsignal.sources.bucketed import open_bucketed, storing_bucketed
 
 
 def numbers(spark, start, stop):
@@ -22,6 +23,13 @@ def ids_at(spark, path):
     return sorted(row.id for row in sinks.read_stored(spark, str(path)).collect())
 
 
+def store_bucketed(rows, path, keys, buckets):
+    """Two tables, of which the first is written whatever becomes of ``rows``."""
+    with storing_bucketed(rows.sparkSession, path, keys, buckets) as store:
+        store(numbers(rows.sparkSession, 0, 3), "first")
+        store(rows, "numbers")
+
+
 @pytest.mark.parametrize(
     "write",
     [
@@ -38,7 +46,7 @@ def test_a_rerun_that_fails_halfway_leaves_the_earlier_output_untouched(spark, t
     failing = numbers(spark, 10, 18).selectExpr("if(id = 17, raise_error('lost'), id) id", "part")
     with pytest.raises(SparkRuntimeException, match="lost"):
         write(failing, path)
-    assert files_under(path) == earlier
+    assert files_under(path) == earlier and spark.catalog.listTables(pattern="draft_*") == []
 
 
 def test_a_rerun_may_read_what_it_replaces_and_sets_that_aside(spark, tmp_path):
@@ -86,13 +94,16 @@ def test_a_folder_is_not_continued_with_other_arguments(spark, tmp_path):
 def test_a_bucketed_table_is_found_again_without_its_catalog_entry(spark, tmp_path):
     path = str(tmp_path / "odd name")
     store_bucketed(numbers(spark, 0, 9), path, ["id"], 2)
+    assert open_bucketed(spark, path, "numbers").count() == 9
     store_bucketed(numbers(spark, 0, 50), path, ["part", "id"], 3)
-    for table in spark.catalog.listTables(pattern="odd_name_*"):
+    for table in spark.catalog.listTables(pattern="numbers_*"):
         spark.sql(f"DROP TABLE {table.name}")
-    grouped = open_bucketed(spark, path).groupBy("part", "id").count()
+    grouped = open_bucketed(spark, path, "numbers").groupBy("part", "id").count()
     assert len(grouped.collect()) == 50 and "Exchange" not in plan_of(grouped)
     with pytest.raises(FileNotFoundError):
-        open_bucketed(spark, str(tmp_path))
+        open_bucketed(spark, str(tmp_path), "numbers")
+    with pytest.raises(FileExistsError, match="no bucketed tables"):
+        store_bucketed(numbers(spark, 0, 1), str(tmp_path), ["id"], 2)
 
 
 def test_dose_tables_join_without_a_shuffle_and_split_a_hot_stay(
@@ -106,10 +117,11 @@ def test_dose_tables_join_without_a_shuffle_and_split_a_hot_stay(
     source, output = hospital.write(), str(tmp_path / "tables")
     medications.store_dose_tables(spark, source, lags=3, buckets=8, output=output)
 
-    hours = [pq.read_table(f)["med_evt_ordinal_hr"] for f in Path(output, "doses").glob("part-*")]
+    tables = f"{output}/dose_tables"
+    hours = [pq.read_table(f)["med_evt_ordinal_hr"] for f in Path(tables, "doses").glob("part-*")]
     assert len(hours) == 8 and max(map(len, hours)) < 4000 / 6
     assert all(own.to_pylist() == sorted(own.to_pylist()) for own in hours)
-    assert "Exchange" not in plan_of(hourly_counts(open_bucketed(spark, f"{output}/doses")))
+    assert "Exchange" not in plan_of(hourly_counts(open_bucketed(spark, tables, "doses")))
 
     stored = files_under(output)
     doses = medications.stored_lag_buckets(spark, source, output=output)
@@ -117,6 +129,8 @@ def test_dose_tables_join_without_a_shuffle_and_split_a_hot_stay(
     assert join and "Exchange" not in below and below.count("Bucketed: true") == 2
     drugs = medications.stored_lag_buckets(spark, source, distinct=True, output=output)
     assert (doses.first()[-4:], drugs.first()[-4:]) == ((1, 2, 2, 2), (1, 1, 1, 1))
+    with pytest.raises(ValueError, match="another source or study"):
+        medications.stored_lag_buckets(spark, source, output=output, study=Study(dose_class="1"))
     assert files_under(output) == stored
 
 

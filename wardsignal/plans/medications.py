@@ -14,7 +14,7 @@ from wardsignal.functions.values import name_of
 from wardsignal.operators import medications
 from wardsignal.operators.cohort import eligible_stays, with_has_call
 from wardsignal.operators.vitals import select_events
-from wardsignal.sources.bucketed import open_bucketed, store_bucketed
+from wardsignal.sources.bucketed import open_bucketed, storing_bucketed
 from wardsignal.sources.outputs import read_about
 from wardsignal.sources.records import Records, open_records
 from wardsignal.sources.sinks import store_parquet
@@ -91,17 +91,19 @@ def store_dose_tables(
 
     All three are bucketed and sorted by stay and hour, so jobs group and join them without a
     shuffle, and a very long stay is still spread over all ``buckets``. By default these are as many
-    as the shuffle partitions. Returns the hourly counts.
+    as the shuffle partitions. They replace those in ``<output>/dose_tables`` together or not at
+    all. Returns the hourly counts.
     """
-    records, folder = open_records(spark, source), output_folder(spark, output, "dose_tables")
+    records = open_records(spark, source)
+    tables = _dose_tables_path(output_folder(spark, output, "medications"))
     layout = medications.STAY_HOUR, buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     starts = stage(medications.stay_starts(records, study))
-    history = medications.dose_history(records, study, starts)
-    doses = store_bucketed(history, f"{folder}/doses", *layout)
-    hourly = store_bucketed(medications.hourly_counts(doses), f"{folder}/dose_hours", *layout)
-    wanted = medications.lagged_hours(medications.anchor_hours(records, study, starts), lags)
-    store_bucketed(wanted, f"{folder}/anchor_lags", *layout, lags=lags)
-    return hourly
+    with storing_bucketed(spark, tables, *layout, lags=lags, basis=_basis(source, study)) as store:
+        doses = store(medications.dose_history(records, study, starts), "doses")
+        store(medications.hourly_counts(doses), "dose_hours")
+        anchors = medications.anchor_hours(records, study, starts)
+        store(medications.lagged_hours(anchors, lags), "anchor_lags")
+    return open_bucketed(spark, tables, "dose_hours")
 
 
 def stored_lag_buckets(
@@ -115,19 +117,32 @@ def stored_lag_buckets(
     """The doses, or ``distinct`` drugs, in the hours before each anchor, from the bucketed tables.
 
     The tables are read from ``output``, and ``store_dose_tables`` is run first if there are none.
-    Only the matched hours are shuffled, to put each anchor's side by side.
+    Tables of another source or study are refused. Only the matched hours are shuffled, to put each
+    anchor's side by side.
     """
-    folder = output_folder(spark, output, "dose_tables")
-    if read_about(spark, f"{folder}/anchor_lags") is None:
+    folder = output_folder(spark, output, "medications")
+    tables = _dose_tables_path(folder)
+    if read_about(spark, tables) is None:
         store_dose_tables(spark, source, output=folder, study=study)
+    about = read_about(spark, tables)
+    if about["basis"] != _basis(source, study):
+        raise ValueError(f"the tables in {tables} are of another source or study; store them again")
     return medications.lag_buckets(
-        open_bucketed(spark, f"{folder}/anchor_lags"),
-        open_bucketed(spark, f"{folder}/dose_hours"),
+        open_bucketed(spark, tables, "anchor_lags"),
+        open_bucketed(spark, tables, "dose_hours"),
         "distinct_cnt" if distinct else "cnt",
-        read_about(spark, f"{folder}/anchor_lags")["lags"],
+        about["lags"],
     )
 
 
+def _dose_tables_path(output: str) -> str:
+    return f"{output}/dose_tables"
+
+
+def _basis(source: str, study: Study) -> str:
+    return repr((str(source).rstrip("/"), study))
+
+
 def _lag_buckets(records: Records, study: Study, count: str, lags: int, folder: str) -> DataFrame:
     starts = stage(medications.stay_starts(records, study))
     hourly = _store_hourly(_store_history(records, study, starts, folder), folder)

@@ -1,54 +1,66 @@
 """Bucketed, sorted catalog tables, which later jobs join and group without shuffling them.
 
-The layout is stored with the files. So any application can enter the table in its own catalog, also
-one that shares no metastore with the writer.
+The tables of a folder share their keys and buckets, and are replaced together. The layout is stored
+with the files. So any application can enter a table in its own catalog, also one that shares no
+metastore with the writer.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsignal.functions.sql_text import text_sql
 from wardsignal.sources import files, outputs
-from wardsignal.sources.sinks import check_replaceable
+from wardsignal.sources.catalog import draft_name
 
+_LAYOUT = "_layout.json"
 
-def store_bucketed(
-    rows: DataFrame, path: str, keys: Sequence[str], buckets: int, **about: object
-) -> DataFrame:
-    """Replaces the table at ``path`` with one file per bucket of ``keys``, sorted by them.
 
-    Tables with the same keys and number of buckets join bucket by bucket. A bucket is read by one
-    task, so the keys must be fine enough that none of their values is hot.
+@contextmanager
+def storing_bucketed(
+    spark: SparkSession, folder: str, keys: Sequence[str], buckets: int, **about: Any
+) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function that writes rows as a named table, and returns them for use in the block.
+
+    A table has one file per bucket of ``keys``, sorted by them, so any two join bucket by bucket.
+    A bucket is read by one task, so the keys must be fine enough that none of their values is hot.
+
+    If the block succeeds, its tables replace those in ``folder`` in one step, and a reader never
+    finds tables of two runs side by side. ``about`` is stored with them.
     """
-    spark, draft_table = rows.sparkSession, f"draft_{uuid.uuid4().hex}"
-    check_replaceable(spark, path)
-    layout = {"columns": rows.schema.toNullable().toDDL(), "keys": list(keys), "buckets": buckets}
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    with outputs.replacing(spark, path, layout | about) as draft:
-        writer.saveAsTable(draft_table, format="parquet", path=draft)
-        # The table is external, so its files stay.
-        spark.sql(f"DROP TABLE {draft_table}")
-    return open_bucketed(spark, path)
-
-
-def open_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """Reads what ``store_bucketed`` wrote, as a catalog table named after its folder and layout."""
-    layout = outputs.read_about(spark, path)
-    if layout is None or "buckets" not in layout:
-        raise FileNotFoundError(f"there is no bucketed table at {path}")
-    location, keys = files.qualified(spark, outputs.current(spark, path)), ", ".join(layout["keys"])
+    if files.list_names(spark, folder) and outputs.read_about(spark, folder) is None:
+        raise FileExistsError(f"will not replace {folder}: it holds no bucketed tables")
+
+    with outputs.replacing(spark, folder, about) as draft, ExitStack() as entries:
+
+        def store(rows: DataFrame, name: str) -> DataFrame:
+            table = entries.enter_context(draft_name(spark))
+            writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+            writer.saveAsTable(table, format="parquet", path=f"{draft}/{name}")
+            layout = {"columns": rows.schema.toNullable().toDDL(), "keys": keys, "buckets": buckets}
+            files.create_json(spark, f"{draft}/{name}/{_LAYOUT}", layout)
+            return spark.table(table)
+
+        yield store
+
+
+def open_bucketed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Reads a table of ``storing_bucketed``, under a catalog name that its place and layout fix."""
+    location = files.qualified(spark, f"{outputs.current(spark, folder)}/{name}")
+    if not files.exists(spark, f"{location}/{_LAYOUT}"):
+        raise FileNotFoundError(f"there is no bucketed table {name} in {folder}")
+    layout = files.read_json(spark, f"{location}/{_LAYOUT}")
+    keys = ", ".join(layout["keys"])
     definition = (
         f"({layout['columns']}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys})"
         f" INTO {layout['buckets']:d} BUCKETS LOCATION {text_sql(location)}"
     )
-    stem = re.sub("[^A-Za-z0-9]", "_", location.rpartition("/")[2])
-    name = f"{stem}_{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    table = f"{name}_{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
