@@ -46,6 +46,24 @@ def decode(
     return rows.drop(*(f"_code_{name}" for name in names.values()))
 
 
+def decode_wide(
+    rows: DataFrame, code_value: DataFrame, stems: Mapping[str, str], texts: Sequence[str]
+) -> DataFrame:
+    """Like ``decode``, for dozens of coded columns: adds ``<stem>_<text>`` for each of ``texts``.
+
+    A row passes through the joins as three packed values. Every join would otherwise copy all its
+    columns and the texts found so far, in generated code too long for the JVM to compile.
+    """
+    dictionary = code_value.select("code_value", F.struct(*texts)).toDF("code", "entry")
+    packed = rows.select(F.struct("*"), F.array(*stems), F.array()).toDF("row", "codes", "entries")
+    for at in range(len(stems)):
+        matched = packed.join(dictionary, F.expr(f"codes[{at}] = code"), "left")
+        packed = matched.selectExpr("row", "codes", "concat(entries, array(entry)) AS entries")
+    numbered = list(enumerate(stems.values()))
+    found = (f"entries[{at}].{text} AS {stem}_{text}" for text in texts for at, stem in numbered)
+    return packed.selectExpr("row.*", *found)
+
+
 def with_known_codes(
     rows: DataFrame, key: str, code_value: DataFrame, columns: Sequence[str]
 ) -> DataFrame:

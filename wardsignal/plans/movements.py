@@ -12,7 +12,7 @@ from wardsignal.functions.clock import clock_text, hours_between
 from wardsignal.operators import movements
 from wardsignal.operators.cohort import training_anchors
 from wardsignal.operators.intervals import totals_as_of
-from wardsignal.operators.joins import decode
+from wardsignal.operators.joins import decode_wide
 from wardsignal.operators.ordered import max_of, sum_of
 from wardsignal.sources.records import Records, open_records
 from wardsignal.sources.sinks import store_parquet
@@ -41,16 +41,10 @@ def location_changes(
     """
     records = open_records(spark, source).of_stays(stay_ids)
     changes = _store_changes(records, study, strict, output_folder(spark, output, "movements"))
-    stems = [column.removesuffix("_cd") for column in changes.columns if column.endswith("_cd")]
-    shown = [clock_text(c).alias(c) if c.endswith("_dt_tm") else c for c in changes.columns]
-    entries = {f"{stem}_cd": f"_{stem}" for stem in stems}
-    decoded = decode(changes, records["code_value"], entries, "struct(display, description)")
-    texts = [
-        F.expr(f"_{stem}.{text} AS {stem}_{text}")
-        for text in ("display", "description")
-        for stem in stems
-    ]
-    return decoded.select(*shown, *texts)
+    stems = {name: name.removesuffix("_cd") for name in changes.columns if name.endswith("_cd")}
+    times = {name: clock_text(name) for name in changes.columns if name.endswith("_dt_tm")}
+    decoded = decode_wide(changes, records["code_value"], stems, ["display", "description"])
+    return decoded.withColumns(times)
 
 
 def location_transition_counts(
