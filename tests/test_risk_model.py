@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -113,6 +114,18 @@ def test_rescoring_a_window_leaves_the_others_alone(spark, source, trained):
     assert files_under(f"{trained.output}/scores/obs_nbr=1") == first
 
 
+def test_alerts_are_not_rated_on_a_window_of_another_model(spark, small_source, trained, tmp_path):
+    output, other = str(tmp_path), str(tmp_path / "other")
+    RiskModel.train(trained.rows, STUDY, BoostedTrees(trees=1)).save(spark, other)
+    scoring.score_stays(spark, small_source, model=trained.model, output=output)
+    rate = partial(scoring.alert_thresholds, spark, small_source, scores=f"{output}/scores")
+    assert rate(model=trained.model).count() > 0
+    scoring.rescore_window(spark, small_source, obs_nbr=2, model=other, output=output)
+    for model, window in ((trained.model, 2), (other, 1)):
+        with pytest.raises(ValueError, match=f"another model made .*obs_nbr={window}"):
+            rate(model=model)
+
+
 def test_reports_follow_from_the_stored_scores(spark, source, trained, tmp_path):
     # Every row is stored twice, and some middle windows are missing.
     kept = [row for row in trained.scores if row.obs_nbr != 2 or row.score > 2]

@@ -18,7 +18,7 @@ from wardsignal.plans.risk_model import ensure_model
 from wardsignal.sources.csv_files import write_csv
 from wardsignal.sources.outputs import current
 from wardsignal.sources.records import open_records
-from wardsignal.sources.sinks import replace_partition, store_parquet
+from wardsignal.sources.sinks import about_partitions, replace_partition, store_parquet
 from wardsignal.sources.workspace import output_folder, stage
 
 
@@ -38,7 +38,7 @@ def score_stays(
     saved = RiskModel.load(spark, ensure_model(spark, source, model, study))
     scores = saved.score_windows(open_records(spark, source).of_stays(stay_ids), study)
     path = scores_path(output_folder(spark, output, "scoring"))
-    return store_parquet(scores, path, partition_by="obs_nbr")
+    return store_parquet(scores, path, partition_by="obs_nbr", about={"model_id": saved.identity})
 
 
 def score_explanations(
@@ -73,8 +73,9 @@ def rescore_window(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Scores one window again and replaces it in the store, leaving the others' files alone."""
-    scores = RiskModel.load(spark, model).score_windows(open_records(spark, source), study, obs_nbr)
-    return replace_partition(scores, scores_path(output), "obs_nbr", obs_nbr)
+    saved, path = RiskModel.load(spark, model), scores_path(output)
+    scores = saved.score_windows(open_records(spark, source), study, obs_nbr)
+    return replace_partition(scores, path, "obs_nbr", obs_nbr, about={"model_id": saved.identity})
 
 
 def risk_report(
@@ -127,11 +128,14 @@ def alert_thresholds(
 
     The model is rated on a cohort with many calls; this rates it on the windows a ward would see.
     Trust the rows with ``is_test``, whose stays the model was not trained on. Only the model knows
-    which those are, so stored ``scores`` must come with the ``model`` that made them.
+    which those are, so stored ``scores`` must come with the ``model`` that made them. They are
+    refused if the store says that another model scored any of their windows.
     """
     if scores and not model:
         raise ValueError("name the model that made the stored scores")
     saved = RiskModel.load(spark, model if scores else ensure_model(spark, source, model, study))
+    if scores:
+        _check_scored_by(spark, scores, saved)
     folder = output_folder(spark, output, "scoring")
     stored = _stored_scores(spark, source, scores, model, folder, study)
     windows = saved.with_split(stored.select("encntr_id", "obs_nbr", "score"))
@@ -148,6 +152,12 @@ def changes_path(output: str) -> str:
     return f"{output}/risk_report_changes"
 
 
+def _check_scored_by(spark: SparkSession, scores: str, saved: RiskModel) -> None:
+    for window, about in about_partitions(spark, scores).items():
+        if about and about["model_id"] != saved.identity:
+            raise ValueError(f"another model made the scores at {scores}/{window}")
+
+
 def _stored_scores(
     spark: SparkSession,
     source: str,

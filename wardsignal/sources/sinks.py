@@ -49,15 +49,25 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(outputs.current(spark, path))
 
 
-def replace_partition(rows: DataFrame, path: str, column: str, value: int) -> DataFrame:
+def replace_partition(
+    rows: DataFrame, path: str, column: str, value: int, *, about: Any = None
+) -> DataFrame:
     """Replaces one partition with its share of ``rows`` and returns the whole data set.
 
     Unlike a dynamic overwrite, this also empties the partition when there are no such rows.
     """
-    store_parquet(rows.where(F.col(column) == value).drop(column), f"{path}/{column}={value:d}")
+    share = rows.where(F.col(column) == value).drop(column)
+    store_parquet(share, f"{path}/{column}={value:d}", about=about)
     return _read_back(rows, path)
 
 
+def about_partitions(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Per partition folder, the ``about`` that it was replaced with, or else that of the whole."""
+    whole, stored = outputs.read_about(spark, path), outputs.current(spark, path)
+    partitions = (name for name in files.list_names(spark, stored) if "=" in name)
+    return {name: outputs.read_about(spark, f"{stored}/{name}") or whole for name in partitions}
+
+
 def store_report(figures: DataFrame, path: str) -> DataFrame:
     """Stores a small table of figures about a run, and shows its first rows in the log."""
     stored = store_parquet(figures.repartition(1).sortWithinPartitions(*figures.columns), path)
