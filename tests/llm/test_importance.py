@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     untidy_documents,
 )
 from wardsignal.llm import importance, queries
-from wardsignal.llm.importance import HashedNgrams, fit_importance, resample
+from wardsignal.llm.importance import HashedNgrams, drawn_documents, fit_importance, resample
 from wardsignal.llm.sql import statement
 
 
@@ -108,3 +108,20 @@ def test_the_job_equals_the_plain_version_and_its_statement(spark, source):
     assert by_id(result) == {i: (i, *row[2:]) for i, row in expected.items()}
     assert {kind for _, kind in result.dtypes} == {"bigint"}
     assert_matches_sql(result, source, statement("resampled_documents"))
+
+
+def test_drawn_documents_keep_their_columns_and_come_once(spark):
+    texts = {at: prose(30, at) for at in range(10)} | {10: None, 11: ""}
+    documents = untidy_documents(spark, texts)
+    draw = resample(documents, fit_importance(documents, documents), percent=80)
+    ranked = {row.doc_id for row in draw.collect() if row.rank}
+    kept = drawn_documents(documents, draw)
+    assert kept.columns == documents.columns and len(ranked) == 8
+    assert {i: row.text for i, row in by_id(kept).items()} == {i: texts[i] for i in ranked}
+
+
+def test_the_job_stores_its_draw_as_a_source(spark, small_source, tmp_path):
+    report = queries.resampled_documents(spark, small_source, output=str(tmp_path))
+    texts = sample_texts(small_source)
+    expected = {row.doc_id: texts[row.doc_id] for row in report.collect() if row.rank}
+    assert expected and sample_texts(str(tmp_path)) == expected

@@ -14,6 +14,7 @@ from wardsignal.llm.vector_codes import (
     encode_vectors,
     equal_average_search,
     fit_codebooks,
+    read_codes,
 )
 
 
@@ -100,6 +101,22 @@ def test_decoded_vectors_are_off_by_the_reported_error(spark):
         assert np.square(64 * (vectors[i] - decoded[i].embedding)).sum() == row.error
 
 
+@pytest.mark.parametrize("size", [0, 40])
+def test_stored_codebooks_decode_their_codes_and_encode_again(spark, tmp_path, size):
+    vectors = np.random.default_rng(2).integers(-500, 500, (size, 8)) / 4096
+    rows = embeddings_of(spark, [(at, 0, vector) for at, vector in enumerate(vectors.tolist())])
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    with pytest.raises(FileNotFoundError):
+        read_codes(spark, str(tmp_path / "codes"))
+    report = queries.embedding_codes(spark, str(tmp_path), parts=2, rounds=1, output=str(tmp_path))
+
+    codes, books = read_codes(spark, str(tmp_path / "codes"))
+    decoded = by_id(decode_vectors(codes, books))
+    errors = {i: np.square(4096 * (vectors[i] - row.embedding)).sum() for i, row in decoded.items()}
+    assert errors == {i: row.error for i, row in by_id(report).items()} and len(errors) == size
+    assert by_id(encode_vectors(rows, books, "label")) == by_id(codes)
+
+
 def test_no_vectors_give_no_rows_and_overflow_is_refused(spark):
     nothing = embeddings_of(spark, [(1, 1, None)])
     assert encode_vectors(nothing, fit_codebooks(nothing)).collect() == []

@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.llm.batches import Batches, slices
-from wardsignal.llm.tables import document_texts, keeps_only_result, materialize
+from wardsignal.llm.tables import (
+    document_texts,
+    keeps_only_result,
+    lookup_table,
+    materialize,
+    one_row_per_id,
+)
 from wardsignal.operators.ordered import running_totals, sum_of
 
 # Lower-cases A to Z, and blanks all of ASCII but letters and digits. Other bytes belong to words.
@@ -132,6 +138,16 @@ def resample(
     return ranked.selectExpr(*scored.columns, f"if({is_drawn}, rows_before + 1, NULL) AS rank")
 
 
+def drawn_documents(documents: DataFrame, draw: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that have a rank in the ``draw`` of ``resample``, unchanged.
+
+    A repeated id gives the one row that was weighed, and all columns are kept whatever their names.
+    """
+    ids = lookup_table(draw.where("rank IS NOT NULL").select("doc_id"))
+    rows = one_row_per_id(documents, "doc_id", "text")
+    return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_semi")
+
+
 def _bucket_counts(texts: DataFrame, ngrams: HashedNgrams) -> list[int]:
     """The n-grams in each bucket. A task passes on one row per bucket, however much it has read."""
 

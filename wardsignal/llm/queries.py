@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardsignal.llm import warc
 from wardsignal.llm.decontamination import find_contamination
 from wardsignal.llm.embedding_dedup import embedding_duplicates
-from wardsignal.llm.importance import HashedNgrams, fit_importance, resample
+from wardsignal.llm.importance import HashedNgrams, drawn_documents, fit_importance, resample
 from wardsignal.llm.jaccard_join import Similarity, near_duplicate_groups
 from wardsignal.llm.language_id import fit_language_model, identify_languages
 from wardsignal.llm.neighbours import ForestSettings, nearest_neighbours
@@ -28,8 +28,9 @@ from wardsignal.llm.spans import Rule
 from wardsignal.llm.substring_dedup import remove_repeats
 from wardsignal.llm.tables import lookup_table, read_table
 from wardsignal.llm.tokenizing import token_pieces
-from wardsignal.llm.vector_codes import encode_vectors, fit_codebooks
+from wardsignal.llm.vector_codes import encode_vectors, fit_codebooks, store_codes
 from wardsignal.operators.joins import join_on_groups
+from wardsignal.sources.sinks import store_parquet
 from wardsignal.sources.workspace import output_folder
 
 QUALITY_THRESHOLD = 0.3
@@ -150,15 +151,24 @@ def secret_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def resampled_documents(
-    spark: SparkSession, source: str, *, percent: int = 10, longest: int = 1, seed: int = 2024
+    spark: SparkSession,
+    source: str,
+    *,
+    percent: int = 10,
+    longest: int = 1,
+    seed: int = 2024,
+    output: str | None = None,
 ) -> DataFrame:
     """Weighs every document by how much its words resemble the benchmark's, and draws by weight.
 
-    Runs of up to ``longest`` words are compared, and ``percent`` of the documents are drawn.
+    Runs of up to ``longest`` words are compared, and ``percent`` of the documents are drawn. With
+    ``output``, their rows go to ``<output>/documents.parquet``, as a source for the other jobs.
     """
     documents, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
     model = fit_importance(documents, benchmark, HashedNgrams(longest))
     drawn = resample(documents, model, percent=percent, seed=seed)
+    if output:
+        store_parquet(drawn_documents(documents, drawn), f"{output}/documents.parquet")
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 
@@ -178,12 +188,23 @@ def embedding_neighbours(
 
 
 def embedding_codes(
-    spark: SparkSession, source: str, *, parts: int = 8, entries: int = 16, rounds: int = 6
+    spark: SparkSession,
+    source: str,
+    *,
+    parts: int = 8,
+    entries: int = 16,
+    rounds: int = 6,
+    output: str | None = None,
 ) -> DataFrame:
-    """Compresses every embedding to a byte per part, and measures the error per row and label."""
+    """Compresses every embedding to a byte per part, and measures the error per row and label.
+
+    With ``output``, the codes and their codebooks go to ``<output>/codes``.
+    """
     embeddings = read_table(spark, source, "embeddings")
     books = fit_codebooks(embeddings, parts=parts, entries=entries, rounds=rounds)
     coded = encode_vectors(embeddings, books, "label")
+    if output:
+        store_codes(coded, books, f"{output}/codes")
     per_label = lookup_table(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
     digest = hashlib.sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
     return join_on_groups(coded, per_label, ["label"]).selectExpr(

@@ -14,12 +14,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsignal.llm.batches import Batches, binary_array
 from wardsignal.llm.tables import keeps_only_result, materialize
 from wardsignal.llm.vectors import IS_FINITE, lists_of, vector_rows
+from wardsignal.sources.outputs import read_about
+from wardsignal.sources.sinks import read_stored, store_parquet
 from wardsignal.sources.workspace import scratch_scope
 
 _LARGEST = 2**63 - 1
@@ -107,6 +109,21 @@ def decode_vectors(codes: DataFrame, books: Codebooks) -> DataFrame:
     return codes.select("vec_id", "code").mapInArrow(decode, "vec_id long, embedding array<double>")
 
 
+def store_codes(codes: DataFrame, books: Codebooks, path: str) -> None:
+    """Replaces the codes at ``path`` and their codebooks in one step, so that they always fit."""
+    about = {"scale": books.scale, "shape": books.entries.shape, "entries": books.entries.tolist()}
+    store_parquet(codes, path, about=about)
+
+
+def read_codes(spark: SparkSession, path: str) -> tuple[DataFrame, Codebooks]:
+    """What ``store_codes`` wrote. The codebooks decode these codes, and encode further vectors."""
+    about = read_about(spark, path)
+    if about is None or "entries" not in about:
+        raise FileNotFoundError(f"there are no stored codes at {path}")
+    entries = np.array(about["entries"], np.int64).reshape(about["shape"])
+    return read_stored(spark, path), Codebooks(entries, about["scale"])
+
+
 def equal_average_search(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each integer point, the lowest index of its nearest entries and the squared distance.
 
