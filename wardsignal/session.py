@@ -24,6 +24,10 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark describes the plan for its listeners each time adaptive execution changes it.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregate of a task clears a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 # Shuffled chart rows take several times the room they take in Parquet.
