@@ -133,6 +133,21 @@ def plain_features(text):
     return row
 
 
+def test_the_sample_ends_with_the_last_whole_document_that_fits_the_bytes(spark):
+    texts = {i: prose(3000 if i % 3 else 30, i) for i in range(12)}
+    documents, labels = documents_of(spark, texts.items()), [(i, i % 2) for i in texts]
+    first = sorted(texts, key=lambda i: spark_hash(i) ^ 2**63)
+    # There is no metadata here, so the slot for the length is not used.
+    six = sum(8 * (len(plain_features(texts[i])) - 1) for i in first[:6])
+
+    def weights(**bound):
+        return fit_quality_model(documents, labels_of(spark, labels), **bound).machine.weights
+
+    of_five = weights(max_rows=5)
+    np.testing.assert_array_equal(weights(max_bytes=six - 1), of_five)
+    assert np.count_nonzero(weights(max_bytes=six)) > np.count_nonzero(of_five)
+
+
 def dense_chances(x, table):
     pairs = ((x @ table[:, 1:]) ** 2 - x**2 @ table[:, 1:] ** 2).sum(axis=1) / 2
     return 1 / (1 + np.exp(-x @ table[:, 0] - pairs))

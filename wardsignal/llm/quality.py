@@ -18,10 +18,14 @@ from pyspark.sql.types import NumericType
 
 from wardsignal.llm.batches import Batches, offsets_of, run_starts, slices, word_hashes
 from wardsignal.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
-from wardsignal.llm.tables import document_texts
+from wardsignal.llm.tables import document_texts, materialize
+from wardsignal.sources.workspace import scratch_scope
 
 MAX_ROWS = 10_000
+MAX_BYTES = 128 * 2**20
 
+_SAMPLE_COLUMNS = "doc_id long, label double, slots array<int>, values array<float>"
+_BYTES_PER_FEATURE = 8
 _SLICE_BYTES = 2**20
 
 # Classes of bytes whose share of a text is one of its structure statistics.
@@ -59,13 +63,15 @@ def fit_quality_model(
     *,
     metadata: Sequence[str] = (),
     max_rows: int = MAX_ROWS,
+    max_bytes: int = MAX_BYTES,
     training: Training = Training(),
 ) -> QualityModel:
     """Learns the ``quality``, 0 or 1, that ``labels`` gives some ``doc_id`` of ``documents``.
 
-    At most ``max_rows`` labelled documents, chosen by a hash of their id, are used, and only their
-    features are collected. Null and other labels are ignored, and a document that has both labels
-    counts as one half. Without any label, every text scores 0.5.
+    Labelled documents are taken whole, in the order of a hash of their id, as long as they are at
+    most ``max_rows`` and their features at most ``max_bytes``. Only those features are collected.
+    Null and other labels are ignored, and a document that has both labels counts as one half.
+    Without any label, every text scores 0.5.
 
     ``metadata`` names further input columns. A number counts by its order of magnitude, anything
     else by its value, and null is a value of its own.
@@ -89,12 +95,9 @@ def fit_quality_model(
                 | {name: pa.ListArray.from_arrays(offsets, cells) for name, cells in lists.items()}
             )
 
-    sample = (
-        inputs.join(F.broadcast(chosen), "doc_id")
-        .mapInArrow(describe, "doc_id long, label double, slots array<int>, values array<float>")
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    described = inputs.join(F.broadcast(chosen), "doc_id").mapInArrow(describe, _SAMPLE_COLUMNS)
+    with scratch_scope(documents.sparkSession):
+        sample = _first_bytes(materialize(described), max_bytes).toArrow().sort_by("doc_id")
     slots, values = (sample[name].combine_chunks() for name in ("slots", "values"))
     rows = SparseRows(
         offsets_of(slots.value_lengths().to_numpy()),
@@ -121,6 +124,14 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return _inputs(documents, model.metadata).mapInArrow(score, "doc_id long, score double")
 
 
+def _first_bytes(described: DataFrame, max_bytes: int) -> DataFrame:
+    """The first staged rows whose features fit in ``max_bytes``. Only their sizes are sorted."""
+    sizes = described.select("doc_id", (F.size("slots") * _BYTES_PER_FEATURE).alias("bytes"))
+    so_far = F.expr("sum(bytes) OVER (ORDER BY xxhash64(doc_id))")
+    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+    return described.join(F.broadcast(fitting), "doc_id", "left_semi")
+
+
 def _inputs(documents: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """Each document's ``text``, and its ``metadata`` as slots."""
     slots = []

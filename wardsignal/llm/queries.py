@@ -22,7 +22,7 @@ from wardsignal.llm.language_id import fit_language_model, identify_languages
 from wardsignal.llm.neighbours import ForestSettings, nearest_neighbours
 from wardsignal.llm.packing import pack_pieces
 from wardsignal.llm.personal_data import ENTITY_RULES, find_personal_data
-from wardsignal.llm.quality import MAX_ROWS, fit_quality_model, score_quality
+from wardsignal.llm.quality import MAX_BYTES, MAX_ROWS, fit_quality_model, score_quality
 from wardsignal.llm.secret_scan import GENERIC_RULES, find_secrets
 from wardsignal.llm.spans import Rule
 from wardsignal.llm.substring_dedup import remove_repeats
@@ -92,16 +92,24 @@ def document_languages(
     )
 
 
-def document_quality(spark: SparkSession, source: str, *, max_rows: int = MAX_ROWS) -> DataFrame:
+def document_quality(
+    spark: SparkSession, source: str, *, max_rows: int = MAX_ROWS, max_bytes: int = MAX_BYTES
+) -> DataFrame:
     """Scores each document's quality. A fifth of them is held out of the training.
 
-    Of the others, the model learns from at most ``max_rows`` that have a label.
+    Of the others, the model learns from at most ``max_rows`` that have a label, and from fewer if
+    their features exceed ``max_bytes``.
     """
-    return rate_documents(spark, read_table(spark, source, "documents"), source, max_rows)
+    documents = read_table(spark, source, "documents")
+    return rate_documents(spark, documents, source, max_rows, max_bytes)
 
 
 def rate_documents(
-    spark: SparkSession, documents: DataFrame, source: str, max_rows: int = MAX_ROWS
+    spark: SparkSession,
+    documents: DataFrame,
+    source: str,
+    max_rows: int = MAX_ROWS,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Scores ``documents`` with a model of the labelled documents in ``source``.
 
@@ -113,6 +121,7 @@ def rate_documents(
         read_table(spark, source, "labels").where(f"NOT {_QUALITY_HELD_OUT}"),
         metadata=["n_chars"],
         max_rows=max_rows,
+        max_bytes=max_bytes,
     )
     return score_quality(documents.withColumn("n_chars", length), model).selectExpr(
         *("doc_id", f"{_QUALITY_HELD_OUT} AS held_out", "score"),
