@@ -46,6 +46,8 @@ _HEADER_BYTES = 512
 _LONGEST_LINE = 64 * 2**20
 _BATCH_BYTES = 8 * 2**20
 _GZIP_LEVEL = 3
+# Equal SHA-1 digests can be forged, so payloads are told apart by SHA-256.
+_CONTENT = "unhex(sha2(payload, 256))"
 
 _CHUNK_ROW = pa.schema(
     {
@@ -64,13 +66,21 @@ _CHUNK_ROW = pa.schema(
 
 
 def page_records(
-    pages: DataFrame, *, revisit_bytes: int = 1000, chunk_bytes: int = CHUNK_BYTES
+    pages: DataFrame,
+    *,
+    revisit_bytes: int = 1000,
+    chunk_bytes: int = CHUNK_BYTES,
+    heavy_groups: int = 100_000,
 ) -> tuple[DataFrame, DataFrame]:
     """The records and chunks that ``write_archives`` takes, from ``page_id``, ``url``, ``html``.
 
     Of pages with the same payload of at least ``revisit_bytes``, the one with the largest id is
     the response, and the others refer to it. A null ``html`` is an empty payload. Rows without an
     id are left out, and a repeated id counts once, with its greatest ``html``.
+
+    A revisit needs no chunks. They are left out for the ``heavy_groups`` payloads whose copies hold
+    the most bytes, which is a list short enough to broadcast. The writer skips those of all others,
+    so the archives are the same either way.
     """
     given = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS payload"
@@ -78,26 +88,32 @@ def page_records(
     payloads = one_row_per_id(given, "page_id", "payload").withColumn(
         "record_id", F.concat(F.lit(PAGE_PREFIX), "page_id")
     )
-    # Equal SHA-1 digests can be forged, so payloads are told apart by SHA-256.
     described = materialize(
         payloads.selectExpr(
             *("page_id", "record_id", "url", "bigint(length(payload)) AS payload_bytes"),
-            *("sha1(payload) AS payload_digest", "unhex(sha2(payload, 256)) AS content"),
+            *("sha1(payload) AS payload_digest", f"{_CONTENT} AS content"),
         )
     )
     originals = materialize(
         described.where(F.col("payload_bytes") >= revisit_bytes)
         .groupBy("content")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+        .agg(
+            F.max("page_id").alias("original"),
+            F.count("*").alias("copies"),
+            F.expr("sum(payload_bytes) - max(payload_bytes) AS copied_bytes"),
+        )
         .where("copies > 1")
     )
     records = described.join(originals, "content", "left").selectExpr(
         *("record_id", "url", "payload_bytes", "payload_digest"),
         f"concat('{PAGE_PREFIX}', nullif(original, page_id)) AS refers_to",
     )
+    heaviest = originals.orderBy(F.desc("copied_bytes"), "original").limit(heavy_groups)
+    is_copy = F.expr(f"{_CONTENT} = content AND page_id != original")
+    needed = payloads.join(F.broadcast(heaviest), is_copy, "left_anti")
     numbers = f"sequence(0, int(greatest(length(payload) - 1, 0) div {chunk_bytes}))"
     data = f"substring(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes})"
-    chunks = payloads.selectExpr("*", f"explode({numbers}) AS chunk_no")
+    chunks = needed.selectExpr("*", f"explode({numbers}) AS chunk_no")
     return records, chunks.selectExpr("record_id", "chunk_no", f"{data} AS data")
 
 
