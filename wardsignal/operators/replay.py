@@ -2,33 +2,35 @@
 
 Chart rows are entered late and corrected afterwards, so today's chart shows more than the ward
 knew. Each row counts in one unbroken run of hours: after it happened and was entered, until it is
-replaced or leaves the window. Rows are summed per run before the runs are spread over their hours.
+replaced or leaves the window. Rows cross one shuffle, by stay and week, and are spread over their
+hours only inside the task, a batch at a time, so no row per reading and hour is ever stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsignal.config import HOUR_MS, STILL_OPEN_MS, Study
 from wardsignal.functions.clock import age_years
 from wardsignal.functions.predicates import is_standing, matches_rule
-from wardsignal.functions.values import (
-    mean_from_millionths,
-    millionths,
-    name_of,
-    to_number,
-    true_names,
-)
+from wardsignal.functions.values import MILLION, millionths, name_of, to_number, true_names
 from wardsignal.operators.cohort import calls, eligible_stays, with_patient
 from wardsignal.operators.history import history_codes
 from wardsignal.operators.joins import stack
 from wardsignal.operators.medications import grouped_orders
-from wardsignal.operators.vitals import pivot_vitals, select_events
+from wardsignal.operators.vitals import select_events
+from wardsignal.session import MOST_ROWS_PER_TASK, tasks_for
 from wardsignal.sources.records import Records
 from wardsignal.sources.workspace import stage
 
-_HOUR = ["encntr_id", "hour_nbr"]
+_WEEK_MS = 7 * 24 * HOUR_MS
+_WEEK = ["encntr_id", "week"]
+_STAY = ["encntr_id", "arrive_dt_tm", "birth_dt_tm", "is_male"]
 _CASE = ["anchor_id", "encntr_id", "anchor_ms"]
 
 
@@ -56,22 +58,13 @@ def hourly_features(records: Records, study: Study) -> DataFrame:
     )
 
     flags = ["label", *study.history_rules]
-    kinds = [*flags, *study.drug_groups]
-    steps = (
-        _with_hours(_counted_spans(records, chart, study), stays)
-        .selectExpr("*", "stack(2, first_hr, 1, last_hr + 1, -1) AS (hour_nbr, step)")
-        .groupBy(*_HOUR)
-        .agg(*(F.expr(f"sum(step) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in kinds))
-    )
-    # A stay has one row per hour here, however many chart rows it has.
-    so_far = "zeroifnull(sum({}) OVER (PARTITION BY encntr_id ORDER BY hour_nbr))"
-    counts = {kind: F.expr(so_far.format(kind)) for kind in kinds}
-    counts |= {kind: counts[kind] > 0 for kind in (kinds if study.medications == "flag" else flags)}
+    counted, vitals = [*flags, *study.drug_groups], list(study.modeled_vitals)
+    spans = _within_stay(_counted_spans(records, chart, study), stays)
+    runs = _runs(stage(spans).unionByName(_reading_spans(chart, study)), stays, counted + vitals)
+    flags = counted if study.medications == "flag" else flags
     return (
-        stays.selectExpr("*", "explode(sequence(1L, hours)) AS hour_nbr")
-        .join(steps, _HOUR, "left")
-        .withColumns(counts)
-        .join(_hourly_vitals(chart, stays, study), _HOUR, "left")
+        _sum_per_hour(runs, counted, vitals)
+        .withColumns({name: F.col(name) > 0 for name in flags})
         .withColumn("timeend", F.expr(f"arrive_dt_tm + hour_nbr * {HOUR_MS}"))
         .withColumn("age", age_years("birth_dt_tm", "timeend"))
         .selectExpr(
@@ -104,61 +97,188 @@ def lead_times(cases: DataFrame, hours: DataFrame, earliest_h: int, latest_h: in
     )
 
 
-def _with_hours(spans: DataFrame, stays: DataFrame) -> DataFrame:
-    """Adds the first and last hour that ends from ``from_ms`` to before ``until_ms``, if any."""
-    first, past = (f"ceil(({ms} - arrive_dt_tm) / {HOUR_MS})" for ms in ("from_ms", "until_ms"))
-    bounds = f"greatest({first}, 1) AS first_hr", f"least({past} - 1, hours) AS last_hr"
-    timed = spans.where("from_ms IS NOT NULL").join(stays, "encntr_id")
-    return timed.selectExpr(*spans.columns, *bounds).where("first_hr <= last_hr")
-
-
 def _counted_spans(records: Records, chart: DataFrame, study: Study) -> DataFrame:
     """When each history row, order and call counts toward the flag, drug group or label."""
     kinds = true_names({name: matches_rule(rule) for name, rule in study.history_rules.items()})
+    event = ("clinical_event_id", "encntr_id", "event_end_dt_tm")
     history = select_events(chart, history_codes(study)).select(
-        "encntr_id", F.explode(kinds), "from_ms", "valid_until_dt_tm"
+        *event, F.explode(kinds), "from_ms", "valid_until_dt_tm"
     )
     counts_for = study.scoring_window_ms if study.medications == "count" else STILL_OPEN_MS
-    orders = (
-        grouped_orders(records, study.drug_groups)
-        .distinct()
-        .selectExpr("encntr_id", "drug_group", "at_ms + 1", f"at_ms + {counts_for}L")
+    orders = grouped_orders(records, study.drug_groups).selectExpr(
+        "order_id", "encntr_id", "at_ms", "drug_group", "at_ms + 1", f"at_ms + {counts_for}L"
     )
     too_late = F.col("event_end_dt_tm") - study.gap_h * HOUR_MS + 1
-    labels = calls(records, study).select("encntr_id", F.lit("label"), too_late - HOUR_MS, too_late)
-    columns = ("encntr_id", "kind", "from_ms", "until_ms")
-    return stack(spans.toDF(*columns) for spans in (history, orders, labels))
+    labels = calls(records, study).select(*event, F.lit("label"), too_late - HOUR_MS, too_late)
+    columns = ("row_id", "encntr_id", "at_ms", "kind", "from_ms", "until_ms")
+    spans = stack(part.toDF(*columns) for part in (history, orders, labels))
+    return spans.where("at_ms IS NOT NULL").withColumn("number", F.lit(1.0))
+
 
+def _within_stay(spans: DataFrame, stays: DataFrame) -> DataFrame:
+    """Cuts spans, which may have no end, down to the hours of their stay."""
+    bounds = {
+        "from_ms": F.expr("greatest(from_ms, arrive_dt_tm)"),
+        "until_ms": F.expr(f"least(until_ms, arrive_dt_tm + hours * {HOUR_MS} + 1)"),
+    }
+    return spans.join(stays, "encntr_id").withColumns(bounds).select(*spans.columns)
 
-def _hourly_vitals(chart: DataFrame, stays: DataFrame, study: Study) -> DataFrame:
+
+def _reading_spans(chart: DataFrame, study: Study) -> DataFrame:
+    """When each reading counts toward its vital."""
     leaves_window = F.col("event_end_dt_tm") + study.scoring_window_ms
-    readings = select_events(chart, study.modeled_vitals.values()).select(
-        *("clinical_event_id", "encntr_id", "from_ms", "event_end_dt_tm"),
+    return select_events(chart, study.modeled_vitals.values()).select(
+        F.col("clinical_event_id").alias("row_id"),
+        "encntr_id",
+        F.col("event_end_dt_tm").alias("at_ms"),
+        name_of("event_cd", study.modeled_vitals).alias("kind"),
+        "from_ms",
         F.least(leaves_window, "valid_until_dt_tm").alias("until_ms"),
-        name_of("event_cd", study.modeled_vitals).alias("vital"),
         (to_number("result_val") + 0.0).alias("number"),
     )
-    run = ["encntr_id", "vital", "first_hr", "last_hr"]
-    sums = [F.sum(name).alias(name) for name in ("readings", "total")]
-    per_hour = (
-        _with_hours(readings.distinct(), stays)
-        .groupBy(*run, F.col("event_end_dt_tm").alias("at_ms"))
-        .agg(
-            F.count("number").alias("readings"),
-            F.sum(millionths("number")).alias("total"),
-            F.collect_set(millionths("number")).alias("numbers"),
+
+
+def _runs(spans: DataFrame, stays: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Each week of each stay, in order, beside every distinct span that reaches into it.
+
+    The week has ``hours`` hours from ``first_hr`` on. A span counts in those that end from its
+    ``from_ms`` to before its ``until_ms``: in ``length`` hours, after the first ``skipped``. It
+    adds ``readings`` and ``total`` to their sums, and offers ``number`` as their latest value.
+    """
+
+    def weeks_between(first_ms: str, last_ms: str) -> str:
+        first, last = (f"floor(({ms}) / {_WEEK_MS})" for ms in (first_ms, last_ms))
+        return f"explode(sequence({first}, {last})) AS week"
+
+    def hour_from(ms: str) -> str:
+        return f"ceil(({ms} - arrive_dt_tm) / {HOUR_MS})"
+
+    ends = (f"arrive_dt_tm + {hour} * {HOUR_MS}" for hour in ("1", "hours"))
+    weeks = stays.selectExpr("*", weeks_between(*ends)).selectExpr(
+        *(*_STAY, "week"),
+        f"greatest({hour_from(f'week * {_WEEK_MS}')}, 1) AS first_hr",
+        f"least({hour_from(f'(week + 1) * {_WEEK_MS}')}, hours + 1) AS past_hr",
+    )
+    # Distances from the row's own time repeat, and so take little room in the shuffle.
+    pieces = spans.where("from_ms < until_ms").select(
+        *("row_id", "encntr_id", "at_ms", "number"),
+        (F.array_position(F.lit(list(kinds)), F.col("kind")) - 1).alias("kind"),
+        *(F.expr(f"{bound}_ms - at_ms AS {bound}_lag") for bound in ("from", "until")),
+        F.expr(weeks_between("from_ms", "until_ms - 1")),
+    )
+    first = f"greatest({hour_from('at_ms + from_lag')}, first_hr)"
+    past = f"least({hour_from('at_ms + until_lag')}, past_hr)"
+
+    def placed(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("number", millionths("number")).selectExpr(
+            *(*_STAY, "first_hr", "past_hr - first_hr AS hours", "zeroifnull(kind) AS kind"),
+            f"{first} - first_hr AS skipped",
+            f"if(kind IS NULL, 0, greatest({past} - {first}, 0)) AS length",
+            *("zeroifnull(at_ms) AS at_ms", "number"),
+            *("bigint(number IS NOT NULL) AS readings", "zeroifnull(number) AS total"),
         )
+
+    sizes = stage(pieces.groupBy(*_WEEK).count())
+    [size] = sizes.selectExpr("zeroifnull(sum(count))").first()
+    tasks = tasks_for(spans.sparkSession, size + stays.count())
+
+    def gathered(weeks: DataFrame, pieces: DataFrame) -> DataFrame:
+        once = pieces.repartition(tasks, *_WEEK).distinct().hint("merge")
+        pairs = weeks.repartition(tasks, *_WEEK).join(once, _WEEK, "left")
+        return placed(pairs.sortWithinPartitions(*_WEEK))
+
+    busy = sizes.where(f"count > {MOST_ROWS_PER_TASK:d}")
+    if busy.isEmpty():
+        return gathered(weeks, pieces)
+    calm = (rows.join(F.broadcast(busy), _WEEK, "left_anti") for rows in (weeks, pieces))
+    busy_weeks = F.broadcast(stage(weeks.join(F.broadcast(busy), _WEEK, "left_semi")))
+    return gathered(*calm).unionByName(_folded(placed(pieces.join(busy_weeks, _WEEK).distinct())))
+
+
+def _folded(runs: DataFrame) -> DataFrame:
+    """The runs of weeks too busy for one task, with equal runs first summed by all tasks."""
+    run = [*_STAY, "first_hr", "hours", "kind", "skipped", "length"]
+    sums = [F.sum(name).alias(name) for name in ("readings", "total")]
+    return (
+        runs.groupBy(*run, "at_ms")
+        .agg(*sums, F.collect_set("number").alias("numbers"))
         .groupBy(*run)
         .agg(*sums, F.max(F.struct("at_ms", "numbers")).alias("last"))
-        .selectExpr("*", "explode(sequence(first_hr, last_hr)) AS hour_nbr")
-        .groupBy(*_HOUR, "vital")
-        .agg(*sums, F.max("last.at_ms").alias("at_ms"), F.collect_list("last").alias("lasts"))
-    )
-    recent = F.expr("array_distinct(flatten(filter(lasts, last -> last.at_ms = at_ms).numbers))")
-    recent_total = F.aggregate(recent, F.lit(0.0), lambda total, number: total + number)
-    summaries = per_hour.select(
-        *(*_HOUR, "vital"),
-        mean_from_millionths("total", "readings").alias("mean_value"),
-        mean_from_millionths(recent_total, F.size(recent)).alias("recent_value"),
+        .selectExpr("*", "posexplode_outer(last.numbers) AS (place, number)")
+        .selectExpr(
+            *(*run, "last.at_ms", "number"),
+            *(f"if(place > 0, 0, {name}) AS {name}" for name in ("readings", "total")),
+        )
+        .repartition("encntr_id", "first_hr")
+        .sortWithinPartitions("encntr_id", "first_hr")
     )
-    return pivot_vitals(summaries, study.modeled_vitals, _HOUR)
+
+
+def _sum_per_hour(runs: DataFrame, counted: Sequence[str], vitals: Sequence[str]) -> DataFrame:
+    """From ``_runs``, a row per hour with each kind's count, or its mean and latest value.
+
+    A cell is one kind in one hour. The last week of a batch may go on in the next, so its cells'
+    sums and latest numbers are held back; its rows are not.
+    """
+    width = len(counted) + len(vitals)
+    means = [f"{vital}_{kind}" for vital in vitals for kind in ("mean", "recent")]
+
+    def spread(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        return owner, np.arange(len(owner)) + (starts + lengths - np.cumsum(lengths))[owner]
+
+    def tally(cell: np.ndarray, readings: np.ndarray, total: np.ndarray, size: int) -> np.ndarray:
+        return np.array([np.bincount(cell, values, size) for values in (readings, total)], float)
+
+    def newest(cell: np.ndarray, at_ms: np.ndarray, number: np.ndarray, size: int) -> list:
+        last_ms = np.full(size, np.iinfo(np.int64).min)
+        np.maximum.at(last_ms, cell, at_ms)
+        kept, bits = np.flatnonzero(at_ms == last_ms[cell]), number.view(np.int64)
+        kept = kept[np.lexsort((bits[kept], cell[kept]))]
+        kept = kept[(np.diff(cell[kept], prepend=-1) != 0) | (np.diff(bits[kept], prepend=0) != 0)]
+        return [cell[kept], at_ms[kept], number[kept]]
+
+    def finished(weeks: pa.RecordBatch, sums: np.ndarray, latest: list) -> pa.RecordBatch:
+        week, hour_nbr = spread(weeks["first_hr"].to_numpy(), weeks["hours"].to_numpy())
+        cell, _, number = latest
+        is_number = ~np.isnan(number)
+        recent = tally(cell, is_number, np.where(is_number, number, 0), sums.shape[1])
+        tallies = [cells.reshape(2, -1, width)[:, : len(week)] for cells in (sums, recent)]
+        columns = [tallies[0][0, :, kind] for kind in range(len(counted))]
+        for kind in range(len(counted), width):
+            for count, total in (cells[:, :, kind] for cells in tallies):
+                columns.append(pa.array(total / (np.maximum(count, 1) * MILLION), mask=count == 0))
+        stay = weeks.select(_STAY).take(week).columns
+        return pa.record_batch([*stay, hour_nbr, *columns], [*_STAY, "hour_nbr", *counted, *means])
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_sums = [], np.zeros((2, 0))
+        latest = [np.zeros(0, kind) for kind in (np.int64, np.int64, float)]
+        for batch in filter(len, batches):
+            owners = pa.concat_batches([*held, batch.select([*_STAY, "first_hr", "hours"])])
+            keys = [owners["encntr_id"].dictionary_encode().indices, owners["first_hr"]]
+            is_first = np.append(True, np.diff([key.to_numpy() for key in keys]).any(axis=0))
+            weeks = owners.filter(is_first)
+            starts = np.append(0, np.cumsum(weeks["hours"].to_numpy()))
+            done, size = starts[-2:] * width
+
+            kind, skipped, length, at_ms, number, readings, total = (
+                batch[name].to_numpy(zero_copy_only=False)
+                for name in ("kind", "skipped", "length", "at_ms", "number", "readings", "total")
+            )
+            row, hour = spread(starts[np.cumsum(is_first) - 1][len(held) :] + skipped, length)
+            cell, at_ms, number = hour * width + kind[row], at_ms[row], number[row]
+            sums = tally(cell, readings[row], total[row], size)
+            sums[:, : held_sums.shape[1]] += held_sums
+            seen = map(np.concatenate, zip(latest, (cell, at_ms, number), strict=True))
+            cell, at_ms, number = latest = newest(*seen, size)
+            if len(weeks) > 1:
+                yield finished(weeks[:-1], sums, latest)
+            held, held_sums = [weeks[-1:]], sums[:, done:]
+            latest = [values[cell >= done] for values in (cell - done, at_ms, number)]
+        if held:
+            yield finished(*held, held_sums, latest)
+
+    stay = [f"{name} {kind}" for name, kind in runs.select(*_STAY).dtypes]
+    figures = [f"{name} double" for name in (*counted, *means)]
+    return runs.mapInArrow(sum_task, ", ".join([*stay, "hour_nbr long", *figures]))
