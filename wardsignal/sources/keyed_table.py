@@ -81,6 +81,17 @@ class KeyedTable:
             stored = stored.join(matching, is_wanted, "left_semi")
         return self._winners(stored).where("NOT _deleted").drop("_deleted", "_version")
 
+    def merged_rows(self, *, since: int = 0, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the folders that reach version ``since``, with a key as often as it is there.
+
+        This takes no shuffle, and suits a table whose rows never change. With ``near``, only the
+        weeks of its ``time`` column are read.
+        """
+        versions = [stored for stored in self.versions() if stored.last >= since]
+        if not versions:
+            raise FileNotFoundError(f"nothing is stored at {self.path} from version {since} on")
+        return self._scan(versions, near).where("NOT _deleted").drop("_deleted", "_version")
+
     def versions(self, before: int | None = None) -> list[Versions]:
         """The fewest complete folders that hold all merges, oldest first."""
         names = map(_FOLDER.fullmatch, files.list_names(self.spark, self.path))

@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.functions.predicates import is_valid_event
-from wardsignal.functions.values import mean_from_millionths, millionths
+from wardsignal.operators.intervals import summarize_placed
 from wardsignal.operators.vitals import vital_readings
 from wardsignal.sources.keyed_table import KeyedTable
 from wardsignal.sources.records import Records
 from wardsignal.sources.workspace import stage
-from wardsignal.streaming.feed import LiveTable, first_sightings, start_batches
+from wardsignal.streaming.feed import LiveTable, start_batches
 
-_KEYS = ("encntr_id", "obs_nbr", "timeend", "vital")
-_RESULTS = ("encntr_id", "obs_nbr", "vital", "readings", "mean_value", "recent_value")
-
-# What is stored beside the results, so that later readings can be added in.
-_TALLIES = ("readings", "total", "recent_ms", "recent_count", "recent_total")
+_WINDOW = ["encntr_id", "obs_nbr"]
+_RESULTS = (*_WINDOW, "vital", "readings", "mean_value", "recent_value")
 
 
 def maintain_window_vitals(
@@ -29,61 +26,43 @@ def maintain_window_vitals(
     every: str | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> LiveTable:
-    """Keeps a row per stay, window since arrival and modeled vital. Windows go on without end."""
-    table = KeyedTable(chart.sparkSession, f"{output}/table", _KEYS, time="timeend")
+    """Keeps a row per stay, window since arrival and modeled vital. Windows go on without end.
+
+    The readings are kept under ``output``, by week, and each window that a batch has news about is
+    summed again from them. So the stream needs no state, which would hold every reading ever seen.
+    """
+    spark = chart.sparkSession
+    kept = KeyedTable(spark, f"{output}/readings", ["point_id", "timeend"], time="timeend")
+    table = KeyedTable(spark, f"{output}/table", [*_WINDOW, "vital"])
 
-    def merge(batch_nbr: int, sightings: DataFrame) -> None:
-        changes = stage(_add_up(_tallies(sightings, records["encounter"], study.scoring_window_ms)))
-        if batch_nbr > 0:
-            stored = table.read(before=batch_nbr, matching=changes.select(*_KEYS))
-            changes = _add_up(changes.unionByName(stored))
-        table.merge(batch_nbr, changes)
+    def merge(batch_nbr: int, readings: DataFrame) -> None:
+        if batch_nbr > 0 and not kept.versions(before=batch_nbr):
+            raise FileNotFoundError(f"the readings of earlier batches are not at {kept.path}")
+        kept.merge(batch_nbr, _in_windows(readings, records["encounter"], study.scoring_window_ms))
+        touched = stage(kept.merged_rows(since=batch_nbr).select(*_WINDOW, "timeend").distinct())
+        summaries = summarize_placed(kept.merged_rows(near=touched), _WINDOW)
+        changes = summaries.join(touched, _WINDOW, "left_semi").withColumnRenamed("series", "vital")
+        table.merge(batch_nbr, changes.select(*_RESULTS))
 
     readings = vital_readings(chart.where(is_valid_event(study)), study.modeled_vitals)
-    # Adding zero turns -0.0 into 0.0, which the state store would keep apart.
-    readings = readings.withColumn("number", F.col("number") + 0.0)
-    placed = readings.dropna(subset=["encntr_id", "at_ms"])
-    query = start_batches(first_sightings(placed, "clinical_event_id"), output, merge, every)
-    return LiveTable(query, table, _RESULTS)
+    timed = readings.dropna(subset=["encntr_id", "at_ms"])
+    return LiveTable(start_batches(timed, output, merge, every), table, _RESULTS)
 
 
-def _tallies(sightings: DataFrame, stays: DataFrame, window_ms: int) -> DataFrame:
-    """What each sighting adds: a new reading to the mean, a new value to its instant's."""
-    is_reading = F.isnotnull("clinical_event_id")
-    as_reading, as_value = (F.when(test, F.col("number")) for test in (is_reading, ~is_reading))
+def _in_windows(readings: DataFrame, stays: DataFrame, window_ms: int) -> DataFrame:
+    """The readings that lie inside a window of their stay, as points with its number and end."""
     elapsed = F.col("at_ms") - F.col("arrive_dt_tm")
     window = F.ceil(elapsed / window_ms)
     return (
-        sightings.join(stays.select("encntr_id", "arrive_dt_tm"), "encntr_id")
+        readings.join(stays.select("encntr_id", "arrive_dt_tm"), "encntr_id")
         .where((elapsed > 0) & (elapsed % window_ms != 0))
         .select(
+            F.col("clinical_event_id").alias("point_id"),
             "encntr_id",
             window.cast("int").alias("obs_nbr"),
             (F.col("arrive_dt_tm") + window * window_ms).alias("timeend"),
-            "vital",
-            F.isnotnull(as_reading).cast("long").alias("readings"),
-            millionths(as_reading).alias("total"),
-            F.col("at_ms").alias("recent_ms"),
-            F.isnotnull(as_value).cast("long").alias("recent_count"),
-            millionths(as_value).alias("recent_total"),
+            F.col("vital").alias("series"),
+            "at_ms",
+            "number",
         )
     )
-
-
-def _add_up(tallies: DataFrame) -> DataFrame:
-    """One row for each window and vital."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in _TALLIES if name != "recent_ms"]
-    per_instant = tallies.groupBy(*_KEYS, "recent_ms").agg(*sums)
-    per_window = per_instant.groupBy(*_KEYS).agg(
-        F.sum("readings").alias("readings"),
-        F.sum("total").alias("total"),
-        F.max("recent_ms").alias("recent_ms"),
-        F.max_by("recent_count", "recent_ms").alias("recent_count"),
-        F.max_by("recent_total", "recent_ms").alias("recent_total"),
-    )
-    return per_window.select(
-        *_KEYS,
-        *_TALLIES,
-        mean_from_millionths("total", "readings").alias("mean_value"),
-        mean_from_millionths("recent_total", "recent_count").alias("recent_value"),
-    )
