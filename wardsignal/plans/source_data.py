@@ -12,6 +12,7 @@ from wardsignal.functions.clock import age_years, clock_text
 from wardsignal.functions.values import to_number
 from wardsignal.operators.cohort import valid_events
 from wardsignal.operators.joins import decode, stack
+from wardsignal.session import dealt_by
 from wardsignal.sources.records import Records, open_records
 from wardsignal.sources.schemas import LINKS, ROW_KEYS, SCHEMAS
 
@@ -55,12 +56,11 @@ def valid_event_values(
     spark: SparkSession, source: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The current, trusted chart rows, each once, with the number that each result holds."""
-    return (
-        valid_events(open_records(spark, source), study)
-        .select("clinical_event_id", "encntr_id", "event_cd", "event_end_dt_tm", "result_val")
-        .distinct()
-        .withColumn("result_number", to_number("result_val"))
+    events = valid_events(open_records(spark, source), study).select(
+        "clinical_event_id", "encntr_id", "event_cd", "event_end_dt_tm", "result_val"
     )
+    once = dealt_by(events, ["clinical_event_id"]).distinct()
+    return once.withColumn("result_number", to_number("result_val"))
 
 
 def approx_event_coverage(
