@@ -14,8 +14,8 @@ from wardsignal.models.risk_model import RiskModel
 from wardsignal.models.sums import sum_over_rows
 from wardsignal.operators.statistics import quantile, rank_values, to_long
 
-# A task tests about this many pairs of a row and a leaf's bound at a time.
-_TESTS_PER_STEP = 2_000_000
+# A task tests about this many pairs of a row and a leaf's bound at a time, each as one bit.
+_TESTS_PER_STEP = 8_000_000
 
 
 class Leaves(NamedTuple):
@@ -126,14 +126,22 @@ def _shares_meeting_other_bounds(
     questions, answer_of = np.unique(asked.reshape(-1, 2), axis=0, return_inverse=True)
     leaf, needed = questions.T
     step = max(1, _TESTS_PER_STEP // feature.size)
+    # The trees cut a feature at few places, so a row is compared once per place, not per leaf.
+    bounds = np.stack(np.broadcast_arrays(feature, np.array([lower, upper])), axis=-1)
+    places, place_of = np.unique(bounds.reshape(-1, 2), axis=0, return_inverse=True)
+    column, cut = places[:, 0].astype(int), places[:, 1:]
+    low, high = place_of.reshape(2, *feature.shape)
 
     def count(batch: np.ndarray) -> np.ndarray:
-        met = np.zeros(len(leaf))
+        met = np.full(len(leaf), float(len(batch)))
         for start in range(0, len(batch), step):
-            tested = batch[start : start + step].T[feature]
-            is_out = (tested <= lower[..., None]) | (tested > upper[..., None])
-            missed = (is_out * bits[:, None]).sum(axis=1)
-            met += ((missed[leaf] & needed[:, None]) == 0).sum(axis=1)
+            tested = batch[start : start + step].T[column]
+            is_out = np.packbits(tested <= cut, 1)[low] | np.packbits(tested > cut, 1)[high]
+            missed = np.zeros((len(leaf), is_out.shape[2]), np.uint8)
+            for bound, bit in enumerate(bits):
+                asks = needed & bit > 0
+                missed[asks] |= is_out[leaf[asks], bound]
+            met -= np.bitwise_count(missed).sum(axis=1)
         return np.append(met, len(batch))
 
     counts = sum_over_rows(rows, values, count)
