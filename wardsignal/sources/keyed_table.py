@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardsignal.config import HOUR_MS
+from wardsignal.session import dealt_by
 from wardsignal.sources import files
 from wardsignal.sources.sinks import store_parquet
 
@@ -64,7 +65,7 @@ class KeyedTable:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
         if self.precedence:
-            changes = self._winners(changes)
+            changes = self._winners(dealt_by(changes, self.keys))
         self._write(changes, Versions(version, version))
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -76,7 +77,9 @@ class KeyedTable:
         if not versions:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
         stored = self._scan(versions, matching)
-        if matching is not None:
+        if matching is None:
+            stored = dealt_by(stored, self.keys)
+        else:
             is_wanted = [stored[key].eqNullSafe(matching[key]) for key in matching.columns]
             stored = stored.join(matching, is_wanted, "left_semi")
         return self._winners(stored).where("NOT _deleted").drop("_deleted", "_version")
@@ -111,10 +114,11 @@ class KeyedTable:
         sizes = [files.size_in_bytes(self.spark, self._folder(versions)) for versions in stored]
         while len(stored) > 2 and sizes[0] > sum(sizes[1:]):
             stored, sizes = stored[1:], sizes[1:]
-        self._write(self._winners(self._scan(stored)), Versions(stored[0].first, stored[-1].last))
+        combined = self._winners(dealt_by(self._scan(stored), self.keys))
+        self._write(combined, Versions(stored[0].first, stored[-1].last))
 
     def _winners(self, changes: DataFrame) -> DataFrame:
-        """Each key's deciding row. Spark keeps one per key and task before it shuffles."""
+        """Each key's deciding row. If it has to shuffle, Spark first keeps one per key and task."""
         order = map(F.desc, [*self.precedence, "_version"])
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
         return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
