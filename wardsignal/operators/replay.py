@@ -21,7 +21,7 @@ from wardsignal.functions.predicates import is_standing, matches_rule
 from wardsignal.functions.values import MILLION, millionths, name_of, to_number, true_names
 from wardsignal.operators.cohort import calls, eligible_stays, with_patient
 from wardsignal.operators.history import history_codes
-from wardsignal.operators.joins import stack
+from wardsignal.operators.joins import sieve, stack
 from wardsignal.operators.medications import grouped_orders
 from wardsignal.operators.vitals import select_events
 from wardsignal.session import MOST_ROWS_PER_TASK, tasks_for
@@ -60,7 +60,8 @@ def hourly_features(records: Records, study: Study) -> DataFrame:
     flags = ["label", *study.history_rules]
     counted, vitals = [*flags, *study.drug_groups], list(study.modeled_vitals)
     spans = _within_stay(_counted_spans(records, chart, study), stays)
-    runs = _runs(stage(spans).unionByName(_reading_spans(chart, study)), stays, counted + vitals)
+    readings = sieve(_reading_spans(chart, study), ["encntr_id"], stays.select("encntr_id"))
+    runs = _runs(stage(spans).unionByName(readings), stays, counted + vitals)
     flags = counted if study.medications == "flag" else flags
     return (
         _sum_per_hour(runs, counted, vitals)
