@@ -79,14 +79,15 @@ def lead_times(cases: DataFrame, hours: DataFrame, earliest_h: int, latest_h: in
     """How each case was warned of by the scored hours ``earliest_h`` to ``latest_h`` before it."""
     first, last = (f"(anchor_ms - {ahead * HOUR_MS}L)" for ahead in (earliest_h, latest_h))
     clock_hours = f"sequence(floor({first} / {HOUR_MS}), floor({last} / {HOUR_MS}))"
-    scored = hours.selectExpr(
+    asked = stage(cases.select(*_CASE)).selectExpr("*", f"explode({clock_hours}) AS clock_hour")
+    keys = ["encntr_id", f"floor(timeend / {HOUR_MS})"]
+    scored = sieve(hours, keys, asked.select("encntr_id", "clock_hour")).selectExpr(
         "encntr_id AS stay", "timeend", "score", "model_probability_of_rrt > 0.5 AS warns"
     )
     is_own = f"""encntr_id = stay AND clock_hour = floor(timeend / {HOUR_MS})
         AND timeend BETWEEN {first} AND {last}"""
     return (
-        cases.selectExpr(*_CASE, f"explode({clock_hours}) AS clock_hour")
-        .join(scored, F.expr(is_own), "left")
+        asked.join(scored, F.expr(is_own), "left")
         .groupBy(*_CASE)
         .agg(
             F.count("timeend").alias("scored_hours"),
