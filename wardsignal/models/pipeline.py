@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Imputer, ImputerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
 from wardsignal.models.families import BoostedTrees
 from wardsignal.operators.impute import column_moments
 from wardsignal.sources.literals import literal_rows
+from wardsignal.sources.workspace import checkpointed
 
 
 class MeanImputer(Imputer):
@@ -27,10 +29,20 @@ class MeanImputer(Imputer):
         return super()._fit(literal_rows(dataset.sparkSession, [means], columns))
 
 
+class CheckpointingTrees(GBTClassifier):
+    """Learns from a checkpoint of the labels and vectors, in the same partitions and order.
+
+    Each level of each tree is a Spark job, whose tasks would all be sent the earlier stages' plan.
+    """
+
+    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        return super()._fit(checkpointed(dataset.select(self.getLabelCol(), self.getFeaturesCol())))
+
+
 def risk_pipeline(features: Sequence[str], settings: BoostedTrees) -> Pipeline:
     """From double columns with nulls and a ``label`` to the vector ``probability``."""
     filled = [f"_filled_{name}" for name in features]
-    trees = settings.classifier().setFeaturesCol("_features")
+    trees = settings.classifier(CheckpointingTrees).setFeaturesCol("_features")
     return Pipeline(
         stages=[
             MeanImputer(inputCols=list(features), outputCols=filled),
