@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +88,15 @@ class RiskModel:
         return with_split(rows, self.test_share, self.split_seed)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Adds the ``probability`` of a call and the ``score``; the features keep their nulls."""
-        scored = self.pipeline.transform(_as_doubles(rows, self.features))
+        """Adds the ``probability`` of a call and the ``score``; the features keep their nulls.
+
+        The vectors are made dense. The pipeline's assembler would make most of them sparse, and
+        every node of every tree would then have to search for its feature.
+        """
+        imputer, assembler, trees = self.pipeline.stages
+        filled = imputer.transform(_as_doubles(rows, self.features))
+        vector = array_to_vector(F.array(*assembler.getInputCols()))
+        scored = trees.transform(filled.withColumn(assembler.getOutputCol(), vector))
         probability = vector_to_array(F.col("probability"))[1].alias("probability")
         kept = scored.select(*rows.columns, probability)
         return kept.withColumn("score", risk_score("probability"))
