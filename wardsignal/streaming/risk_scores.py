@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, Study
+from wardsignal.functions.sql_text import is_in
 from wardsignal.models.risk_model import RiskModel
 from wardsignal.operators.cohort import scoring_windows
 from wardsignal.operators.features import feature_events
+from wardsignal.operators.history import body_codes, history_codes
+from wardsignal.operators.joins import sieve
 from wardsignal.sources.keyed_table import KeyedTable
 from wardsignal.sources.records import Records
 from wardsignal.sources.workspace import stage
@@ -50,4 +54,22 @@ def maintain_risk_scores(
 
     streamed = records.replace(clinical_event=chart)
     events = feature_events(streamed, study, *study.modeled_vitals.values())
-    return LiveTable(start_batches(events, output, merge, every), scores)
+    relevant = _near_windows(events, scoring_windows(records, study), study)
+    return LiveTable(start_batches(relevant, output, merge, every), scores)
+
+
+def _near_windows(events: DataFrame, windows: DataFrame, study: Study) -> DataFrame:
+    """Drops nearly all rows of stays without ``windows``, and readings that lie far from them.
+
+    History counts however old it is, so it is looked up without a bucket of time.
+    """
+    lasting = {*history_codes(study)}
+    if study.obesity == "bmi":
+        lasting.update(body_codes(study).values())
+    first, last, own = (
+        f"floor({time} / {study.scoring_window_ms})"
+        for time in ("timestart", "timeend", "event_end_dt_tm")
+    )
+    wanted = windows.selectExpr("encntr_id", f"explode(array(NULL, {first}, {last})) AS _bucket")
+    placed = events.withColumn("_bucket", F.when(~is_in("event_cd", sorted(lasting)), F.expr(own)))
+    return sieve(placed, wanted.columns, wanted).drop("_bucket")
