@@ -9,8 +9,13 @@ from tests.measuring import shuffles_of
 from wardsignal import open_records
 from wardsignal.models.families import BoostedTrees
 from wardsignal.models.risk_model import RiskModel
+from wardsignal.plans import scoring
 from wardsignal.streaming import risk_scores
 
+JOBS = [
+    ("risk_report", 3),
+]
+
 
 @pytest.fixture(scope="module")
 def ward(spark, tmp_path_factory):
@@ -31,6 +36,16 @@ def ward(spark, tmp_path_factory):
     return SimpleNamespace(source=hospital.write(), model=model)
 
 
+@pytest.mark.parametrize(("job", "size"), JOBS)
+def test_unscored_readings_cross_no_shuffle(spark, configure, ward, job, size):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def run():
+        assert len(getattr(scoring, job)(spark, ward.source, model=ward.model).collect()) == size
+
+    assert sum(task.rows_written for task in shuffles_of(spark, run)) < 1000
+
+
 def test_a_streamed_batch_moves_only_scored_stays(spark, configure, ward, tmp_path, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(risk_scores, "start_batches", lambda rows, _, merge, every: merge(0, rows))
