@@ -14,6 +14,7 @@ from wardsignal.streaming import risk_scores
 
 JOBS = [
     ("risk_report", 3),
+    ("score_explanations", 81),
 ]
 
 
