@@ -15,6 +15,7 @@ from wardsignal.streaming import risk_scores
 JOBS = [
     ("risk_report", 3),
     ("score_explanations", 81),
+    ("risk_report_changes", 3),
 ]
 
 
