@@ -48,6 +48,15 @@ def test_unscored_readings_cross_no_shuffle(spark, configure, ward, job, size):
     assert sum(task.rows_written for task in shuffles_of(spark, run)) < 1000
 
 
+def test_alerts_are_rated_without_moving_unscored_readings(spark, configure, ward):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def run():
+        assert scoring.alert_thresholds(spark, ward.source, model=ward.model).collect()
+
+    assert sum(task.rows_written for task in shuffles_of(spark, run)) < 1000
+
+
 def test_a_streamed_batch_moves_only_scored_stays(spark, configure, ward, tmp_path, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(risk_scores, "start_batches", lambda rows, _, merge, every: merge(0, rows))
