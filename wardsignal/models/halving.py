@@ -7,8 +7,9 @@ reads about as many rows as a single fit on all stays does.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, astuple
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardsignal.functions.values import seeded_uniform
 from wardsignal.models.encoding import training_set
-from wardsignal.models.experiments import boosted_paths, concurrently
+from wardsignal.models.experiments import boosted_paths, concurrently, side_by_side
 from wardsignal.models.families import BoostedPath, BoostedTrees, only_label, with_probability
 from wardsignal.operators.metrics import binary_metrics
 from wardsignal.operators.ordered import running_totals, sum_of
@@ -59,18 +60,29 @@ def deal_stays(rows: DataFrame, rounds: int, seed: int) -> DataFrame:
 
 
 def successive_halving(
-    rows: DataFrame, features: Sequence[str], candidates: Sequence[BoostedTrees], store: str
+    rows: DataFrame,
+    features: Sequence[str],
+    candidates: Sequence[BoostedTrees],
+    store: str,
+    with_winner: Callable[[BoostedTrees], None] | None = None,
 ) -> list[Standing]:
     """Runs all rounds over stored ``rows`` that have the columns of ``deal_stays``.
 
     A round is ranked by falling AUC, then by the settings in order, so the last standing is the
     winner's. Each trial's validation probabilities go to ``store`` as soon as it is finished, and a
     trial that is already there is not run again.
+
+    The last round has only the winner left, and one fit leaves most cores idle. So ``with_winner``
+    is called beside that round.
     """
     alive, standings = dict(enumerate(sorted(set(candidates), key=astuple))), []
     for round_nbr in range(1, round_count(len(alive)) + 1):
         fitting, folder = rows.where(f"first_round <= {round_nbr}"), f"{store}/{round_nbr=}"
-        _run_missing_trials(fitting, rows.where("validates"), features, alive, folder)
+        validation = rows.where("validates")
+        steps = [partial(_run_missing_trials, fitting, validation, features, alive, folder)]
+        if with_winner and len(alive) == 1:
+            steps.append(partial(with_winner, *alive.values()))
+        side_by_side(rows.sparkSession, *steps)
         stays, labels = fitting.agg(*map(F.count_distinct, ("encntr_id", "label"))).first()
         reader = rows.sparkSession.read.schema("label int, probability double, candidate int")
         rated = binary_metrics(reader.parquet(folder), ["candidate"]).dropna(subset="auc")

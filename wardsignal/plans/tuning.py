@@ -127,13 +127,15 @@ def tune_by_halving(
         roles = deal_stays(training, round_count(len(candidates)), seed)
         stays = store_parquet(roles, f"{folder}/stays")
         store_parquet(training.join(stays, "encntr_id"), f"{folder}/rows")
-    rows = read_stored(spark, f"{folder}/rows")
-    standings = successive_halving(rows, study.model_features, candidates, f"{folder}/trials")
+    rows, best = read_stored(spark, f"{folder}/rows"), f"{folder}/best"
 
-    winner, best = standings[-1].settings, f"{folder}/best"
-    is_refitted = RiskModel.is_saved(spark, best) and RiskModel.load(spark, best).settings == winner
-    if not is_refitted and not rows.isEmpty():
-        RiskModel.train(rows, study, winner).save(spark, best)
+    def refit(winner: BoostedTrees) -> None:
+        is_done = RiskModel.is_saved(spark, best) and RiskModel.load(spark, best).settings == winner
+        if not is_done and not rows.isEmpty():
+            RiskModel.train(rows, study, winner).save(spark, best)
+
+    trials = f"{folder}/trials"
+    standings = successive_halving(rows, study.model_features, candidates, trials, refit)
     listed = [(*trial[:2], *_grid_values(trial.settings), *trial[3:]) for trial in standings]
     columns = f"round_nbr int, position int, {_GRID_COLUMNS}, fit_stays long, auc double"
     return literal_rows(spark, listed, columns)
