@@ -106,6 +106,10 @@ class RiskModel:
     ) -> DataFrame:
         """The features and score of each scoring window that has vitals, or of one per stay."""
         features = scoring_features(records, self.adapt(study), obs_nbr=obs_nbr)
+        return self.score_features(features, study)
+
+    def score_features(self, features: DataFrame, study: Study) -> DataFrame:
+        """Like ``score_windows``, from ``scoring_features`` in the forms that the model learned."""
         windows = drop_empty_vitals(features, study)
         scored = self.score(windows.drop("timestart", "timeend"))
         return scored.withColumnRenamed("probability", "model_probability_of_rrt")

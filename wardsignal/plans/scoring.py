@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from wardsignal.config import DEFAULT_STUDY, Study
 from wardsignal.functions.values import flag
+from wardsignal.models.experiments import side_by_side
 from wardsignal.models.explain import read_leaves
 from wardsignal.models.risk_model import RiskModel
 from wardsignal.models.shapley import with_contributions
+from wardsignal.operators.features import scoring_features
 from wardsignal.operators.metrics import threshold_table
 from wardsignal.operators.ward_report import report_rows, with_changes, with_next_call
-from wardsignal.plans.risk_model import ensure_model
+from wardsignal.plans.risk_model import default_model_folder, ensure_model
 from wardsignal.sources.csv_files import write_csv
 from wardsignal.sources.outputs import current
 from wardsignal.sources.records import open_records
@@ -35,8 +37,8 @@ def score_stays(
 
     The model is trained and saved first if there is none. ``stay_ids`` picks stays to score.
     """
-    saved = RiskModel.load(spark, ensure_model(spark, source, model, study))
-    scores = saved.score_windows(open_records(spark, source).of_stays(stay_ids), study)
+    folder = model or default_model_folder(spark, source, study)
+    saved, scores = _model_and_scores(spark, source, stay_ids, folder, study)
     path = scores_path(output_folder(spark, output, "scoring"))
     return store_parquet(scores, path, partition_by="obs_nbr", about={"model_id": saved.identity})
 
@@ -54,9 +56,8 @@ def score_explanations(
     They are exact Shapley values, measured from a window in which nothing is known and every
     feature has the model's fill value. The model is trained and saved first if there is none.
     """
-    folder = ensure_model(spark, source, model, study)
-    saved = RiskModel.load(spark, folder)
-    scores = saved.score_windows(open_records(spark, source).of_stays(stay_ids), study)
+    folder = model or default_model_folder(spark, source, study)
+    saved, scores = _model_and_scores(spark, source, stay_ids, folder, study)
     return with_contributions(scores, saved, read_leaves(spark, folder, saved)).select(
         *("encntr_id", "obs_nbr", "feature", "feature_value", "contribution", "position"),
         *("base_log_odds", "model_probability_of_rrt"),
@@ -152,6 +153,27 @@ def changes_path(output: str) -> str:
     return f"{output}/risk_report_changes"
 
 
+def _model_and_scores(
+    spark: SparkSession, source: str, stay_ids: Sequence[str] | None, folder: str, study: Study
+) -> tuple[RiskModel, DataFrame]:
+    """The model in ``folder`` and the windows as it scores them.
+
+    Training is a long chain of short jobs that leaves most cores idle. If there is no model yet,
+    the windows' features are therefore computed meanwhile.
+    """
+    records, features = open_records(spark, source).of_stays(stay_ids), None
+    if not RiskModel.is_saved(spark, folder):
+        _, features = side_by_side(
+            spark,
+            lambda: ensure_model(spark, source, folder, study),
+            lambda: stage(scoring_features(records, study)),
+        )
+    saved = RiskModel.load(spark, folder)
+    if features is None or saved.adapt(study) != study:
+        return saved, saved.score_windows(records, study)
+    return saved, saved.score_features(features, study)
+
+
 def _check_scored_by(spark: SparkSession, scores: str, saved: RiskModel) -> None:
     for window, about in about_partitions(spark, scores).items():
         if about and about["model_id"] != saved.identity:
