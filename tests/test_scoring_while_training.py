@@ -12,6 +12,7 @@ from wardsignal.plans import risk_model, scoring
 
 JOBS = [
     ("risk_report", 3),
+    ("alert_thresholds", 11),
 ]
 
 

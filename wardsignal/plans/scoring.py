@@ -134,11 +134,11 @@ def alert_thresholds(
     """
     if scores and not model:
         raise ValueError("name the model that made the stored scores")
-    saved = RiskModel.load(spark, model if scores else ensure_model(spark, source, model, study))
-    if scores:
-        _check_scored_by(spark, scores, saved)
     folder = output_folder(spark, output, "scoring")
     stored = _stored_scores(spark, source, scores, model, folder, study)
+    saved = RiskModel.load(spark, model or default_model_folder(spark, source, study))
+    if scores:
+        _check_scored_by(spark, scores, saved)
     windows = saved.with_split(stored.select("encntr_id", "obs_nbr", "score"))
     outcomes = with_next_call(windows, open_records(spark, source), study)
     label = flag(F.col("hours_to_call") <= within_h)
